@@ -19,30 +19,42 @@ _MIN_PARTITIONS, _ROWS_PER_PARTITION = 8, 100_000
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How the forest is fitted. Training time and model size double with each level of depth."""
+    """How the forest is fitted.
+
+    Each level of depth costs one pass over the rows, and each split some shuffled statistics.
+    ``min_gain`` skips splits that reduce the error by less than that share of the total variance.
+    """
 
     trees: int = 200
     max_depth: int = 8
-    min_leaf_rows: int = 5
-    features_per_split: str = "onethird"
+    min_leaf_rows: int = 30
+    min_gain: float = 0.005
     held_out_share: float = 0.2
     seed: int = 42
 
 
 def hold_out(features: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Mark test rows as ``es_prueba`` by a hash of their key, so that row order plays no part."""
+    """Mark test rows as ``es_prueba`` by a hash of their key, so that row order plays no part.
+
+    Bootstrap samples are drawn per partition, so the rows also get a layout that depends only on
+    their keys. That makes the fit repeatable.
+    """
     bucket = f"pmod(xxhash64({', '.join(FEATURE_KEY)}, {settings.seed}), {_SPLIT_BUCKETS})"
-    return derive(features, es_prueba=f"{bucket} < {settings.held_out_share * _SPLIT_BUCKETS}")
+    is_test = f"{bucket} < {settings.held_out_share * _SPLIT_BUCKETS}"
+    partitions = max(_MIN_PARTITIONS, features.count() // _ROWS_PER_PARTITION)
+    marked = project(features, *FEATURE_KEY, "defunciones", es_prueba=is_test)
+    return marked.repartition(partitions, *FEATURE_KEY).sortWithinPartitions(*FEATURE_KEY)
 
 
-def fit_forest(features: DataFrame, settings: ForestSettings) -> PipelineModel:
-    """Fit the encoding and the forest to the rows that are not held out.
+def fit_forest(split: DataFrame, settings: ForestSettings) -> PipelineModel:
+    """Fit the encoding and the forest to the rows that :func:`hold_out` left for training.
 
     A category unseen in training gets the last index, which the encoder drops, so it sets no
     indicator.
     """
-    training = hold_out(features, settings).where("NOT es_prueba")
-    if (rows := training.count()) == 0:
+    training = split.where("NOT es_prueba")
+    variance = aggregate(training, variance="var_pop(defunciones)").first().variance
+    if variance is None:
         raise ValueError("There are no feature rows to train on")
     indexes = [f"{column}_index" for column in CATEGORICAL_FEATURES]
     indicators = [f"{column}_indicators" for column in CATEGORICAL_FEATURES]
@@ -62,14 +74,14 @@ def fit_forest(features: DataFrame, settings: ForestSettings) -> PipelineModel:
                 numTrees=settings.trees,
                 maxDepth=settings.max_depth,
                 minInstancesPerNode=settings.min_leaf_rows,
-                featureSubsetStrategy=settings.features_per_split,
+                minInfoGain=settings.min_gain * variance,
+                featureSubsetStrategy="all",
+                cacheNodeIds=True,
                 seed=settings.seed,
             ),
         ]
     )
-    # Bootstrap samples are drawn per partition, so a fixed layout makes the fit repeatable.
-    partitions = max(_MIN_PARTITIONS, rows // _ROWS_PER_PARTITION)
-    return pipeline.fit(training.repartition(partitions, *FEATURE_KEY).sortWithinPartitions(*FEATURE_KEY))
+    return pipeline.fit(training)
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str = "prediccion") -> DataFrame:

@@ -17,6 +17,7 @@ from vitalake.models.features import FEATURE_KEY, FEATURE_TABLE, SHARE_TABLES
 from vitalake.models.forest import ForestSettings
 from vitalake.models.segments import SegmentSettings
 from vitalake.operators.relational import aggregate, derive, project, union_sources
+from vitalake.operators.sizing import cached, materialize
 from vitalake.session import together, utc_now
 from vitalake.sources.lake import Lake
 from vitalake.vocabulary import PRE_COVID, Years
@@ -69,14 +70,14 @@ class Fit:
 
 def train_forest(lake: Lake, features: DataFrame, settings: ForestSettings = ForestSettings()) -> Fit:
     """Save the forest with its encoding; the score is R² on the held-out rows."""
-    model = forest.fit_forest(features, settings)
-    rows = project(forest.hold_out(features, settings), *FEATURE_KEY, "defunciones", "es_prueba")
-    predictions = forest.predict(model, rows)
-    r2, _ = together(
-        lake.spark,
-        lambda: forest.held_out_r2(predictions),
-        lambda: model.write().overwrite().save(pipeline_folder(lake, "forest")),
-    )
+    with cached(forest.hold_out(features, settings)) as split:
+        model = forest.fit_forest(split, settings)
+        predictions, _ = together(
+            lake.spark,
+            lambda: materialize(forest.predict(model, split)),
+            lambda: model.write().overwrite().save(pipeline_folder(lake, "forest")),
+        )
+    r2 = forest.held_out_r2(predictions)
     log.info("A forest with %s has a test R² of %s", settings, r2)
     return Fit(model, derive(predictions, r2_test=f"double({literal(r2)})"), r2)
 

@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import ElementwiseProduct, SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from vitalake.functions.sql import keep_if, literal, literals, mapped
 from vitalake.models.features import SHARE_COLUMNS, SHARE_TABLES
 from vitalake.operators.relational import aggregate, derive, project
-from vitalake.operators.sizing import materialize
+from vitalake.operators.sizing import cached, materialize
 from vitalake.session import concurrently
 
 POINTS_PER_BLOCK = 10_000
@@ -62,19 +62,13 @@ def fit_segments(shares: DataFrame, settings: SegmentSettings) -> PipelineModel:
     scaling, count = _fit_scaling(shares)
     # Starting centres are sampled per partition, so a fixed layout makes the fit repeatable.
     laid_out = shares.repartition(math.ceil(count / POINTS_PER_BLOCK), *_POINT_KEY)
-    points = scaling.transform(laid_out.sortWithinPartitions(*_POINT_KEY)).persist()
-
-    def start(seed: int) -> KMeansModel:
-        return KMeans(k=settings.segments, seed=seed, maxIter=settings.max_iterations, tol=0.0).fit(points)
-
-    try:
-        seeds = range(settings.seed, settings.seed + settings.starts)
-        fits = concurrently(shares.sparkSession, start, seeds).values()
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    kmeans = KMeans(k=settings.segments, maxIter=settings.max_iterations, tol=0.0)
+    seeds = range(settings.seed, settings.seed + settings.starts)
+    with cached(scaling.transform(laid_out.sortWithinPartitions(*_POINT_KEY))) as points:
+        fits = concurrently(shares.sparkSession, lambda seed: kmeans.fit(points, {kmeans.seed: seed}), seeds)
+        best = min(fits.values(), key=lambda fit: fit.summary.trainingCost)
         firsts = aggregate(best.transform(points), "prediction", first=f"min(({', '.join(_POINT_KEY)}))")
         found = sorted(firsts.collect(), key=lambda cluster: cluster.first)
-    finally:
-        points.unpersist()
     numbers = mapped("prediction", {cluster.prediction: number for number, cluster in enumerate(found)})
     numbering = SQLTransformer(statement=f"SELECT *, {numbers} AS cluster FROM __THIS__")
     return PipelineModel([*scaling.stages, best, numbering])

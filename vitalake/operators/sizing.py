@@ -1,5 +1,8 @@
 """Size checks and lineage cuts: the two tools behind every choice between a small and a large plan."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,16 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a DataFrame on the executors for the length of a block; lost parts are recomputed."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def measured(df: DataFrame) -> DataFrame:
     """The same rows with a size that can be trusted.
 
