@@ -11,9 +11,11 @@ from pathlib import Path
 import pytest
 
 from tests.support import Expected
+from vitalake.plans.rebuild import rebuild
 from vitalake.session import CHECKPOINT_DIR, create_session
 from vitalake.sources.database import Database
 from vitalake.sources.lake import Lake
+from vitalake.sources.raw import RawTables
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +47,14 @@ def lake(spark) -> Lake:
     return Lake.scratch(spark)
 
 
+@pytest.fixture(scope="session")
+def built_lake(spark, data_dir) -> Lake:
+    """A lake with every layer built from the sample tables. Tests must leave its rows as they are."""
+    built = Lake.scratch(spark)
+    rebuild(built, RawTables(spark, data_dir))
+    return built
+
+
 @pytest.fixture
 def database(spark) -> Database:
     """An empty in-memory Derby database inside Spark's JVM."""

@@ -15,6 +15,7 @@ from vitalake.expected_sql import ExpectedSql
 from vitalake.operators.sizing import SMALL_BYTES_SETTING
 from vitalake.sources.raw import RAW_SCHEMAS
 
+NBSP, BOM = "\N{NO-BREAK SPACE}", "\N{ZERO WIDTH NO-BREAK SPACE}"
 LOAD_TIME = datetime(2025, 9, 1, 12, 30)
 _ARROW_TYPES = {
     "string": pyarrow.string(),

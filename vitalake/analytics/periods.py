@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from vitalake.functions.demography import REGISTRY_SEXES, band_label, sex_name
 from vitalake.functions.numbers import between, percent
 from vitalake.functions.sql import Sql, or_else
 from vitalake.functions.text import fold_accents
@@ -42,6 +43,12 @@ def period_change_by_department(deaths: DataFrame) -> DataFrame:
     return period_change(deaths, departamento=or_else(fold_accents("dep_ocurrencia"), NOT_APPLICABLE))
 
 
+def period_change_by_age_and_sex(deaths: DataFrame) -> DataFrame:
+    """The change in each age band of either sex, which shows whom the pandemic hit hardest."""
+    groups = {"sexo_nombre": sex_name("sexo", REGISTRY_SEXES), "grupo_edad": band_label("id_etario")}
+    return period_change(deaths, **groups)
+
+
 def cause_share_shift(deaths: DataFrame) -> DataFrame:
     """Each cause group's share of either period's deaths, and the shift in percentage points."""
     totals = period_totals(deaths, gbd_nombre=or_else("gbd_nombre", NOT_APPLICABLE))

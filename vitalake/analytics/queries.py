@@ -30,6 +30,11 @@ def period_change_by_department(spark: SparkSession, data_dir: str) -> DataFrame
     return periods.period_change_by_department(_deaths(spark, data_dir))
 
 
+def period_change_by_age_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deaths changed between the two periods in each age band of either sex."""
+    return periods.period_change_by_age_and_sex(_deaths(spark, data_dir))
+
+
 def cause_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cause groups gained or lost share of all deaths."""
     return periods.cause_share_shift(_deaths(spark, data_dir))
@@ -97,6 +102,12 @@ def rate_per_100k(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.rate_per_100k(staged_registry(raw), population_view(staged_population(raw)))
 
 
+def age_adjusted_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly death rates of either sex, with the effect of population ageing taken out."""
+    raw = RawTables(spark, data_dir)
+    return rates.age_adjusted_rate(staged_registry(raw), population_view(staged_population(raw)))
+
+
 def suppress_small_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detailed death counts for publication, with counts below five hidden."""
     return rates.suppress_small_cells(_deaths(spark, data_dir))

@@ -33,7 +33,7 @@ def top_causes_per_country(deaths: DataFrame, crosstab: DataFrame, k: int = 10)
     both = union_sources(
         [project(deaths, *key, defunciones="1L"), project(crosstab, *key, "defunciones")]
     )
-    totals = aggregate(both, *key, defunciones="sum(defunciones)").dropna()
+    totals = aggregate(both, *key, defunciones="try_sum(defunciones)").dropna()
     return top_k_per_group(totals, "pais_iso3", "gbd_nombre", "defunciones", k)
 
 

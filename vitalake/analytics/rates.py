@@ -3,10 +3,20 @@
 from pyspark.sql import DataFrame
 
 from vitalake.functions.demography import REGISTRY_SEXES, band_label, sex_name
+from vitalake.functions.numbers import between
+from vitalake.functions.sql import keep_if, literal, or_else
 from vitalake.operators.privacy import SMALLEST_PUBLIC_COUNT, flag_small_cells
 from vitalake.operators.relational import aggregate, derive, project
+from vitalake.vocabulary import PRE_COVID, UNKNOWN_AGE
 
 _SEX = sex_name("sexo", REGISTRY_SEXES)
+_BAND_KEY = ["anio_ocurrencia", "sexo_nombre", "grupo_edad"]
+
+
+def _deaths_by_band(deaths: DataFrame) -> DataFrame:
+    dated = deaths.where("anio_ocurrencia IS NOT NULL")
+    people = project(dated, "anio_ocurrencia", sexo_nombre=_SEX, grupo_edad=band_label("id_etario"))
+    return aggregate(people, *_BAND_KEY, defunciones="count(*)")
 
 
 def rate_per_100k(deaths: DataFrame, population: DataFrame) -> DataFrame:
@@ -14,13 +24,30 @@ def rate_per_100k(deaths: DataFrame, population: DataFrame) -> DataFrame:
 
     Both sides are summed before they are joined, so repeated population rows multiply nothing.
     """
-    key = ["anio_ocurrencia", "sexo_nombre", "grupo_edad"]
-    dated = deaths.where("anio_ocurrencia IS NOT NULL")
-    people = project(dated, "anio_ocurrencia", sexo_nombre=_SEX, grupo_edad=band_label("id_etario"))
-    died = aggregate(people, *key, defunciones="count(*)")
-    living = aggregate(population, *key, population="sum(population)")
+    living = aggregate(population, *_BAND_KEY, population="sum(population)")
     rate = "try_divide(100000D * defunciones, population)"
-    return derive(died.join(living, key, "left"), tasa_por_100k=rate)
+    return derive(_deaths_by_band(deaths).join(living, _BAND_KEY, "left"), tasa_por_100k=rate)
+
+
+def age_adjusted_rate(deaths: DataFrame, population: DataFrame) -> DataFrame:
+    """Deaths per 100,000 by year and sex, crude and as if ages were distributed as in 2015-2019.
+
+    An ageing population raises the crude rate by itself; the adjusted rate shows the change in
+    risk. Both cover the age bands whose population is known, which ``bands`` counts.
+    """
+    known = population.where(f"anio_ocurrencia > 0 AND grupo_edad <> {literal(UNKNOWN_AGE.label)}")
+    living = aggregate(known, *_BAND_KEY, population="sum(population)").where("population > 0")
+    in_standard = keep_if("population", between("anio_ocurrencia", *PRE_COVID))
+    weighted = derive(living, weight=f"sum({in_standard}) OVER (PARTITION BY grupo_edad)")
+    cells = derive(weighted.join(_deaths_by_band(deaths), _BAND_KEY, "left"), defunciones=or_else("defunciones", 0))
+    return aggregate(
+        cells,
+        *("anio_ocurrencia", "sexo_nombre"),
+        bands="count(*)",
+        defunciones="sum(defunciones)",
+        tasa_por_100k="100000 * sum(defunciones) / sum(population)",
+        tasa_ajustada_por_100k="100000 * sum(weight * defunciones / population) / sum(weight)",
+    )
 
 
 def suppress_small_cells(deaths: DataFrame, threshold: int = SMALLEST_PUBLIC_COUNT) -> DataFrame:

@@ -25,8 +25,8 @@ def bounded_int(text: Sql, lowest: int, highest: int) -> Sql:
 
 def number(text: Sql) -> Sql:
     """Decimal or scientific notation as a finite double, else null."""
-    parsed = keep_if(f"double({text})", matches(text, NUMBER))
-    return f"nullif(nullif({parsed}, double('Infinity')), double('-Infinity'))"
+    # The remainder leaves a finite value as it is and turns an overflow into NaN.
+    return keep_if(f"nanvl(double({text}) % double('Infinity'), NULL)", matches(text, NUMBER))
 
 
 def between(value: Sql, lowest: float, highest: float | None = None) -> Sql:

@@ -5,8 +5,9 @@ from collections.abc import Iterable, Mapping
 
 from vitalake.functions.sql import Sql, keep_if, literal, mapped, one_of, or_else
 
-# ASCII white space, the no-break space and the byte-order mark.
-_WHITE_SPACE = r"[ \t-\r\u00a0\ufeff]+"
+# What counts as white space besides the space; the last one is the byte-order mark.
+_ODD_SPACES = "\t\n\v\f\r\N{NO-BREAK SPACE}\N{ZERO WIDTH NO-BREAK SPACE}"
+_WHITE_SPACE = f"[ {_ODD_SPACES}]+"
 _NOT_ALPHANUMERIC = "[^A-Za-z0-9]+"
 _ACCENTED_VOWELS, _PLAIN_VOWELS = "áéíóúÁÉÍÓÚ", "aeiouAEIOU"
 _HASH_SEPARATOR = "||"
@@ -44,9 +45,14 @@ def is_blank(text: Sql) -> Sql:
     return matches(text, f"(?:{_WHITE_SPACE})?")
 
 
-def clean(text: Sql) -> Sql:
-    """Squeeze white space; what is then empty becomes null."""
-    return f"nullif({squeeze(text)}, '')"
+def clean(column: Sql) -> Sql:
+    """Squeeze white space; what is then empty becomes null.
+
+    Most values only need trimming, and finding that out takes a third of the time of a regular
+    expression.
+    """
+    is_untidy = " OR ".join(f"contains({column}, {literal(space)})" for space in ("  ", *_ODD_SPACES))
+    return f"nullif(if({is_untidy}, {squeeze(column)}, trim({column})), '')"
 
 
 def trimmed(text: Sql) -> Sql:

@@ -11,7 +11,7 @@ from vitalake.operators.relational import aggregate, derive, project
 from vitalake.operators.sizing import materialize
 from vitalake.session import together
 from vitalake.sources.lake import Lake
-from vitalake.staging.registry import RegistryStager
+from vitalake.staging.registry import RegistryStager, distinct_deaths
 
 FILE_KEY = "file_key"
 _RAW, _STAGED = "raw.registry_deaths", "stage.registry"
@@ -22,26 +22,29 @@ def with_file_key(rows: DataFrame) -> DataFrame:
     return derive(rows, **{FILE_KEY: "concat('f', md5(source_file))"})
 
 
-def _by_file(rows: DataFrame) -> DataFrame:
-    """Gather each file's rows to avoid many tiny outputs; a large file is split again."""
-    return with_file_key(rows).hint("rebalance", FILE_KEY)
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Bring each file's rows together to avoid many tiny outputs; a large file is split again."""
+    return rows.hint("rebalance", "source_file")
 
 
 def store_by_file(lake: Lake, deaths: DataFrame) -> DataFrame:
     """Replace the raw registry by rows from elsewhere, in the layout that revisions need."""
-    return lake.replace(_RAW, _by_file(deaths), partition_by=[FILE_KEY])
+    return lake.replace(_RAW, with_file_key(_gathered(deaths)), partition_by=[FILE_KEY])
 
 
 def _update_stage(lake: Lake, delivered: DataFrame, stager: RegistryStager) -> None:
     """Stage the delivered files, or all files if the staged table is not yet partitioned."""
-    staged = lake.get(_STAGED)
-    if staged is None or FILE_KEY not in staged.columns:
-        rows = with_row_id(stager.conform(lake[_RAW]))
-        lake.replace(_STAGED, _by_file(rows), partition_by=[FILE_KEY])
-        return
-    free_id = aggregate(staged, free_id="coalesce(max(id) + 1, 0)").first().free_id
-    rows = with_row_id(stager.conform(delivered), first_id=free_id)
-    lake.replace_partitions(_STAGED, _by_file(rows), [FILE_KEY])
+
+    def staged_rows(deaths: DataFrame, first_id: int) -> DataFrame:
+        distinct = _gathered(distinct_deaths(stager.parse(deaths)))
+        return with_file_key(with_row_id(stager.complete(distinct), first_id))
+
+    stored = lake.get(_STAGED)
+    if stored is None or FILE_KEY not in stored.columns:
+        lake.replace(_STAGED, staged_rows(lake[_RAW], 0), partition_by=[FILE_KEY])
+    else:
+        free_id = aggregate(stored, free_id="coalesce(max(id) + 1, 0)").first().free_id
+        lake.replace_partitions(_STAGED, staged_rows(delivered, free_id), [FILE_KEY])
 
 
 def reload_revised_files(lake: Lake, delivered: DataFrame, stager: RegistryStager) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from vitalake.functions.delimited import join_fields
 from vitalake.functions.numbers import number, truncated
 from vitalake.functions.sql import Sql, literal, one_of
-from vitalake.functions.text import base_name, clean, matches, slug, substitute
+from vitalake.functions.text import base_name, matches, slug, squeeze, substitute
 from vitalake.ingest.tables import CROSSTAB_SEPARATOR
 from vitalake.operators.ordering import fill_forward
 from vitalake.operators.relational import aggregate, derive, project, union_sources
@@ -48,7 +48,7 @@ _FILE_PATH = f"concat(left(md5(workbook), 16), '_', right({_STEM}, 100), {litera
 def _tidy(cell: Sql) -> Sql:
     """A cell without dot leaders, cleaned. Most cells are bare counts and skip that work."""
     is_bare = f"trim(BOTH '-0123456789' FROM {cell}) = ''"
-    return f"if({is_bare}, nullif({cell}, ''), {clean(substitute(cell, _DOT_LEADER))})"
+    return f"nullif(if({is_bare}, {cell}, {squeeze(substitute(cell, _DOT_LEADER))}), '')"
 
 
 def _sum_of(values: Sql) -> Sql:

@@ -60,6 +60,12 @@ def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_forecast(Lake.scratch(spark), _features(spark, data_dir))
 
 
+def yearly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national forecast and both its limits, summed for each of 2025-2027."""
+    model = seasonal.fit_seasonal(seasonal.monthly_totals(_features(spark, data_dir)), NEW_NORMAL)
+    return seasonal.yearly_forecast(seasonal.national_forecast(model))
+
+
 def forecast_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast for 2025-2027 of every department and cause chapter."""
     totals = seasonal.monthly_totals(_features(spark, data_dir), SERIES)

@@ -3,13 +3,13 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import ElementwiseProduct, SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from vitalake.functions.sql import keep_if, literal, literals, mapped
+from vitalake.functions.sql import Sql, keep_if, literal, literals, mapped
 from vitalake.models.features import SHARE_COLUMNS, SHARE_TABLES
 from vitalake.operators.relational import aggregate, derive, project
 from vitalake.operators.sizing import cached, materialize
@@ -53,25 +53,33 @@ def _fit_scaling(shares: DataFrame) -> tuple[PipelineModel, int]:
     return scaling.fit(shares), points
 
 
-def fit_segments(shares: DataFrame, settings: SegmentSettings) -> PipelineModel:
-    """Cluster the rows of both periods together; the model adds ``features`` and ``cluster``.
+def _numbering(cluster: Sql) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {cluster} AS cluster FROM __THIS__")
 
-    Clusters are numbered in order of their smallest member, so the numbers do not depend on
-    which start won.
-    """
+
+def _fit_clusters(points: DataFrame, settings: SegmentSettings) -> list[Transformer]:
+    """The best k-means model, and a step that numbers its clusters by their smallest member."""
+    k = min(settings.segments, points.select("features").distinct().count())
+    if k == 1:
+        return [_numbering("0")]
+    # Spark fails if it finds fewer than k starting centres, and each step adds at least one.
+    kmeans = KMeans(k=k, initSteps=k - 1, maxIter=settings.max_iterations, tol=0.0)
+    seeds = range(settings.seed, settings.seed + settings.starts)
+    fits = concurrently(points.sparkSession, lambda seed: kmeans.fit(points, {kmeans.seed: seed}), seeds)
+    best = min(fits.values(), key=lambda fit: fit.summary.trainingCost)
+    firsts = aggregate(best.transform(points), "prediction", first=f"min(({', '.join(_POINT_KEY)}))")
+    found = [cluster.prediction for cluster in sorted(firsts.collect(), key=lambda cluster: cluster.first)]
+    return [best, _numbering(mapped("prediction", {cluster: at for at, cluster in enumerate(found)}))]
+
+
+def fit_segments(shares: DataFrame, settings: SegmentSettings) -> PipelineModel:
+    """Cluster the rows of both periods together; the model adds ``features`` and ``cluster``."""
     scaling, count = _fit_scaling(shares)
     # Starting centres are sampled per partition, so a fixed layout makes the fit repeatable.
     laid_out = shares.repartition(math.ceil(count / POINTS_PER_BLOCK), *_POINT_KEY)
-    kmeans = KMeans(k=settings.segments, maxIter=settings.max_iterations, tol=0.0)
-    seeds = range(settings.seed, settings.seed + settings.starts)
-    with cached(scaling.transform(laid_out.sortWithinPartitions(*_POINT_KEY))) as points:
-        fits = concurrently(shares.sparkSession, lambda seed: kmeans.fit(points, {kmeans.seed: seed}), seeds)
-        best = min(fits.values(), key=lambda fit: fit.summary.trainingCost)
-        firsts = aggregate(best.transform(points), "prediction", first=f"min(({', '.join(_POINT_KEY)}))")
-        found = sorted(firsts.collect(), key=lambda cluster: cluster.first)
-    numbers = mapped("prediction", {cluster.prediction: number for number, cluster in enumerate(found)})
-    numbering = SQLTransformer(statement=f"SELECT *, {numbers} AS cluster FROM __THIS__")
-    return PipelineModel([*scaling.stages, best, numbering])
+    scaled = scaling.transform(laid_out.sortWithinPartitions(*_POINT_KEY))
+    with cached(project(scaled, *_POINT_KEY, "features")) as points:
+        return PipelineModel([*scaling.stages, *_fit_clusters(points, settings)])
 
 
 def silhouette(clustered: DataFrame, points_per_block: int = POINTS_PER_BLOCK) -> float | None:

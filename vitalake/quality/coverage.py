@@ -1,11 +1,13 @@
-"""How many registered deaths the cause crosswalk maps, and what would map more."""
+"""How much of the registry the crosswalk and the dictionary explain, and what would explain more."""
 
 from pyspark.sql import DataFrame
 
 from vitalake.functions.causes import icd_prefix, is_ill_defined
 from vitalake.functions.numbers import percent
-from vitalake.functions.sql import Sql, keep_if, literal
+from vitalake.functions.sql import Sql, keep_if, literal, mapped, one_of
+from vitalake.functions.text import squeeze
 from vitalake.operators.relational import aggregate, derive, project
+from vitalake.staging.codebook import CODED_COLUMNS, UNKNOWN_MARKERS
 from vitalake.staging.crosswalk import NAME_ONLY, OVERRIDE, RANGE
 
 
@@ -48,3 +50,28 @@ def unmapped_causes(deaths: DataFrame) -> DataFrame:
         cumulative_gain_pct=percent(f"sum(defunciones) OVER ({ranking})", "all_deaths"),
         ill_defined=is_ill_defined("prefix"),
     )
+
+
+def unlisted_codes(raw_deaths: DataFrame, entries: DataFrame) -> DataFrame:
+    """The values of coded columns that are neither a code nor a label of their dictionary block.
+
+    Staging passes them through, so each one becomes a category of its own in reports.
+    """
+    cells = raw_deaths.unpivot("anio", list(CODED_COLUMNS), "column_name", "value")
+    values = derive(
+        aggregate(cells, "column_name", "value", "anio", copies="count(*)"),
+        value=squeeze("value"),
+        variable=mapped("column_name", {column: coded.block for column, coded in CODED_COLUMNS.items()}),
+    )
+    listed = project(entries, "variable", value="explode(array(codigo, etiqueta))")
+    unlisted = values.join(listed, ["variable", "value"], "anti")
+    # As a condition of the sum, this is tested once per value; as a filter, once per row.
+    is_stated = f"NOT {one_of('value', ('', *UNKNOWN_MARKERS))}"
+    totals = aggregate(
+        unlisted,
+        *("column_name", "value"),
+        row_count=f"sum(copies) FILTER (WHERE {is_stated})",
+        first_file_year="min(anio)",
+        last_file_year="max(anio)",
+    )
+    return totals.where("row_count > 0")

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalake.quality import coverage, deliveries, keys, profiling, reconciliation
+from vitalake.quality import completeness, coverage, deliveries, keys, profiling, reconciliation
 from vitalake.session import together
 from vitalake.sources.raw import RawTables
 from vitalake.sources.textfiles import lines_under
+from vitalake.staging import estimates
 from vitalake.staging.annual import staged_annual
 from vitalake.staging.crosstab import staged_crosstab
 from vitalake.staging.crosswalk import build_range_crosswalk
-from vitalake.staging.estimates import staged_estimates
+from vitalake.staging.dictionaries import fill_block_dictionary
 from vitalake.staging.portal import staged_indicators, staged_population
 from vitalake.staging.registry import staged_registry
 from vitalake.warehouse.views import regional_view
@@ -48,6 +49,29 @@ def unmapped_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.unmapped_causes(staged_registry(RawTables(spark, data_dir)))
 
 
+def unlisted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry values that no dictionary entry explains, with the years that use them."""
+    raw = RawTables(spark, data_dir)
+    return coverage.unlisted_codes(raw["registry_deaths"], fill_block_dictionary(raw["dictionary_lines"]))
+
+
+def unmapped_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places whose estimates are dropped because they have no country code."""
+    raw = RawTables(spark, data_dir)
+    return estimates.unmapped_locations(raw["burden_estimates"], raw["country_codes"])
+
+
+def resent_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each year's staged deaths are copies sent again in another file."""
+    raw = RawTables(spark, data_dir)
+    return completeness.resent_deaths(RegistryStager.from_raw(raw).parse(raw["registry_deaths"]))
+
+
+def registration_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each year's deaths were after each further year of registration."""
+    return completeness.registration_delay(staged_registry(RawTables(spark, data_dir)))
+
+
 def profile_registry_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, unknown markers and distinct values of every raw registry column per year."""
     return profiling.profile_registry_columns(RawTables(spark, data_dir)["registry_deaths"])
@@ -65,7 +89,7 @@ def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: staged_registry(raw),
         lambda: staged_annual(raw),
-        lambda: regional_view(staged_estimates(raw)),
+        lambda: regional_view(estimates.staged_estimates(raw)),
         lambda: staged_indicators(raw),
         lambda: staged_crosstab(raw),
     )

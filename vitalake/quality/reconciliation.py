@@ -57,7 +57,7 @@ def compare_sources(
         ministry="avg(ministry)",
         estimates="sum(estimates)",
         portal="sum(portal)",
-        crosstab="sum(crosstab)",
+        crosstab="try_sum(crosstab)",
     )
     gap = "registry - ministry"
     return derive(years, registry_gap=gap, registry_gap_pct=percent(gap, "ministry"))

@@ -12,9 +12,15 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
-# The JVM never compiles a method of more than 8,000 bytes. Fused into one method, the wide
-# cleaning projections exceed that and run several times slower; with this limit Spark splits them.
-_METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
+# Settings that change speed and never results.
+_TUNING = {
+    # The JVM does not compile longer methods. Fused into one, the wide cleaning projections would
+    # exceed the limit and run several times slower; with it, Spark splits them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A coded death compresses to under 20 bytes, so Spark's smallest split of 4 MB would hold
+    # seconds of work and leave most cores idle on a single year's delivery.
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 
 def create_session(
@@ -28,10 +34,10 @@ def create_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Keep generated code compilable, unless the session has made its own choice."""
-    setting, value = _METHOD_LIMIT
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, value)
+    """Apply this library's tuning wherever the session has made no choice of its own."""
+    for setting, value in _TUNING.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
     return spark
 
 

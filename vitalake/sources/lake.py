@@ -136,9 +136,11 @@ class Lake:
 
     def publish(self, table: str) -> str:
         """The catalog name of a stored table, registering it if this session has not seen it."""
-        name = self._catalog_name(table)
-        if not self.spark.catalog.tableExists(name):
-            self.spark.catalog.createTable(name, self.path(table), "parquet")
+        name, catalog = self._catalog_name(table), self.spark.catalog
+        if not catalog.tableExists(name):
+            catalog.createTable(name, self.path(table), "parquet")
+            if any(column.isPartition for column in catalog.listColumns(name)):
+                catalog.recoverPartitions(name)
         return name
 
     def publish_view(self, view: str, query: str) -> DataFrame:

@@ -63,5 +63,5 @@ def map_causes(deaths: DataFrame, dictionary_lines: DataFrame, cause_groups: Dat
     Both lookups are broadcast: the form of a code bounds their size.
     """
     described = deaths.join(F.broadcast(cause_descriptions(dictionary_lines)), "cie10_code", "left")
-    keyed = project(described, "*", prefix=icd_prefix("cie10_code"))
-    return keyed.join(F.broadcast(build_range_crosswalk(cause_groups)), "prefix", "left")
+    same_prefix = F.expr(f"prefix = {icd_prefix('cie10_code')}")
+    return described.join(F.broadcast(build_range_crosswalk(cause_groups)), same_prefix, "left")

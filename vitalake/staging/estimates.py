@@ -50,12 +50,12 @@ _CLOSING_REMARK = r"(?s)\(.*\) *\z"
 
 
 def conform_estimates(
-    estimates: DataFrame, country_codes: DataFrame, cause_groups: DataFrame
+    estimates: DataFrame, country_codes: DataFrame, cause_groups: DataFrame, *, deduplicate: bool = True
 ) -> DataFrame:
     """Raw estimates as staged rows, still without ``id``.
 
     A row without a known country, a year or a value says nothing and is dropped. A bound on the
-    wrong side of its estimate becomes null.
+    wrong side of its estimate becomes null. Equal rows count once unless ``deduplicate`` is off.
     """
     parsed = project(
         estimates,
@@ -86,10 +86,11 @@ def conform_estimates(
         *("gbd_code", "gbd_nombre", "gbd_cause_id"),
         causa="gbd_nombre",
     )
-    located = valid.join(broadcast_if_small(countries), "pais").distinct()
+    located = valid.join(broadcast_if_small(countries), "pais")
+    kept = located.distinct() if deduplicate else located
     band = keep_if(literal(ALL_AGES.id), f"grupo_edad = {literal(_ALL_AGES)}")
     complete = derive(
-        located.join(broadcast_if_small(groups), "causa", "left"),
+        kept.join(broadcast_if_small(groups), "causa", "left"),
         id_etario=band,
         categoria_etaria=life_stage(band),
         **sex_flags("sexo", ESTIMATE_SEXES),
@@ -103,6 +104,7 @@ def unmapped_locations(estimates: DataFrame, country_codes: DataFrame) -> DataFr
     return names.join(project(country_codes, location_name="country_name"), "location_name", "anti")
 
 
-def staged_estimates(raw: RawTables) -> DataFrame:
+def staged_estimates(raw: RawTables, *, deduplicate: bool = True) -> DataFrame:
     """All raw estimates as staged rows."""
-    return conform_estimates(raw["burden_estimates"], raw["country_codes"], raw["cause_groups"])
+    lookups = raw["country_codes"], raw["cause_groups"]
+    return conform_estimates(raw["burden_estimates"], *lookups, deduplicate=deduplicate)

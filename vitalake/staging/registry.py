@@ -1,5 +1,7 @@
 """Staging of the death registry, the largest source: one row per death."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from vitalake.functions.causes import icd_code
@@ -13,7 +15,7 @@ from vitalake.functions.demography import (
     sex_flags,
 )
 from vitalake.functions.numbers import bounded, bounded_int
-from vitalake.functions.sql import literal
+from vitalake.functions.sql import Sql, literal
 from vitalake.operators.relational import derive, project
 from vitalake.operators.schema import Schema
 from vitalake.sources.raw import RawTables
@@ -103,21 +105,20 @@ def distinct_deaths(parsed: DataFrame) -> DataFrame:
     return project(split, *others, **unpacked)
 
 
-def with_fingerprint(parsed: DataFrame) -> DataFrame:
-    """Add a SHA-256 ``fingerprint`` that two parsed deaths share only if they are equal."""
+def fingerprint(columns: Iterable[str]) -> Sql:
+    """A SHA-256 value that two parsed deaths share only if they are equal in the given columns."""
     # Only the file name can hold a line break, so the joined text is unambiguous.
-    values = ", ".join(f"coalesce(string({column}), '')" for column in sorted(parsed.columns))
-    return derive(parsed, fingerprint=f"unhex(sha2(concat_ws({_LINE_BREAK}, {values}), 256))")
+    values = ", ".join(f"coalesce(string({column}), '')" for column in sorted(columns))
+    return f"unhex(sha2(concat_ws({_LINE_BREAK}, {values}), 256))"
 
 
 def label_deaths(parsed: DataFrame, codebook: Codebook) -> DataFrame:
     """Give parsed deaths their labels and what follows from them: date, sex flags and age band."""
     others = [column for column in parsed.columns if column not in CODED_COLUMNS]
     labels = {coded.staged_name: codebook.label(column) for column, coded in CODED_COLUMNS.items()}
-    labelled = project(parsed, *others, **labels, id_etario=age_band("edad"))
-    dated = project(labelled, "*", mes_ocurrencia_num=month_number("mes_ocurrencia"))
+    month = month_number(labels["mes_ocurrencia"])
     return project(
-        dated,
+        project(parsed, *others, **labels, mes_ocurrencia_num=month, id_etario=age_band("edad")),
         "*",
         fecha_ocurrencia=date_from_parts("anio_ocurrencia", "mes_ocurrencia_num", "dia_ocurrencia"),
         es_menor_de_1_anio=is_infant("periodo_edad"),
@@ -145,9 +146,9 @@ class RegistryStager:
 
     def complete(self, parsed: DataFrame, *kept: str) -> DataFrame:
         """The second half of :meth:`conform`: all staged columns but ``id``, then ``kept``."""
-        labelled = label_deaths(parsed, self._codebook)
-        mapped = map_causes(labelled, self._dictionary_lines, self._cause_groups)
-        staged = derive(mapped, pais_iso3=literal(HOME_COUNTRY.code), causa_cie10="cie10_code")
+        mapped = map_causes(parsed, self._dictionary_lines, self._cause_groups)
+        labelled = label_deaths(mapped, self._codebook)
+        staged = derive(labelled, pais_iso3=literal(HOME_COUNTRY.code), causa_cie10="cie10_code")
         return project(staged, *STAGED_REGISTRY.without("id").names, *kept)
 
     def conform(self, deaths: DataFrame, *, deduplicate: bool = True) -> DataFrame:

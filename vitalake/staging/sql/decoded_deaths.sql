@@ -1,36 +1,10 @@
 -- Every raw death with its labels, dates and age.
--- Uses: fill_block_dictionary, months, age_bands
-WITH blocks(source_column, staged_name, variable) AS (
-    VALUES ('depreg', 'dep_registro', 'Departamento de registro'),
-           ('mupreg', 'mun_registro', 'Municipio de registro'),
-           ('mesreg', 'mes_registro', 'Mes de registro'),
-           ('depocu', 'dep_ocurrencia', 'Departamento de ocurrencia'),
-           ('mupocu', 'mun_ocurrencia', 'Municipio de ocurrencia'),
-           ('sexo', 'sexo', 'Sexo del difunto(a)'),
-           ('mesocu', 'mes_ocurrencia', 'Mes de ocurrencia'),
-           ('perdif', 'periodo_edad', 'Periodo de edad del difunto(a)'),
-           ('ecidif', 'estado_civil', 'Estado civil del difunto(a)'),
-           ('escodif', 'escolaridad', 'Escolaridad del difunto(a)'),
-           ('ciuodif', 'ocupacion', 'Ocupación (Subgrupos CIUO-08) del difunto(a)'),
-           ('nacdif', 'nacionalidad', 'Nacionalidad del difunto(a)'),
-           ('predif', 'pais_residencia', 'Pais de residencia del difunto(a)'),
-           ('dredif', 'dep_residencia', 'Departamento de residencia del difunto(a)'),
-           ('mredif', 'mun_residencia', 'Municipio de residencia del difunto(a)'),
-           ('asist', 'asistencia_medica', 'Asistencia recibida'),
-           ('ocur', 'tipo_ocurrencia', 'Sitio de ocurrencia')
-), deaths AS MATERIALIZED (
-    SELECT row_number() OVER () AS death_no, * FROM registry_deaths
-), cells AS (
-    SELECT death_no, source_column,
-           nullif(trim(regexp_replace(cell, '[ \t-\r\xA0\x{FEFF}]+', ' ', 'g'), ' '), '') AS codigo
-    FROM deaths UNPIVOT INCLUDE NULLS (cell FOR source_column IN (
-        depreg, mupreg, mesreg, depocu, mupocu, sexo, mesocu, perdif, ecidif, escodif, ciuodif,
-        nacdif, predif, dredif, mredif, asist, ocur))
-), labelled_cells AS (
+-- Uses: numbered_deaths, coded_cells, fill_block_dictionary, months, age_bands
+WITH labelled_cells AS (
     SELECT death_no, staged_name,
            if(coalesce(etiqueta, codigo) IN ('Ignorado', 'Desconocido', 'No Especificado'),
               NULL, coalesce(etiqueta, codigo)) AS meaning
-    FROM cells JOIN blocks USING (source_column) LEFT JOIN fill_block_dictionary USING (variable, codigo)
+    FROM coded_cells LEFT JOIN fill_block_dictionary USING (variable, codigo)
 ), labels AS (
     FROM labelled_cells PIVOT (max(meaning) FOR staged_name IN (
         'dep_registro', 'mun_registro', 'mes_registro', 'dep_ocurrencia', 'mun_ocurrencia', 'sexo',
@@ -42,7 +16,7 @@ WITH blocks(source_column, staged_name, variable) AS (
            try_cast(regexp_extract(anoocu, '^ *[+-]?[0-9]+ *$') AS BIGINT) AS died,
            try_cast(regexp_extract(diaocu, '^ *[+-]?[0-9]+ *$') AS BIGINT) AS day_no,
            try_cast(regexp_extract(edadif, '^ *[+-]?[0-9]+ *$') AS BIGINT) AS stated_age
-    FROM deaths
+    FROM numbered_deaths
 ), valid AS (
     SELECT labels.* EXCLUDE (death_no), edadif, caudef, source_file, ingestion_ts,
            if(file_year BETWEEN 1900 AND 2030, file_year, NULL) AS anio,

@@ -7,7 +7,7 @@ from vitalake.functions.sql import literal
 from vitalake.operators.relational import derive, project
 from vitalake.operators.sizing import as_lookup
 from vitalake.sources.lake import Lake
-from vitalake.staging.registry import RegistryStager, distinct_deaths, with_fingerprint
+from vitalake.staging.registry import RegistryStager, distinct_deaths, fingerprint
 from vitalake.streaming.inbox import Inbox
 
 TABLE = "stage.registry_stream"
@@ -18,7 +18,8 @@ def store_batch(lake: Lake, stager: RegistryStager, deaths: DataFrame, batch: in
 
     A replayed batch sees the same earlier batches and replaces its partition with the same rows.
     """
-    fresh = with_fingerprint(distinct_deaths(stager.parse(deaths)))
+    distinct = distinct_deaths(stager.parse(deaths))
+    fresh = derive(distinct, fingerprint=fingerprint(distinct.columns))
     if TABLE in lake:
         files = as_lookup(project(deaths, "source_file").distinct())
         earlier = lake[TABLE].where(f"batch < {batch}").join(files, "source_file", "semi")

@@ -1,6 +1,6 @@
 """The eight dimensions. Ids follow the order of the natural key, so a rebuild repeats them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -14,7 +14,7 @@ from vitalake.operators.records import best_record
 from vitalake.operators.relational import aggregate, constant_table, derive, project, union_sources
 from vitalake.session import concurrently, utc_now
 from vitalake.sources.lake import Lake
-from vitalake.staging.jobs import Staged, read_staged
+from vitalake.staging.jobs import read_staged
 from vitalake.vocabulary import (
     AGE_BANDS,
     NO_CODE,
@@ -117,14 +117,20 @@ OBSERVED = {
 }
 
 
-def observed_dimension(spark: SparkSession, name: str, staged: Staged) -> DataFrame:
-    """Collect and number the members of a dimension from whichever sources are staged."""
+def member_rows(source: str, staged: DataFrame, names: Iterable[str] = tuple(OBSERVED)) -> DataFrame:
+    """The members that a source's staged rows name, for some dimensions side by side."""
+    named = [OBSERVED[name].members.get(source, {}) for name in names]
+    return project(staged, **{column: value for member in named for column, value in member.items()})
+
+
+def observed_dimension(spark: SparkSession, name: str, found: Mapping[str, DataFrame]) -> DataFrame:
+    """Merge and number the members of a dimension, given the :func:`member_rows` of any sources."""
     dimension, schema = OBSERVED[name], DIMENSIONS[name]
     unknown = constant_table(spark, schema, [(UNKNOWN_ID, *dimension.unknown)])
-    sources = [source for source in dimension.members if source in staged]
+    sources = [source for source in dimension.members if source in found]
     if not sources:
         return unknown
-    named = union_sources(project(staged[source], **dimension.members[source]) for source in sources)
+    named = union_sources(project(found[source], *dimension.members[source]) for source in sources)
     (id_column,) = key_of(name)
     numbered = assign_surrogate_key(dimension.resolve(named.distinct()), id_column, dimension.key)
     stored = {column: dimension.stored_as.get(column, column) for column in schema.names}
@@ -153,11 +159,11 @@ def fixed_dimensions(spark: SparkSession, load_time: datetime) -> dict[str, Data
 
 def build_dimensions(lake: Lake, load_time: datetime | None = None) -> DataFrame:
     """Replace all eight dimensions from the stage layer; returns their row counts and id ranges."""
-    staged = read_staged(lake)
+    found = {source: member_rows(source, staged) for source, staged in read_staged(lake).items()}
     fixed = fixed_dimensions(lake.spark, load_time or utc_now())
 
     def build(name: str) -> DataFrame:
-        rows = fixed[name].coalesce(1) if name in fixed else observed_dimension(lake.spark, name, staged)
+        rows = fixed[name].coalesce(1) if name in fixed else observed_dimension(lake.spark, name, found)
         (id_column,) = key_of(name)
         return aggregate(
             lake.replace(in_lake(name), rows, declared=DIMENSIONS[name]),

@@ -45,7 +45,7 @@ def _count_deaths(keyed: DataFrame, key: Key) -> DataFrame:
 
 
 def _sum_deaths(keyed: DataFrame, key: Key) -> DataFrame:
-    return aggregate(keyed, *key, defunciones="sum(defunciones)")
+    return aggregate(keyed, *key, defunciones="try_sum(defunciones)")
 
 
 def _merge_series(keyed: DataFrame, key: Key) -> DataFrame:

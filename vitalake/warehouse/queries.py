@@ -1,16 +1,18 @@
 """Single warehouse tables, and the jobs that build them all, run on a folder of raw tables."""
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalake.operators.sizing import broadcast_if_small
+from vitalake.operators.relational import derive
+from vitalake.operators.sizing import broadcast_if_small, materialize
 from vitalake.session import concurrently, utc_now
 from vitalake.sources.lake import Lake
 from vitalake.sources.raw import RawTables
 from vitalake.staging.annual import staged_annual
-from vitalake.staging.crosstab import staged_crosstab
+from vitalake.staging.crosstab import AGE_COLUMNS, conform_crosstabs, staged_crosstab
 from vitalake.staging.estimates import staged_estimates
 from vitalake.staging.jobs import stage_all
 from vitalake.staging.portal import staged_indicators, staged_population
@@ -25,15 +27,32 @@ _STAGED = {
     "population": staged_population,
     "annual": staged_annual,
 }
-# Repeated deaths add no members, so dimensions skip that shuffle and read only their own columns.
-_MEMBER_ROWS = _STAGED | {"registry": partial(staged_registry, deduplicate=False)}
 
 
-def _dimensions(raw: RawTables, names: Iterable[str]) -> dict[str, DataFrame]:
-    sources = {source for name in names for source in dimensions.OBSERVED[name].members}
-    staged = concurrently(raw.spark, lambda source: _MEMBER_ROWS[source](raw), sources)
-    build = partial(dimensions.observed_dimension, raw.spark, staged=staged)
-    return concurrently(raw.spark, build, names)
+def _crosstab_without_counts(raw: RawTables) -> DataFrame:
+    blanked = derive(raw["crosstab_deaths"], **dict.fromkeys(AGE_COLUMNS, "string(NULL)"))
+    return conform_crosstabs(blanked, raw["short_list"], raw["cause_groups"])
+
+
+# Repeats and counts add no members, so dimensions skip the work on them.
+_STAGED_FOR_MEMBERS = _STAGED | {
+    "registry": partial(staged_registry, deduplicate=False),
+    "estimates": partial(staged_estimates, deduplicate=False),
+    "crosstab": _crosstab_without_counts,
+}
+
+
+def _dimensions(raw: RawTables, names: Sequence[str]) -> dict[str, DataFrame]:
+    uses = Counter(source for name in names for source in dimensions.OBSERVED[name].members)
+
+    def members_in(source: str) -> DataFrame:
+        rows = dimensions.member_rows(source, _STAGED_FOR_MEMBERS[source](raw), names)
+        # Each dimension reads its own columns of the registry; other sources are staged only once.
+        return rows if source == "registry" or uses[source] == 1 else materialize(rows.distinct())
+
+    found = concurrently(raw.spark, members_in, uses)
+    build = partial(dimensions.observed_dimension, raw.spark, found=found)
+    return concurrently(raw.spark, lambda name: materialize(build(name)), names)
 
 
 def _dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
