@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
     settings = {
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("scratch")),
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",

@@ -129,3 +129,7 @@ class Expected:
         wanted = self.connection.sql(f"FROM {self.table(name)}")
         assert actual.columns == wanted.columns
         assert_same_rows(rows(actual), wanted.fetchall())
+
+    def select(self, columns: str, name: str) -> list[tuple]:
+        """Some columns or expressions of a result."""
+        return self.connection.sql(f"SELECT {columns} FROM {self.table(name)}").fetchall()

@@ -19,7 +19,7 @@ POPULATION_HEADER = "Year,Age group code,Age group,Sex,Population"
 
 def test_registry_columns_are_aligned_by_name(lake, tmp_path):
     files = {
-        "registry/d_2015.csv": f'{BOM}Sexo, AÑOOCU ,Folio,sexo,Caudef\n 1,2015,7,2,"a,""b"""\n\n 1,2015,7,2,"a,""b"""\n',
+        "registry/d_2015.csv": f"{BOM}Sexo, AÑOOCU ,Folio,sexo,Caudef\n" + ' 1,2015,7,2,"a,""b"""\n\n' * 2,
         "registry/undated.csv": "Caudef,Añoocu\nI219\n,02016,surplus\n \n",
         "registry/empty_2020.csv": "Sexo\n",
     }
@@ -107,7 +107,10 @@ def test_ministry_tables_land_as_one_series(spark, lake, database):
 
     jobs.ingest_ministry_database(lake, database, LOAD_TIME)
 
-    wanted = [("annual_counts", "2020", "", None, None, LOAD_TIME), ("annual_rates", " 2019", None, "5.1", None, LOAD_TIME)]
+    wanted = [
+        ("annual_counts", "2020", "", None, None, LOAD_TIME),
+        ("annual_rates", " 2019", None, "5.1", None, LOAD_TIME),
+    ]
     assert_same_rows(rows(lake.raw["ministry_series"]), wanted)
 
 
@@ -116,7 +119,8 @@ def test_uploading_files_twice_gives_the_same_tables(spark, database, tmp_path):
     lines = read_lines(spark, write_files(tmp_path, files))
 
     for _ in range(2):
-        assert_same_rows(rows(load_files_to_database(lines, database)), [("a/t.csv", 3, 2, 3, 4), ("b/t.csv", 2, 0, 0, 0)])
+        loaded = load_files_to_database(lines, database)
+        assert_same_rows(rows(loaded), [("a/t.csv", 3, 2, 3, 4), ("b/t.csv", 2, 0, 0, 0)])
 
 
 def test_incremental_loads_append_only_unseen_content(spark, lake):
@@ -145,8 +149,9 @@ def test_revisions_touch_only_their_own_files(spark, lake):
     before = kept_rows()
     again = rows(reload_revised_files(lake, deaths(revised="55", added="6"), stager))
 
-    assert_same_rows(first, [("kept", "kept", 1, 1, 1, 1), ("revised", "replaced", 3, 2, 1, 1), ("added", "added", 0, 1, 1, 1)])
-    assert_same_rows(again, [("kept", "kept", 1, 1, 1, 1), ("revised", "replaced", 2, 2, 1, 1), ("added", "replaced", 1, 1, 1, 1)])
+    kept = ("kept", "kept", 1, 1, 1, 1)
+    assert_same_rows(first, [kept, ("revised", "replaced", 3, 2, 1, 1), ("added", "added", 0, 1, 1, 1)])
+    assert_same_rows(again, [kept, ("revised", "replaced", 2, 2, 1, 1), ("added", "replaced", 1, 1, 1, 1)])
     assert kept_rows() == before
     ages, ids = zip(*rows(lake["stage.registry"], "edad", "id"), strict=True)
     assert sorted(ages) == [1, 5, 6] and len(set(ids)) == 3

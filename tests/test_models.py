@@ -49,7 +49,8 @@ def test_thin_series_get_a_flat_baseline_or_none(spark):
     model = seasonal.fit_seasonal(observed, PRE_COVID, ["series"])
 
     excess = rows(seasonal.excess_over_baseline(observed, model, ["series"]), "series", "mes", "exceso", "r2")
-    assert_same_rows(excess, [("flat", 1, 0.0, None), ("flat", 1, 3.0, None), ("flat", 2, None, None), ("new", 1, None, None)])
+    wanted = [("flat", 1, 0.0, None), ("flat", 1, 3.0, None), ("flat", 2, None, None), ("new", 1, None, None)]
+    assert_same_rows(excess, wanted)
 
 
 def test_a_forecast_without_training_rows_still_has_its_months(spark):
@@ -60,7 +61,8 @@ def test_a_forecast_without_training_rows_still_has_its_months(spark):
 @pytest.fixture(scope="module")
 def planted(spark):
     """Feature rows whose deaths depend on old age, a little on sex, and on nothing else."""
-    cells = list(itertools.product(range(2015, 2021), range(1, 13), "NSEW", ["Otras"], ["Hombre", "Mujer"], ["Vejez", "Niñez"]))
+    people = (["Hombre", "Mujer"], ["Vejez", "Niñez"])
+    cells = list(itertools.product(range(2015, 2021), range(1, 13), "NSEW", ["Otras"], *people))
     deaths = [1 + 20 * (stage == "Vejez") + 4 * (sex == "Hombre") for *_, sex, stage in cells]
     return frame(spark, **dict(zip(FEATURE_KEY, zip(*cells, strict=True), strict=True)), defunciones=deaths)
 
@@ -100,7 +102,8 @@ def test_saved_models_score_unseen_categories_and_months(spark, planted, trained
 
     scored = jobs.score(Lake(spark, lake.root), new)
 
-    assert_same_rows(rows(scored, *FEATURE_KEY, "prediccion"), rows(forest.predict(fit.model, new), *FEATURE_KEY, "prediccion"))
+    columns = (*FEATURE_KEY, "prediccion")
+    assert_same_rows(rows(scored, *columns), rows(forest.predict(fit.model, new), *columns))
     assert set(rows(scored, "mes", "esperado_nacional")) == {(1, 208.0), (0, None)}
 
 
@@ -149,7 +152,9 @@ def test_segments_are_near_the_best_of_all_partitions(spark, lake):
     assert segments.silhouette(reloaded, points_per_block=3) == pytest.approx(fit.score)
 
 
-@pytest.mark.parametrize(("mixes", "clusters", "score"), [([1, 1, 1, 1], [0] * 4, None), ([1, 2, 2, 1], [0, 1, 1, 0], 1)])
+@pytest.mark.parametrize(
+    ("mixes", "clusters", "score"), [([1, 1, 1, 1], [0, 0, 0, 0], None), ([1, 2, 2, 1], [0, 1, 1, 0], 1)]
+)
 def test_few_distinct_points_are_a_cluster_each(spark, mixes, clusters, score):
     table = share_table(spark, [[mix / 10] * 9 for mix in mixes])
 
@@ -168,7 +173,8 @@ def test_a_department_of_one_period_counts_as_changed(spark):
 def test_training_publishes_and_records_all_four_models(built_lake, expected):
     jobs.train_models(built_lake, SMALL_FOREST, FEW_STARTS)
 
-    recorded = {name: figures for name, *figures in rows(built_lake[jobs.TRAINING_LOG], "model_name", "input_rows", "written_rows")}
+    logged = rows(built_lake[jobs.TRAINING_LOG], "model_name", "input_rows", "written_rows")
+    recorded = {name: figures for name, *figures in logged}
     assert recorded.keys() == {"excess", "forecast", "drivers", "segments"}
     assert recorded["drivers"] == [built_lake[FEATURE_TABLE].count(), 20]
     assert (recorded["excess"], recorded["forecast"]) == ([60, 120], [36, 36])

@@ -91,7 +91,8 @@ def test_schema_check_lists_each_kind_of_departure(spark):
 
 
 def test_conform_columns_lets_the_first_of_two_names_win(spark):
-    conformed = conform_columns(frame(spark, Year=[1], anio=[2]), Schema(rate="double", anio="bigint"), {"Year": "anio"})
+    declared = Schema(rate="double", anio="bigint")
+    conformed = conform_columns(frame(spark, Year=[1], anio=[2]), declared, {"Year": "anio"})
     assert (conformed.dtypes, rows(conformed)) == ([("rate", "double"), ("anio", "bigint")], [(None, 1)])
 
 

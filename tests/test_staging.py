@@ -33,7 +33,8 @@ def test_titles_neither_start_nor_end_a_block(spark):
 
 @pytest.mark.parametrize(("max_inline", "kind"), [(100, InlineCodebook), (1, JoinedCodebook)])
 def test_both_codebooks_decode_an_awkward_dictionary(spark, max_inline, kind):
-    entries = {"1": "Sur", "2": "Sur", "3": "1", "4": "two\nlines", "5": "Ignorado", "Desconocido": "Norte", "a  b": "x"}
+    entries = {"1": "Sur", "2": "Sur", "3": "1", "4": "two\nlines", "5": "Ignorado"}
+    entries |= {"Desconocido": "Norte", "a  b": "x"}
     lines = [("Departamento de ocurrencia", *entry) for entry in entries.items()]
     meanings = {
         **{"1": "Sur", f"{BOM}2\t": "Sur", f"Sur{NBSP}": "Sur", "3": "1", "4": "two\nlines"},
@@ -71,7 +72,8 @@ def test_the_first_uncontested_tier_decides_a_prefix(spark):
         "cause_groups",
         {"gbd_nombre": "a", "gbd_code": "A", "icd_ranges": "A99.2 - B01.9, B00, C05-C01, otros, D01-, -D02, e01"},
         {"gbd_nombre": "b", "gbd_code": "B", "icd_ranges": "B01,Z99", "override_codes": ["B00", "A99", "A999", None]},
-        {"gbd_nombre": "c", "gbd_code": "C", "icd_ranges": "Z99", "override_codes": ["A99"], "name_only_codes": ["B01"]},
+        {"gbd_nombre": "c", "gbd_code": "C", "name_only_codes": ["B01"]},
+        {"gbd_nombre": "d", "gbd_code": "D", "icd_ranges": "Z99", "override_codes": ["A99"]},
     )
     wanted = [("A99", "range", "a", "A"), ("B00", "override", "b", "B"), ("B01", "name_only", "c", None)]
     assert_same_rows(rows(build_range_crosswalk(groups), "prefix", "tier", "gbd_nombre", "gbd_code"), wanted)

@@ -165,7 +165,7 @@ def convert_reports(lake: Lake, cells: DataFrame, folder: str) -> Conversion:
         lambda: write_lines(_csv_lines(flattened), folder),
         lambda: lake.report("workbooks_without_records", barren),
     )
-    long = flattened.selectExpr("workbook", "row_no", "codigo", "sexo", "inline(ages)")
+    long = flattened.selectExpr("workbook", "row_no", "codigo", "sexo", "inline_outer(ages)")
     columns = ("workbook", "row_no", "col_no", "codigo", "sexo", "banda", "defunciones")
     return Conversion(folder, project(long, *columns), rows)
 

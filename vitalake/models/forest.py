@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalake.functions.sql import keep_if
 from vitalake.models.features import CATEGORICAL_FEATURES, FEATURE_KEY, NUMERIC_FEATURES
 from vitalake.operators.ranking import top_k
-from vitalake.operators.relational import aggregate, constant_table, derive, project
+from vitalake.operators.relational import aggregate, constant_table, project
 from vitalake.operators.schema import Schema
 
 _SPLIT_BUCKETS = 10_000

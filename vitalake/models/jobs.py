@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from vitalake.functions.sql import literal
 from vitalake.models import forest, seasonal, segments
-from vitalake.models.features import FEATURE_KEY, FEATURE_TABLE, SHARE_TABLES
+from vitalake.models.features import FEATURE_TABLE, SHARE_TABLES
 from vitalake.models.forest import ForestSettings
 from vitalake.models.segments import SegmentSettings
 from vitalake.operators.relational import aggregate, derive, project, union_sources

@@ -40,6 +40,8 @@ def _fit_scaling(shares: DataFrame) -> tuple[PipelineModel, int]:
         for column in SHARE_COLUMNS
     )
     points, shared = aggregate(shares, points="count(*)", shared=f"array({', '.join(in_both)})").first()
+    if points == 0:
+        raise ValueError("There are no departments to segment")
     # Spark's scaler divides by the sample deviation; this makes it the population's.
     correction = math.sqrt(points / (points - 1)) if points > 1 else 1.0
     weights = [correction if is_shared else 0.0 for is_shared in shared]

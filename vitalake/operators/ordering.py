@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalake.functions.sql import keep_if
 from vitalake.operators.relational import aggregate, derive, project
 from vitalake.operators.sizing import as_lookup, is_small, materialize, measured
 
@@ -24,13 +25,13 @@ def fill_forward(
         frame = f"PARTITION BY {partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
         return f"last({column}, true) OVER ({frame})"
 
+    df = measured(df)
     if is_small(df):
         return derive(df, **{column: latest(within)})
 
     chunked = derive(df, _chunk=f"{order} DIV {chunk_rows}")
-    stated = chunked.where(f"{column} IS NOT NULL")
-    ends = aggregate(stated, within, "_chunk", _end=f"max_by({column}, {order})")
-    chunks = chunked.select(within, "_chunk").distinct().join(ends, [within, "_chunk"], "left")
+    last_stated = f"max_by({column}, {keep_if(order, f'{column} IS NOT NULL')})"
+    chunks = aggregate(chunked, within, "_chunk", _end=last_stated)
     before = f"PARTITION BY {within} ORDER BY _chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     seeds = project(chunks, within, "_chunk", _seed=f"last(_end, true) OVER ({before})")
     seeded = chunked.join(as_lookup(seeds), [within, "_chunk"], "left")

@@ -33,14 +33,15 @@ def check_file_schemas(lines: DataFrame) -> DataFrame:
 
 def infer_file_types(lines: DataFrame) -> DataFrame:
     """The narrowest type that holds every value of each column of each file; nothing is sampled."""
-    fields = records(lines).selectExpr("file_path", "posexplode(fields) AS (col_no, field)")
+    # With an inner generator, Spark would add a filter that splits every line a second time.
+    fields = records(lines).selectExpr("file_path", "posexplode_outer(fields) AS (col_no, field)")
     width = (
         f"CASE WHEN {whole_number('field', 'bigint')} IS NOT NULL THEN 0 "
         f"WHEN {number('field')} IS NOT NULL THEN 1 ELSE 2 END"
     )
     filled = fields.where("trim(field) <> ''")
     seen = aggregate(filled, "file_path", "col_no", filled="count(*)", width=f"max({width})")
-    names = "posexplode(names) AS (col_no, column_name)"
+    names = "posexplode_outer(names) AS (col_no, column_name)"
     columns = header_names(lines, slug).selectExpr("file_path", names)
     return project(
         columns.join(seen, ["file_path", "col_no"], "left"),

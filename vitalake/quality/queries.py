@@ -12,7 +12,7 @@ from vitalake.staging.crosstab import staged_crosstab
 from vitalake.staging.crosswalk import build_range_crosswalk
 from vitalake.staging.dictionaries import fill_block_dictionary
 from vitalake.staging.portal import staged_indicators, staged_population
-from vitalake.staging.registry import staged_registry
+from vitalake.staging.registry import RegistryStager, staged_registry
 from vitalake.warehouse.views import regional_view
 
 

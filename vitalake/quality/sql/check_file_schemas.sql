@@ -1,7 +1,8 @@
 -- Uses: delivered_fields
 WITH headers AS (
     SELECT file_path, col_no,
-           replace(lower(nullif(trim(regexp_replace(field, '[ \t-\r\xA0\x{FEFF}]+', ' ', 'g'), ' '), '')), 'ñ', 'n') AS header
+           replace(lower(nullif(trim(regexp_replace(field, '[ \t-\r\xA0\x{FEFF}]+', ' ', 'g'), ' '), '')),
+                   'ñ', 'n') AS header
     FROM delivered_fields
     WHERE file_path LIKE 'registry/%' AND line_no = 1
 ), files AS (

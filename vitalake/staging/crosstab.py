@@ -11,7 +11,7 @@ from vitalake.functions.numbers import bounded, number, truncated
 from vitalake.functions.sql import Sql, keep_if, literal, one_of
 from vitalake.functions.text import in_form, matches, record_hash
 from vitalake.operators.records import best_record
-from vitalake.operators.relational import aggregate, derive, project
+from vitalake.operators.relational import aggregate, derive, project, union_sources
 from vitalake.operators.schema import Schema
 from vitalake.operators.sizing import broadcast_if_small
 from vitalake.sources.raw import RawTables
@@ -64,6 +64,7 @@ AGE_COLUMNS = tuple(column for columns in BAND_COLUMNS.values() for column in co
 ROW_KEY = ("source_file", "codigo", "sexo")
 FILE_ENDING = "_csv.csv"
 
+_TOTALS = {f"band_{band.id}": band for band in BAND_COLUMNS}
 _NO_CODE_MARKERS = ("-", "..", "Ignorado", "ignorado", "IGNORADO")
 _SHORT_LIST_CODE = "[A-Z0-9][A-Z0-9 .-]*( y [A-Z0-9][A-Z0-9 .-]*)?"
 # Codes that stand for a group of other codes.
@@ -84,67 +85,67 @@ def _band_total(columns: tuple[str, ...]) -> Sql:
     return keep_if(total, f"coalesce({', '.join(sums)}) IS NOT NULL") if sums[1:] else sums[0]
 
 
-def unpivot_bands(crosstabs: DataFrame, repeats: Repeats = "sum") -> DataFrame:
-    """Turn the age columns of all three layouts into rows of the 20 shared bands.
-
-    Sub-causes repeat their parent's code after its subtotal. ``repeats="sum"`` adds such rows up;
-    ``"first"`` keeps only the subtotal. Rows are summed while still wide, so the shuffle carries
-    a twentieth of the output.
-    """
+def _summed(crosstabs: DataFrame, repeats: Repeats) -> DataFrame:
+    """One wide row per key. Summing before unpivoting shuffles a twentieth of the rows."""
     rows = rows_by_sex(crosstabs)
     if repeats == "first":
         rows = best_record(rows, ROW_KEY, ["line_no"])
     cells = project(rows, *ROW_KEY, "ingestion_ts", **{age: number(age) for age in AGE_COLUMNS})
-    totals = {f"band_{band.id}": _band_total(columns) for band, columns in BAND_COLUMNS.items()}
-    wide = aggregate(cells, *ROW_KEY, ingestion_ts="max(ingestion_ts)", **totals)
-    dated = project(wide, "*", file_year=year_from_file_name("source_file", FILE_ENDING))
-
-    bands = ", ".join(f"{band.id}, {literal(band.label)}, band_{band.id}" for band in BAND_COLUMNS)
-    stacked = f"stack({len(BAND_COLUMNS)}, {bands}) AS (id_etario, grupo_edad, total)"
-    return project(
-        dated.selectExpr(*ROW_KEY, "file_year", "ingestion_ts", stacked),
-        *ROW_KEY,
-        "id_etario",
-        "grupo_edad",
-        anio=bounded("file_year", *PLAUSIBLE_YEARS),
-        defunciones=truncated("total"),
-        ingestion_ts="ingestion_ts",
-    )
+    totals = {total: truncated(_band_total(BAND_COLUMNS[band])) for total, band in _TOTALS.items()}
+    year = bounded(year_from_file_name("source_file", FILE_ENDING), *PLAUSIBLE_YEARS)
+    return aggregate(cells, *ROW_KEY, anio=year, ingestion_ts="max(ingestion_ts)", **totals)
 
 
-def _long_rows(crosstabs: DataFrame, repeats: Repeats) -> DataFrame:
-    """Unpivot, with markers as null codes. Only rows without a code can then be equal."""
-    has_code = f"{one_of('codigo', _NO_CODE_MARKERS)} IS FALSE"
-    coded = unpivot_bands(crosstabs.where(has_code), repeats)
-    uncoded = unpivot_bands(crosstabs.where(f"NOT ({has_code})"), repeats)
-    return coded.unionByName(derive(uncoded, codigo="string(NULL)").distinct())
+def _stacked(wide: DataFrame) -> DataFrame:
+    bands = ", ".join(f"{band.id}, {literal(band.label)}, {total}" for total, band in _TOTALS.items())
+    others = [column for column in wide.columns if column not in _TOTALS]
+    return wide.selectExpr(*others, f"stack({len(_TOTALS)}, {bands}) AS (id_etario, grupo_edad, defunciones)")
 
 
-def conform_crosstabs(
-    crosstabs: DataFrame, short_list: DataFrame, cause_groups: DataFrame, repeats: Repeats = "sum"
-) -> DataFrame:
-    """Raw cross-tabs as staged rows, still without ``id``."""
+def unpivot_bands(crosstabs: DataFrame, repeats: Repeats = "sum") -> DataFrame:
+    """Turn the age columns of all three layouts into rows of the 20 shared bands.
+
+    Sub-causes repeat their parent's code after its subtotal. ``repeats="sum"`` adds such rows up;
+    ``"first"`` keeps only the subtotal.
+    """
+    long = _stacked(_summed(crosstabs, repeats))
+    return project(long, *ROW_KEY, "id_etario", "grupo_edad", "anio", "defunciones", "ingestion_ts")
+
+
+def map_short_list(rows: DataFrame, short_list: DataFrame, cause_groups: DataFrame) -> DataFrame:
+    """Validate each row's ``codigo`` and add its level, name, ICD-10 code and cause group."""
     causes = project(
-        short_list,
-        *("causa", "gbd_code", "gbd_nombre"),
-        codigo="causa_codigo",
-        cie10_code=icd_code("cie10"),
+        short_list, "causa", "gbd_code", "gbd_nombre", codigo="causa_codigo", cie10_code=icd_code("cie10")
     )
-    rows = derive(
-        _long_rows(crosstabs, repeats),
+    coded = derive(
+        rows,
         codigo="trim(codigo)",
         causa_codigo=in_form("trim(codigo)", _SHORT_LIST_CODE),
-        defunciones=keep_if("defunciones", "defunciones >= 0"),
+        is_group=matches("trim(codigo)", _GROUP_CODE),
     )
-    group_ids = project(cause_groups, "gbd_nombre", "gbd_cause_id")
-    listed = rows.join(broadcast_if_small(causes), "codigo", "left")
+    listed = coded.join(broadcast_if_small(causes), "codigo", "left")
+    return listed.join(broadcast_if_small(project(cause_groups, "gbd_nombre", "gbd_cause_id")), "gbd_nombre", "left")
+
+
+def conform_crosstabs(
+    crosstabs: DataFrame, short_list: DataFrame, cause_groups: DataFrame, repeats: Repeats = "sum"
+) -> DataFrame:
+    """Raw cross-tabs as staged rows, still without ``id``.
+
+    A marker in place of a code counts as no code. Only such rows can turn out equal, so only they
+    are shuffled again to remove repeats.
+    """
+    has_code = f"{one_of('codigo', _NO_CODE_MARKERS)} IS FALSE"
+    coded = map_short_list(_summed(crosstabs.where(has_code), repeats), short_list, cause_groups)
+    uncoded = _summed(crosstabs.where(f"NOT ({has_code})"), repeats).drop("codigo")
     complete = derive(
-        listed.join(broadcast_if_small(group_ids), "gbd_nombre", "left"),
+        union_sources([_stacked(coded), _stacked(uncoded).distinct()]),
         pais=literal(CROSSTAB_COUNTRY.name),
         pais_iso3=literal(CROSSTAB_COUNTRY.code),
         categoria_etaria=life_stage("id_etario"),
         cie10_nombre="causa",
-        nivel=f"if({matches('causa_codigo', _GROUP_CODE)}, 'grupo', 'simple')",
+        nivel="if(is_group, 'grupo', 'simple')",
+        defunciones=keep_if("defunciones", "defunciones >= 0"),
         record_hash=record_hash(["anio", "causa_codigo", "sexo", "grupo_edad"]),
         **sex_flags("sexo", CROSSTAB_SEXES),
     )

@@ -32,7 +32,8 @@ WITH labelled_cells AS (
     FROM numbers
     JOIN labels USING (death_no)
     LEFT JOIN (
-        SELECT month_no, unnest(list_distinct([lower(month_name), month_no::TEXT, printf('%02d', month_no)])) AS spelling
+        SELECT month_no,
+               unnest(list_distinct([lower(month_name), month_no::TEXT, printf('%02d', month_no)])) AS spelling
         FROM months
     ) ON lower(mes_ocurrencia) = spelling
 )

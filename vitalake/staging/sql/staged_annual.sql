@@ -2,7 +2,8 @@
 WITH parsed AS (
     SELECT *, try_cast(regexp_extract(data_year, '^ *[+-]?[0-9]+ *$') AS BIGINT) AS year_no,
            try_cast(regexp_extract(total_deaths, '^ *[+-]?[0-9]+ *$') AS BIGINT) AS deaths,
-           try_cast(regexp_extract(mortality_rate_per_1000, '^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$') AS DOUBLE) AS rate
+           try_cast(regexp_extract(mortality_rate_per_1000,
+                                   '^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$') AS DOUBLE) AS rate
     FROM ministry_series
 ), series(source_table, source_note, ingestion_ts, anio, defunciones, tasa_por_100k) AS (
     SELECT source_table, source_note, ingestion_ts, if(year_no BETWEEN 2000 AND 2030, year_no, NULL),

@@ -12,7 +12,8 @@ WITH parsed AS (
 )
 SELECT DISTINCT
        population_group AS grupo_poblacion,
-       nullif(regexp_extract(measure_name, '(?s)^ *(Deaths|DALYs|YLDs|YLLs|Prevalence|Incidence) *(\(.*\))? *$', 1), '') AS medida,
+       nullif(regexp_extract(measure_name,
+              '(?s)^ *(Deaths|DALYs|YLDs|YLLs|Prevalence|Incidence) *(\(.*\))? *$', 1), '') AS medida,
        if(metric_name IN ('Número', 'Tasa', 'Porcentaje'), metric_name, NULL) AS metrica,
        location_name AS pais, country_code AS pais_iso3, sexo,
        lower(trim(sexo, ' ')) IS NOT DISTINCT FROM 'hombre' AS es_masculino,

@@ -6,7 +6,8 @@ WITH candidates AS (
            es_masculino, es_femenino, es_total, es_desconocido, id_etario, categoria_etaria,
            false AS sensitive_cell_flag, country_name, region_code, region_name, source_location,
            source_export_date_raw, source_export_ts, privacy_class,
-           sha256(concat(country_code, '||', data_year, '||', sex, '||', age_group_code, '||', age_group)) AS record_hash,
+           sha256(concat(country_code, '||', data_year, '||', sex, '||',
+                         age_group_code, '||', age_group)) AS record_hash,
            ingestion_ts
     FROM harmonized_exports
     WHERE source_table = 'population_counts'
