@@ -6,11 +6,12 @@ subfolders than the smallest.
 
 import os
 import uuid
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 
-from tests.support import Expected
+from tests.support import Expected, nothing_is_small, settings
 from vitalake.plans.rebuild import rebuild
 from vitalake.session import CHECKPOINT_DIR, create_session
 from vitalake.sources.database import Database
@@ -20,7 +21,7 @@ from vitalake.sources.raw import RawTables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    options = {
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("scratch")),
         "spark.driver.memory": "6g",
         "spark.sql.codegen.cache.maxEntries": "2000",
@@ -28,7 +29,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = create_session("vitalake-tests", "local[*]", settings)
+    session = create_session("vitalake-tests", "local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -43,6 +44,14 @@ def expected(data_dir) -> Expected:
     return Expected(data_dir)
 
 
+@pytest.fixture(params=["small", "large"])
+def either_plan(request, spark):
+    """Runs a test with the plans for small and for large data, on several tasks."""
+    many_tasks = settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    with many_tasks, nothing_is_small(spark) if request.param == "large" else nullcontext():
+        yield
+
+
 @pytest.fixture
 def lake(spark) -> Lake:
     return Lake.scratch(spark)

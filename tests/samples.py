@@ -36,7 +36,7 @@ def stager(spark: SparkSession) -> RegistryStager:
 def deaths(spark: SparkSession, *differences: dict) -> DataFrame:
     """One raw death per argument, each an ordinary one but for the given columns."""
     ordinary = {
-        **{"depocu": "1", "sexo": "1", "caudef": "I219", "edadif": "70", "perdif": "3"},
-        **{"diaocu": "15", "mesocu": "8", "anoocu": "2020", "anoreg": "2020"},
+        "depocu": "1", "sexo": "1", "caudef": "I219", "edadif": "70", "perdif": "3",
+        "diaocu": "15", "mesocu": "8", "anoocu": "2020", "anoreg": "2020",
     }
     return raw_frame(spark, "registry_deaths", *(ordinary | difference for difference in differences))

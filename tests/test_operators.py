@@ -1,12 +1,11 @@
 """The source-independent operators, on both their small and their large plans."""
 
 import random
-from contextlib import nullcontext
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_same_rows, frame, nothing_is_small, rows, settings
+from tests.support import assert_same_rows, frame, rows, settings
 from vitalake.operators.ordering import assign_surrogate_key, fill_forward
 from vitalake.operators.privacy import flag_small_cells
 from vitalake.operators.ranking import top_k, top_k_per_group
@@ -17,13 +16,6 @@ from vitalake.operators.sizing import materialize
 from vitalake.session import CHECKPOINT_DIR, concurrently, prepare, scratch_folder
 
 
-@pytest.fixture(params=["small", "large"])
-def either_plan(request, spark):
-    many_tasks = settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    with many_tasks, nothing_is_small(spark) if request.param == "large" else nullcontext():
-        yield
-
-
 @pytest.mark.usefixtures("either_plan")
 def test_fill_forward_equals_a_walk_through_each_group(spark):
     chance = random.Random(2)

@@ -37,8 +37,8 @@ def test_both_codebooks_decode_an_awkward_dictionary(spark, max_inline, kind):
     entries |= {"Desconocido": "Norte", "a  b": "x"}
     lines = [("Departamento de ocurrencia", *entry) for entry in entries.items()]
     meanings = {
-        **{"1": "Sur", f"{BOM}2\t": "Sur", f"Sur{NBSP}": "Sur", "3": "1", "4": "two\nlines"},
-        **{"two\nlines": "two lines", "Desconocido": "Norte", "a  b": "a b", "01": "01", "IGNORADO": "IGNORADO"},
+        "1": "Sur", f"{BOM}2\t": "Sur", f"Sur{NBSP}": "Sur", "3": "1", "4": "two\nlines",
+        "two\nlines": "two lines", "Desconocido": "Norte", "a  b": "a b", "01": "01", "IGNORADO": "IGNORADO",
         **dict.fromkeys(["5", " Ignorado", "No  Especificado", "", " ", None]),
     }
     codebook = load_codebook(samples.dictionary(spark, lines), max_inline)

@@ -50,7 +50,10 @@ def period_change_by_age_and_sex(deaths: DataFrame) -> DataFrame:
 
 
 def cause_share_shift(deaths: DataFrame) -> DataFrame:
-    """Each cause group's share of either period's deaths, and the shift in percentage points."""
+    """Each cause group's share of either period's deaths, and the shift in percentage points.
+
+    The window runs over one row per cause group, of which the crosswalk allows at most 2,600.
+    """
     totals = period_totals(deaths, gbd_nombre=or_else("gbd_nombre", NOT_APPLICABLE))
     shares = {
         f"share_{period}_pct": percent(f"defunciones_{period}", f"sum(defunciones_{period}) OVER ()")
@@ -60,7 +63,10 @@ def cause_share_shift(deaths: DataFrame) -> DataFrame:
 
 
 def country_burden_change(regional: DataFrame) -> DataFrame:
-    """Each country's estimated deaths, its share of the region and its change between periods."""
+    """Each country's estimated deaths, its share of the region and its change between periods.
+
+    The window runs over one row per country of the region.
+    """
     country = ("pais_iso3", "pais_nombre")
     totals = aggregate(regional, *country, muertes="sum(valor)", **_per_period("muertes", "valor"))
     shares = project(

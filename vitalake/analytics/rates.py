@@ -42,7 +42,7 @@ def age_adjusted_rate(deaths: DataFrame, population: DataFrame) -> DataFrame:
     cells = derive(weighted.join(_deaths_by_band(deaths), _BAND_KEY, "left"), defunciones=or_else("defunciones", 0))
     return aggregate(
         cells,
-        *("anio_ocurrencia", "sexo_nombre"),
+        "anio_ocurrencia", "sexo_nombre",
         bands="count(*)",
         defunciones="sum(defunciones)",
         tasa_por_100k="100000 * sum(defunciones) / sum(population)",

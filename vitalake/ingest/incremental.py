@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitalake.functions.sql import literal
 from vitalake.functions.text import base_name, record_hash
 from vitalake.operators.relational import project
+from vitalake.operators.sizing import as_lookup, is_small
 from vitalake.sources.lake import Lake
 from vitalake.sources.raw import RAW_SCHEMAS, REGISTRY_COLUMNS
 
@@ -17,6 +18,19 @@ STORE = "raw.registry_increments"
 _SOURCE_NAME = base_name("source_file")
 
 
+def _known_hashes(store: DataFrame, load: DataFrame) -> DataFrame:
+    """The stored hashes to hold against a load.
+
+    A large store is first cut down to the hashes that it shares with the load. Those are usually
+    few enough to broadcast, so the wide rows, with any mass of copies among them, stay in place.
+    """
+    sources = project(load, "source_name").distinct()
+    hashes = project(store.join(as_lookup(sources), "source_name", "semi"), "record_hash")
+    if not is_small(hashes):
+        hashes = hashes.distinct().join(project(load, "record_hash").distinct(), "record_hash")
+    return as_lookup(hashes)
+
+
 def append_new_rows(lake: Lake, load: DataFrame, load_year: int) -> int:
     """Append the raw deaths whose content hash is not stored yet; returns how many there were.
 
@@ -32,8 +46,7 @@ def append_new_rows(lake: Lake, load: DataFrame, load_year: int) -> int:
         load_year=literal(load_year),
     )
     if STORE in lake:
-        sources = project(load, source_name=_SOURCE_NAME).distinct()
-        rows = rows.join(lake[STORE].join(sources, "source_name", "semi"), "record_hash", "anti")
+        rows = rows.join(_known_hashes(lake[STORE], rows), "record_hash", "anti")
     appended = Observation()
     lake.append(STORE, rows.observe(appended, F.expr("count(*) AS row_count")))
     log.info("The load of %d appended %d rows", load_year, appended.get["row_count"])

@@ -80,7 +80,7 @@ def sex_rows(cells: DataFrame) -> DataFrame:
     """
     body = project(
         cells.where(f"row_no >= {_FIRST_DATA_ROW}"),
-        *("workbook", "row_no", "col_no"),
+        "workbook", "row_no", "col_no",
         text=_tidy("cell_text"),
     )
     stated = body.where(f"text <> '-' OR (text = '-' AND col_no = {_CODE_COLUMN})")
@@ -108,7 +108,7 @@ def flatten_reports(rows: DataFrame, age_columns: DataFrame) -> DataFrame:
     age = f"struct(age.col_no AS col_no, age.banda AS banda, {deaths} AS defunciones)"
     return project(
         rows.where(one_of("description", _SEXES)).join(as_lookup(layouts), "workbook"),
-        *("workbook", "row_no", "codigo"),
+        "workbook", "row_no", "codigo",
         sexo="initcap(description)",
         ages=f"transform(layout, age -> {age})",
     )
@@ -191,7 +191,7 @@ def verify_conversion(conversion: Conversion) -> Reconciliation:
         [
             project(
                 conversion.report_rows,
-                *("workbook", "codigo"),
+                "workbook", "codigo",
                 file_path=_FILE_PATH,
                 reported=_sum_of("map_values(counts)"),
             ),
@@ -205,7 +205,7 @@ def verify_conversion(conversion: Conversion) -> Reconciliation:
     )
     totals = aggregate(
         sides,
-        *("file_path", "codigo"),
+        "file_path", "codigo",
         workbook="coalesce(max(workbook), file_path)",
         report_total=truncated("coalesce(sum(reported), 0)"),
         converted_total=truncated("coalesce(sum(converted), 0)"),
@@ -213,7 +213,7 @@ def verify_conversion(conversion: Conversion) -> Reconciliation:
     codes = materialize(
         project(
             totals,
-            *("workbook", "codigo", "report_total", "converted_total"),
+            "workbook", "codigo", "report_total", "converted_total",
             difference="try_subtract(converted_total, report_total)",
             matches="converted_total = report_total",
         )

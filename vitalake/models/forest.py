@@ -84,9 +84,9 @@ def fit_forest(split: DataFrame, settings: ForestSettings) -> PipelineModel:
     return pipeline.fit(training)
 
 
-def predict(model: PipelineModel, rows: DataFrame, name: str = "prediccion") -> DataFrame:
-    """Add the forest's estimate to feature rows."""
-    return project(model.transform(rows), *rows.columns, **{name: "prediccion"})
+def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the forest's estimate ``prediccion`` to feature rows."""
+    return project(model.transform(rows), *rows.columns, "prediccion")
 
 
 def held_out_r2(predictions: DataFrame) -> float | None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from vitalake.functions.sql import literal
 from vitalake.models import forest, seasonal, segments
-from vitalake.models.features import FEATURE_TABLE, SHARE_TABLES
+from vitalake.models.features import FEATURE_KEY, FEATURE_TABLE, SHARE_TABLES
 from vitalake.models.forest import ForestSettings
 from vitalake.models.segments import SegmentSettings
 from vitalake.operators.relational import aggregate, derive, project, union_sources
@@ -169,4 +169,6 @@ def score(lake: Lake, features: DataFrame) -> DataFrame:
     """Add ``esperado_nacional`` and ``prediccion`` to feature rows, from the saved models alone."""
     expected = seasonal.expected_deaths(features, lake[BASELINE_MODEL])
     rows = project(expected, *features.columns, esperado_nacional="esperado")
-    return forest.predict(PipelineModel.load(pipeline_folder(lake, "forest")), rows)
+    # Feature rows are tiny and costly to score, so their size says nothing about the tasks they need.
+    spread = rows.repartition(lake.spark.sparkContext.defaultParallelism, *FEATURE_KEY)
+    return forest.predict(PipelineModel.load(pipeline_folder(lake, "forest")), spread)

@@ -111,7 +111,7 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     is_exact = one_of("model_name", ["excess", "forecast"])
     return project(
         jobs.train_models(lake),
-        *("model_name", "metric", "input_rows", "written_rows"),
+        "model_name", "metric", "input_rows", "written_rows",
         exact_value=keep_if("value", is_exact),
         learned_value=keep_if("value", f"NOT {is_exact}"),
     )

@@ -61,7 +61,7 @@ def fit_seasonal(totals: DataFrame, years: Years, series: Sequence[str] = ()) ->
     return project(
         project(derive(fits, residual=residual), "*", mes="explode(sequence(1, 12))"),
         *series,
-        *("mes", "slope", "training_months"),
+        "mes", "slope", "training_months",
         mean_year="months[mes].mean_year",
         mean_deaths="months[mes].mean_deaths",
         r2="1 - residual / variation",
@@ -80,7 +80,7 @@ def excess_over_baseline(totals: DataFrame, baseline: DataFrame, series: Sequenc
     return project(
         expected_deaths(totals, baseline, series),
         *series,
-        *("anio", "mes"),
+        "anio", "mes",
         es_pre_covid=is_pre_covid("anio"),
         observado="observado",
         esperado="esperado",
@@ -90,7 +90,10 @@ def excess_over_baseline(totals: DataFrame, baseline: DataFrame, series: Sequenc
 
 
 def excess_summary(excess: DataFrame) -> DataFrame:
-    """National excess as a year-by-month matrix, with the peak year and the total since 2020."""
+    """National excess as a year-by-month matrix, with the peak year and the total since 2020.
+
+    The windows run over one row per year.
+    """
     by_month = {f"exceso_{month:02}": f"max(exceso) FILTER (WHERE mes = {month})" for month in range(1, 13)}
     years = aggregate(
         excess,
@@ -116,7 +119,7 @@ def forecast(
     return project(
         project(model, "*", anio=_each_of(years)),
         *series,
-        *("anio", "mes"),
+        "anio", "mes",
         defunciones_pred=predicted,
         lim_inf=f"{predicted} - {band}",
         lim_sup=f"{predicted} + {band}",
@@ -129,7 +132,7 @@ def national_forecast(model: DataFrame) -> DataFrame:
     """The forecast for the whole country, with its band in hundreds and each year's sum."""
     return project(
         forecast(model, band_decimals=-2),
-        *("anio", "mes", "defunciones_pred", "lim_inf", "lim_sup"),
+        "anio", "mes", "defunciones_pred", "lim_inf", "lim_sup",
         pred_anual="sum(defunciones_pred) OVER (PARTITION BY anio)",
         sigma="sigma",
         r2="r2",

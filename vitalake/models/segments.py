@@ -97,7 +97,7 @@ def silhouette(clustered: DataFrame, points_per_block: int = POINTS_PER_BLOCK) -
     blocks = math.ceil(sum(sizes) / points_per_block)
     points = project(
         clustered.withColumn("point", vector_to_array("features")),
-        *("cluster", "point"),
+        "cluster", "point",
         block=f"pmod(xxhash64({', '.join(_POINT_KEY)}), {blocks})",
         sums=f"array_repeat(0D, {len(sizes)})",
     )
@@ -136,7 +136,7 @@ def segment_transitions(segments: DataFrame) -> DataFrame:
         moves = moves.join(sizes, f"cluster_{period}", "left")
     return project(
         moves,
-        *("departamento", "cluster_pre", "cluster_post"),
+        "departamento", "cluster_pre", "cluster_post",
         in_both="cluster_pre IS NOT NULL AND cluster_post IS NOT NULL",
         cambio="coalesce(cluster_pre <> cluster_post, true)",
         size_pre="size_pre",

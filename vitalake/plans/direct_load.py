@@ -20,7 +20,7 @@ from vitalake.staging.portal import (
 def _summary(stored: DataFrame, table_kind: str, measure: str) -> DataFrame:
     return aggregate(
         derive(stored, table_kind=literal(table_kind)),
-        *("table_kind", "country_code", "data_year"),
+        "table_kind", "country_code", "data_year",
         row_count="count(*)",
         flagged_rows="count_if(sensitive_cell_flag)",
         measure_total=f"sum({measure})",

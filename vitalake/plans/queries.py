@@ -41,10 +41,10 @@ def save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(feature_table(stager.conform(delivered))),
         lambda: jobs.train_excess(lake, known),
     )
-    reopened = Lake(spark, lake.root, lake.name)
+    scored = jobs.score(Lake(spark, lake.root, lake.name), new).withColumnRenamed("prediccion", "loaded")
     return project(
-        jobs.score(reopened, predict(fit.model, new, "before_saving")),
-        *FEATURE_KEY,
-        *("defunciones", "esperado_nacional", "prediccion"),
-        same_as_fitted=f"abs(prediccion - before_saving) <= {_SAME_WITHIN}",
+        predict(fit.model, scored),
+        *FEATURE_KEY, "defunciones", "esperado_nacional",
+        prediccion="loaded",
+        same_as_fitted=f"abs(loaded - prediccion) <= {_SAME_WITHIN}",
     )

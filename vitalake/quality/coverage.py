@@ -7,6 +7,7 @@ from vitalake.functions.numbers import percent
 from vitalake.functions.sql import Sql, keep_if, literal, mapped, one_of
 from vitalake.functions.text import squeeze
 from vitalake.operators.relational import aggregate, derive, project
+from vitalake.operators.sizing import materialize
 from vitalake.staging.codebook import CODED_COLUMNS, UNKNOWN_MARKERS
 from vitalake.staging.crosswalk import NAME_ONLY, OVERRIDE, RANGE
 
@@ -58,20 +59,17 @@ def unlisted_codes(raw_deaths: DataFrame, entries: DataFrame) -> DataFrame:
     Staging passes them through, so each one becomes a category of its own in reports.
     """
     cells = raw_deaths.unpivot("anio", list(CODED_COLUMNS), "column_name", "value")
-    values = derive(
-        aggregate(cells, "column_name", "value", "anio", copies="count(*)"),
-        value=squeeze("value"),
-        variable=mapped("column_name", {column: coded.block for column, coded in CODED_COLUMNS.items()}),
-    )
+    # Stored, or Spark would push the join below the count and clean every cell instead of every value.
+    counts = materialize(aggregate(cells, "column_name", "value", "anio", copies="count(*)"))
+    blocks = {column: coded.block for column, coded in CODED_COLUMNS.items()}
+    values = derive(counts, value=squeeze("value"), variable=mapped("column_name", blocks))
+    stated = values.where(f"NOT {one_of('value', ('', *UNKNOWN_MARKERS))}")
     listed = project(entries, "variable", value="explode(array(codigo, etiqueta))")
-    unlisted = values.join(listed, ["variable", "value"], "anti")
-    # As a condition of the sum, this is tested once per value; as a filter, once per row.
-    is_stated = f"NOT {one_of('value', ('', *UNKNOWN_MARKERS))}"
-    totals = aggregate(
-        unlisted,
-        *("column_name", "value"),
-        row_count=f"sum(copies) FILTER (WHERE {is_stated})",
+    return aggregate(
+        stated.join(listed, ["variable", "value"], "anti"),
+        "column_name",
+        "value",
+        row_count="sum(copies)",
         first_file_year="min(anio)",
         last_file_year="max(anio)",
     )
-    return totals.where("row_count > 0")

@@ -45,7 +45,7 @@ def infer_file_types(lines: DataFrame) -> DataFrame:
     columns = header_names(lines, slug).selectExpr("file_path", names)
     return project(
         columns.join(seen, ["file_path", "col_no"], "left"),
-        *("file_path", "col_no", "column_name"),
+        "file_path", "col_no", "column_name",
         filled="coalesce(filled, 0)",
         inferred_type=f"array({literals(_TYPES)})[coalesce(width, 2)]",
     )

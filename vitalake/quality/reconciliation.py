@@ -15,7 +15,7 @@ def check_population_totals(population: DataFrame) -> DataFrame:
     is_band = f"id_etario <> {ALL_AGES.id}"
     totals = aggregate(
         population.where("data_year IS NOT NULL"),
-        *("country_code", "data_year", "sex"),
+        "country_code", "data_year", "sex",
         bands=f"count(DISTINCT if({is_band} AND population IS NOT NULL, id_etario, NULL))",
         band_total=f"sum(population) FILTER (WHERE {is_band})",
         published_total=f"max(population) FILTER (WHERE id_etario = {ALL_AGES.id})",

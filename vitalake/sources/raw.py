@@ -10,21 +10,21 @@ from vitalake.vocabulary import FIVE_YEAR_BANDS
 
 # The columns of a registry delivery, in the publisher's order.
 REGISTRY_COLUMNS = (
-    *("depreg", "mupreg", "mesreg", "anoreg", "depocu", "mupocu", "areag", "sexo"),
-    *("diaocu", "mesocu", "anoocu", "edadif", "perdif", "puedif", "ecidif", "escodif"),
-    *("ciuodif", "pnadif", "dnadif", "mnadif", "nacdif", "predif", "dredif", "mredif"),
-    *("caudef", "asist", "ocur", "cerdef", "mredof"),
+    "depreg", "mupreg", "mesreg", "anoreg", "depocu", "mupocu", "areag", "sexo",
+    "diaocu", "mesocu", "anoocu", "edadif", "perdif", "puedif", "ecidif", "escodif",
+    "ciuodif", "pnadif", "dnadif", "mnadif", "nacdif", "predif", "dredif", "mredif",
+    "caudef", "asist", "ocur", "cerdef", "mredof",
 )
 # The columns of a cross-tab, across its three header layouts.
 CROSSTAB_COLUMNS = (
-    *("codigo", "sexo", "menores_de_1", "edad_1", "edad_2", "edad_3", "edad_4"),
-    *("edad_1_a_4", "menores_de_5"),
+    "codigo", "sexo", "menores_de_1", "edad_1", "edad_2", "edad_3", "edad_4",
+    "edad_1_a_4", "menores_de_5",
     *(f"edad_{band.lowest}_a_{band.highest}" for band in FIVE_YEAR_BANDS),
-    *("edad_85_y_mas", "no_especificada"),
+    "edad_85_y_mas", "no_especificada",
 )
 ESTIMATE_COLUMNS = (
-    *("population_group", "measure_name", "location_name", "sex", "age", "cause", "metric"),
-    *("data_year", "val", "upper_bound", "lower_bound"),
+    "population_group", "measure_name", "location_name", "sex", "age", "cause", "metric",
+    "data_year", "val", "upper_bound", "lower_bound",
 )
 # The values that a portal export states once, above its header.
 PREAMBLE_COLUMNS = (

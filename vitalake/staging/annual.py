@@ -33,7 +33,7 @@ def conform_annual(series: DataFrame) -> DataFrame:
     rate = rescale_rate(number("mortality_rate_per_1000"), per=1000)
     parsed = project(
         stacked.where(f"{IS_COUNT} OR {IS_RATE}"),
-        *("source_table", "source_note", "ingestion_ts"),
+        "source_table", "source_note", "ingestion_ts",
         anio=f"if({IS_COUNT}, {count_year}, {rate_year})",
         defunciones=keep_if(bounded(whole_number("total_deaths", "bigint")), IS_COUNT),
         tasa_por_100k=keep_if(bounded(rate), IS_RATE),

@@ -83,7 +83,7 @@ def conform_estimates(
     countries = project(country_codes, pais="country_name", pais_iso3="country_code")
     groups = project(
         cause_groups.where("gbd_code IS NOT NULL"),
-        *("gbd_code", "gbd_nombre", "gbd_cause_id"),
+        "gbd_code", "gbd_nombre", "gbd_cause_id",
         causa="gbd_nombre",
     )
     located = valid.join(broadcast_if_small(countries), "pais")

@@ -68,8 +68,8 @@ def parse_registry_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid years, month, day and date of every raw death."""
     return project(
         _labelled_deaths(spark, data_dir),
-        *("anio", "anio_registro", "anio_ocurrencia", "mes_ocurrencia_num", "dia_ocurrencia"),
-        *("fecha_ocurrencia", "source_file"),
+        "anio", "anio_registro", "anio_ocurrencia", "mes_ocurrencia_num", "dia_ocurrencia",
+        "fecha_ocurrencia", "source_file",
     )
 
 
@@ -77,7 +77,7 @@ def band_registry_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stated age of every raw death beside its years, band and life stage."""
     return project(
         _labelled_deaths(spark, data_dir, "edadif"),
-        *("edadif", "periodo_edad", "edad", "es_menor_de_1_anio", "id_etario"),
+        "edadif", "periodo_edad", "edad", "es_menor_de_1_anio", "id_etario",
         grupo_edad=band_label("id_etario"),
         categoria_etaria="categoria_etaria",
     )
@@ -89,7 +89,7 @@ def map_registry_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = project(raw["registry_deaths"], "caudef", cie10_code=icd_code("caudef"))
     return project(
         crosswalk.map_causes(coded, raw["dictionary_lines"], raw["cause_groups"]),
-        *("caudef", "cie10_code", "cie10_nombre", "tier", "gbd_code", "gbd_nombre", "gbd_cause_id"),
+        "caudef", "cie10_code", "cie10_nombre", "tier", "gbd_code", "gbd_nombre", "gbd_cause_id",
     )
 
 

@@ -26,7 +26,7 @@ def monthly_deaths(deaths: DataFrame, codebook: Codebook) -> DataFrame:
     )
     return aggregate(
         registrations,
-        *("anio_ocurrencia", "mes_ocurrencia_num", "dep_ocurrencia"),
+        "anio_ocurrencia", "mes_ocurrencia_num", "dep_ocurrencia",
         defunciones="count(*)",
         late_registrations="count_if(is_late)",
         last_ingestion_ts="max(ingestion_ts)",

@@ -1,71 +1,25 @@
 """Single warehouse tables, and the jobs that build them all, run on a folder of raw tables."""
 
-from collections import Counter
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalake.operators.relational import derive
-from vitalake.operators.sizing import broadcast_if_small, materialize
-from vitalake.session import concurrently, utc_now
+from vitalake.operators.sizing import broadcast_if_small
+from vitalake.session import utc_now
 from vitalake.sources.lake import Lake
 from vitalake.sources.raw import RawTables
 from vitalake.staging.annual import staged_annual
-from vitalake.staging.crosstab import AGE_COLUMNS, conform_crosstabs, staged_crosstab
 from vitalake.staging.estimates import staged_estimates
 from vitalake.staging.jobs import stage_all
-from vitalake.staging.portal import staged_indicators, staged_population
-from vitalake.staging.registry import staged_registry
+from vitalake.staging.portal import staged_population
 from vitalake.warehouse import dimensions, facts, validation, views
-
-_STAGED = {
-    "registry": staged_registry,
-    "crosstab": staged_crosstab,
-    "estimates": staged_estimates,
-    "indicators": staged_indicators,
-    "population": staged_population,
-    "annual": staged_annual,
-}
-
-
-def _crosstab_without_counts(raw: RawTables) -> DataFrame:
-    blanked = derive(raw["crosstab_deaths"], **dict.fromkeys(AGE_COLUMNS, "string(NULL)"))
-    return conform_crosstabs(blanked, raw["short_list"], raw["cause_groups"])
-
-
-# Repeats and counts add no members, so dimensions skip the work on them.
-_STAGED_FOR_MEMBERS = _STAGED | {
-    "registry": partial(staged_registry, deduplicate=False),
-    "estimates": partial(staged_estimates, deduplicate=False),
-    "crosstab": _crosstab_without_counts,
-}
-
-
-def _dimensions(raw: RawTables, names: Sequence[str]) -> dict[str, DataFrame]:
-    uses = Counter(source for name in names for source in dimensions.OBSERVED[name].members)
-
-    def members_in(source: str) -> DataFrame:
-        rows = dimensions.member_rows(source, _STAGED_FOR_MEMBERS[source](raw), names)
-        # Each dimension reads its own columns of the registry; other sources are staged only once.
-        return rows if source == "registry" or uses[source] == 1 else materialize(rows.distinct())
-
-    found = concurrently(raw.spark, members_in, uses)
-    build = partial(dimensions.observed_dimension, raw.spark, found=found)
-    return concurrently(raw.spark, lambda name: materialize(build(name)), names)
+from vitalake.warehouse.on_demand import dimensions_from_raw, star_from_raw
 
 
 def _dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return _dimensions(RawTables(spark, data_dir), [name])[name]
-
-
-def _star(raw: RawTables, fact: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    observed = _dimensions(raw, facts.observed_dimensions_of(fact))
-    return facts.load_fact(fact, _STAGED[facts.LOADS[fact].source](raw), observed), observed
+    return dimensions_from_raw(RawTables(spark, data_dir), [name])[name]
 
 
 def _fact(spark: SparkSession, data_dir: str, fact: str) -> DataFrame:
-    return _star(RawTables(spark, data_dir), fact)[0]
+    return star_from_raw(RawTables(spark, data_dir), fact)[0]
 
 
 def _published(view: str, rows: DataFrame) -> DataFrame:
@@ -145,7 +99,7 @@ def fact_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the registry fact with its attributes as the session view ``view_registry``."""
-    fact, observed = _star(RawTables(spark, data_dir), "fact_registry")
+    fact, observed = star_from_raw(RawTables(spark, data_dir), "fact_registry")
     tables = observed | dimensions.fixed_dimensions(spark, utc_now())
     lookups = {name: broadcast_if_small(table) for name, table in tables.items()}
     return _published("view_registry", views.registry_view(fact, lookups))
