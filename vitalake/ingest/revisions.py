@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 
 from vitalake.operators.records import with_row_id
 from vitalake.operators.relational import aggregate, derive, project
-from vitalake.operators.sizing import materialize
+from vitalake.operators.sizing import as_lookup, materialize
 from vitalake.session import together
 from vitalake.sources.lake import Lake
 from vitalake.staging.registry import RegistryStager, distinct_deaths
 
 FILE_KEY = "file_key"
+ROWS_PER_PIECE = 100_000
 _RAW, _STAGED = "raw.registry_deaths", "stage.registry"
 
 
@@ -22,21 +23,26 @@ def with_file_key(rows: DataFrame) -> DataFrame:
     return derive(rows, **{FILE_KEY: "concat('f', md5(source_file))"})
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
-    """Bring each file's rows together to avoid many tiny outputs; a large file is split again."""
-    return rows.hint("rebalance", "source_file")
+def _gathered(rows: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Bring each file's rows together, or every task would write a tiny piece of every file.
+
+    A file is spread over as many tasks as its number of raw ``deaths`` warrants.
+    """
+    sizes = aggregate(deaths, "source_file", pieces=f"ceil(count(*) / {ROWS_PER_PIECE})")
+    salted = derive(rows.join(as_lookup(sizes), "source_file"), piece="spark_partition_id() % pieces")
+    return salted.hint("rebalance", "source_file", "piece").selectExpr(*rows.columns)
 
 
 def store_by_file(lake: Lake, deaths: DataFrame) -> DataFrame:
     """Replace the raw registry by rows from elsewhere, in the layout that revisions need."""
-    return lake.replace(_RAW, with_file_key(_gathered(deaths)), partition_by=[FILE_KEY])
+    return lake.replace(_RAW, with_file_key(_gathered(deaths, deaths)), partition_by=[FILE_KEY])
 
 
 def _update_stage(lake: Lake, delivered: DataFrame, stager: RegistryStager) -> None:
     """Stage the delivered files, or all files if the staged table is not yet partitioned."""
 
     def staged_rows(deaths: DataFrame, first_id: int) -> DataFrame:
-        distinct = _gathered(distinct_deaths(stager.parse(deaths)))
+        distinct = _gathered(distinct_deaths(stager.parse(deaths)), deaths)
         return with_file_key(with_row_id(stager.complete(distinct), first_id))
 
     stored = lake.get(_STAGED)

@@ -35,7 +35,7 @@ class Validation:
         return self.failed_checks == 0
 
 
-def _checks(name: str, table: DataFrame | None) -> Iterator[tuple]:
+def _planned_checks(name: str, table: DataFrame | None) -> Iterator[tuple]:
     first_id = key_of(name)[0]
     yield name, "exists", first_id, None, int(table is None)
     if table is None:
@@ -91,7 +91,7 @@ def check_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFr
     A table absent from ``tables`` fails ``exists`` and has no other check. Cause coverage is
     informative and always passes.
     """
-    checks = [check for name in TABLES for check in _checks(name, tables.get(name))]
+    checks = [check for name in TABLES for check in _planned_checks(name, tables.get(name))]
     figure = "map('repeats', repeats, 'orphans', orphans, 'unknown', unknown)[figure]"
     figures = _id_figures(spark, tables)
     counted = project(
