@@ -11,9 +11,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import Expected, nothing_is_small, settings
+from tests.support import Expected, nothing_is_small
 from vitalake.plans.rebuild import rebuild
-from vitalake.session import CHECKPOINT_DIR, create_session
+from vitalake.session import CHECKPOINT_DIR, create_session, overridden
 from vitalake.sources.database import Database
 from vitalake.sources.lake import Lake
 from vitalake.sources.raw import RawTables
@@ -47,7 +47,7 @@ def expected(data_dir) -> Expected:
 @pytest.fixture(params=["small", "large"])
 def either_plan(request, spark):
     """Runs a test with the plans for small and for large data, on several tasks."""
-    many_tasks = settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    many_tasks = overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     with many_tasks, nothing_is_small(spark) if request.param == "large" else nullcontext():
         yield
 

@@ -2,8 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.expected_sql import ExpectedSql
 from vitalake.operators.sizing import SMALL_BYTES_SETTING
+from vitalake.session import overridden
 from vitalake.sources.raw import RAW_SCHEMAS
 
 NBSP, BOM = "\N{NO-BREAK SPACE}", "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -84,25 +84,9 @@ def assert_same_rows(actual: Iterable[tuple], wanted: Iterable[tuple]) -> None:
         assert len(left) == len(right) and all(map(_is_close, left, right)), f"got {left}, wanted {right}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def nothing_is_small(spark: SparkSession):
     """Make every size check fail, so that the plans for large data run on small tables."""
-    return settings(spark, {SMALL_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    return overridden(spark, {SMALL_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 class Expected:

@@ -7,8 +7,9 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import BOM, NBSP, frame, rows, settings
+from tests.support import BOM, NBSP, frame, rows
 from vitalake.functions import causes, dates, delimited, demography, numbers, sql, text
+from vitalake.session import overridden
 from vitalake.vocabulary import AGE_BANDS
 
 
@@ -18,7 +19,7 @@ def check(spark):
 
     def evaluate(expression: str, wanted: dict) -> None:
         for ansi in ("true", "false"):
-            with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+            with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
                 results = [result for (result,) in rows(frame(spark, x=wanted), expression)]
             assert dict(zip(wanted, results, strict=True)) == wanted
 

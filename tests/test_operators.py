@@ -5,15 +5,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_same_rows, frame, rows, settings
+from tests.support import assert_same_rows, frame, rows
 from vitalake.operators.ordering import assign_surrogate_key, fill_forward
 from vitalake.operators.privacy import flag_small_cells
 from vitalake.operators.ranking import top_k, top_k_per_group
 from vitalake.operators.records import best_record
 from vitalake.operators.relational import constant_table, derive, union_sources
 from vitalake.operators.schema import Schema, check_schema, conform_columns, safe_names
-from vitalake.operators.sizing import materialize
-from vitalake.session import CHECKPOINT_DIR, concurrently, prepare, scratch_folder
+from vitalake.operators.sizing import SMALL_BYTES_SETTING, is_small, materialize, measured
+from vitalake.session import CHECKPOINT_DIR, concurrently, overridden, prepare, scratch_folder
 
 
 @pytest.mark.usefixtures("either_plan")
@@ -98,6 +98,15 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_DIR) in file for file in files)
 
 
+def test_one_large_column_of_a_wide_table_is_not_taken_for_small(spark):
+    empty_columns = [f"'' AS c{number}" for number in range(40)]
+    table = materialize(spark.range(0, 5000, 1, 1).selectExpr("sha2(string(id), 256) AS hash", *empty_columns))
+
+    with overridden(spark, {SMALL_BYTES_SETTING: "100000"}):
+        assert not is_small(table.select("hash"))
+        assert is_small(measured(table.select("c0").distinct()))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
@@ -105,7 +114,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_tuning_respects_the_sessions_own_choice(spark):
-    with settings(spark, {"spark.sql.files.openCostInBytes": "1m"}):
+    with overridden(spark, {"spark.sql.files.openCostInBytes": "1m"}):
         assert prepare(spark).conf.get("spark.sql.files.openCostInBytes") == "1m"
 
 

@@ -4,8 +4,9 @@ import logging
 
 import pytest
 
-from tests.support import BOM, assert_same_rows, frame, rows, settings, write_files
+from tests.support import BOM, assert_same_rows, frame, rows, write_files
 from vitalake.operators.schema import Schema
+from vitalake.session import overridden
 from vitalake.sources.database import Database
 from vitalake.sources.lake import Lake, MissingTableError
 from vitalake.sources.raw import RawTables
@@ -68,15 +69,15 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
     files = {"in/a+b 100%.csv": "\n".join(long), "in/deep/crlf.csv": "x\r\n\r\ny\r\n", "out/other.csv": "z"}
     root = write_files(tmp_path / "a root", files)
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
         lines = rows(read_lines(spark, root, "in"))
 
     wanted = [("in/a+b 100%.csv", *line) for line in enumerate(long, 1)]
     assert_same_rows(lines, wanted + [("in/deep/crlf.csv", *line) for line in enumerate(["x", "", "y"], 1)])
 
 
-def test_an_absent_folder_has_no_lines(spark, tmp_path):
-    assert read_lines(spark, tmp_path, "absent").isEmpty()
+def test_an_absent_or_empty_folder_has_no_lines(spark, tmp_path):
+    assert read_lines(spark, tmp_path, "absent").isEmpty() and read_lines(spark, tmp_path).isEmpty()
 
 
 def test_long_files_are_written_in_volumes_that_read_back_as_one(spark, tmp_path):

@@ -44,7 +44,9 @@ def test_a_replayed_batch_is_stored_once(spark, lake):
 
 def test_late_registrations_are_credited_to_their_month_of_death(spark, lake, deliver):
     def counts_after(*deaths):
-        monthly.start_monthly_deaths(lake, deliver(*deaths), codebook).awaitTermination()
+        query = monthly.start_monthly_deaths(lake, deliver(*deaths), codebook)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == monthly.STATE_PARTITIONS
         return rows(lake[monthly.TABLE].drop("last_ingestion_ts"))
 
     codebook = load_codebook(samples.dictionary(spark))

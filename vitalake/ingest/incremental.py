@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitalake.functions.sql import literal
 from vitalake.functions.text import base_name, record_hash
 from vitalake.operators.relational import project
-from vitalake.operators.sizing import as_lookup, is_small
+from vitalake.operators.sizing import as_lookup, is_small, measured
 from vitalake.sources.lake import Lake
 from vitalake.sources.raw import RAW_SCHEMAS, REGISTRY_COLUMNS
 
@@ -21,13 +21,13 @@ _SOURCE_NAME = base_name("source_file")
 def _known_hashes(store: DataFrame, load: DataFrame) -> DataFrame:
     """The stored hashes to hold against a load.
 
-    A large store is first cut down to the hashes that it shares with the load. Those are usually
+    If there are many, they are cut down to those that the load also has. These are usually
     few enough to broadcast, so the wide rows, with any mass of copies among them, stay in place.
     """
     sources = project(load, "source_name").distinct()
-    hashes = project(store.join(as_lookup(sources), "source_name", "semi"), "record_hash")
+    hashes = measured(project(store.join(as_lookup(sources), "source_name", "semi"), "record_hash").distinct())
     if not is_small(hashes):
-        hashes = hashes.distinct().join(project(load, "record_hash").distinct(), "record_hash")
+        hashes = hashes.join(project(load, "record_hash").distinct(), "record_hash")
     return as_lookup(hashes)
 
 

@@ -13,8 +13,15 @@ DEFAULT_SMALL_BYTES = 10 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate, which for a stored table comes from its files."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """The optimizer's size estimate, but never less than all the files that are read.
+
+    The optimizer takes all text columns to be equally wide, so by itself it would understate a
+    projection of a table's one large column many times over.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    read = sum(int(inputs.apply(at).stats().sizeInBytes()) for at in range(inputs.size()))
+    return max(read, int(plan.stats().sizeInBytes()))
 
 
 def is_small(df: DataFrame) -> bool:

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitalake.functions.sql import or_else
 from vitalake.operators.relational import aggregate, project
+from vitalake.session import overridden
 from vitalake.sources.lake import Lake
 from vitalake.staging.codebook import Codebook
 from vitalake.staging.registry import label_deaths, parse_deaths
@@ -12,6 +13,7 @@ from vitalake.streaming.inbox import Inbox
 from vitalake.vocabulary import NO_MONTH, NOT_APPLICABLE, UNKNOWN_ID
 
 TABLE = "provisional.monthly_deaths"
+STATE_PARTITIONS = 4
 
 
 def monthly_deaths(deaths: DataFrame, codebook: Codebook) -> DataFrame:
@@ -44,4 +46,6 @@ def start_monthly_deaths(lake: Lake, inbox: Inbox, codebook: Codebook) -> Stream
         lake.replace(TABLE, counts)
 
     counts = monthly_deaths(inbox.deaths(lake.spark), codebook)
-    return inbox.feed(lake, TABLE, counts, "complete", store)
+    # The query keeps the setting that it starts with, and saves one state file per partition and batch.
+    with overridden(lake.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+        return inbox.feed(lake, TABLE, counts, "complete", store)
