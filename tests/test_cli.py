@@ -39,7 +39,10 @@ def test_from_deliveries_to_reports_and_a_replica(spark, lake, database, tmp_pat
     assert run("validate") == 1
     assert "fact_crosstab" in capsys.readouterr().out
     assert run("replicate", tmp_path / "replica.json", "--tables", "fact_registry") == 0
-    assert database.count("fact_registry") == 3
+    assert run("extract", tmp_path / "replica.json", "fact_registry") == 0
+    assert lake["extracts.fact_registry"].count() == database.count("fact_registry") == 3
+    assert run("replicate-latest", tmp_path / "replica.json", "--dry-run") == 0
+    assert "would_replicate" in capsys.readouterr().out
 
 
 def test_an_unknown_layer_is_refused(run):

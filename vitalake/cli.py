@@ -13,12 +13,14 @@ from pathlib import Path
 from vitalake.ingest import incremental, uploads, workbooks
 from vitalake.ingest.jobs import FILE_JOBS, ingest_files, ingest_ministry_database, read_registry_files
 from vitalake.ingest.revisions import reload_revised_files
-from vitalake.models.jobs import train_models
+from vitalake.models.features import feature_table
+from vitalake.models.jobs import score, train_models
 from vitalake.plans.direct_load import load_exports_to_stage
 from vitalake.plans.rebuild import LAYERS, rebuild, reconcile_layers
 from vitalake.plans.reporting import REPORTS, publish_reports
 from vitalake.replica.latest import Outcome, replicate_latest_run
 from vitalake.replica.refresh import GROUPS, RunStatus, create_replica, replicate
+from vitalake.replica.slices import RANGE_WIDTH, extract_in_slices
 from vitalake.session import create_session, utc_now
 from vitalake.sources.database import Database
 from vitalake.sources.lake import Lake
@@ -29,7 +31,7 @@ from vitalake.staging.registry import RegistryStager
 from vitalake.streaming.inbox import Inbox
 from vitalake.streaming.monthly import start_monthly_deaths
 from vitalake.streaming.staging import start_registry_stage
-from vitalake.warehouse.model import TABLES
+from vitalake.warehouse.model import FACTS, TABLES
 from vitalake.warehouse.runs import run_log
 from vitalake.warehouse.validation import validate_warehouse
 
@@ -49,7 +51,7 @@ def _database(lake: Lake, args: Namespace) -> Database:
 
 def _ingest(lake: Lake, args: Namespace) -> None:
     """Replace raw tables by delivered files."""
-    ingest_files(lake, args.landing, args.only)
+    ingest_files(lake, args.landing, args.only, args.expect)
 
 
 def _ingest_ministry(lake: Lake, args: Namespace) -> None:
@@ -111,6 +113,12 @@ def _train(lake: Lake, _args: Namespace) -> None:
     train_models(lake).drop("parameters").show(truncate=False)
 
 
+def _score(lake: Lake, args: Namespace) -> None:
+    """Score delivered registry files with the saved models, without loading them into the registry."""
+    deaths = RegistryStager.from_raw(_raw(lake, args)).conform(read_registry_files(lake, args.landing))
+    lake.replace("predictions.scored", score(lake, feature_table(deaths)))
+
+
 def _replicate(lake: Lake, args: Namespace) -> bool:
     """Refresh the relational replica, creating the tables that it lacks."""
     database = _database(lake, args)
@@ -128,11 +136,17 @@ def _replicate_latest(lake: Lake, args: Namespace) -> bool:
         create_replica(database)
         return replicate(lake, database).status
 
-    outcome = replicate_latest_run(run_log(lake), database, refresh, utc_now())
+    outcome = replicate_latest_run(run_log(lake), database, refresh, utc_now(), dry_run=args.dry_run)
     print(outcome)
     return outcome != Outcome.INCOMPLETE
 
 
+def _extract(lake: Lake, args: Namespace) -> None:
+    """Copy a fact from the replica into the lake, in slices of an integer key."""
+    extract = extract_in_slices(_database(lake, args), args.fact, args.column, args.strategy, args.width)
+    lake.replace(f"extracts.{args.fact}", extract.rows.drop("slice_no"))
+
+
 def _stream_stage(lake: Lake, args: Namespace) -> None:
     """Stage raw registry rows as they arrive in a folder."""
     stager = RegistryStager.from_raw(_raw(lake, args))
@@ -168,7 +182,9 @@ def _parser() -> argparse.ArgumentParser:
             arguments.add_argument(argument, help=_SHARED_ARGUMENTS[argument])
         return arguments
 
-    add("ingest", _ingest, "landing").add_argument("--only", nargs="+", default=(), choices=FILE_JOBS)
+    ingestion = add("ingest", _ingest, "landing")
+    ingestion.add_argument("--only", nargs="+", default=(), choices=FILE_JOBS)
+    ingestion.add_argument("--expect", nargs="+", default=(), help="cross-tab files that must be present")
     add("ingest-ministry", _ingest_ministry, "connection")
     add("upload", _upload, "folder", "connection")
     add("convert", _convert, "folder")
@@ -179,10 +195,16 @@ def _parser() -> argparse.ArgumentParser:
     add("validate", _validate)
     add("report", _report).add_argument("--only", nargs="+", default=(), choices=REPORTS)
     add("train", _train)
+    add("score", _score, "landing")
     replication = add("replicate", _replicate, "connection")
     replication.add_argument("--tables", default="all", choices=[*GROUPS, *TABLES])
     replication.add_argument("--row-limit", type=int, help="load only so many rows, to try the connection")
-    add("replicate-latest", _replicate_latest, "connection")
+    add("replicate-latest", _replicate_latest, "connection").add_argument("--dry-run", action="store_true")
+    extraction = add("extract", _extract, "connection")
+    extraction.add_argument("fact", choices=FACTS)
+    extraction.add_argument("--column", default="id_tiempo")
+    extraction.add_argument("--strategy", default="range", choices=["range", "value"])
+    extraction.add_argument("--width", type=int, default=RANGE_WIDTH, help="keys per range")
     add("stream-stage", _stream_stage, "folder", "--every")
     add("stream-monthly", _stream_monthly, "folder", "--every")
     return parser
