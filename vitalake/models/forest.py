@@ -27,7 +27,7 @@ class ForestSettings:
 
     trees: int = 200
     max_depth: int = 8
-    min_leaf_rows: int = 30
+    min_leaf_rows: int = 3
     min_gain: float = 0.005
     held_out_share: float = 0.2
     seed: int = 42

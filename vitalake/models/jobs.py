@@ -18,9 +18,9 @@ from vitalake.models.forest import ForestSettings
 from vitalake.models.segments import SegmentSettings
 from vitalake.operators.relational import aggregate, derive, project, union_sources
 from vitalake.operators.sizing import cached, materialize
-from vitalake.session import together, utc_now
+from vitalake.session import concurrently, together, utc_now
 from vitalake.sources.lake import Lake
-from vitalake.vocabulary import PRE_COVID, Years
+from vitalake.vocabulary import PRE_COVID
 
 log = logging.getLogger(__name__)
 
@@ -109,19 +109,27 @@ def publish_transitions(lake: Lake, fit: Fit) -> DataFrame:
     return moves
 
 
-def _log_entry(
-    name: str, metric: str, value: float | None, input_rows: int, parameters: Mapping, written: DataFrame
-) -> DataFrame:
-    return aggregate(
-        written,
-        model_name=literal(name),
-        metric=literal(metric),
-        value=f"double({literal(value)})",
-        input_rows=f"bigint({input_rows})",
-        written_rows="count(*)",
-        parameters=literal(json.dumps(parameters)),
-        trained_at=literal(utc_now()),
-    )
+@dataclass(frozen=True)
+class _Trained:
+    """What the training log keeps of one model."""
+
+    metric: str
+    value: float | None
+    input_rows: int
+    parameters: Mapping
+    published: DataFrame
+
+    def log_entry(self, model_name: str) -> DataFrame:
+        return aggregate(
+            self.published,
+            model_name=literal(model_name),
+            metric=literal(self.metric),
+            value=f"double({literal(self.value)})",
+            input_rows=f"bigint({self.input_rows})",
+            written_rows="count(*)",
+            parameters=literal(json.dumps(self.parameters)),
+            trained_at=literal(utc_now()),
+        )
 
 
 def train_models(
@@ -137,30 +145,29 @@ def train_models(
     features = lake[FEATURE_TABLE]
     shares = union_sources(lake[table] for table in SHARE_TABLES.values())
 
-    def linear(name: str, metric: str, written: DataFrame, model: str, years: Years) -> DataFrame:
-        fit = lake[model].first()
-        return _log_entry(name, metric, fit.r2, fit.training_months, years._asdict(), written)
+    def excess() -> _Trained:
+        published = train_excess(lake, features)
+        fit = lake[BASELINE_MODEL].first()
+        return _Trained("r2_pre", fit.r2, fit.training_months, {"years": PRE_COVID}, published)
 
-    def factors() -> DataFrame:
+    def forecast() -> _Trained:
+        published = train_forecast(lake, features)
+        fit = lake[FORECAST_MODEL].first()
+        return _Trained("r2_fit", fit.r2, fit.training_months, {"years": seasonal.NEW_NORMAL}, published)
+
+    def factors() -> _Trained:
         fit = train_forest(lake, features, forest_settings)
-        written = publish_importance(lake, fit)
-        return _log_entry("drivers", "r2_test", fit.score, features.count(), asdict(forest_settings), written)
+        published = publish_importance(lake, fit)
+        return _Trained("r2_test", fit.score, features.count(), asdict(forest_settings), published)
 
-    def groups() -> DataFrame:
+    def segmentation() -> _Trained:
         fit = train_segments(lake, shares, segment_settings)
-        written = publish_transitions(lake, fit)
-        return _log_entry("segments", "silhouette", fit.score, shares.count(), asdict(segment_settings), written)
+        published = publish_transitions(lake, fit)
+        return _Trained("silhouette", fit.score, shares.count(), asdict(segment_settings), published)
 
-    entries = together(
-        lake.spark,
-        lambda: linear("excess", "r2_pre", train_excess(lake, features), BASELINE_MODEL, PRE_COVID),
-        lambda: linear(
-            "forecast", "r2_fit", train_forecast(lake, features), FORECAST_MODEL, seasonal.NEW_NORMAL
-        ),
-        factors,
-        groups,
-    )
-    trained = union_sources(entries)
+    trainers = {"excess": excess, "forecast": forecast, "drivers": factors, "segments": segmentation}
+    entries = concurrently(lake.spark, lambda name: trainers[name]().log_entry(name), trainers)
+    trained = union_sources(entries.values())
     lake.append(TRAINING_LOG, trained)
     return trained
 

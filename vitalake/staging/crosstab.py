@@ -74,7 +74,7 @@ type Repeats = Literal["sum", "first"]
 
 
 def rows_by_sex(crosstabs: DataFrame) -> DataFrame:
-    """The rows of one sex each; totals and misspelt sexes would count deaths again."""
+    """The rows that plainly name one sex. Any other may be a total, and would count deaths again."""
     return crosstabs.where(one_of("sexo", CROSSTAB_SEXES))
 
 
