@@ -1,12 +1,12 @@
 """Size checks and lineage cuts: the two tools behind every choice between a small and a large plan."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.session import scratch_folder
+from vitalake.session import scratch_folder, scratch_scope
 
 SMALL_BYTES_SETTING = "spark.vitalake.smallTableBytes"
 DEFAULT_SMALL_BYTES = 10 * 1024 * 1024
@@ -41,6 +41,15 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove the scratch tables it made on the way."""
+    path = scratch_folder(spark, "table")
+    with scratch_scope(spark):
+        result = build()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a DataFrame on the executors for the length of a block; lost parts are recomputed."""

@@ -5,11 +5,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from vitalake.sources.filesystem import remove
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
@@ -23,6 +26,8 @@ _TUNING = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+
 
 def create_session(
     app_name: str = "vitalake", master: str | None = None, settings: dict[str, str] | None = None
@@ -70,7 +75,26 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="vitalake-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/vitalake/{label}-{uuid.uuid4().hex}"
+    path = f"{shared.rstrip('/')}/vitalake/{label}-{uuid.uuid4().hex}"
+    if (folders := _scope_folders.get()) is not None:
+        folders.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when a block ends, the scratch folders that were made inside it.
+
+    The block must have stored elsewhere whatever is to outlive it.
+    """
+    folders: list[str] = []
+    outer = _scope_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(outer)
+        for folder in folders:
+            remove(spark, folder)
 
 
 def concurrently[K, V](spark: SparkSession, job: Callable[[K], V], items: Iterable[K]) -> dict[K, V]:
@@ -80,7 +104,10 @@ def concurrently[K, V](spark: SparkSession, job: Callable[[K], V], items: Iterab
     error is raised once the running ones have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        running = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        }
     return {item: future.result() for item, future in running.items()}
 
 

@@ -1,4 +1,4 @@
-"""Read-only questions about paths on any file system that Spark can reach."""
+"""Paths on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -18,3 +18,9 @@ def qualified(spark: SparkSession, path: str) -> str:
     """A path with its scheme and from the root, so that no working folder can change it."""
     filesystem, location = _locate(spark, path)
     return filesystem.makeQualified(location).toString()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a working folder that this run has named and made itself."""
+    filesystem, location = _locate(spark, path)
+    filesystem.delete(location, True)
