@@ -96,9 +96,8 @@ class Expected:
         self.sql = ExpectedSql(*sql_folders)
         self.connection = duckdb.connect()
         self._done: set[str] = set()
-        for table in RAW_SCHEMAS:
-            if (path := Path(data_dir, f"{table}.parquet")).exists():
-                self.connection.execute(f"CREATE VIEW {table} AS FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            self.connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
 
     def table(self, name: str) -> str:
         """Compute a result as a DuckDB table of that name."""
