@@ -105,7 +105,7 @@ def fit_into(histogram: Histogram, shards: int) -> list[Run]:
         runs = best_fit_decreasing(histogram, capacity)
         return runs if all(run.shard < shards for run in runs) else None
 
-    too_low = (sum(size * count for size, count in histogram) - 1) // shards
+    too_low = _even_share(histogram, shards) - 1
     step = precision = max(1, too_low // 10_000)
     while (best := attempt(too_low + step)) is None:
         too_low, step = too_low + step, 2 * step
@@ -118,6 +118,16 @@ def fit_into(histogram: Histogram, shards: int) -> list[Run]:
     return best
 
 
+def _even_share(histogram: Histogram, shards: int) -> int:
+    """What a shard must hold on average, once the groups above that have a shard each."""
+    total = sum(size * count for size, count in histogram)
+    for size, count in sorted(histogram, reverse=True):
+        if size * shards <= total:
+            break
+        total, shards = total - size * count, shards - count
+    return -(-total // shards)
+
+
 def _rounded_up(size: Sql) -> Sql:
     dropped = f"greatest(length(bin({size})) - {_SIZE_BITS}, 0)"
     return f"shiftleft(shiftright({size} - 1, {dropped}) + 1, {dropped})"
