@@ -64,7 +64,7 @@ class Tokens:
         """Each attribute's value for every token."""
         data, starts, ends = self.batch.data, self.starts, self.ends
         classes = _CLASS.take(data)
-        changes = np.append(True, classes[1:] != classes[:-1])
+        changes = classes != np.roll(classes, 1)
         run = np.cumsum(changes, dtype=np.int32)
         kinds = np.bitwise_or.reduceat(_MIXTURE_BIT.take(classes), starts)
         return {
