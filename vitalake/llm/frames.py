@@ -63,8 +63,8 @@ def hash_chunk(hashed: Sql) -> Sql:
 def total_before(df: DataFrame, name: str, value: Sql, *, within: str, chunk: Sql, order: Sql) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of the same non-null group.
 
-    ``chunk`` must rise with ``order``. Only a chunk passes through one task, never a group: each
-    is summed by itself and shifted by the totals of the chunks before it.
+    Rows count in the order of ``chunk``, then of ``order``. Only a chunk passes through one task,
+    never a group: each is summed by itself and shifted by the totals of the chunks before it.
     """
     chunked = derive(df, _chunk=chunk)
     totals = aggregate(chunked, within, "_chunk", total=f"sum({value})")
