@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import raw_frame
+from vitalake.sources.lake import Lake
 from vitalake.staging.registry import RegistryStager
 
 VARIABLES = [
@@ -33,6 +34,12 @@ def stager(spark: SparkSession) -> RegistryStager:
     return RegistryStager(dictionary(spark), raw_frame(spark, "cause_groups", *GROUPS))
 
 
+def store_lookups(lake: Lake) -> None:
+    """Put the sample dictionaries and cause groups in a lake's raw layer."""
+    lake.replace("raw.dictionary_lines", dictionary(lake.spark))
+    lake.replace("raw.cause_groups", raw_frame(lake.spark, "cause_groups", *GROUPS))
+
+
 def deaths(spark: SparkSession, *differences: dict) -> DataFrame:
     """One raw death per argument, each an ordinary one but for the given columns."""
     ordinary = {

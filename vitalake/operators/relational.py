@@ -1,12 +1,12 @@
 """Projection, aggregation and union, with SQL expressions passed by column name."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.functions.sql import Constant, Sql, identifier, literal
+from vitalake.functions.sql import Constant, Sql, identifier, literal, mapped
 from vitalake.operators.schema import Schema
 
 
@@ -33,6 +33,20 @@ def aggregate(df: DataFrame, /, *keys: str, **measures: Sql) -> DataFrame:
     return df.groupBy(*keys).agg(*map(F.expr, _aliased(measures)))
 
 
+def distinct_sets(df: DataFrame, sets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The distinct values of several sets of columns, from one pass.
+
+    A row has the name of its set in ``set_name``, and null in the columns of the other sets.
+    """
+    columns = list(dict.fromkeys(column for members in sets.values() for column in members))
+    ids = {
+        sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in members): name
+        for name, members in sets.items()
+    }
+    grouped = df.groupingSets(list(sets.values()), *columns)
+    return grouped.agg(F.expr(f"{mapped('grouping_id()', ids)} AS set_name"))
+
+
 def union_sources(frames: Iterable[DataFrame | None]) -> DataFrame:
     """Stack the frames that are present by column name; columns that one lacks are null."""
     present = [frame for frame in frames if frame is not None]

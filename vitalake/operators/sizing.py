@@ -1,6 +1,6 @@
 """Size checks and lineage cuts: the two tools behind every choice between a small and a large plan."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,15 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_each(first: DataFrame, others: Iterable[DataFrame]) -> DataFrame:
+    """:func:`materialize` like frames into one table, a job each, so that no plan has to hold them all."""
+    path = scratch_folder(first.sparkSession, "table")
+    first.write.parquet(path)
+    for frame in others:
+        frame.write.mode("append").parquet(path)
+    return first.sparkSession.read.schema(first.schema).parquet(path)
+
+
 def settled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """:func:`materialize` what ``build`` returns, and remove the scratch tables it made on the way."""
     path = scratch_folder(spark, "table")

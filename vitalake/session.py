@@ -24,6 +24,8 @@ _TUNING = {
     # A coded death compresses to under 20 bytes, so Spark's smallest split of 4 MB would hold
     # seconds of work and leave most cores idle on a single year's delivery.
     "spark.sql.files.openCostInBytes": "512k",
+    # The registry has a folder per delivered file. A few hundred are listed sooner than a job starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 _scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)

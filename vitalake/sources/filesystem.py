@@ -1,11 +1,21 @@
 """Paths on any file system that Spark can reach."""
 
+import re
+from contextlib import closing
+from functools import lru_cache
+
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(spark: SparkSession):
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, settings = _hadoop(spark)
+    location = path_class(path)
+    return location.getFileSystem(settings), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -20,6 +30,44 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders below ``folder`` whose names start with ``_`` or ``.``."""
+    level, found = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder), []
+
+    def matching(pattern: str):
+        filesystem, location = _locate(spark, pattern)
+        return filesystem.globStatus(location) or ()
+
+    while len(matching(f"{level}/*")):
+        found += [status.getPath().toString() for status in matching(f"{level}/[_.]*")]
+        level += "/[!_.]*"
+    return found
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if there is none."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        return None
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that does not exist yet."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a folder to a path that is free."""
+    (filesystem, source), (_, destination) = _locate(spark, path), _locate(spark, target)
+    filesystem.mkdirs(destination.getParent())
+    if filesystem.exists(destination) or not filesystem.rename(source, destination):
+        raise OSError(f"Could not move {path} to {target}")
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a working folder that this run has named and made itself."""
     filesystem, location = _locate(spark, path)

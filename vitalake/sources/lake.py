@@ -1,15 +1,17 @@
-"""The lake: Parquet tables in layers under one root folder, published in Spark's catalog."""
+"""The lake: tables in layers under one root folder, published in Spark's catalog."""
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import wraps
+from typing import Concatenate
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from vitalake.functions.sql import literal
+from vitalake.functions.sql import identifier, literal
 from vitalake.operators.schema import Schema, check_schema
-from vitalake.session import concurrently, prepare, scratch_folder
+from vitalake.session import concurrently, prepare, scratch_folder, scratch_scope
+from vitalake.sources.editions import Edition, replace_table, stored_edition
 from vitalake.sources.filesystem import exists, qualified
 from vitalake.sources.raw import RawTables
 
@@ -34,16 +36,17 @@ class MissingTableError(LookupError):
 class Lake:
     """Tables named ``layer.table``, such as ``stage.registry``.
 
-    A table lies in ``<root>/<layer>/<table>.parquet`` and appears in the catalog as
+    A table lies in ``<root>/<layer>/<table>.<format>`` and appears in the catalog as
     ``<name>_<layer>.<table>``. The folders are the truth, so a new session can carry on from
-    them without a persistent catalog.
+    them without a persistent catalog. ``file_format`` is any of Spark's that keeps types, such as
+    ``"parquet"`` or ``"orc"``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str = "vitalake") -> None:
+    def __init__(self, spark: SparkSession, root: str, name: str = "vitalake", file_format: str = "parquet") -> None:
         self.spark = prepare(spark)
         self.root = qualified(spark, str(root))
         self.name = name
-        self._schemas: dict[str, StructType] = {}
+        self.file_format = file_format
         self._layers: set[str] = set()
 
     @classmethod
@@ -54,28 +57,33 @@ class Lake:
     @property
     def raw(self) -> RawTables:
         """The raw layer, as input for staging."""
-        return RawTables(self.spark, f"{self.root}/raw")
+        return RawTables(self.spark, f"{self.root}/raw", self.file_format)
 
     def path(self, table: str) -> str:
         """The folder of a table."""
-        return f"{self.root}/{table.replace('.', '/')}.parquet"
+        return f"{self.root}/{table.replace('.', '/')}.{self.file_format}"
+
+    def edition(self, table: str) -> Edition | None:
+        """What the last replacement of a table wrote, its row count included."""
+        return stored_edition(self.spark, self.path(table))
 
     def __contains__(self, table: str) -> bool:
-        """Whether a write of the table has finished."""
-        return table in self._schemas or exists(self.spark, f"{self.path(table)}/_SUCCESS")
+        return exists(self.spark, self.path(table))
 
     def __getitem__(self, table: str) -> DataFrame:
         """The stored rows of a table."""
-        if table in self._schemas:
-            return self.spark.read.schema(self._schemas[table]).parquet(self.path(table))
-        if table not in self:
-            raise MissingTableError(f"{table} is not stored in {self.root}")
-        return self.spark.read.parquet(self.path(table))
+        return self._read(table, [self.path(table)])
 
     def get(self, table: str) -> DataFrame | None:
         """The stored rows of a table, or None if it is absent."""
         return self[table] if table in self else None
 
+    def partitions(self, table: str, column: str, values: Iterable[int]) -> DataFrame | None:
+        """The rows under some values of the first partition column, or None. No other folder is listed."""
+        folders = (f"{self.path(table)}/{column}={value}" for value in values)
+        present = [folder for folder in folders if exists(self.spark, folder)]
+        return self._read(table, present) if present else None
+
     def replace(
         self,
         table: str,
@@ -83,38 +91,36 @@ class Lake:
         *,
         declared: Schema | None = None,
         partition_by: Sequence[str] = (),
+        based_on: str | None = None,
     ) -> DataFrame:
-        """Replace a table's rows and schema, and return it as stored.
+        """Replace a table's rows and schema, and return it as stored. A failed write changes nothing.
 
-        Departures from a ``declared`` schema are reported and do not stop the write.
+        Departures from a ``declared`` schema, partition columns apart, are reported and do not stop
+        the write.
         """
-        if declared and not (report := check_schema(df, declared)).passed():
+        if declared and not (report := check_schema(df.drop(*partition_by), declared)).passed():
             log.warning("%s departs from its declared schema: %s", table, report)
-        self._schemas.pop(table, None)
-        writer = df.write.format("parquet").mode("overwrite").option("path", self.path(table))
-        writer.partitionBy(*partition_by).saveAsTable(self._catalog_name(table))
-        self._schemas[table] = df.schema
-        stored = self[table]
-        if log.isEnabledFor(logging.INFO):
-            log.info("%s now holds %d rows", table, stored.count())
-        return stored
+        edition = replace_table(df, self.path(table), self.file_format, partition_by, based_on)
+        log.info("%s now holds %d rows", table, edition.row_count)
+        self._withdraw(table)
+        self._register(table, edition)
+        return self.spark.read.load(self.path(table), self.file_format, edition.schema)
 
     def replace_partitions(self, table: str, df: DataFrame, partition_by: Sequence[str]) -> None:
-        """Replace the partitions that ``df`` has rows for, and leave the others untouched."""
-        if table not in self:
-            self.replace(table, df, partition_by=partition_by)
-            return
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partition_by).parquet(self.path(table))
-        self.spark.catalog.recoverPartitions(self.publish(table))
-
-    def append(self, table: str, df: DataFrame) -> None:
-        """Add rows to a table, creating it if need be. They appear when the job commits."""
-        if table not in self:
-            self.replace(table, df)
-            return
-        df.write.mode("append").parquet(self.path(table))
-        self.spark.catalog.refreshTable(self.publish(table))
+        """Replace the partitions that ``df`` has rows for, and neither touch nor list the others.
+
+        The table leaves the catalog until it is :meth:`publish`-ed again.
+        """
+        self._extend(table, df, partition_by, "overwrite")
+
+    def append(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add rows to a table, creating it if need be. They appear when the job commits.
+
+        A partitioned table leaves the catalog until it is :meth:`publish`-ed again.
+        """
+        self._extend(table, df, partition_by, "append")
+        if not partition_by:
+            self.publish(table)
 
     def report(self, name: str, findings: DataFrame) -> DataFrame:
         """Store all findings of a check as ``audit.<name>``, and warn with a few of them."""
@@ -135,12 +141,10 @@ class Lake:
         return concurrently(self.spark, write, formats)
 
     def publish(self, table: str) -> str:
-        """The catalog name of a stored table, registering it if this session has not seen it."""
-        name, catalog = self._catalog_name(table), self.spark.catalog
-        if not catalog.tableExists(name):
-            catalog.createTable(name, self.path(table), "parquet")
-            if any(column.isPartition for column in catalog.listColumns(name)):
-                catalog.recoverPartitions(name)
+        """The catalog name of a stored table, registering it if the catalog lacks it."""
+        name = self._catalog_name(table)
+        if not self.spark.catalog.tableExists(name):
+            self._register(table, self.edition(table))
         return name
 
     def publish_view(self, view: str, query: str) -> DataFrame:
@@ -149,6 +153,38 @@ class Lake:
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
         return self.spark.table(name)
 
+    def _read(self, table: str, folders: list[str]) -> DataFrame:
+        edition = self.edition(table)
+        if edition is None and table not in self:
+            raise MissingTableError(f"{table} is not stored in {self.root}")
+        return self.spark.read.load(folders, self.file_format, edition and edition.schema, basePath=self.path(table))
+
+    def _extend(self, table: str, df: DataFrame, partition_by: Sequence[str], mode: str) -> None:
+        if table not in self:
+            replace_table(df, self.path(table), self.file_format, partition_by)
+        else:
+            writer = df.write.option("partitionOverwriteMode", "dynamic")
+            writer.save(self.path(table), self.file_format, mode, list(partition_by))
+        self._withdraw(table)
+
+    def _register(self, table: str, edition: Edition | None) -> None:
+        name, catalog = self._catalog_name(table), self.spark.catalog
+        if edition is None:
+            catalog.createTable(name, self.path(table), self.file_format)
+            partitioned = any(column.isPartition for column in catalog.listColumns(name))
+        else:
+            partitioned = ", ".join(map(identifier, edition.partition_by))
+            self.spark.sql(
+                f"CREATE TABLE {name} ({edition.schema.toDDL()}) USING {self.file_format} "
+                f"{partitioned and f'PARTITIONED BY ({partitioned})'} LOCATION {literal(self.path(table))}"
+            )
+        if partitioned:
+            catalog.recoverPartitions(name)
+
+    def _withdraw(self, table: str) -> None:
+        """Forget a table's catalog entry. Its files stay, since the table is external."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(table)}")
+
     def _catalog_name(self, table: str) -> str:
         layer = table.partition(".")[0]
         if layer not in self._layers:
@@ -156,3 +192,14 @@ class Lake:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}_{layer} LOCATION {location}")
             self._layers.add(layer)
         return f"{self.name}_{table}"
+
+
+def lake_job[**P, R](job: Callable[Concatenate[Lake, P], R]) -> Callable[Concatenate[Lake, P], R]:
+    """Mark a job whose results all lie in the lake, so that its scratch tables go when it ends."""
+
+    @wraps(job)
+    def run(lake: Lake, *args: P.args, **kwargs: P.kwargs) -> R:
+        with scratch_scope(lake.spark):
+            return job(lake, *args, **kwargs)
+
+    return run

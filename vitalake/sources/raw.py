@@ -87,6 +87,9 @@ RAW_SCHEMAS = {
         source_note="string",
         **_LOAD_TIME,
     ),
+    "department_population": Schema(
+        area_id="bigint", department="string", data_year="int", population="bigint", **_LINEAGE
+    ),
     "landing_lines": Schema(file_path="string", line_no="bigint", line_text="string"),
 }
 
@@ -100,11 +103,12 @@ _OPTIONAL = {"dictionary_lines"}
 
 
 class RawTables:
-    """The raw tables in one folder, each a Parquet file or folder named ``<table>.parquet``."""
+    """The raw tables in one folder, each a file or folder named ``<table>.<format>``."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet") -> None:
         self.spark = prepare(spark)
         self.folder = str(folder).rstrip("/")
+        self.file_format = file_format
 
     def __contains__(self, table: str) -> bool:
         return bool(self._paths(table))
@@ -114,14 +118,14 @@ class RawTables:
         schema = RAW_SCHEMAS[table]
         paths = self._paths(table)
         if paths:
-            return self.spark.read.schema(schema.ddl).parquet(*paths)
+            return self.spark.read.load(paths, self.file_format, schema.ddl)
         if table in _OPTIONAL:
             return constant_table(self.spark, schema)
         raise FileNotFoundError(f"No raw table {table} in {self.folder}")
 
     def _paths(self, table: str) -> list[str]:
         for names in ((table,), _PIECES.get(table, ())):
-            paths = [f"{self.folder}/{name}.parquet" for name in names]
+            paths = [f"{self.folder}/{name}.{self.file_format}" for name in names]
             if found := [path for path in paths if exists(self.spark, path)]:
                 return found
         return []
