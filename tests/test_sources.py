@@ -1,21 +1,23 @@
 """The lake, text files and databases."""
 
 import logging
+from pathlib import Path
 
 import pytest
 
-from tests.support import BOM, assert_same_rows, frame, rows, write_files
+from tests.support import assert_same_rows, frame, rows, write_files
 from vitalake.operators.schema import Schema
-from vitalake.session import overridden
+from vitalake.operators.sizing import materialize
+from vitalake.session import overridden, together
 from vitalake.sources.database import Database
-from vitalake.sources.lake import Lake, MissingTableError
+from vitalake.sources.lake import Lake, MissingTableError, lake_job
 from vitalake.sources.raw import RawTables
-from vitalake.sources.textfiles import read_lines, write_lines
+from vitalake.sources.textfiles import read_lines, scan_lines, skipped_paths, write_csv_files
 
 
-def as_lines(spark, lines):
-    paths, numbers, texts = zip(*lines, strict=True)
-    return frame(spark, file_path=paths, line_no=numbers, line_text=texts)
+def failing_rows(spark):
+    """Rows of which the last is made up to fail."""
+    return spark.range(3).selectExpr("if(id = 2, raise_error('broken'), id) AS a")
 
 
 def test_replacing_a_table_replaces_rows_and_schema_in_the_catalog_too(spark, lake):
@@ -38,11 +40,58 @@ def test_a_lake_can_be_reopened_from_its_folder_alone(spark, lake):
 
 def test_a_failed_write_leaves_no_half_table(spark, lake):
     with pytest.raises(Exception, match="broken"):
-        lake.replace("stage.t", spark.range(3).selectExpr("if(id = 2, raise_error('broken'), id) AS a"))
+        lake.replace("stage.t", failing_rows(spark))
     with pytest.raises(MissingTableError):
         lake["stage.t"]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_failed_replacement_leaves_the_previous_table(spark, lake, file_format):
+    lake = Lake(spark, lake.root, lake.name, file_format)
+    lake.replace("stage.t", frame(spark, old=[1, 2]))
+
+    with pytest.raises(Exception, match="broken"):
+        lake.replace("stage.t", failing_rows(spark))
+
+    readers = (lake["stage.t"], spark.table(f"{lake.name}_stage.t"), spark.read.load(lake.path("stage.t"), file_format))
+    assert [sorted(rows(reader, "old")) for reader in readers] == [[(1,), (2,)]] * 3
+    assert lake.edition("stage.t").row_count == 2
+
+
+def test_a_replaced_edition_is_kept_and_an_empty_one_is_a_table(spark, lake):
+    table = frame(spark, a=[1], part=["p"])
+    lake.replace("stage.t", table, partition_by=["part"])
+
+    lake.replace("stage.t", lake["stage.t"].where("a > 1"), partition_by=["part"])
+
+    (retired,) = Path(lake.root.removeprefix("file:")).glob("stage/_retired/*")
+    assert rows(spark.read.parquet(str(retired))) == [(1, "p")]
+    assert rows(Lake(spark, lake.root)["stage.t"], "a", "part") == []
+
+
+def test_adding_to_a_table_never_replaces_it_even_without_any_marker(spark, lake):
+    writer = spark.range(100).selectExpr("id", "0 AS part").write.partitionBy("part")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(lake.path("raw.t"))
+
+    lake.append("raw.t", spark.range(1).selectExpr("id", "0 AS part"), ["part"])
+    assert lake["raw.t"].count() == 101
+    lake.replace_partitions("raw.t", spark.range(1).selectExpr("id", "1 AS part"), ["part"])
+    assert spark.table(lake.publish("raw.t")).count() == 102
+
+
+def test_a_job_removes_its_own_scratch_tables_and_no_others(spark, lake):
+    @lake_job
+    def job(target):
+        (made,) = together(spark, lambda: materialize(spark.range(2)))
+        return target.replace("stage.t", made), made.inputFiles()
+
+    earlier = materialize(spark.range(3))
+    stored, files = job(lake)
+
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert (stored.count(), earlier.count()) == (2, 3)
+
+
 def test_a_departure_from_the_declared_schema_is_reported_and_written(spark, lake, caplog):
     with caplog.at_level(logging.WARNING):
         stored = lake.replace("stage.t", frame(spark, a=[1]), declared=Schema(b="int"))
@@ -80,19 +129,33 @@ def test_an_absent_or_empty_folder_has_no_lines(spark, tmp_path):
     assert read_lines(spark, tmp_path, "absent").isEmpty() and read_lines(spark, tmp_path).isEmpty()
 
 
-def test_long_files_are_written_in_volumes_that_read_back_as_one(spark, tmp_path):
-    lines = [("a/long.csv", number, f"{BOM}{number}") for number in (1, 2, 4, 5, 6, 23)] + [("b.csv", 1, "ñ")]
+def test_scanned_lines_keep_their_order_and_their_header_across_splits_and_batches(spark, tmp_path):
+    files = {"a b.csv": ["head", *(f"{number}" if number % 7 else "head" for number in range(2000))], "c.csv": ["", "x"]}
+    root = write_files(tmp_path, {name: "\n".join(lines) for name, lines in files.items()})
+
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.execution.arrow.maxRecordsPerBatch": "99"}):
+        scanned = scan_lines(spark, root)
+        lines = sorted(rows(scanned.where("line_no > 1 AND line_text <> ''")))
+
+    assert [(name, text) for name, _, text in lines] == [(name, text) for name in files for text in files[name][1:]]
+    assert all(file.endswith(".csv") for file in scanned.inputFiles())
+
+
+def test_hidden_files_and_folders_are_named(spark, tmp_path):
+    names = ["in/a.csv", "in/_b.csv", "in/x/.old/_c.csv", "in/x/y/.d.csv", "in/x/_SUCCESS", "out/_e.csv"]
+    root = write_files(tmp_path / "a[1]", dict.fromkeys(names, "x"))
+    assert skipped_paths(spark, root, "in") == ["in/_b.csv", "in/x/.old", "in/x/y/.d.csv"]
 
-    written = write_lines(as_lines(spark, lines), tmp_path, keep_numbers=True, lines_per_volume=4)
 
-    assert written == 4 and (tmp_path / "b.csv").read_text(encoding="utf-8") == "ñ\n"
-    assert_same_rows(rows(read_lines(spark, tmp_path).where("line_text <> ''")), lines)
+def test_a_file_written_in_parts_reads_back_as_one(spark, tmp_path):
+    texts = {23: ' a;"b;""c""" ', 5: "x\\y,z", 4: "ñ;", 6: "3"}
+    records = frame(spark, file=["long.csv"] * 4, header=["h;i"] * 4, line_no=texts, line_text=texts.values())
 
+    write_csv_files(records, str(tmp_path / "out"), lines_per_part=4)
 
-@pytest.mark.parametrize("name", ["../outside.csv", "/absolute.csv", "a/_hidden.csv"])
-def test_file_names_from_data_cannot_escape_or_hide(spark, tmp_path, name):
-    with pytest.raises(Exception, match="would be hidden from Spark or lie outside"):
-        write_lines(as_lines(spark, [(name, 1, "x")]), tmp_path / "root")
+    assert [part.read_text(encoding="utf-8")[:4] for part in tmp_path.glob("out/*/*/*.csv")] == ["h;i\n"] * 2
+    wanted = enumerate(["h;i", *map(texts.get, sorted(texts))], 1)
+    assert_same_rows(rows(read_lines(spark, tmp_path)), [("out/long.csv", *line) for line in wanted])
 
 
 def test_database_round_trip_keeps_null_and_empty_text_apart(spark, database):

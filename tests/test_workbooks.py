@@ -1,6 +1,9 @@
 """Conversion of workbook reports. The reports and their faults are made up for the tests."""
 
+import csv
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, raw_frame, rows
 from vitalake.ingest.jobs import ingest_crosstab_files
@@ -49,7 +52,7 @@ def test_the_row_with_more_ages_is_the_header_and_ties_go_down(spark):
 def test_a_converted_report_can_be_ingested_and_staged(spark, lake, tmp_path):
     conversion = convert_reports(lake, cells(spark, report_2019=REPORT, blank=HEADER), str(tmp_path / "crosstab"))
 
-    (file,) = (tmp_path / "crosstab").iterdir()
+    (file,) = tmp_path.glob("crosstab/*/*/*.csv")
     assert file.read_text(encoding="utf-8").splitlines() == [
         "Código;Sexo;Menores de 1;1 a 4",
         "005 y 006;Hombres;1.5;",
@@ -62,9 +65,23 @@ def test_a_converted_report_can_be_ingested_and_staged(spark, lake, tmp_path):
     assert rows(staged, "min(anio)", "sum(defunciones)") == [(2019, 7)]
 
 
+def test_a_long_workbook_reads_back_whole_and_in_order_with_a_plain_reader(spark, lake, tmp_path):
+    report = [*HEADER, ["U07"], *([None, "Mujeres", None, str(at), "1"] for at in range(700))]
+    spread = cells(spark, report_2019=report).withColumn("row_no", F.expr("if(row_no > 6, row_no * 1000, row_no)"))
+
+    conversion = convert_reports(lake, spread.repartition(5), str(tmp_path / "crosstab"))
+
+    parts = [part.read_text(encoding="utf-8").splitlines() for part in sorted(tmp_path.glob("crosstab/*/*/*.csv"))]
+    records = [record for part in parts for record in csv.DictReader(part, delimiter=";")]
+    assert len(parts) == 3 and [int(record["Menores de 1"]) for record in records] == list(range(700))
+    assert verify_conversion(conversion).passed
+    assert rows(ingest_crosstab_files(lake, str(tmp_path)), "count(*)", "count(DISTINCT source_file)") == [(700, 1)]
+
+
 def test_verification_finds_deaths_lost_in_conversion_or_from_the_file(spark, lake, tmp_path):
     conversion = convert_reports(lake, cells(spark, report=REPORT + LOSSY_ROWS), str(tmp_path / "out"))
-    (file,) = (tmp_path / "out").iterdir()
+    (file,) = tmp_path.glob("out/*/*/*.csv")
+    file.with_name(f".{file.name}.crc").unlink()
     file.write_bytes(file.read_bytes().replace(b"Mujeres;0;2", b"Mujeres;0;0"))
 
     result = verify_conversion(conversion)

@@ -21,7 +21,7 @@ from vitalake.session import together
 from vitalake.sources.csvfiles import records
 from vitalake.sources.filesystem import exists
 from vitalake.sources.lake import Lake
-from vitalake.sources.textfiles import read_lines, write_lines
+from vitalake.sources.textfiles import read_lines, write_csv_files
 from vitalake.staging.crosstab import FILE_ENDING
 
 log = logging.getLogger(__name__)
@@ -114,25 +114,16 @@ def flatten_reports(rows: DataFrame, age_columns: DataFrame) -> DataFrame:
     )
 
 
-def _csv_lines(flattened: DataFrame) -> DataFrame:
-    def line(fields: Sql) -> Sql:
-        return join_fields(fields, CROSSTAB_SEPARATOR)
-
+def _csv_records(flattened: DataFrame) -> DataFrame:
     count = "if(cell = try_cast(cell AS int), string(int(cell)), string(cell))"
     counts = f"transform(ages.defunciones, cell -> {count})"
-    headers = project(
-        project(flattened, "workbook", labels="ages.banda").distinct(),
-        file_path=_FILE_PATH,
-        line_no="1L",
-        line_text=line("concat(array('Código', 'Sexo'), labels)"),
-    )
-    body = project(
+    return project(
         flattened,
-        file_path=_FILE_PATH,
-        line_no="bigint(row_no)",
-        line_text=line(f"concat(array(codigo, sexo), {counts})"),
+        file=_FILE_PATH,
+        line_no="row_no",
+        header=join_fields("concat(array('Código', 'Sexo'), ages.banda)", CROSSTAB_SEPARATOR),
+        line_text=join_fields(f"concat(array(codigo, sexo), {counts})", CROSSTAB_SEPARATOR),
     )
-    return headers.unionByName(body)
 
 
 @dataclass(frozen=True)
@@ -153,16 +144,17 @@ class Conversion:
 def convert_reports(lake: Lake, cells: DataFrame, folder: str) -> Conversion:
     """Write one cross-tab CSV per workbook into a new folder, ready for ingestion.
 
+    Each is a folder of ordered parts that all have the header, whatever the workbook's length.
     Workbooks that give no records are reported in ``audit.workbooks_without_records``.
     """
     if exists(lake.spark, folder):
         raise FileExistsError(f"{folder} exists; its files would mix with the converted ones")
     rows = materialize(sex_rows(cells))
-    flattened = flatten_reports(rows, detect_report_header(cells))
+    flattened = materialize(flatten_reports(rows, detect_report_header(cells)))
     barren = project(cells, "workbook").distinct().subtract(project(flattened, "workbook").distinct())
     together(
         lake.spark,
-        lambda: write_lines(_csv_lines(flattened), folder),
+        lambda: write_csv_files(_csv_records(flattened), folder),
         lambda: lake.report("workbooks_without_records", barren),
     )
     long = flattened.selectExpr("workbook", "row_no", "codigo", "sexo", "inline_outer(ages)")

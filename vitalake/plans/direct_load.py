@@ -8,7 +8,7 @@ from vitalake.ingest.jobs import read_exports
 from vitalake.operators.records import with_row_id
 from vitalake.operators.relational import aggregate, derive, union_sources
 from vitalake.session import together, utc_now
-from vitalake.sources.lake import Lake
+from vitalake.sources.lake import Lake, lake_job
 from vitalake.staging.portal import (
     STAGED_INDICATORS,
     STAGED_POPULATION,
@@ -27,6 +27,7 @@ def _summary(stored: DataFrame, table_kind: str, measure: str) -> DataFrame:
     )
 
 
+@lake_job
 def load_exports_to_stage(lake: Lake, landing: str) -> DataFrame:
     """Replace both staged portal tables; returns control figures per table, country and year."""
     load_time = utc_now()
