@@ -71,7 +71,7 @@ def test_bounds_reject_nan_and_infinity(check):
 def test_rounding(check):
     check(numbers.half_even("x"), {0.5: 0.0, 1.5: 2.0, 2.5000000001: 2.0, 2.50001: 3.0})
     check(numbers.half_even("x", 1), {0.15: 0.2, 0.25: 0.2, 0.35: 0.4})
-    check(numbers.truncated("x"), {0.7 + 0.2 + 0.1: 1, 1.9: 1, -1.9: -1, 0.0: 0, 1e30: None})
+    check(numbers.truncated("x"), {0.7 + 0.2 + 0.1: 1, 2.9999999995: 2, 1.9: 1, -1.9: -1, 0.0: 0, 1e30: None})
 
 
 def test_month_numbers(check):

@@ -11,8 +11,11 @@ from vitalake.ingest.exports import POPULATION
 from vitalake.ingest.revisions import reload_revised_files, store_by_file
 from vitalake.ingest.uploads import load_files_to_database
 from vitalake.plans.direct_load import load_exports_to_stage
+from vitalake.plans.rebuild import published_counts, rebuild, update_warehouse
+from vitalake.sources.lake import Lake
 from vitalake.sources.textfiles import read_lines
 from vitalake.staging.dictionaries import fill_block_dictionary
+from vitalake.staging.jobs import stage_all
 
 POPULATION_HEADER = "Year,Age group code,Age group,Sex,Population"
 
@@ -33,6 +36,15 @@ def test_registry_columns_are_aligned_by_name(lake, tmp_path):
     assert set(rows(lake.raw["registry_deaths"], "ingestion_ts")) == {(LOAD_TIME,)}
 
 
+def test_files_that_spark_would_skip_in_silence_are_reported(lake, tmp_path):
+    files = dict.fromkeys(["estimates/a.csv", "estimates/_b.csv", "estimates/.lot/c.csv"], "header\nrecord\n")
+
+    landed = jobs.ingest_estimate_files(lake, write_files(tmp_path, files))
+
+    assert rows(landed, "source_file") == [("estimates/a.csv",)]
+    assert sorted(rows(lake["audit.skipped_estimates"])) == [("estimates/.lot",), ("estimates/_b.csv",)]
+
+
 def test_crosstab_values_stay_under_their_own_age(lake, tmp_path):
     files = {
         "crosstab/t_2016_csv.csv": "Código;Sexo;1 a 4;85 y más\n003;Hombres;7;-\n",
@@ -136,6 +148,30 @@ def test_incremental_loads_append_only_unseen_content(spark, lake):
     assert sorted(rows(lake[incremental.STORE], "load_year")) == [(2020,)] * 2 + [(2021,)] * 3
 
 
+def test_a_load_is_compared_with_like_named_files_only(spark, lake):
+    incremental.append_new_rows(lake, samples.deaths(spark, {"source_file": "1/a.csv"}, {"source_file": "1/b.csv"}), 2020)
+
+    compared = incremental.stored_namesakes(lake, samples.deaths(spark, {"source_file": "2/a.csv"}))
+
+    assert rows(compared, "source_file") == [("1/a.csv",)] and len(compared.inputFiles()) == 1
+
+
+def test_appended_deaths_reach_the_warehouse_and_only_their_files_are_staged(spark, lake):
+    def untouched():
+        return rows(lake["stage.registry"].where("source_file = 'old.csv'"), "id", "_metadata.file_name")
+
+    samples.store_lookups(lake)
+    incremental.append_new_rows(lake, samples.deaths(spark, {}, {"source_file": "old.csv"}), 2020)
+    rebuild(lake, registry="increments")
+    before = untouched()
+    incremental.append_new_rows(lake, samples.deaths(spark, {}, {"sexo": "Hombre"}, {"depocu": "2", "caudef": "A000"}), 2021)
+
+    update_warehouse(Lake(spark, lake.root, lake.name))
+
+    assert sorted(rows(published_counts(lake))) == [(2020, "Izabal", "A000", 1), (2020, "Sololá", "I219", 2)]
+    assert untouched() == before and incremental.stage_new_loads(lake, samples.stager(spark)) == 0
+
+
 def test_revisions_touch_only_their_own_files(spark, lake):
     def deaths(**ages_by_file):
         records = [{"source_file": file, "edadif": age} for file, ages in ages_by_file.items() for age in ages]
@@ -145,15 +181,18 @@ def test_revisions_touch_only_their_own_files(spark, lake):
         return rows(lake["stage.registry"].where("source_file = 'kept'"), "id", "_metadata.file_name")
 
     stager = samples.stager(spark)
+    samples.store_lookups(lake)
     store_by_file(lake, deaths(kept="1", revised="234"))
+    stage_all(lake, lake.raw)
+    before = kept_rows()
 
     first = rows(reload_revised_files(lake, deaths(revised="55", added="6"), stager))
-    before = kept_rows()
     again = rows(reload_revised_files(lake, deaths(revised="55", added="6"), stager))
 
     kept = ("kept", "kept", 1, 1, 1, 1)
     assert_same_rows(first, [kept, ("revised", "replaced", 3, 2, 1, 1), ("added", "added", 0, 1, 1, 1)])
     assert_same_rows(again, [kept, ("revised", "replaced", 2, 2, 1, 1), ("added", "replaced", 1, 1, 1, 1)])
+    assert_same_rows(rows(lake["audit.revised_files"]), again)
     assert kept_rows() == before
     ages, ids = zip(*rows(lake["stage.registry"], "edad", "id"), strict=True)
     assert sorted(ages) == [1, 5, 6] and len(set(ids)) == 3

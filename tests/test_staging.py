@@ -104,7 +104,8 @@ def test_estimates_lose_incoherent_bounds_and_incomplete_rows(spark):
     faults = [{"val": "NaN"}, {"val": "-1"}, {"data_year": "2024"}, {"location_name": "panama"}]
     bounds = [{"lower_bound": "6", "upper_bound": "5"}, {"lower_bound": "0", "upper_bound": "4"}]
     estimates = raw_frame(spark, "burden_estimates", *(good | change for change in faults + bounds + bounds))
-    countries = raw_frame(spark, "country_codes", {"country_name": "Panama", "country_code": "PAN"})
+    codes = [{"country_name": "Panama", "country_code": "PAN"}, {"country_name": "panama"}]
+    countries = raw_frame(spark, "country_codes", *codes)
 
     staged = conform_estimates(estimates, countries, raw_frame(spark, "cause_groups"))
 

@@ -4,6 +4,8 @@ import pytest
 
 from tests import samples
 from tests.support import assert_same_rows, rows
+from vitalake.plans.rebuild import rebuild
+from vitalake.sources.lake import Lake
 from vitalake.staging.codebook import load_codebook
 from vitalake.streaming import monthly, staging
 from vitalake.streaming.inbox import Inbox
@@ -25,7 +27,7 @@ def test_repeats_are_removed_across_batches_and_restarts(spark, lake, deliver):
     staging.start_registry_stage(lake, deliver({}, {}, {"edadif": "1"}), stager).awaitTermination()
     deliver({"depocu": "Sololá"})
     inbox = deliver({"edadif": "1"}, {"source_file": "other.csv"}, {"anoocu": "1950"})
-    staging.start_registry_stage(lake, inbox, stager).awaitTermination()
+    staging.start_registry_stage(Lake(spark, lake.root, f"{lake.name}_cold"), inbox, stager).awaitTermination()
 
     wanted = rows(stager.conform(spark.read.parquet(inbox.folder)))
     assert len(wanted) == 4
@@ -42,9 +44,19 @@ def test_a_replayed_batch_is_stored_once(spark, lake):
     assert sorted(rows(lake[staging.TABLE], "batch", "edad")) == [(0, 70), (1, 1)]
 
 
+def test_a_batch_reads_only_what_its_own_files_stored_and_reaches_the_warehouse(spark, lake):
+    staging.store_batch(lake, samples.stager(spark), samples.deaths(spark, {}, {"source_file": "other.csv"}), 0)
+
+    compared = staging.earlier_deaths(lake, samples.deaths(spark, {}), 1)
+    rebuild(lake, registry="stream")
+
+    assert rows(compared, "source_file") == [("file.csv",)] and len(compared.inputFiles()) == 1
+    assert rows(lake["warehouse.fact_registry"], "defuncion") == [(2,)]
+
+
 def test_late_registrations_are_credited_to_their_month_of_death(spark, lake, deliver):
     def counts_after(*deaths):
-        query = monthly.start_monthly_deaths(lake, deliver(*deaths), codebook)
+        query = monthly.start_monthly_deaths(Lake(spark, lake.root, lake.name), deliver(*deaths), codebook)
         query.awaitTermination()
         assert query.lastProgress.stateOperators[0].numShufflePartitions == monthly.STATE_PARTITIONS
         return rows(lake[monthly.TABLE].drop("last_ingestion_ts"))

@@ -9,7 +9,7 @@ from vitalake.functions.text import matches
 WHOLE_NUMBER = " *+[+-]?[0-9]++ *"
 NUMBER = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *"
 
-_SUM_NOISE = 1e-9
+_RELATIVE_NOISE, _MOST_NOISE = 1e-12, 1e-9
 
 
 def whole_number(text: Sql, data_type: str = "int") -> Sql:
@@ -44,9 +44,10 @@ def truncated(total: Sql) -> Sql:
     """A sum cut toward zero to a bigint; null if it does not fit.
 
     A sum such as 0.1 + 0.2 + 0.7 may fall just short of 1, depending on the order of its terms.
-    It is nudged outward first, so that the result does not depend on partitioning.
+    It is nudged outward in its thirteenth digit first, so that partitioning does not decide.
     """
-    return f"try_cast({total} + signum({total}) * {literal(_SUM_NOISE)} AS bigint)"
+    nudge = f"least(abs({total}) * {literal(_RELATIVE_NOISE)}, {literal(_MOST_NOISE)})"
+    return f"try_cast({total} + signum({total}) * {nudge} AS bigint)"
 
 
 def half_even(value: Sql, decimals: int = 0) -> Sql:

@@ -1,53 +1,84 @@
-"""An append-only store of registry rows, for publishers that resend what they sent before."""
+"""An append-only store of registry rows, for publishers that resend what they sent before.
+
+It is partitioned by a bucket of the file's base name and then by load. So a load reads only what
+like-named files brought before, and staging finds the new loads without reading the old ones.
+"""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from vitalake.functions.sql import literal
+from vitalake.functions.sql import literal, one_of
 from vitalake.functions.text import base_name, record_hash
-from vitalake.operators.relational import project
-from vitalake.operators.sizing import as_lookup, is_small, measured
-from vitalake.sources.lake import Lake
+from vitalake.operators.relational import constant_table, project
+from vitalake.operators.schema import Schema
+from vitalake.operators.sizing import as_lookup, materialize
+from vitalake.sources.lake import Lake, lake_job
+from vitalake.sources.partitioning import BUCKET, bucket_of, buckets_in
 from vitalake.sources.raw import RAW_SCHEMAS, REGISTRY_COLUMNS
+from vitalake.staging.jobs import REGISTRY_TABLE, restage_files, store_registry
+from vitalake.staging.registry import RegistryStager
 
 log = logging.getLogger(__name__)
 
 STORE = "raw.registry_increments"
+_STAGED_LOADS = "audit.staged_loads"
+_LOADS = Schema(load_id="string", stage_version="string")
 _SOURCE_NAME = base_name("source_file")
 
 
-def _known_hashes(store: DataFrame, load: DataFrame) -> DataFrame:
-    """The stored hashes to hold against a load.
-
-    If there are many, they are cut down to those that the load also has. These are usually
-    few enough to broadcast, so the wide rows, with any mass of copies among them, stay in place.
-    """
-    sources = project(load, "source_name").distinct()
-    hashes = measured(project(store.join(as_lookup(sources), "source_name", "semi"), "record_hash").distinct())
-    if not is_small(hashes):
-        hashes = hashes.join(project(load, "record_hash").distinct(), "record_hash")
-    return as_lookup(hashes)
+def stored_namesakes(lake: Lake, rows: DataFrame) -> DataFrame | None:
+    """The partitions of the store that can hold files named like those of ``rows``, if there are any."""
+    return lake.partitions(STORE, BUCKET, buckets_in(rows, _SOURCE_NAME))
 
 
+@lake_job
 def append_new_rows(lake: Lake, load: DataFrame, load_year: int) -> int:
     """Append the raw deaths whose content hash is not stored yet; returns how many there were.
 
     The hash covers a row's raw values and the base name of its file, so a file sent again in
-    another lot adds nothing, and only stored rows of like-named files need comparing. Repeats
-    within one load all stay. Offering a load again, after a stop or not, adds no row twice.
+    another lot adds nothing. Repeats within one load all stay. Offering a load again, after a stop
+    or not, adds no row twice.
     """
     rows = project(
         load,
         *RAW_SCHEMAS["registry_deaths"].names,
-        source_name=_SOURCE_NAME,
         record_hash=record_hash([*REGISTRY_COLUMNS, _SOURCE_NAME]),
         load_year=literal(load_year),
+        load_id=literal(f"load-{uuid.uuid4().hex}"),
+        **{BUCKET: bucket_of(_SOURCE_NAME)},
     )
-    if STORE in lake:
-        rows = rows.join(_known_hashes(lake[STORE], rows), "record_hash", "anti")
+    if (stored := stored_namesakes(lake, load)) is not None:
+        rows = rows.join(as_lookup(stored.select("record_hash").distinct()), "record_hash", "anti")
     appended = Observation()
-    lake.append(STORE, rows.observe(appended, F.expr("count(*) AS row_count")))
+    lake.append(STORE, rows.observe(appended, F.expr("count(*) AS row_count")), [BUCKET, "load_id"])
     log.info("The load of %d appended %d rows", load_year, appended.get["row_count"])
     return appended.get["row_count"]
+
+
+@lake_job
+def stage_new_loads(lake: Lake, stager: RegistryStager) -> int:
+    """Bring ``stage.registry`` up to date with the store; returns the number of loads that were new.
+
+    Only the files that those loads added to are staged again. A stage that came from elsewhere is
+    replaced. Loads are noted as done last of all, so a run that stops is simply made again.
+    """
+    store, done = lake[STORE], _staged_loads(lake)
+    pending = [load for (load,) in store.select("load_id").subtract(done).collect()]
+    if done.isEmpty():
+        store_registry(lake, stager.conform(store, by_file=True))
+    elif pending:
+        files = materialize(store.where(one_of("load_id", pending)).select("source_file").distinct())
+        restage_files(lake, stored_namesakes(lake, files).join(as_lookup(files), "source_file", "semi"), stager)
+    version = lake.edition(REGISTRY_TABLE).version
+    lake.append(_STAGED_LOADS, constant_table(lake.spark, _LOADS, [(load, version) for load in pending]).coalesce(1))
+    return len(pending)
+
+
+def _staged_loads(lake: Lake) -> DataFrame:
+    """The loads that the present edition of the stage holds."""
+    edition = lake.edition(REGISTRY_TABLE)
+    noted = lake[_STAGED_LOADS] if _STAGED_LOADS in lake else constant_table(lake.spark, _LOADS)
+    return noted.where(f"stage_version = {literal(edition and edition.version)}").select("load_id")

@@ -1,63 +1,31 @@
-"""Revised editions of registry files, applied without touching any other file.
-
-The raw and the staged table are partitioned by file. Repeats are removed only within a file, so
-staging one file again gives exactly the rows that a full rebuild would.
-"""
+"""Revised editions of registry files, applied without touching any other file."""
 
 from pyspark.sql import DataFrame
 
-from vitalake.operators.records import with_row_id
-from vitalake.operators.relational import aggregate, derive, project
-from vitalake.operators.sizing import as_lookup, materialize
+from vitalake.operators.relational import aggregate, project
+from vitalake.operators.sizing import materialize
 from vitalake.session import together
-from vitalake.sources.lake import Lake
-from vitalake.staging.registry import RegistryStager, distinct_deaths
-
-FILE_KEY = "file_key"
-ROWS_PER_PIECE = 100_000
-_RAW, _STAGED = "raw.registry_deaths", "stage.registry"
-
-
-def with_file_key(rows: DataFrame) -> DataFrame:
-    """Add a partition value for ``source_file`` that is a safe folder name whatever the path."""
-    return derive(rows, **{FILE_KEY: "concat('f', md5(source_file))"})
+from vitalake.sources.lake import Lake, lake_job
+from vitalake.sources.partitioning import FILE_KEY, gathered, with_file_key
+from vitalake.staging.jobs import REGISTRY_TABLE, restage_files, store_registry
+from vitalake.staging.registry import RegistryStager
 
-
-def _gathered(rows: DataFrame, deaths: DataFrame) -> DataFrame:
-    """Bring each file's rows together, or every task would write a tiny piece of every file.
-
-    A file is spread over as many tasks as its number of raw ``deaths`` warrants.
-    """
-    sizes = aggregate(deaths, "source_file", pieces=f"ceil(count(*) / {ROWS_PER_PIECE})")
-    salted = derive(rows.join(as_lookup(sizes), "source_file"), piece="spark_partition_id() % pieces")
-    return salted.hint("rebalance", "source_file", "piece").selectExpr(*rows.columns)
+REPORT_TABLE = "audit.revised_files"
+_RAW = "raw.registry_deaths"
 
 
 def store_by_file(lake: Lake, deaths: DataFrame) -> DataFrame:
     """Replace the raw registry by rows from elsewhere, in the layout that revisions need."""
-    return lake.replace(_RAW, with_file_key(_gathered(deaths, deaths)), partition_by=[FILE_KEY])
-
-
-def _update_stage(lake: Lake, delivered: DataFrame, stager: RegistryStager) -> None:
-    """Stage the delivered files, or all files if the staged table is not yet partitioned."""
-
-    def staged_rows(deaths: DataFrame, first_id: int) -> DataFrame:
-        distinct = _gathered(distinct_deaths(stager.parse(deaths)), deaths)
-        return with_file_key(with_row_id(stager.complete(distinct), first_id))
-
-    stored = lake.get(_STAGED)
-    if stored is None or FILE_KEY not in stored.columns:
-        lake.replace(_STAGED, staged_rows(lake[_RAW], 0), partition_by=[FILE_KEY])
-    else:
-        free_id = aggregate(stored, free_id="coalesce(max(id) + 1, 0)").first().free_id
-        lake.replace_partitions(_STAGED, staged_rows(delivered, free_id), [FILE_KEY])
+    return lake.replace(_RAW, with_file_key(gathered(deaths)), partition_by=[FILE_KEY])
 
 
+@lake_job
 def reload_revised_files(lake: Lake, delivered: DataFrame, stager: RegistryStager) -> DataFrame:
     """Replace or add the delivered files in the raw and the staged table.
 
     Each write replaces whole partitions, so running again after a stop ends in the same state.
-    Returns one row per stored file: what happened to it, and its raw and staged rows.
+    Stores and returns ``audit.revised_files``, with one row per stored file: what happened to it,
+    and its raw and staged rows.
     """
     if FILE_KEY not in lake[_RAW].columns:
         raise ValueError(f"{_RAW} is not partitioned by file; write it with store_by_file first")
@@ -67,15 +35,18 @@ def reload_revised_files(lake: Lake, delivered: DataFrame, stager: RegistryStage
         lambda: materialize(delivered),
     )
     lake.replace_partitions(_RAW, with_file_key(delivered), [FILE_KEY])
-    _update_stage(lake, delivered, stager)
+    if REGISTRY_TABLE in lake and FILE_KEY in lake[REGISTRY_TABLE].columns:
+        restage_files(lake, delivered, stager)
+    else:
+        store_registry(lake, stager.conform(lake[_RAW], by_file=True))
 
     staged = aggregate(
-        lake[_STAGED], "source_file", staged_rows="count(*)", causes="count(DISTINCT cie10_code)"
+        lake[REGISTRY_TABLE], "source_file", staged_rows="count(*)", causes="count(DISTINCT cie10_code)"
     )
     files = aggregate(lake[_RAW], "source_file", rows_after="count(*)")
     for figures in (before, aggregate(delivered, "source_file", arrived="count(*)"), staged):
         files = files.join(figures, "source_file", "left")
-    return project(
+    report = project(
         files,
         "source_file",
         action="CASE WHEN arrived IS NULL THEN 'kept' WHEN rows_before IS NULL THEN 'added' "
@@ -85,3 +56,4 @@ def reload_revised_files(lake: Lake, delivered: DataFrame, stager: RegistryStage
         staged_rows="coalesce(staged_rows, 0)",
         causes="coalesce(causes, 0)",
     )
+    return lake.replace(REPORT_TABLE, report)

@@ -7,6 +7,7 @@ from vitalake.functions.causes import ICD_PREFIX, icd_prefix
 from vitalake.functions.sql import Sql, keep_if, literal
 from vitalake.functions.text import matches
 from vitalake.operators.relational import aggregate, project, union_sources
+from vitalake.operators.sizing import broadcast_if_small
 from vitalake.staging.dictionaries import cause_descriptions
 
 OVERRIDE, RANGE, NAME_ONLY = "override", "range", "name_only"
@@ -60,8 +61,8 @@ def build_range_crosswalk(cause_groups: DataFrame) -> DataFrame:
 def map_causes(deaths: DataFrame, dictionary_lines: DataFrame, cause_groups: DataFrame) -> DataFrame:
     """Add the description, cause group and crosswalk ``tier`` of each ``cie10_code``.
 
-    Both lookups are broadcast: the form of a code bounds their size.
+    The crosswalk is always broadcast, since the form of a prefix bounds it to 2,600 rows.
     """
-    described = deaths.join(F.broadcast(cause_descriptions(dictionary_lines)), "cie10_code", "left")
+    described = deaths.join(broadcast_if_small(cause_descriptions(dictionary_lines)), "cie10_code", "left")
     same_prefix = F.expr(f"prefix = {icd_prefix('cie10_code')}")
     return described.join(F.broadcast(build_range_crosswalk(cause_groups)), same_prefix, "left")

@@ -80,7 +80,7 @@ def conform_estimates(
         limite_inferior=keep_if("limite_inferior", "limite_inferior BETWEEN 0 AND valor"),
         limite_superior=keep_if("limite_superior", "limite_superior >= valor"),
     )
-    countries = project(country_codes, pais="country_name", pais_iso3="country_code")
+    countries = project(country_codes.dropna(), pais="country_name", pais_iso3="country_code")
     groups = project(
         cause_groups.where("gbd_code IS NOT NULL"),
         "gbd_code", "gbd_nombre", "gbd_cause_id",
@@ -101,7 +101,7 @@ def conform_estimates(
 def unmapped_locations(estimates: DataFrame, country_codes: DataFrame) -> DataFrame:
     """The location names that have no country code, with the rows that staging drops for it."""
     names = aggregate(estimates, "location_name", row_count="count(*)")
-    return names.join(project(country_codes, location_name="country_name"), "location_name", "anti")
+    return names.join(project(country_codes.dropna(), location_name="country_name"), "location_name", "anti")
 
 
 def staged_estimates(raw: RawTables, *, deduplicate: bool = True) -> DataFrame:

@@ -1,15 +1,16 @@
 """The jobs that store the stage layer, one per source."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from vitalake.functions.sql import literal
 from vitalake.operators.records import with_row_id
-from vitalake.operators.relational import union_sources
+from vitalake.operators.relational import aggregate, union_sources
 from vitalake.session import concurrently, together
-from vitalake.sources.lake import Lake
+from vitalake.sources.lake import Lake, lake_job
+from vitalake.sources.partitioning import FILE_KEY, with_file_key
 from vitalake.sources.raw import COUNTS_TABLE, RATES_TABLE, RawTables
 from vitalake.staging.annual import STAGED_ANNUAL, staged_annual
 from vitalake.staging.crosstab import STAGED_CROSSTAB, Repeats, staged_crosstab
@@ -20,16 +21,35 @@ from vitalake.staging.portal import (
     staged_indicators,
     staged_population,
 )
-from vitalake.staging.registry import STAGED_REGISTRY, staged_registry
+from vitalake.staging.registry import STAGED_REGISTRY, RegistryStager
 
 # Staged rows by the name of their source; a source that was not delivered has no entry.
 type Staged = dict[str, DataFrame]
 
+REGISTRY_TABLE = "stage.registry"
+
+
+def store_registry(lake: Lake, deaths: DataFrame) -> DataFrame:
+    """Replace ``stage.registry`` by staged deaths, with a partition for each delivered file."""
+    rows = with_file_key(with_row_id(deaths))
+    return lake.replace(REGISTRY_TABLE, rows, declared=STAGED_REGISTRY, partition_by=[FILE_KEY]).drop(FILE_KEY)
+
+
+def restage_files(lake: Lake, deaths: DataFrame, stager: RegistryStager) -> None:
+    """Stage some whole files again, or for the first time, and leave all other files as they are.
+
+    Repeats are removed only within a file, so this gives the rows that a full rebuild would.
+    """
+    free_id = aggregate(lake[REGISTRY_TABLE], free_id="coalesce(max(id) + 1, 0)").first().free_id
+    rows = with_file_key(with_row_id(stager.conform(deaths, by_file=True), free_id))
+    lake.replace_partitions(REGISTRY_TABLE, rows, [FILE_KEY])
+    lake.publish(REGISTRY_TABLE)
+
 
 def stage_registry(lake: Lake, raw: RawTables, *, deduplicate: bool = True) -> DataFrame:
     """Replace ``stage.registry``."""
-    rows = with_row_id(staged_registry(raw, deduplicate=deduplicate))
-    return lake.replace("stage.registry", rows, declared=STAGED_REGISTRY)
+    stager = RegistryStager.from_raw(raw)
+    return store_registry(lake, stager.conform(raw["registry_deaths"], deduplicate=deduplicate, by_file=True))
 
 
 def stage_crosstab(lake: Lake, raw: RawTables, *, repeats: Repeats = "sum") -> DataFrame:
@@ -91,9 +111,10 @@ SOURCES = {
 }
 
 
-def stage_all(lake: Lake, raw: RawTables) -> Staged:
-    """Stage every source that has a raw table."""
-    delivered = [name for name, source in SOURCES.items() if source.raw_table in raw]
+@lake_job
+def stage_all(lake: Lake, raw: RawTables, but: Collection[str] = ()) -> Staged:
+    """Stage every source that has a raw table, ``but`` the named ones."""
+    delivered = [name for name, source in SOURCES.items() if name not in but and source.raw_table in raw]
     return concurrently(lake.spark, lambda name: SOURCES[name].stage(lake, raw), delivered)
 
 
@@ -103,5 +124,5 @@ def read_staged(lake: Lake) -> Staged:
     for name, source in SOURCES.items():
         tables = [f"stage.{table}" for table in source.staged_tables]
         if stored := [lake[table] for table in tables if table in lake]:
-            staged[name] = union_sources(stored)
+            staged[name] = union_sources(stored).drop(FILE_KEY)
     return staged

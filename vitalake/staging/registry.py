@@ -18,6 +18,7 @@ from vitalake.functions.numbers import bounded, bounded_int
 from vitalake.functions.sql import Sql, literal
 from vitalake.operators.relational import derive, project
 from vitalake.operators.schema import Schema
+from vitalake.sources.partitioning import gathered
 from vitalake.sources.raw import RawTables
 from vitalake.staging.codebook import CODED_COLUMNS, Codebook, load_codebook
 from vitalake.staging.crosswalk import map_causes
@@ -140,9 +141,9 @@ class RegistryStager:
         """Use the dictionaries and cause groups among the raw tables."""
         return cls(raw["dictionary_lines"], raw["cause_groups"])
 
-    def parse(self, deaths: DataFrame) -> DataFrame:
+    def parse(self, deaths: DataFrame, *kept: str) -> DataFrame:
         """The first half of :meth:`conform`; see :func:`parse_deaths`."""
-        return parse_deaths(deaths, self._codebook)
+        return parse_deaths(deaths, self._codebook, *kept)
 
     def complete(self, parsed: DataFrame, *kept: str) -> DataFrame:
         """The second half of :meth:`conform`: all staged columns but ``id``, then ``kept``."""
@@ -151,14 +152,15 @@ class RegistryStager:
         staged = derive(labelled, pais_iso3=literal(HOME_COUNTRY.code), causa_cie10="cie10_code")
         return project(staged, *STAGED_REGISTRY.without("id").names, *kept)
 
-    def conform(self, deaths: DataFrame, *, deduplicate: bool = True) -> DataFrame:
+    def conform(self, deaths: DataFrame, *, deduplicate: bool = True, by_file: bool = False) -> DataFrame:
         """Raw deaths as staged rows, still without ``id``.
 
         Deaths carry no identifier, so two people alike in every column of one file count as a
-        repeat. ``deduplicate=False`` keeps them, and needs no shuffle.
+        repeat. ``deduplicate=False`` keeps them, and needs no shuffle. ``by_file`` gathers the rows
+        for a table that is partitioned by file, and does so while they are still narrow.
         """
-        parsed = self.parse(deaths)
-        return self.complete(distinct_deaths(parsed) if deduplicate else parsed)
+        parsed = distinct_deaths(self.parse(deaths)) if deduplicate else self.parse(deaths)
+        return self.complete(gathered(parsed) if by_file else parsed)
 
 
 def staged_registry(raw: RawTables, *, deduplicate: bool = True) -> DataFrame:

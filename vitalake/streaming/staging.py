@@ -4,36 +4,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalake.functions.sql import literal
-from vitalake.operators.relational import derive, project
-from vitalake.operators.sizing import as_lookup
-from vitalake.sources.lake import Lake
+from vitalake.operators.relational import derive
+from vitalake.sources.lake import Lake, lake_job
+from vitalake.sources.partitioning import BUCKET, bucket_of, buckets_in, gathered
 from vitalake.staging.registry import RegistryStager, distinct_deaths, fingerprint
 from vitalake.streaming.inbox import Inbox
 
 TABLE = "stage.registry_stream"
 
 
+def earlier_deaths(lake: Lake, deaths: DataFrame, batch: int) -> DataFrame | None:
+    """What earlier batches stored in the partitions of the files that ``deaths`` name, if anything."""
+    stored = lake.partitions(TABLE, BUCKET, buckets_in(deaths, "source_file"))
+    return None if stored is None else stored.where(f"batch < {batch}")
+
+
+@lake_job
 def store_batch(lake: Lake, stager: RegistryStager, deaths: DataFrame, batch: int) -> None:
-    """Stage the deaths that no earlier batch stored, as this batch's own partition.
+    """Stage the deaths that no earlier batch stored, in partitions of this batch's own.
 
-    A replayed batch sees the same earlier batches and replaces its partition with the same rows.
+    A replayed batch sees the same earlier batches and replaces its partitions with the same rows.
     """
     distinct = distinct_deaths(stager.parse(deaths))
     fresh = derive(distinct, fingerprint=fingerprint(distinct.columns))
-    if TABLE in lake:
-        files = as_lookup(project(deaths, "source_file").distinct())
-        earlier = lake[TABLE].where(f"batch < {batch}").join(files, "source_file", "semi")
+    if (earlier := earlier_deaths(lake, deaths, batch)) is not None:
         fresh = fresh.join(earlier, "fingerprint", "anti")
-    staged = derive(stager.complete(fresh, "fingerprint"), batch=literal(batch))
-    lake.replace_partitions(TABLE, staged, ["batch"])
+    staged = stager.complete(gathered(fresh), "fingerprint")
+    placed = derive(staged, **{BUCKET: bucket_of("source_file")}, batch=literal(batch))
+    lake.replace_partitions(TABLE, placed, [BUCKET, "batch"])
 
 
 def start_registry_stage(lake: Lake, inbox: Inbox, stager: RegistryStager) -> StreamingQuery:
     """Start or resume appending to ``stage.registry_stream``.
 
-    A repeat may arrive years later, so a state store would have to hold every death forever.
-    The stored table serves as the state instead, and only the fingerprints of the files named in
-    a batch are shuffled.
+    A repeat may arrive years later, so a state store would have to hold every death forever. The
+    stored table serves as the state instead. A batch reads only the fingerprints stored for its own
+    files, so its cost does not grow with the table.
     """
 
     def store(deaths: DataFrame, batch: int) -> None:
@@ -44,4 +50,4 @@ def start_registry_stage(lake: Lake, inbox: Inbox, stager: RegistryStager) -> St
 
 def streamed_registry(lake: Lake) -> DataFrame:
     """The deaths staged so far, without the job's bookkeeping columns."""
-    return lake[TABLE].drop("fingerprint", "batch")
+    return lake[TABLE].drop("fingerprint", BUCKET, "batch")
