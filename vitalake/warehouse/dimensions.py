@@ -1,6 +1,6 @@
 """The eight dimensions. Ids follow the order of the natural key, so a rebuild repeats them."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -11,9 +11,10 @@ from vitalake.functions.sql import Constant, Sql, literal, or_else
 from vitalake.functions.text import record_hash
 from vitalake.operators.ordering import assign_surrogate_key
 from vitalake.operators.records import best_record
-from vitalake.operators.relational import aggregate, constant_table, derive, project, union_sources
+from vitalake.operators.relational import aggregate, constant_table, derive, distinct_sets, project, union_sources
+from vitalake.operators.sizing import materialize
 from vitalake.session import concurrently, utc_now
-from vitalake.sources.lake import Lake
+from vitalake.sources.lake import Lake, lake_job
 from vitalake.staging.jobs import read_staged
 from vitalake.vocabulary import (
     AGE_BANDS,
@@ -117,20 +118,39 @@ OBSERVED = {
 }
 
 
-def member_rows(source: str, staged: DataFrame, names: Iterable[str] = tuple(OBSERVED)) -> DataFrame:
+def member_rows(source: str, staged: DataFrame, names: Iterable[str] = tuple(OBSERVED), *kept: str) -> DataFrame:
     """The members that a source's staged rows name, for some dimensions side by side."""
     named = [OBSERVED[name].members.get(source, {}) for name in names]
-    return project(staged, **{column: value for member in named for column, value in member.items()})
+    return project(staged, *kept, **{column: value for member in named for column, value in member.items()})
 
 
-def observed_dimension(spark: SparkSession, name: str, found: Mapping[str, DataFrame]) -> DataFrame:
-    """Merge and number the members of a dimension, given the :func:`member_rows` of any sources."""
+def dimensions_fed_by(source: str, names: Collection[str] = tuple(OBSERVED)) -> list[str]:
+    """Those of the named dimensions that a source has members of."""
+    return [name for name in names if source in OBSERVED[name].members]
+
+
+def split_sets(stored: DataFrame, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The rows of each named set in a stored result of :func:`distinct_sets`."""
+    return {name: stored.where(f"set_name = {literal(name)}") for name in names}
+
+
+def _staged_members(source: str, staged: DataFrame) -> dict[str, DataFrame]:
+    """A source's members by dimension. The registry, which dwarfs the others, is read once for all."""
+    names, named = dimensions_fed_by(source), member_rows(source, staged)
+    if source != "registry":
+        return dict.fromkeys(names, named)
+    sets = {name: list(OBSERVED[name].members[source]) for name in names}
+    return split_sets(materialize(distinct_sets(named, sets)), names)
+
+
+def observed_dimension(spark: SparkSession, name: str, found: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
+    """Merge and number the members of a dimension, given :func:`member_rows` by source and dimension."""
     dimension, schema = OBSERVED[name], DIMENSIONS[name]
     unknown = constant_table(spark, schema, [(UNKNOWN_ID, *dimension.unknown)])
     sources = [source for source in dimension.members if source in found]
     if not sources:
         return unknown
-    named = union_sources(project(found[source], *dimension.members[source]) for source in sources)
+    named = union_sources(project(found[source][name], *dimension.members[source]) for source in sources)
     (id_column,) = key_of(name)
     numbered = assign_surrogate_key(dimension.resolve(named.distinct()), id_column, dimension.key)
     stored = {column: dimension.stored_as.get(column, column) for column in schema.names}
@@ -157,9 +177,10 @@ def fixed_dimensions(spark: SparkSession, load_time: datetime) -> dict[str, Data
     }
 
 
+@lake_job
 def build_dimensions(lake: Lake, load_time: datetime | None = None) -> DataFrame:
     """Replace all eight dimensions from the stage layer; returns their row counts and id ranges."""
-    found = {source: member_rows(source, staged) for source, staged in read_staged(lake).items()}
+    found = {source: _staged_members(source, staged) for source, staged in read_staged(lake).items()}
     fixed = fixed_dimensions(lake.spark, load_time or utc_now())
 
     def build(name: str) -> DataFrame:

@@ -18,7 +18,7 @@ from vitalake.functions.sql import Sql, literal, or_else
 from vitalake.operators.relational import aggregate, derive, project, union_sources
 from vitalake.operators.sizing import as_lookup
 from vitalake.session import concurrently
-from vitalake.sources.lake import Lake, MissingTableError
+from vitalake.sources.lake import Lake, MissingTableError, lake_job
 from vitalake.staging.annual import IS_COUNT, IS_RATE
 from vitalake.staging.jobs import read_staged
 from vitalake.vocabulary import ALL_AGES, UNKNOWN_ID, Publisher
@@ -31,6 +31,7 @@ from vitalake.warehouse.model import (
     key_of,
     main_measure,
 )
+from vitalake.warehouse.runs import version_of
 
 type Key = tuple[str, ...]
 
@@ -120,6 +121,7 @@ def load_fact(fact: str, staged: DataFrame, dimensions: Mapping[str, DataFrame])
     return FACTS[fact].select(load.measure(keyed, key_of(fact)))
 
 
+@lake_job
 def build_facts(lake: Lake) -> DataFrame:
     """Replace the fact of every staged source; returns control figures of the written tables.
 
@@ -127,7 +129,7 @@ def build_facts(lake: Lake) -> DataFrame:
         MissingTableError: Before anything is written, if a dimension or all sources are absent.
     """
     dimensions = {name: lake[in_lake(name)] for name in DIMENSIONS}
-    staged = read_staged(lake)
+    staged, based_on = read_staged(lake), version_of(lake, DIMENSIONS)
     if not staged:
         raise MissingTableError(f"Nothing is staged in {lake.root}")
 
@@ -135,7 +137,7 @@ def build_facts(lake: Lake) -> DataFrame:
         rows = load_fact(fact, staged[LOADS[fact].source], dimensions)
         has_cause = "id_causa" in key_of(fact)
         return aggregate(
-            lake.replace(in_lake(fact), rows, declared=FACTS[fact]),
+            lake.replace(in_lake(fact), rows, declared=FACTS[fact], based_on=based_on),
             table_name=literal(fact),
             row_count="count(*)",
             measure_total=f"sum(double({main_measure(fact)}))",

@@ -1,7 +1,9 @@
 """Four flat views for dashboards.
 
 They are written in SQL with ``{table}`` placeholders, so that one definition serves both as a
-catalog view over stored tables and as a transformation of DataFrames.
+catalog view over stored tables and as a transformation of DataFrames. The three small ones keep
+their publishers' own names for countries and causes, which the shared dimensions merge. So they
+are taken from the stage and stored in the warehouse, where no later staging can disturb them.
 """
 
 from string import Formatter
@@ -18,11 +20,13 @@ from vitalake.functions.demography import (
     sex_name,
 )
 from vitalake.functions.sql import literal, one_of, or_else
+from vitalake.session import concurrently
 from vitalake.sources.lake import Lake
 from vitalake.staging.annual import IS_COUNT, IS_RATE
 from vitalake.staging.estimates import COUNT_METRIC, DEATHS_MEASURE
+from vitalake.staging.jobs import read_staged
 from vitalake.vocabulary import HOME_COUNTRY, NOT_APPLICABLE, REGION_COUNTRIES, UNKNOWN_ID
-from vitalake.warehouse.model import TABLES, in_lake
+from vitalake.warehouse.model import in_lake
 
 _REGISTRY = f"""
 SELECT id_geografia, id_tiempo, id_causa, id_etario, id_genero, id_ine_perfil, defuncion,
@@ -108,6 +112,11 @@ def registry_view(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFram
     return fact.sparkSession.sql(_REGISTRY, **used)
 
 
+def stored_registry_view(lake: Lake) -> DataFrame:
+    """:func:`registry_view` over the tables of a lake."""
+    return lake.spark.sql(_REGISTRY, **{table: lake[in_lake(table)] for table in tables_of("view_registry")})
+
+
 def national_view(annual: DataFrame) -> DataFrame:
     """The ministry's yearly deaths beside its rate."""
     counts, rates = annual.where(IS_COUNT), annual.where(IS_RATE)
@@ -124,15 +133,48 @@ def population_view(population: DataFrame) -> DataFrame:
     return population.sparkSession.sql(_POPULATION, population=population)
 
 
+# Each small view with its definition and the staged source that it is taken from.
+_FROM_STAGE = {
+    "view_national": (national_view, "annual"),
+    "view_regional": (regional_view, "estimates"),
+    "view_population": (population_view, "population"),
+}
+
+
+def _rows_table(view: str) -> str:
+    return in_lake(f"{view}_rows")
+
+
+def _stored_tables(view: str) -> dict[str, str]:
+    """The warehouse tables behind a view, by placeholder."""
+    if view in _FROM_STAGE:
+        return {"rows": _rows_table(view)}
+    return {table: in_lake(table) for table in tables_of(view)}
+
+
+def _over_warehouse(view: str) -> str:
+    return "SELECT * FROM {rows}" if view in _FROM_STAGE else VIEWS[view]
+
+
+def stored_views(lake: Lake) -> dict[str, DataFrame]:
+    """Create or replace, in the catalog, each view whose warehouse tables are stored."""
+
+    def publish(view: str) -> DataFrame:
+        names = {placeholder: lake.publish(table) for placeholder, table in _stored_tables(view).items()}
+        return lake.publish_view(in_lake(view), _over_warehouse(view).format_map(names))
+
+    possible = [view for view in VIEWS if all(table in lake for table in _stored_tables(view).values())]
+    return concurrently(lake.spark, publish, possible)
+
+
 def publish_views(lake: Lake) -> dict[str, DataFrame]:
-    """Create or replace, in the catalog, each view whose tables are stored."""
-    published = {}
-    for view, query in VIEWS.items():
-        tables = {
-            table: in_lake(table) if table in TABLES else f"stage.{table}"
-            for table in tables_of(view)
-        }
-        if all(table in lake for table in tables.values()):
-            names = {placeholder: lake.publish(table) for placeholder, table in tables.items()}
-            published[view] = lake.publish_view(in_lake(view), query.format_map(names))
-    return published
+    """Bring the small views up to date from the stage, and publish all :func:`stored_views`."""
+    staged = read_staged(lake)
+
+    def store(view: str) -> None:
+        define, source = _FROM_STAGE[view]
+        if source in staged:
+            lake.replace(_rows_table(view), define(staged[source]))
+
+    concurrently(lake.spark, store, _FROM_STAGE)
+    return stored_views(lake)
