@@ -9,6 +9,7 @@ from tests.support import nothing_is_small
 from vitalake.analytics import queries as analytics
 from vitalake.analytics.periods import period_change
 from vitalake.models.queries import forecast_by_series
+from vitalake.operators.relational import distinct_sets
 from vitalake.quality.queries import compare_sources
 from vitalake.sources.raw import RawTables
 from vitalake.staging.estimates import staged_estimates
@@ -64,6 +65,17 @@ def test_the_registry_fact_takes_one_shuffle(built_lake, plan):
     assert (found.count("BroadcastHashJoin"), found.count("Exchange")) == (4, 1)
 
 
+def test_the_members_of_all_dimensions_take_one_scan(built_lake, plan):
+    found = distinct_sets(built_lake["stage.registry"], {"place": ["dep_ocurrencia"], "time": ["anio_ocurrencia"]})
+    assert operators(plan(found)).count("Scan") == 1
+    assert found.where("if(set_name = 'place', anio_ocurrencia IS NOT NULL, dep_ocurrencia IS NOT NULL)").isEmpty()
+
+
+def test_the_matrix_gathers_its_counts_by_cause(spark, data_dir, plan):
+    main, _, names = plan(analytics.cause_department_matrix(spark, data_dir)).partition("Subqueries")
+    assert "hashpartitioning(gbd_nombre" in main and "SinglePartition" not in main and "defunciones" not in names
+
+
 def test_repeated_keys_are_thinned_before_the_shuffle(spark, data_dir, plan):
     found = operators(plan(staged_indicators(RawTables(spark, data_dir))))
     assert found.index("WindowGroupLimit") < found.index("Exchange")
@@ -72,6 +84,7 @@ def test_repeated_keys_are_thinned_before_the_shuffle(spark, data_dir, plan):
 def test_lookups_are_not_broadcast_beyond_the_size_bound(spark, data_dir, plan):
     with nothing_is_small(spark):
         assert "BroadcastExchange" not in operators(plan(staged_estimates(RawTables(spark, data_dir))))
+        assert operators(plan(staged_registry(RawTables(spark, data_dir)))).count("BroadcastExchange") == 1
 
 
 @pytest.mark.parametrize(

@@ -1,10 +1,12 @@
 """Reports on the cases that the sample tables lack: ties, zeros and nothing at all. The rows are made up."""
 
+from datetime import datetime
+
 import pytest
 
 from tests import samples
 from tests.support import assert_same_rows, frame, raw_frame, rows
-from vitalake.analytics import periods, rankings, rates
+from vitalake.analytics import periods, rankings, rates, trends
 from vitalake.quality import completeness, deliveries, keys
 from vitalake.sources.raw import REGISTRY_COLUMNS
 
@@ -66,6 +68,48 @@ def test_ageing_raises_the_crude_rate_but_not_the_adjusted_one(spark):
     assert later_crude > 2 * crude and [adjusted, later_adjusted] == pytest.approx([crude, crude])
 
 
+def test_an_uncovered_year_has_no_rate_and_a_missing_band_no_adjusted_one(spark):
+    both_bands = [(year, band, 1000.0) for year in (2009, 2019, 2021) for band in ("1 a 4", "85 y más")]
+    population = women(spark, *both_bands, (2020, "1 a 4", 1000.0))
+
+    result = rates.age_adjusted_rate(dead_women(spark, (2009, 2), (2019, 19), (2020, 2)), population)
+
+    wanted = [(2009, 2, None, None, None), (2019, 2, 1, 50.0, 50.0), (2020, 1, 1, 100.0, None), (2021, 2, None, None, None)]
+    assert_same_rows(rows(result.drop("sexo_nombre")), wanted)
+
+
+def test_deaths_of_unknown_or_negative_delay_stay_in_their_years_total(spark):
+    deaths = frame(spark, anio_ocurrencia=[2020] * 5 + [None], anio_registro=[2020, 2020, 2022, 2019, None, 2020])
+
+    result = completeness.registration_delay(deaths)
+
+    assert_same_rows(rows(result), [(2020, 0, 2, 40.0), (2020, 2, 1, 60.0), (2020, None, 2, None)])
+    assert rows(result, "sum(defunciones)") == rows(trends.annual_series(deaths), "defunciones")
+
+
+def test_a_department_rate_takes_each_areas_latest_usable_row(spark):
+    def area(area_id, department, population, loaded=2020, year=2020):
+        figures = {"area_id": area_id, "department": department, "data_year": year, "population": population}
+        return figures | {"ingestion_ts": datetime(loaded, 1, 1)}
+
+    revised = [area(1, "Izabal", 900), area(1, " Petén", 300, 2021), area(1, "Petén", -1, 2022), area(1, "", 5, 2022)]
+    tied = [area(2, "Zacapa", 200), area(2, "Peten", 200), area(2, "Izabal", 100)]
+    areas = raw_frame(spark, "department_population", *revised, *tied, area(3, "Zacapa", 7), area(3, "Zacapa", 7, year=2021))
+    deaths = frame(spark, anio_ocurrencia=[2020, 2020, 2021], dep_ocurrencia=["Petén", "Izabal", None])
+
+    wanted = [(2020, "Peten", 1, 500, 200.0, 1), (2020, "Zacapa", 0, 7, 0.0, 2), (2020, "Izabal", 1, None, None, None)]
+    assert_same_rows(rows(rates.rate_by_department(deaths, areas)), wanted)
+
+
+def test_a_new_cause_shows_zeros_before_it_appears(spark):
+    deaths = frame(spark, anio_ocurrencia=[2014, 2019, 2021, 2021], gbd_nombre=["old", None, "Covid", None])
+
+    series = rows(trends.cause_series(deaths), "year(fecha_anio)", "gbd_nombre", "defunciones", "share_pct", "posicion")
+
+    before = [(2019, "No aplica", 1, 100.0, 1), (2019, "Covid", 0, 0.0, 2)]
+    assert_same_rows(series, [*before, (2021, "Covid", 1, 50.0, 1), (2021, "No aplica", 1, 50.0, 2)])
+
+
 def test_every_foreign_key_is_reported_even_with_nothing_to_check(spark):
     old = samples.stager(spark).conform(samples.deaths(spark, {"anio": 2019}))
     wanted = [(key, 0, 0, 0, 0, True) for key in ("cause", "geography", "time")]

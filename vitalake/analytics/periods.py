@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from vitalake.analytics.deaths import weight_of
 from vitalake.functions.demography import REGISTRY_SEXES, band_label, sex_name
 from vitalake.functions.numbers import between, percent
 from vitalake.functions.sql import Sql, or_else
@@ -29,8 +30,8 @@ def _with_change(totals: DataFrame, name: str) -> DataFrame:
 def period_totals(deaths: DataFrame, /, **groups: Sql) -> DataFrame:
     """Registered deaths of each period, overall or by the given named expressions."""
     studied = deaths.where(between("anio_ocurrencia", *STUDY_WINDOW))
-    grouped = project(studied, "anio_ocurrencia", **groups)
-    return aggregate(grouped, *groups, **_per_period("defunciones", "1"))
+    grouped = project(studied, "anio_ocurrencia", **groups, deaths=weight_of(deaths))
+    return aggregate(grouped, *groups, **_per_period("defunciones", "deaths"))
 
 
 def period_change(deaths: DataFrame, /, **groups: Sql) -> DataFrame:

@@ -111,3 +111,14 @@ def age_adjusted_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def suppress_small_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detailed death counts for publication, with counts below five hidden."""
     return rates.suppress_small_cells(_deaths(spark, data_dir))
+
+
+def rate_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's yearly deaths per 100,000 inhabitants, since totals mostly reflect its size."""
+    raw = RawTables(spark, data_dir)
+    return rates.rate_by_department(staged_registry(raw), raw["department_population"])
+
+
+def cause_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cause group's deaths, share and rank, year by year."""
+    return trends.cause_series(_deaths(spark, data_dir))

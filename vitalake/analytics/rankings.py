@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame
 
+from vitalake.analytics.deaths import count_deaths, weight_of
 from vitalake.functions.numbers import percent
 from vitalake.functions.sql import or_else
 from vitalake.functions.text import fold_accents
 from vitalake.operators.ranking import top_k, top_k_per_group
 from vitalake.operators.relational import aggregate, derive, project, union_sources
+from vitalake.operators.sizing import materialize
 from vitalake.vocabulary import NOT_APPLICABLE
 
 
 def _deaths_by(deaths: DataFrame, *columns: str) -> DataFrame:
     """Counts in which the deaths that lack a value form a group like any other."""
-    named = project(deaths, **{column: or_else(column, NOT_APPLICABLE) for column in columns})
-    return aggregate(named, *columns, defunciones="count(*)")
+    return count_deaths(deaths, **{column: or_else(column, NOT_APPLICABLE) for column in columns})
 
 
 def top_causes(deaths: DataFrame, k: int = 20) -> DataFrame:
@@ -31,7 +32,7 @@ def top_causes_per_country(deaths: DataFrame, crosstab: DataFrame, k: int = 10)
     """The leading cause groups of the registry's country and of the cross-tabs' country."""
     key = ("pais_iso3", "gbd_nombre")
     both = union_sources(
-        [project(deaths, *key, defunciones="1L"), project(crosstab, *key, "defunciones")]
+        [project(deaths, *key, defunciones=weight_of(deaths)), project(crosstab, *key, "defunciones")]
     )
     totals = aggregate(both, *key, defunciones="try_sum(defunciones)").dropna()
     return top_k_per_group(totals, "pais_iso3", "gbd_nombre", "defunciones", k)
@@ -40,9 +41,9 @@ def top_causes_per_country(deaths: DataFrame, crosstab: DataFrame, k: int = 10)
 def leading_cause_per_department(deaths: DataFrame) -> DataFrame:
     """Each department's most frequent cause group and its share of all the department's deaths."""
     located = deaths.where("dep_ocurrencia IS NOT NULL")
-    causes = project(located, "gbd_nombre", departamento=fold_accents("dep_ocurrencia"))
+    causes = count_deaths(located, "gbd_nombre", departamento=fold_accents("dep_ocurrencia"))
     departments = aggregate(
-        aggregate(causes, "departamento", "gbd_nombre", deaths="count(*)"),
+        causes.withColumnRenamed("defunciones", "deaths"),
         "departamento",
         gbd_nombre="min_by(gbd_nombre, (-deaths, gbd_nombre)) FILTER (WHERE gbd_nombre IS NOT NULL)",
         defunciones="max(deaths) FILTER (WHERE gbd_nombre IS NOT NULL)",
@@ -52,24 +53,26 @@ def leading_cause_per_department(deaths: DataFrame) -> DataFrame:
     return derive(led, share_pct=percent("defunciones", "department_deaths"))
 
 
+def cause_department_cells(deaths: DataFrame) -> DataFrame:
+    """The deaths of each cause group and department that have any."""
+    return _deaths_by(deaths, "gbd_nombre", "dep_ocurrencia")
+
+
 def cause_department_matrix(deaths: DataFrame) -> DataFrame:
     """One row per cause group with its deaths in every department, as parallel arrays.
 
-    The departments come from the data, so they are values and not columns. Only the finished
-    counts are gathered into arrays.
+    The departments come from the data, so they are values and not columns. Each cause gathers its
+    own counts; all that the rows share is the list of names.
     """
-    columns = aggregate(
-        _deaths_by(deaths, "gbd_nombre", "dep_ocurrencia"),
-        "dep_ocurrencia",
-        deaths="map_from_entries(collect_list((gbd_nombre, defunciones)))",
-    )
-    by_name = "(a, b) -> int(a.dep_ocurrencia > b.dep_ocurrencia) - int(a.dep_ocurrencia < b.dep_ocurrencia)"
-    matrix = aggregate(columns, cells=f"array_sort(collect_list((dep_ocurrencia, deaths)), {by_name})")
-    causes = "array_distinct(flatten(transform(cells, cell -> map_keys(cell.deaths))))"
-    rows = project(
-        project(matrix, "cells", gbd_nombre=f"explode({causes})"),
+    cells = materialize(cause_department_cells(deaths))
+    names = aggregate(cells, names="sort_array(collect_set(dep_ocurrencia))").scalar()
+    causes = aggregate(cells, "gbd_nombre", cells="collect_list((dep_ocurrencia, defunciones))", total="sum(defunciones)")
+    # Sorting lines the counts up with the names; looking each one up would take quadratic time.
+    zeros = "transform(array_except(departamentos, cells.dep_ocurrencia), name -> (name AS dep_ocurrencia, 0L AS defunciones))"
+    return project(
+        causes.withColumn("departamentos", names),
         "gbd_nombre",
-        departamentos="cells.dep_ocurrencia",
-        defunciones="transform(cells, cell -> coalesce(cell.deaths[gbd_nombre], 0))",
+        "departamentos",
+        defunciones=f"sort_array(concat(cells, {zeros})).defunciones",
+        total="total",
     )
-    return derive(rows, total="aggregate(defunciones, 0L, (total, cell) -> total + cell)")

@@ -2,21 +2,24 @@
 
 from pyspark.sql import DataFrame
 
+from vitalake.analytics.deaths import count_deaths
 from vitalake.functions.demography import REGISTRY_SEXES, band_label, sex_name
 from vitalake.functions.numbers import between
 from vitalake.functions.sql import keep_if, literal, or_else
+from vitalake.functions.text import clean, fold_accents
 from vitalake.operators.privacy import SMALLEST_PUBLIC_COUNT, flag_small_cells
-from vitalake.operators.relational import aggregate, derive, project
-from vitalake.vocabulary import PRE_COVID, UNKNOWN_AGE
+from vitalake.operators.records import best_record
+from vitalake.operators.relational import aggregate, derive, project, union_sources
+from vitalake.vocabulary import PRE_COVID, STUDY_WINDOW, UNKNOWN_AGE, Years
 
 _SEX = sex_name("sexo", REGISTRY_SEXES)
 _BAND_KEY = ["anio_ocurrencia", "sexo_nombre", "grupo_edad"]
+_MOST_INHABITANTS = 1_000_000_000
 
 
 def _deaths_by_band(deaths: DataFrame) -> DataFrame:
     dated = deaths.where("anio_ocurrencia IS NOT NULL")
-    people = project(dated, "anio_ocurrencia", sexo_nombre=_SEX, grupo_edad=band_label("id_etario"))
-    return aggregate(people, *_BAND_KEY, defunciones="count(*)")
+    return count_deaths(dated, "anio_ocurrencia", sexo_nombre=_SEX, grupo_edad=band_label("id_etario"))
 
 
 def rate_per_100k(deaths: DataFrame, population: DataFrame) -> DataFrame:
@@ -29,30 +32,66 @@ def rate_per_100k(deaths: DataFrame, population: DataFrame) -> DataFrame:
     return derive(_deaths_by_band(deaths).join(living, _BAND_KEY, "left"), tasa_por_100k=rate)
 
 
-def age_adjusted_rate(deaths: DataFrame, population: DataFrame) -> DataFrame:
+def age_adjusted_rate(deaths: DataFrame, population: DataFrame, covered: Years = STUDY_WINDOW) -> DataFrame:
     """Deaths per 100,000 by year and sex, crude and as if ages were distributed as in 2015-2019.
 
     An ageing population raises the crude rate by itself; the adjusted rate shows the change in
-    risk. Both cover the age bands whose population is known, which ``bands`` counts.
+    risk. Its one standard is the population of both sexes in those years, and it is null where a
+    band of the standard has no population. The crude rate takes the ``bands`` that have one.
+    Deaths and rates are null for a year that lies outside ``covered`` or has no death at all.
+    The windows run over one row per year, sex and band.
     """
     known = population.where(f"anio_ocurrencia > 0 AND grupo_edad <> {literal(UNKNOWN_AGE.label)}")
     living = aggregate(known, *_BAND_KEY, population="sum(population)").where("population > 0")
     in_standard = keep_if("population", between("anio_ocurrencia", *PRE_COVID))
-    weighted = derive(living, weight=f"sum({in_standard}) OVER (PARTITION BY grupo_edad)")
-    cells = derive(weighted.join(_deaths_by_band(deaths), _BAND_KEY, "left"), defunciones=or_else("defunciones", 0))
+    cells = derive(
+        living.join(_deaths_by_band(deaths.where(between("anio_ocurrencia", *covered))), _BAND_KEY, "full"),
+        weight=f"sum({in_standard}) OVER (PARTITION BY grupo_edad)",
+        standard_bands=f"size(collect_set({keep_if('grupo_edad', f'{in_standard} > 0')}) OVER ())",
+        deaths=keep_if(or_else("defunciones", 0), "sum(defunciones) OVER (PARTITION BY anio_ocurrencia) > 0"),
+    )
+    adjusted = "100000 * sum(weight * deaths / population) / sum(weight)"
     return aggregate(
-        cells,
+        cells.where("population IS NOT NULL"),
         "anio_ocurrencia", "sexo_nombre",
         bands="count(*)",
-        defunciones="sum(defunciones)",
-        tasa_por_100k="100000 * sum(defunciones) / sum(population)",
-        tasa_ajustada_por_100k="100000 * sum(weight * defunciones / population) / sum(weight)",
+        defunciones="sum(deaths)",
+        tasa_por_100k="100000 * sum(deaths) / sum(population)",
+        tasa_ajustada_por_100k=keep_if(adjusted, "count(weight) = max(standard_bands)"),
+    )
+
+
+def counted_areas(areas: DataFrame) -> DataFrame:
+    """The one usable row per census area and year: the latest, then the greatest, then the first by name."""
+    named = project(areas, "area_id", "population", "ingestion_ts", anio="data_year", departamento=fold_accents(clean("department")))
+    usable = named.where(f"departamento IS NOT NULL AND {between('population', 0, _MOST_INHABITANTS)}")
+    age = "TIMESTAMP_NTZ '1970-01-01' - ingestion_ts"
+    return best_record(usable, ["area_id", "anio"], [age, "-population", "departamento"])
+
+
+def rate_by_department(deaths: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each department's yearly deaths per 100,000 inhabitants and its rank, for the study years with deaths.
+
+    Accents are folded on both sides, since the sources disagree on them. A population that is
+    missing is never imputed: the rate and the rank are then null. The windows run over one row per
+    department.
+    """
+    key, in_window = ("anio", "departamento"), between("anio", *STUDY_WINDOW)
+    located = deaths.where("dep_ocurrencia IS NOT NULL")
+    dead = count_deaths(located, anio="anio_ocurrencia", departamento=fold_accents("dep_ocurrencia"))
+    both = union_sources([dead, counted_areas(areas).select(*key, "population")]).where(in_window)
+    totals = aggregate(both, *key, defunciones=or_else("sum(defunciones)", 0), population="sum(population)")
+    rank = "row_number() OVER (PARTITION BY anio ORDER BY tasa_por_100k DESC, departamento)"
+    ranked = derive(
+        derive(totals, tasa_por_100k="try_divide(100000D * defunciones, population)"),
+        posicion=keep_if(rank, "tasa_por_100k IS NOT NULL"),
+        year_deaths="sum(defunciones) OVER (PARTITION BY anio)",
     )
+    return ranked.where("year_deaths > 0").drop("year_deaths")
 
 
 def suppress_small_cells(deaths: DataFrame, threshold: int = SMALLEST_PUBLIC_COUNT) -> DataFrame:
     """Deaths by municipality, cause, age band and sex, hiding counts below the threshold."""
     cell = ("dep_ocurrencia", "mun_ocurrencia", "cie10_code", "id_etario")
-    people = project(deaths, *cell, sexo_nombre=_SEX)
-    counts = aggregate(people, *cell, "sexo_nombre", defunciones="count(*)")
+    counts = count_deaths(deaths, *cell, sexo_nombre=_SEX)
     return flag_small_cells(counts, "defunciones", blank=True, threshold=threshold)

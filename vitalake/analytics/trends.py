@@ -1,13 +1,15 @@
-"""Deaths and rates over time. Gaps are not filled."""
+"""Deaths and rates over time. A year or month without deaths has no row."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalake.analytics.deaths import WEIGHT, count_deaths, weight_of
 from vitalake.functions.dates import is_pre_covid, month_start, period_label, year_start
 from vitalake.functions.demography import REGISTRY_SEXES, sex_name
-from vitalake.functions.numbers import between
+from vitalake.functions.numbers import between, percent
+from vitalake.functions.sql import or_else
 from vitalake.operators.relational import aggregate, project
-from vitalake.vocabulary import STUDY_WINDOW
+from vitalake.vocabulary import NOT_APPLICABLE, STUDY_WINDOW
 
 _YEAR, _MONTH = "anio_ocurrencia", "mes_ocurrencia_num"
 _PERIOD = period_label(is_pre_covid(_YEAR))
@@ -17,7 +19,7 @@ def monthly_series(deaths: DataFrame) -> DataFrame:
     """Registered deaths per month of the study window."""
     dated = deaths.where(f"{between(_YEAR, *STUDY_WINDOW)} AND {_MONTH} IS NOT NULL")
     return project(
-        aggregate(dated, _YEAR, _MONTH, defunciones="count(*)"),
+        count_deaths(dated, _YEAR, _MONTH),
         fecha_mes=month_start(_YEAR, _MONTH),
         pre_post_covid=_PERIOD,
         defunciones="defunciones",
@@ -27,7 +29,7 @@ def monthly_series(deaths: DataFrame) -> DataFrame:
 def annual_series(deaths: DataFrame) -> DataFrame:
     """Registered deaths per year, marking the years of the study window."""
     return project(
-        aggregate(deaths.where(f"{_YEAR} IS NOT NULL"), _YEAR, defunciones="count(*)"),
+        count_deaths(deaths.where(f"{_YEAR} IS NOT NULL"), _YEAR),
         fecha_anio=year_start(_YEAR),
         pre_post_covid=_PERIOD,
         defunciones="defunciones",
@@ -42,9 +44,30 @@ def demographic_series(deaths: DataFrame) -> DataFrame:
         fecha_anio=year_start(_YEAR),
         edad="categoria_etaria",
         sexo=sex_name("sexo", REGISTRY_SEXES),
+        **{WEIGHT: weight_of(deaths)},
     )
-    breakdowns = people.unpivot("fecha_anio", ["edad", "sexo"], "breakdown", "grupo")
-    return aggregate(breakdowns, "fecha_anio", "breakdown", "grupo", defunciones="count(*)")
+    breakdowns = people.unpivot(["fecha_anio", WEIGHT], ["edad", "sexo"], "breakdown", "grupo")
+    return count_deaths(breakdowns, "fecha_anio", "breakdown", "grupo")
+
+
+def cause_series(deaths: DataFrame) -> DataFrame:
+    """Each cause group's deaths, share and rank in every year of the study window that has deaths.
+
+    A group shows zeros before it appears and after it goes, and unmapped deaths compete like any
+    group. The windows run over one row per group, of which the crosswalk allows at most 2,600.
+    """
+    studied = deaths.where(between(_YEAR, *STUDY_WINDOW))
+    counts = count_deaths(studied, _YEAR, gbd_nombre=or_else("gbd_nombre", NOT_APPLICABLE))
+    groups = aggregate(counts, "gbd_nombre", by_year=f"map_from_entries(collect_list(({_YEAR}, defunciones)))")
+    years = project(groups, "*", year=f"explode(sequence({STUDY_WINDOW.first}, {STUDY_WINDOW.last}))")
+    grid = project(years, fecha_anio=year_start("year"), gbd_nombre="gbd_nombre", defunciones=or_else("by_year[year]", 0))
+    ranked = project(
+        grid,
+        "*",
+        share_pct=percent("defunciones", "sum(defunciones) OVER (PARTITION BY fecha_anio)"),
+        posicion="row_number() OVER (PARTITION BY fecha_anio ORDER BY defunciones DESC, gbd_nombre)",
+    )
+    return ranked.where("share_pct IS NOT NULL")
 
 
 def annual_mean_rate(national: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from vitalake.functions.numbers import percent
+from vitalake.functions.numbers import bounded, percent
+from vitalake.functions.sql import keep_if
 from vitalake.operators.relational import aggregate, derive, project
 from vitalake.staging.registry import fingerprint
 
@@ -29,10 +30,13 @@ def resent_deaths(parsed: DataFrame) -> DataFrame:
 def registration_delay(deaths: DataFrame) -> DataFrame:
     """Deaths by the years between death and registration, with the share registered by then.
 
-    The older years show by how much the count of a recent one has yet to grow.
+    The older years show by how much the count of a recent one has yet to grow. Deaths whose year
+    of registration is unknown or too early have a null delay and no share, so each year's rows add
+    up to its deaths, and its last share falls short of 100 by them.
     """
-    delays = project(deaths, "anio_ocurrencia", delay_years="anio_registro - anio_ocurrencia")
-    counts = aggregate(delays.where("delay_years >= 0"), *delays.columns, defunciones="count(*)")
-    so_far = "sum(defunciones) OVER (PARTITION BY anio_ocurrencia ORDER BY delay_years)"
+    dated = deaths.where("anio_ocurrencia IS NOT NULL")
+    delays = project(dated, "anio_ocurrencia", delay_years=bounded("anio_registro - anio_ocurrencia"))
+    counts = aggregate(delays, *delays.columns, defunciones="count(*)")
+    so_far = "sum(defunciones) OVER (PARTITION BY anio_ocurrencia ORDER BY delay_years NULLS LAST)"
     in_all = "sum(defunciones) OVER (PARTITION BY anio_ocurrencia)"
-    return derive(counts, registered_pct=percent(so_far, in_all))
+    return derive(counts, registered_pct=keep_if(percent(so_far, in_all), "delay_years IS NOT NULL"))

@@ -1,7 +1,8 @@
 -- Uses: staged_registry
 WITH counts AS (
-    SELECT anio_ocurrencia, anio_registro - anio_ocurrencia AS delay_years, count(*) AS defunciones
-    FROM staged_registry WHERE anio_registro >= anio_ocurrencia GROUP BY ALL
+    SELECT anio_ocurrencia, if(anio_registro >= anio_ocurrencia, anio_registro - anio_ocurrencia, NULL) AS delay_years,
+           count(*) AS defunciones
+    FROM staged_registry WHERE anio_ocurrencia IS NOT NULL GROUP BY 1, 2
 )
 SELECT counts.*,
        100 * sum(same_year.defunciones) FILTER (WHERE same_year.delay_years <= counts.delay_years)
