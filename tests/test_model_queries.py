@@ -1,15 +1,29 @@
 """The queries whose result depends on a fit, held to the properties that any fit must have."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, rows
 from tests.test_models import plain_silhouette, within_cluster_squares
-from vitalake.models import queries
-from vitalake.models.features import CATEGORICAL_FEATURES, FEATURE_KEY
+from vitalake.models import jobs, queries
+from vitalake.models.features import CATEGORICAL_FEATURES, FEATURE_KEY, feature_table
+from vitalake.operators.sizing import materialize
 from vitalake.plans.queries import save_and_score
+from vitalake.sources.raw import RawTables
+from vitalake.staging.registry import staged_registry
+
+
+@pytest.fixture(scope="module")
+def without_deaths(spark, data_dir, tmp_path_factory):
+    """The sample tables with an empty registry."""
+    folder = tmp_path_factory.mktemp("tables")
+    for table in ("dictionary_lines", "cause_groups", "landing_lines"):
+        (folder / f"{table}.parquet").symlink_to(Path(data_dir, f"{table}.parquet"))
+    RawTables(spark, data_dir)["registry_deaths"].where("false").write.parquet(f"{folder}/registry_deaths.parquet")
+    return str(folder)
 
 
 def lowest_squares(points, k=4, starts=500):
@@ -34,8 +48,29 @@ def test_the_forest_estimates_every_feature_row_within_the_training_range(spark,
     assert 0.15 <= is_test.mean() <= 0.25
     assert deaths[~is_test].min() <= estimates.min() and estimates.max() <= deaths[~is_test].max()
     assert r2 == pytest.approx(1 - np.mean((deaths - estimates)[is_test] ** 2) / deaths[is_test].var())
-    # With fewer deaths per row, the counts are mostly chance.
-    assert deaths.mean() < 2 or r2[0] >= 0.5
+
+
+def test_the_forest_explains_half_the_variance_at_about_two_deaths_per_row(spark, data_dir, lake):
+    raw = RawTables(spark, str(Path(data_dir).with_name("sf0.1")))
+    thinned = staged_registry(raw).where("pmod(xxhash64(*), 100) < 44")
+
+    fit = jobs.train_forest(lake, materialize(feature_table(thinned)))
+
+    ((deaths_per_row,),) = rows(fit.rows, "avg(defunciones)")
+    assert 2 <= deaths_per_row < 2.2 and fit.score >= 0.5
+
+
+@pytest.mark.parametrize(
+    "query", [queries.driver_model, queries.feature_importance, queries.segment_profiles, queries.segment_transitions]
+)
+def test_an_empty_registry_gives_empty_results(spark, without_deaths, query):
+    assert rows(query(spark, without_deaths)) == []
+
+
+def test_an_empty_registry_gives_null_metrics_and_estimates(spark, without_deaths):
+    trained = rows(queries.train_models(spark, without_deaths), "input_rows", "exact_value", "learned_value")
+    assert trained == [(0, None, None)] * 4
+    assert set(rows(save_and_score(spark, without_deaths), "prediccion", "same_as_fitted")) == {(None, True)}
 
 
 def test_the_leading_factors_are_features_in_order_of_weight(spark, data_dir, expected):

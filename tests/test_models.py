@@ -1,21 +1,23 @@
 """The models against brute force, and on made-up data with a planted signal."""
 
 import itertools
+from datetime import date
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 
 from tests.support import assert_same_rows, frame, rows
-from vitalake.models import forest, jobs, seasonal, segments
+from vitalake.models import breaks, forest, jobs, seasonal, segments, trees
 from vitalake.models.features import FEATURE_KEY, FEATURE_TABLE, SHARE_COLUMNS
 from vitalake.models.forest import ForestSettings
 from vitalake.models.segments import SegmentSettings
 from vitalake.sources.lake import Lake
 from vitalake.vocabulary import PRE_COVID
 
-SMALL_FOREST = ForestSettings(trees=10, max_depth=4, min_leaf_rows=5)
+SMALL_FOREST = ForestSettings(trees=10, groves=3)
 FEW_STARTS = SegmentSettings(starts=2)
 
 
@@ -58,6 +60,51 @@ def test_a_forecast_without_training_rows_still_has_its_months(spark):
     assert rows(seasonal.national_forecast(model), "count(*)", "count(defunciones_pred)") == [(36, 0)]
 
 
+def test_a_forecast_matrix_leaves_untrained_months_null(spark):
+    model = seasonal.fit_seasonal(totals(spark, [("a", 2022, 2, 9), ("a", 2023, 2, 5)]), seasonal.NEW_NORMAL)
+    matrix = seasonal.forecast_matrix(seasonal.national_forecast(model))
+    wanted = [(2025, None, -3, -3), (2026, None, -7, -7), (2027, None, -11, -11)]
+    assert sorted(rows(matrix, "anio", "pred_01", "pred_02", "pred_anual")) == wanted
+
+
+def test_people_of_unknown_age_or_sex_count_in_the_total_only(spark):
+    features = frame(
+        spark,
+        anio=[2019, 2020, 2020],
+        mes=[1, 1, 1],
+        sexo=["Mujer", "Mujer", "Desconocido"],
+        grupo_edad=["Vejez", "Adultez", "No especificado"],
+        defunciones=[10, 12, 3],
+    )
+    observed = seasonal.monthly_totals(seasonal.with_groups_of_people(features), ["grupo"])
+
+    excess = seasonal.excess_over_baseline(observed, seasonal.fit_seasonal(observed, PRE_COVID, ["grupo"]), ["grupo"])
+
+    wanted = [("Total", 15, 10.0, 5.0, 50.0), ("Mujeres", 12, 10.0, 2.0, 20.0), ("<65 años", 12, None, None, None)]
+    assert_same_rows(rows(seasonal.yearly_excess(excess, ["grupo"]).where("anio = 2020").drop("anio")), wanted)
+
+
+def test_a_break_is_the_earliest_best_split_and_a_constant_series_has_none(spark):
+    months = list(itertools.product(range(2015, 2025), range(1, 13)))
+    levels = {"flat": months, "step": months[30:], "bump": months[40:80]}
+    observed = totals(spark, [(name, *month, 4) for name, own in levels.items() for month in own])
+
+    found = rows(breaks.structural_breaks(observed, ["series"]))
+
+    wanted = [("step", 360, date(2017, 7, 1), 0.0, 4.0, 1.0), ("bump", 160, date(2018, 5, 1), 0.0, 2.0, 0.25)]
+    assert_same_rows(found, [*wanted, ("flat", 480, None, None, None, None)])
+
+
+def test_a_tree_grows_until_it_fits_every_row_that_it_drew():
+    chance = np.random.default_rng(5)
+    features = pa.table({"number": np.arange(6000) % 20, "category": [f"c{at // 20}" for at in range(6000)]})
+    deaths = chance.permutation(6000)
+
+    tree = trees.grow_trees(features.append_column("deaths", [deaths]), 1, [0], min_leaf_rows=1, seed=0)
+
+    assert np.mean(trees.summed_estimates(tree, features) == deaths) == pytest.approx(1 - 1 / np.e, abs=0.02)
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Feature rows whose deaths depend on old age, a little on sex, and on nothing else."""
@@ -74,10 +121,10 @@ def trained(spark, planted):
     return lake, jobs.train_forest(lake, planted, SMALL_FOREST)
 
 
-def test_the_forest_recovers_the_planted_factors(spark, trained):
+def test_the_forest_recovers_the_planted_factors(trained):
     _, fit = trained
     held_out = np.array(rows(fit.rows.where("es_prueba"), "defunciones", "prediccion"))
-    weights = dict(rows(forest.feature_importance(spark, fit.model), "factor", "importancia"))
+    weights = dict(rows(forest.feature_importance(fit.model, fit.rows), "factor", "importancia"))
 
     assert 0.15 < len(held_out) / fit.rows.count() < 0.25
     assert fit.score == pytest.approx(1 - np.mean(np.diff(held_out) ** 2) / np.var(held_out[:, 0])) and fit.score > 0.99
@@ -148,7 +195,7 @@ def test_segments_are_near_the_best_of_all_partitions(spark, lake):
     assert list(dict.fromkeys(labels)) == [0, 1, 2, 3]
     assert fit.score == pytest.approx(plain_silhouette(points, labels))
 
-    reloaded = PipelineModel.load(jobs.pipeline_folder(lake, "segments")).transform(table)
+    reloaded = PipelineModel.load(jobs.segments_folder(lake)).transform(table)
     assert segments.silhouette(reloaded, points_per_block=3) == pytest.approx(fit.score)
 
 

@@ -1,34 +1,45 @@
-"""A random forest of death counts, to see which factors weigh most."""
+"""A random forest of death counts, to see which factors weigh most.
 
+Indicator features need deep trees, and Spark ML pays a pass over all rows for each level of depth.
+Here the trees are dealt into *groves* instead. A task grows one grove to full depth, and the forest
+stays a table that rows are sent to in blocks.
+"""
+
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from vitalake.functions.sql import keep_if
+from vitalake.functions.sql import keep_if, literals
+from vitalake.models import trees
 from vitalake.models.features import CATEGORICAL_FEATURES, FEATURE_KEY, NUMERIC_FEATURES
 from vitalake.operators.ranking import top_k
-from vitalake.operators.relational import aggregate, constant_table, project
-from vitalake.operators.schema import Schema
+from vitalake.operators.relational import aggregate, derive, project, union_sources
+
+# Tasks carry the code that they run, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(trees)
 
 _SPLIT_BUCKETS = 10_000
-_MIN_PARTITIONS, _ROWS_PER_PARTITION = 8, 100_000
+_ROWS_PER_BLOCK = 250_000
+_KEY = ", ".join(FEATURE_KEY)
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """How the forest is fitted.
 
-    Each level of depth costs one pass over the rows, and each split some shuffled statistics.
-    ``min_gain`` skips splits that reduce the error by less than that share of the total variance.
+    Trees grow until no split leaves ``min_leaf_rows`` on both sides; with smaller leaves they learn
+    chance, and held-out R² falls again. Each grove draws its own sample of about
+    ``max_sample_rows`` training rows, or takes them all if there are fewer.
     """
 
     trees: int = 200
-    max_depth: int = 8
-    min_leaf_rows: int = 3
-    min_gain: float = 0.005
+    groves: int = 8
+    min_leaf_rows: int = 5
+    max_sample_rows: int = 500_000
     held_out_share: float = 0.2
     seed: int = 42
 
@@ -36,57 +47,53 @@ class ForestSettings:
 def hold_out(features: DataFrame, settings: ForestSettings) -> DataFrame:
     """Mark test rows as ``es_prueba`` by a hash of their key, so that row order plays no part.
 
-    Bootstrap samples are drawn per partition, so the rows also get a layout that depends only on
-    their keys. That makes the fit repeatable.
+    A table so small that this leaves nothing to train on has no test rows.
     """
-    bucket = f"pmod(xxhash64({', '.join(FEATURE_KEY)}, {settings.seed}), {_SPLIT_BUCKETS})"
+    bucket = f"pmod(xxhash64({_KEY}, {settings.seed}), {_SPLIT_BUCKETS})"
     is_test = f"{bucket} < {settings.held_out_share * _SPLIT_BUCKETS}"
-    partitions = max(_MIN_PARTITIONS, features.count() // _ROWS_PER_PARTITION)
-    marked = project(features, *FEATURE_KEY, "defunciones", es_prueba=is_test)
-    return marked.repartition(partitions, *FEATURE_KEY).sortWithinPartitions(*FEATURE_KEY)
-
+    if features.where(f"NOT ({is_test})").isEmpty():
+        is_test = "false"
+    return project(features, *FEATURE_KEY, "defunciones", es_prueba=is_test)
 
-def fit_forest(split: DataFrame, settings: ForestSettings) -> PipelineModel:
-    """Fit the encoding and the forest to the rows that :func:`hold_out` left for training.
 
-    A category unseen in training gets the last index, which the encoder drops, so it sets no
-    indicator.
-    """
+def fit_forest(split: DataFrame, settings: ForestSettings) -> DataFrame:
+    """One row per tree, with its encoding, from the rows that :func:`hold_out` left for training."""
     training = split.where("NOT es_prueba")
-    variance = aggregate(training, variance="var_pop(defunciones)").first().variance
-    if variance is None:
-        raise ValueError("There are no feature rows to train on")
-    indexes = [f"{column}_index" for column in CATEGORICAL_FEATURES]
-    indicators = [f"{column}_indicators" for column in CATEGORICAL_FEATURES]
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(
-                inputCols=list(CATEGORICAL_FEATURES),
-                outputCols=indexes,
-                stringOrderType="alphabetAsc",
-                handleInvalid="keep",
-            ),
-            OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=True),
-            VectorAssembler(inputCols=[*NUMERIC_FEATURES, *indicators], outputCol="features"),
-            RandomForestRegressor(
-                labelCol="defunciones",
-                predictionCol="prediccion",
-                numTrees=settings.trees,
-                maxDepth=settings.max_depth,
-                minInstancesPerNode=settings.min_leaf_rows,
-                minInfoGain=settings.min_gain * variance,
-                featureSubsetStrategy="all",
-                cacheNodeIds=True,
-                seed=settings.seed,
-            ),
-        ]
-    )
-    return pipeline.fit(training)
+    count, leaf, seed = settings.trees, settings.min_leaf_rows, settings.seed
+    groves = min(settings.groves, count)
+    dealt = derive(training, grove=f"explode(sequence(0, {groves - 1}))")
+    drawn = f"pmod(xxhash64({seed}, grove, {_KEY}), {max(training.count(), 1)}) < {settings.max_sample_rows}"
 
+    def grow(sample: pa.Table) -> pa.Table:
+        own = range(sample["grove"][0].as_py(), count, groves)
+        return trees.grow_trees(sample.select([*FEATURE_KEY, "defunciones"]), len(NUMERIC_FEATURES), own, leaf, seed)
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add the forest's estimate ``prediccion`` to feature rows."""
-    return project(model.transform(rows), *rows.columns, "prediccion")
+    samples = dealt.where(drawn).repartitionById(groves, "grove").groupBy("grove")
+    return derive(samples.applyInArrow(grow, from_arrow_schema(trees.TREE)), grove=f"tree % {groves}")
+
+
+def predict(forest: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the forest's estimate ``prediccion`` to feature rows; null if it has no trees.
+
+    A category unseen in training sets no indicator.
+    """
+    groves, count = aggregate(forest, groves="coalesce(max(grove) + 1, 1)", count="count(*)").first()
+    blocks = max(1, math.ceil(rows.count() / _ROWS_PER_BLOCK))
+    keys = derive(rows.select(*FEATURE_KEY).distinct(), block=f"int(pmod(xxhash64({_KEY}), {blocks}))")
+    asking = project(keys, *FEATURE_KEY, task=f"explode(sequence(block * {groves}, block * {groves} + {groves - 1}))")
+    answering = derive(forest, task=f"explode(sequence(grove, {blocks * groves - 1}, {groves}))")
+
+    def estimate(block: pa.Table, grove: pa.Table) -> pa.Table:
+        features = block.select(FEATURE_KEY)
+        sums = trees.summed_estimates(grove, features) if len(grove) else [None] * len(block)
+        return features.append_column("part", pa.array(sums, pa.float64()))
+
+    blocks_of_rows, groves_of_trees = (
+        side.repartitionById(blocks * groves, "task").groupBy("task") for side in (asking, answering)
+    )
+    parts = blocks_of_rows.cogroup(groves_of_trees).applyInArrow(estimate, project(keys, *FEATURE_KEY, part="double(NULL)").schema)
+    estimates = aggregate(parts, *FEATURE_KEY, prediccion=f"try_divide(sum(part), {count})")
+    return project(rows.join(estimates, list(FEATURE_KEY), "left"), *rows.columns, "prediccion")
 
 
 def held_out_r2(predictions: DataFrame) -> float | None:
@@ -96,11 +103,14 @@ def held_out_r2(predictions: DataFrame) -> float | None:
     return scores.first().r2
 
 
-def feature_importance(spark: SparkSession, model: PipelineModel, k: int = 20) -> DataFrame:
-    """The ``k`` factors with the largest share of the forest's reduction in squared error."""
-    indexer, *_, forest = model.stages
-    categories = zip(CATEGORICAL_FEATURES, indexer.labelsArray, strict=True)
-    factors = [*NUMERIC_FEATURES, *(f"{name}_{value}" for name, values in categories for value in values)]
-    shares = zip(factors, forest.featureImportances.toArray().tolist(), strict=True)
-    weighed = constant_table(spark, Schema(factor="string", importancia="double"), shares)
-    return project(top_k(weighed, "factor", "importancia", k), "posicion", "factor", "importancia")
+def feature_importance(forest: DataFrame, features: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` factors of a feature table with the largest share of the forest's reduction in squared error."""
+    numbers = f"zip_with(array({literals(NUMERIC_FEATURES)}), numbers, (name, levels) -> array_repeat(name, size(levels)))"
+    indicators = "(name, levels) -> transform(levels, level -> concat(name, '_', level))"
+    categories = f"zip_with(array({literals(CATEGORICAL_FEATURES)}), categories, {indicators})"
+    gained = forest.selectExpr(f"inline(arrays_zip(flatten(concat({numbers}, {categories})), gains)) AS (factor, gain)")
+    values = features.unpivot([], list(CATEGORICAL_FEATURES), "name", "level")
+    factors = union_sources([gained, project(values, factor="concat(name, '_', level)", gain="0D")])
+    totals = aggregate(factors, "factor", gain="sum(gain)").withColumn("whole", aggregate(gained, whole="sum(gain)").scalar())
+    shares = project(totals, "factor", importancia="coalesce(try_divide(gain, whole), 0)")
+    return project(top_k(shares, "factor", "importancia", k), "posicion", "factor", "importancia")

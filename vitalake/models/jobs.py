@@ -13,25 +13,25 @@ from pyspark.sql import DataFrame
 
 from vitalake.functions.sql import literal
 from vitalake.models import forest, seasonal, segments
-from vitalake.models.features import FEATURE_KEY, FEATURE_TABLE, SHARE_TABLES
+from vitalake.models.features import FEATURE_TABLE, SHARE_TABLES
 from vitalake.models.forest import ForestSettings
 from vitalake.models.segments import SegmentSettings
 from vitalake.operators.relational import aggregate, derive, project, union_sources
-from vitalake.operators.sizing import cached, materialize
+from vitalake.operators.sizing import materialize
 from vitalake.session import concurrently, together, utc_now
-from vitalake.sources.lake import Lake
+from vitalake.sources.lake import Lake, lake_job
 from vitalake.vocabulary import PRE_COVID
 
 log = logging.getLogger(__name__)
 
-BASELINE_MODEL, FORECAST_MODEL = "models.excess_baseline", "models.forecast"
+BASELINE_MODEL, FORECAST_MODEL, FOREST_MODEL = "models.excess_baseline", "models.forecast", "models.forest"
 EXCESS_TABLE = "predictions.excess"
 TRAINING_LOG = "audit.trained_models"
 
 
-def pipeline_folder(lake: Lake, name: str) -> str:
-    """Where the fitted ``"forest"`` or ``"segments"`` pipeline is saved."""
-    return f"{lake.root}/models/{name}"
+def segments_folder(lake: Lake) -> str:
+    """Where the fitted pipeline of the segmentation is saved."""
+    return f"{lake.root}/models/segments"
 
 
 def _publish(lake: Lake, table: str, predictions: DataFrame) -> DataFrame:
@@ -60,52 +60,55 @@ def train_forecast(lake: Lake, features: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Fit:
-    """A saved pipeline, its input rows with its output, and its score on them."""
+class Fit[Model]:
+    """A saved model, its input rows with its output, and its score on them."""
 
-    model: PipelineModel
+    model: Model
     rows: DataFrame
     score: float | None
 
 
-def train_forest(lake: Lake, features: DataFrame, settings: ForestSettings = ForestSettings()) -> Fit:
-    """Save the forest with its encoding; the score is R² on the held-out rows."""
-    with cached(forest.hold_out(features, settings)) as split:
-        model = forest.fit_forest(split, settings)
-        predictions, _ = together(
-            lake.spark,
-            lambda: materialize(forest.predict(model, split)),
-            lambda: model.write().overwrite().save(pipeline_folder(lake, "forest")),
-        )
+def save_forest(lake: Lake, split: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Fit the forest to the training rows of a split and store it, with its encoding, as ``models.forest``."""
+    return lake.replace(FOREST_MODEL, forest.fit_forest(split, settings))
+
+
+def train_forest(lake: Lake, features: DataFrame, settings: ForestSettings = ForestSettings()) -> Fit[DataFrame]:
+    """Save the forest and apply it to all rows; the score is R² on the held-out ones."""
+    split = forest.hold_out(features, settings)
+    model = save_forest(lake, split, settings)
+    predictions = materialize(forest.predict(model, split))
     r2 = forest.held_out_r2(predictions)
     log.info("A forest with %s has a test R² of %s", settings, r2)
     return Fit(model, derive(predictions, r2_test=f"double({literal(r2)})"), r2)
 
 
-def publish_importance(lake: Lake, fit: Fit) -> DataFrame:
+def publish_importance(lake: Lake, model: DataFrame, features: DataFrame) -> DataFrame:
     """Publish the factors that weigh most in a forest."""
-    return _publish(lake, "predictions.importance", forest.feature_importance(lake.spark, fit.model))
+    return _publish(lake, "predictions.importance", forest.feature_importance(model, features))
 
 
-def train_segments(lake: Lake, shares: DataFrame, settings: SegmentSettings = SegmentSettings()) -> Fit:
-    """Save the segmentation with its scaling; the score is the mean silhouette."""
+def save_segments(lake: Lake, shares: DataFrame, settings: SegmentSettings = SegmentSettings()) -> PipelineModel:
+    """Fit the segmentation and save it with its scaling."""
     model = segments.fit_segments(shares, settings)
+    model.write().overwrite().save(segments_folder(lake))
+    return model
+
+
+def train_segments(lake: Lake, shares: DataFrame, settings: SegmentSettings = SegmentSettings()) -> Fit[PipelineModel]:
+    """Save the segmentation and apply it to all rows; the score is the mean silhouette."""
+    model = save_segments(lake, shares, settings)
     clustered = model.transform(shares)
-    score, _ = together(
-        lake.spark,
-        lambda: segments.silhouette(clustered),
-        lambda: model.write().overwrite().save(pipeline_folder(lake, "segments")),
-    )
+    score = segments.silhouette(clustered)
     log.info("Segments with %s have a silhouette of %s", settings, score)
     rows = project(clustered, "departamento", "periodo", "cluster", silhouette=f"double({literal(score)})")
     return Fit(model, rows, score)
 
 
-def publish_transitions(lake: Lake, fit: Fit) -> DataFrame:
-    """Publish each department's segment before and after, and report how many changed."""
-    moves = _publish(lake, "predictions.segments", segments.segment_transitions(fit.rows))
-    if log.isEnabledFor(logging.INFO):
-        log.info("%d departments changed segment", moves.where("cambio").count())
+def publish_transitions(lake: Lake, clustered: DataFrame) -> DataFrame:
+    """Publish each department's segment before and after; ``audit.segment_changes`` says how many changed."""
+    moves = _publish(lake, "predictions.segments", segments.segment_transitions(clustered))
+    lake.replace("audit.segment_changes", aggregate(moves, departments="count(*)", changed="count_if(cambio)"))
     return moves
 
 
@@ -132,6 +135,7 @@ class _Trained:
         )
 
 
+@lake_job
 def train_models(
     lake: Lake,
     forest_settings: ForestSettings = ForestSettings(),
@@ -157,12 +161,12 @@ def train_models(
 
     def factors() -> _Trained:
         fit = train_forest(lake, features, forest_settings)
-        published = publish_importance(lake, fit)
+        published = publish_importance(lake, fit.model, features)
         return _Trained("r2_test", fit.score, features.count(), asdict(forest_settings), published)
 
     def segmentation() -> _Trained:
         fit = train_segments(lake, shares, segment_settings)
-        published = publish_transitions(lake, fit)
+        published = publish_transitions(lake, fit.rows)
         return _Trained("silhouette", fit.score, shares.count(), asdict(segment_settings), published)
 
     trainers = {"excess": excess, "forecast": forecast, "drivers": factors, "segments": segmentation}
@@ -175,7 +179,4 @@ def train_models(
 def score(lake: Lake, features: DataFrame) -> DataFrame:
     """Add ``esperado_nacional`` and ``prediccion`` to feature rows, from the saved models alone."""
     expected = seasonal.expected_deaths(features, lake[BASELINE_MODEL])
-    rows = project(expected, *features.columns, esperado_nacional="esperado")
-    # Feature rows are tiny and costly to score, so their size says nothing about the tasks they need.
-    spread = rows.repartition(lake.spark.sparkContext.defaultParallelism, *FEATURE_KEY)
-    return forest.predict(PipelineModel.load(pipeline_folder(lake, "forest")), spread)
+    return forest.predict(lake[FOREST_MODEL], project(expected, *features.columns, esperado_nacional="esperado"))

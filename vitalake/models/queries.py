@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.functions.sql import keep_if, one_of
-from vitalake.models import features, jobs, seasonal
+from vitalake.models import breaks, features, jobs, seasonal
+from vitalake.models.forest import ForestSettings, hold_out
 from vitalake.models.seasonal import NEW_NORMAL, SERIES
 from vitalake.operators.relational import project
 from vitalake.operators.sizing import materialize
@@ -17,17 +18,18 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_table(staged_registry(RawTables(spark, data_dir)))
 
 
-def _excess(spark: SparkSession, data_dir: str, series: tuple[str, ...] = ()) -> DataFrame:
-    totals = materialize(seasonal.monthly_totals(_features(spark, data_dir), series))
+def _excess(feature_rows: DataFrame, series: tuple[str, ...] = ()) -> DataFrame:
+    totals = materialize(seasonal.monthly_totals(feature_rows, series))
     return seasonal.excess_over_baseline(totals, seasonal.fit_seasonal(totals, PRE_COVID, series), series)
 
 
-def _forest(lake: Lake, data_dir: str) -> jobs.Fit:
-    return jobs.train_forest(lake, materialize(_features(lake.spark, data_dir)))
+def _national_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    totals = seasonal.monthly_totals(_features(spark, data_dir))
+    return seasonal.national_forecast(seasonal.fit_seasonal(totals, NEW_NORMAL))
 
 
-def _segments(lake: Lake, data_dir: str) -> jobs.Fit:
-    return jobs.train_segments(lake, materialize(features.share_matrix(_features(lake.spark, data_dir))))
+def _shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(features.share_matrix(_features(spark, data_dir)))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +49,23 @@ def excess_over_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def excess_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly excess deaths of every department and cause chapter, each against its own baseline."""
-    return _excess(spark, data_dir, SERIES).drop("es_pre_covid", "r2")
+    return _excess(_features(spark, data_dir), SERIES).drop("es_pre_covid", "r2")
 
 
 def excess_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Excess deaths by year and month, with the peak year and the total since 2020."""
-    return seasonal.excess_summary(_excess(spark, data_dir))
+    return seasonal.excess_summary(_excess(_features(spark, data_dir)))
+
+
+def excess_by_age_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly excess deaths in total, below and from age 65 and of each sex, each against its own baseline."""
+    by_group = seasonal.with_groups_of_people(_features(spark, data_dir))
+    return seasonal.yearly_excess(_excess(by_group, ("grupo",)), ("grupo",))
+
+
+def structural_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month in which the level of deaths changed most clearly, for every department and cause chapter."""
+    return breaks.structural_breaks(seasonal.monthly_totals(_features(spark, data_dir), SERIES), SERIES)
 
 
 def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +75,12 @@ def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national forecast and both its limits, summed for each of 2025-2027."""
-    model = seasonal.fit_seasonal(seasonal.monthly_totals(_features(spark, data_dir)), NEW_NORMAL)
-    return seasonal.yearly_forecast(seasonal.national_forecast(model))
+    return seasonal.yearly_forecast(_national_forecast(spark, data_dir))
+
+
+def forecast_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national forecast for 2025-2027 as a year-by-month matrix."""
+    return seasonal.forecast_matrix(_national_forecast(spark, data_dir))
 
 
 def forecast_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,24 +96,24 @@ def scenario_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the random forest; every feature row with its estimate, and the test R²."""
-    return _forest(Lake.scratch(spark), data_dir).rows
+    return jobs.train_forest(Lake.scratch(spark), materialize(_features(spark, data_dir))).rows
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the 20 factors that weigh most in the random forest."""
-    lake = Lake.scratch(spark)
-    return jobs.publish_importance(lake, _forest(lake, data_dir))
+    lake, split = Lake.scratch(spark), hold_out(materialize(_features(spark, data_dir)), ForestSettings())
+    return jobs.publish_importance(lake, jobs.save_forest(lake, split), split)
 
 
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save four segments; the segment of each department in either period."""
-    return _segments(Lake.scratch(spark), data_dir).rows
+    return jobs.train_segments(Lake.scratch(spark), _shares(spark, data_dir)).rows
 
 
 def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish which departments moved to another segment after 2020."""
-    lake = Lake.scratch(spark)
-    return jobs.publish_transitions(lake, _segments(lake, data_dir))
+    lake, shares = Lake.scratch(spark), _shares(spark, data_dir)
+    return jobs.publish_transitions(lake, jobs.save_segments(lake, shares).transform(shares))
 
 
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:

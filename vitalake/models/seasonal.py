@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from vitalake.functions.dates import is_pre_covid
-from vitalake.functions.numbers import between, half_even
-from vitalake.functions.sql import Sql, keep_if, literal
+from vitalake.functions.numbers import between, half_even, percent
+from vitalake.functions.sql import Sql, keep_if, literal, one_of
 from vitalake.operators.relational import aggregate, derive, project
-from vitalake.vocabulary import POST_COVID, PRE_COVID, Years
+from vitalake.vocabulary import FEMALE, MALE, POST_COVID, PRE_COVID, Years
 
 SERIES = ("departamento", "causa_capitulo")
 MODELLED_YEARS = Years(PRE_COVID.first)
@@ -22,6 +22,16 @@ FORECAST_YEARS = Years(2025, 2027)
 FORECAST_SCENARIO = "nueva_normalidad_2022_2024"
 SCENARIO_WINDOWS = {"pred_pre": PRE_COVID, "pred_all": MODELLED_YEARS, "pred_recent": NEW_NORMAL}
 
+# The overlapping groups of people for which excess deaths are reported.
+PEOPLE = {
+    "Total": "true",
+    "<65 años": one_of("grupo_edad", ["Niñez", "Juventud", "Adultez"]),
+    ">65 años": one_of("grupo_edad", ["Vejez"]),
+    "Hombres": one_of("sexo", [MALE]),
+    "Mujeres": one_of("sexo", [FEMALE]),
+}
+
+_YEAR_SUMS = {"observado": "sum(observado)", "esperado": "round(sum(esperado), 1)", "exceso": "round(sum(exceso), 1)"}
 _FITTED = "mean_deaths + slope * (anio - mean_year)"
 
 
@@ -95,14 +105,7 @@ def excess_summary(excess: DataFrame) -> DataFrame:
     The windows run over one row per year.
     """
     by_month = {f"exceso_{month:02}": f"max(exceso) FILTER (WHERE mes = {month})" for month in range(1, 13)}
-    years = aggregate(
-        excess,
-        "anio",
-        observado="sum(observado)",
-        esperado="round(sum(esperado), 1)",
-        exceso="round(sum(exceso), 1)",
-        **by_month,
-    )
+    years = aggregate(excess, "anio", **_YEAR_SUMS, **by_month)
     return derive(
         years,
         exceso_post=f"round(sum({keep_if('exceso', f'anio >= {POST_COVID.first}')}) OVER (), 1)",
@@ -110,6 +113,18 @@ def excess_summary(excess: DataFrame) -> DataFrame:
     )
 
 
+def with_groups_of_people(features: DataFrame) -> DataFrame:
+    """Repeat each feature row for every ``grupo`` of :data:`PEOPLE` that it belongs to."""
+    groups = ", ".join(keep_if(literal(name), belongs) for name, belongs in PEOPLE.items())
+    return derive(features, grupo=f"explode(array_compact(array({groups})))")
+
+
+def yearly_excess(excess: DataFrame, series: Sequence[str] = ()) -> DataFrame:
+    """The yearly sums of monthly excess, and its percentage of the expected deaths where those are above 0."""
+    years = aggregate(excess, *series, "anio", **_YEAR_SUMS)
+    return derive(years, exceso_pct=keep_if(percent("exceso", "esperado"), "esperado > 0"))
+
+
 def forecast(
     model: DataFrame, series: Sequence[str] = (), years: Years = FORECAST_YEARS, band_decimals: int = 0
 ) -> DataFrame:
@@ -146,6 +161,12 @@ def yearly_forecast(months: DataFrame) -> DataFrame:
     return aggregate(months, "anio", **sums)
 
 
+def forecast_matrix(months: DataFrame) -> DataFrame:
+    """A forecast with a row per year and a column per month, which shows its seasons."""
+    by_month = {f"pred_{month:02}": f"max(defunciones_pred) FILTER (WHERE mes = {month})" for month in range(1, 13)}
+    return aggregate(months, "anio", **by_month, pred_anual="sum(defunciones_pred)")
+
+
 def scenario_trends(features: DataFrame, years: Years = FORECAST_YEARS) -> DataFrame:
     """Yearly deaths projected by a straight line through each of three training windows.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from vitalake.functions.sql import Sql, keep_if, literal, literals, mapped
 from vitalake.models.features import SHARE_COLUMNS, SHARE_TABLES
 from vitalake.operators.relational import aggregate, derive, project
-from vitalake.operators.sizing import cached, materialize
+from vitalake.operators.sizing import cached
 from vitalake.session import concurrently
 
 POINTS_PER_BLOCK = 10_000
@@ -40,8 +40,6 @@ def _fit_scaling(shares: DataFrame) -> tuple[PipelineModel, int]:
         for column in SHARE_COLUMNS
     )
     points, shared = aggregate(shares, points="count(*)", shared=f"array({', '.join(in_both)})").first()
-    if points == 0:
-        raise ValueError("There are no departments to segment")
     # Spark's scaler divides by the sample deviation; this makes it the population's.
     correction = math.sqrt(points / (points - 1)) if points > 1 else 1.0
     weights = [correction if is_shared else 0.0 for is_shared in shared]
@@ -75,7 +73,12 @@ def _fit_clusters(points: DataFrame, settings: SegmentSettings) -> list[Transfor
 
 
 def fit_segments(shares: DataFrame, settings: SegmentSettings) -> PipelineModel:
-    """Cluster the rows of both periods together; the model adds ``features`` and ``cluster``."""
+    """Cluster the rows of both periods together; the model adds ``features`` and ``cluster``.
+
+    Without rows there is nothing to scale by, and the model puts everything in cluster 0.
+    """
+    if shares.isEmpty():
+        return PipelineModel([_numbering("0")])
     scaling, count = _fit_scaling(shares)
     # Starting centres are sampled per partition, so a fixed layout makes the fit repeatable.
     laid_out = shares.repartition(math.ceil(count / POINTS_PER_BLOCK), *_POINT_KEY)
@@ -88,27 +91,29 @@ def silhouette(clustered: DataFrame, points_per_block: int = POINTS_PER_BLOCK) -
     """The mean silhouette by plain Euclidean distance; None with fewer than two clusters.
 
     Spark's evaluator uses squared distances, which gives other values. Exact distances need
-    every point to meet every other. No pairs are formed for that: the points pass by in bounded
-    blocks, and each point keeps one running sum per cluster.
+    every point to meet every other. No pairs of points are formed for that: each task takes two
+    bounded blocks and returns, per point of the one, a sum per cluster over the other.
     """
     sizes = [size for _, size in sorted(aggregate(clustered, "cluster", size="count(*)").collect())]
     if len(sizes) < 2:
         return None
     blocks = math.ceil(sum(sizes) / points_per_block)
+    each_block = f"explode(sequence(0L, {blocks - 1}))"
     points = project(
         clustered.withColumn("point", vector_to_array("features")),
-        "cluster", "point",
+        *_POINT_KEY, "cluster", "point",
         block=f"pmod(xxhash64({', '.join(_POINT_KEY)}), {blocks})",
-        sums=f"array_repeat(0D, {len(sizes)})",
     )
+    gathered = aggregate(points, "block", others="collect_list((cluster, point))")
+    offered = project(gathered, "others", other_block="block", block=each_block)
+    met = derive(points, other_block=each_block).join(offered.hint("shuffle_hash"), ["block", "other_block"])
     squares = "zip_with(point, other.point, (a, b) -> (a - b) * (a - b))"
     distance = f"sqrt(aggregate({squares}, 0D, (sum, square) -> sum + square))"
-    added = f"aggregate(others, so_far, (total, other) -> total + if(other.cluster = at, {distance}, 0))"
-    for block in range(blocks):
-        points = materialize(points)
-        others = aggregate(points.where(f"block = {block}"), others="collect_list((cluster, point))")
-        met = points.withColumn("others", others.scalar())
-        points = derive(met, sums=f"transform(sums, (so_far, at) -> {added})").drop("others")
+    by_cluster = (
+        f"sum(aggregate(others, 0D, (total, other) -> total + if(other.cluster = {at}, {distance}, 0)))"
+        for at in range(len(sizes))
+    )
+    points = aggregate(met, *_POINT_KEY, "cluster", sums=f"array({', '.join(by_cluster)})")
 
     size = f"array({literals(sizes)})"
     distances = project(
