@@ -35,6 +35,10 @@ def test_from_deliveries_to_reports_and_a_replica(spark, lake, database, tmp_pat
     assert run("rebuild", "--start-at", "dimensions") == 0
     assert run("report", "--only", "period_change_by_department") == 0
     assert rows(lake["reports.period_change_by_department"]) == [("Solola", 1, 2, 1, 100.0)]
+    assert run("dashboards") == 0
+    assert rows(lake["reports.dashboards"].where("chart = '1.3'"), "valor") == [(100.0,)]
+    assert run("upload", tmp_path / "revised", tmp_path / "replica.json") == 0
+    assert rows(lake["audit.uploaded_files"], "source_file", "row_count") == [("registry/d_2020.csv", 2)]
 
     assert run("validate") == 1
     assert "fact_crosstab" in capsys.readouterr().out

@@ -1,11 +1,17 @@
 """Building, validating and rebuilding the warehouse."""
 
+import shutil
+
 import pytest
 
 from tests.support import assert_same_rows, nothing_is_small, raw_frame, rows
+from vitalake.analytics import periods, rankings, trends
+from vitalake.analytics.deaths import served_deaths
+from vitalake.plans.dashboards import refresh_dashboards
 from vitalake.plans.rebuild import rebuild, reconcile_layers
 from vitalake.plans.reporting import REPORTS, publish_reports
 from vitalake.sources.lake import Lake, MissingTableError
+from vitalake.sources.raw import RawTables
 from vitalake.staging.jobs import stage_all
 from vitalake.warehouse.dimensions import build_dimensions
 from vitalake.warehouse.facts import build_facts
@@ -13,7 +19,7 @@ from vitalake.warehouse.model import FACTS, TABLES, in_lake
 from vitalake.warehouse.queries import fact_registry
 from vitalake.warehouse.runs import run_log
 from vitalake.warehouse.validation import check_tables
-from vitalake.warehouse.views import VIEWS, publish_views
+from vitalake.warehouse.views import VIEWS, publish_views, stored_registry_view
 
 
 @pytest.fixture
@@ -30,14 +36,26 @@ def test_the_catalog_serves_the_expected_facts_and_views(spark, built_lake, expe
     expected.check(spark.sql(f"SELECT * FROM {built_lake.name}_warehouse.{name}"), name)
 
 
-def test_reports_from_stored_tables_are_as_expected(built_lake, expected):
-    reports = publish_reports(built_lake)
+def test_reports_from_stored_tables_are_as_expected(spark, built_lake, data_dir, expected):
+    reports = publish_reports(built_lake, raw=RawTables(spark, data_dir))
 
     assert reports.keys() == REPORTS.keys()
     for name, report in reports.items():
         expected.check(report, name)
 
 
+@pytest.mark.parametrize(
+    "report", [periods.period_change_by_age_and_sex, trends.monthly_series, trends.annual_series, rankings.top_departments]
+)
+def test_reports_from_the_registry_view_equal_those_from_the_stage(built_lake, expected, report):
+    expected.check(report(served_deaths(stored_registry_view(built_lake))), report.__name__)
+
+
+def test_the_dashboards_need_nothing_but_the_warehouse_layer(built_lake, lake, expected):
+    shutil.copytree(*(f"{either.root.removeprefix('file:')}/warehouse" for either in (built_lake, lake)))
+    expected.check(refresh_dashboards(lake), "refresh_dashboards")
+
+
 def test_the_plans_for_large_lookups_give_the_same_fact(spark, data_dir, expected):
     with nothing_is_small(spark):
         expected.check(fact_registry(spark, data_dir), "fact_registry")

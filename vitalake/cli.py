@@ -11,28 +11,29 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from vitalake.ingest import incremental, uploads, workbooks
-from vitalake.ingest.jobs import FILE_JOBS, ingest_files, ingest_ministry_database, read_registry_files
+from vitalake.ingest.jobs import FILE_JOBS, ingest_files, ingest_ministry_database, read_registry_files, report_skipped
 from vitalake.ingest.revisions import reload_revised_files
 from vitalake.models.features import feature_table
 from vitalake.models.jobs import score, train_models
+from vitalake.operators.sizing import materialize
+from vitalake.plans.dashboards import refresh_dashboards
 from vitalake.plans.direct_load import load_exports_to_stage
-from vitalake.plans.rebuild import LAYERS, rebuild, reconcile_layers
+from vitalake.plans.rebuild import LAYERS, rebuild, reconcile_layers, update_warehouse
 from vitalake.plans.reporting import REPORTS, publish_reports
-from vitalake.replica.latest import Outcome, replicate_latest_run
+from vitalake.replica.latest import Outcome, replicate_if_new
 from vitalake.replica.refresh import GROUPS, RunStatus, create_replica, replicate
 from vitalake.replica.slices import RANGE_WIDTH, extract_in_slices
 from vitalake.session import create_session, utc_now
 from vitalake.sources.database import Database
-from vitalake.sources.lake import Lake
+from vitalake.sources.lake import Lake, lake_job
 from vitalake.sources.raw import RawTables
-from vitalake.sources.textfiles import read_lines
+from vitalake.sources.textfiles import scan_lines
 from vitalake.staging.codebook import load_codebook
 from vitalake.staging.registry import RegistryStager
 from vitalake.streaming.inbox import Inbox
 from vitalake.streaming.monthly import start_monthly_deaths
 from vitalake.streaming.staging import start_registry_stage
 from vitalake.warehouse.model import FACTS, TABLES
-from vitalake.warehouse.runs import run_log
 from vitalake.warehouse.validation import validate_warehouse
 
 type Command = Callable[[Lake, Namespace], bool | None]
@@ -60,9 +61,10 @@ def _ingest_ministry(lake: Lake, args: Namespace) -> None:
 
 
 def _upload(lake: Lake, args: Namespace) -> None:
-    """Load each CSV file of a folder into a database table of its own."""
-    lines = read_lines(lake.spark, args.folder)
-    uploads.load_files_to_database(lines, _database(lake, args)).show(_SHOWN_ROWS, truncate=False)
+    """Load each CSV file of a folder into a database table of its own; audit.uploaded_files lists them all."""
+    report_skipped(lake, args.folder)
+    loaded = uploads.load_files_to_database(scan_lines(lake.spark, args.folder), _database(lake, args))
+    lake.replace("audit.uploaded_files", loaded).show(_SHOWN_ROWS, truncate=False)
 
 
 def _convert(lake: Lake, args: Namespace) -> bool:
@@ -80,7 +82,7 @@ def _append(lake: Lake, args: Namespace) -> None:
 
 
 def _revise(lake: Lake, args: Namespace) -> None:
-    """Replace or add delivered registry files in the raw and the staged table."""
+    """Replace or add delivered registry files in the raw and the staged table; audit.revised_files lists them all."""
     delivered, stager = read_registry_files(lake, args.landing), RegistryStager.from_raw(_raw(lake, args))
     reload_revised_files(lake, delivered, stager).where("action <> 'kept'").show(_SHOWN_ROWS, truncate=False)
 
@@ -92,10 +94,15 @@ def _load_exports(lake: Lake, args: Namespace) -> None:
 
 def _rebuild(lake: Lake, args: Namespace) -> None:
     """Rebuild the stage, warehouse, views, features and excess deaths."""
-    rebuild(lake, _raw(lake, args), args.start_at)
+    rebuild(lake, _raw(lake, args), args.start_at, args.registry)
     reconcile_layers(lake).orderBy("anio_ocurrencia").show(_SHOWN_ROWS)
 
 
+def _update(lake: Lake, args: Namespace) -> None:
+    """Carry the appended registry rows through the stage into the warehouse."""
+    update_warehouse(lake, _raw(lake, args))
+
+
 def _validate(lake: Lake, _args: Namespace) -> bool:
     """Check the stored warehouse and show the failed checks."""
     validation = validate_warehouse(lake)
@@ -104,8 +111,13 @@ def _validate(lake: Lake, _args: Namespace) -> bool:
 
 
 def _report(lake: Lake, args: Namespace) -> None:
-    """Store the dashboard and quality figures."""
-    publish_reports(lake, args.only)
+    """Store the trends, rankings, rates and quality figures."""
+    publish_reports(lake, args.only, _raw(lake, args))
+
+
+def _dashboards(lake: Lake, _args: Namespace) -> None:
+    """Store the points of all dashboard charts, from the warehouse."""
+    refresh_dashboards(lake)
 
 
 def _train(lake: Lake, _args: Namespace) -> None:
@@ -116,7 +128,7 @@ def _train(lake: Lake, _args: Namespace) -> None:
 def _score(lake: Lake, args: Namespace) -> None:
     """Score delivered registry files with the saved models, without loading them into the registry."""
     deaths = RegistryStager.from_raw(_raw(lake, args)).conform(read_registry_files(lake, args.landing))
-    lake.replace("predictions.scored", score(lake, feature_table(deaths)))
+    lake.replace("predictions.scored", score(lake, materialize(feature_table(deaths))))
 
 
 def _replicate(lake: Lake, args: Namespace) -> bool:
@@ -130,15 +142,9 @@ def _replicate(lake: Lake, args: Namespace) -> bool:
 
 def _replicate_latest(lake: Lake, args: Namespace) -> bool:
     """Refresh the replica only if a rebuild has succeeded since the last refresh."""
-    database = _database(lake, args)
-
-    def refresh() -> RunStatus:
-        create_replica(database)
-        return replicate(lake, database).status
-
-    outcome = replicate_latest_run(run_log(lake), database, refresh, utc_now(), dry_run=args.dry_run)
+    outcome = replicate_if_new(lake, _database(lake, args), utc_now(), dry_run=args.dry_run)
     print(outcome)
-    return outcome != Outcome.INCOMPLETE
+    return outcome not in (Outcome.INCOMPLETE, Outcome.WAREHOUSE_CHANGED)
 
 
 def _extract(lake: Lake, args: Namespace) -> None:
@@ -172,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vitalake", description=__doc__)
     parser.add_argument("--lake", required=True, help="root folder of the lake")
     parser.add_argument("--name", default="vitalake", help="prefix of the lake's namespaces in the catalog")
+    parser.add_argument("--format", default="parquet", help="storage format of the lake's tables, such as orc")
     parser.add_argument("--raw", help="folder of the raw tables, if not the lake's own")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -191,9 +198,13 @@ def _parser() -> argparse.ArgumentParser:
     add("append", _append, "landing")
     add("revise", _revise, "landing")
     add("load-exports", _load_exports, "landing")
-    add("rebuild", _rebuild).add_argument("--start-at", default=LAYERS[0], choices=LAYERS)
+    rebuilding = add("rebuild", _rebuild)
+    rebuilding.add_argument("--start-at", default=LAYERS[0], choices=LAYERS)
+    rebuilding.add_argument("--registry", default="files", choices=["files", "increments", "stream"])
+    add("update", _update)
     add("validate", _validate)
     add("report", _report).add_argument("--only", nargs="+", default=(), choices=REPORTS)
+    add("dashboards", _dashboards)
     add("train", _train)
     add("score", _score, "landing")
     replication = add("replicate", _replicate, "connection")
@@ -215,5 +226,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("vitalake").setLevel(logging.INFO)
-    verdict = args.command(Lake(create_session(), args.lake, args.name), args)
+    verdict = lake_job(args.command)(Lake(create_session(), args.lake, args.name, args.format), args)
     return 1 if verdict is False else 0

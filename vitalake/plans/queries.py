@@ -9,12 +9,15 @@ from vitalake.models.features import FEATURE_KEY, feature_table
 from vitalake.models.forest import predict
 from vitalake.operators.relational import project
 from vitalake.operators.sizing import materialize
+from vitalake.plans import dashboards
 from vitalake.plans.rebuild import rebuild, reconcile_layers
 from vitalake.session import together
 from vitalake.sources.lake import Lake
 from vitalake.sources.raw import RawTables
 from vitalake.sources.textfiles import lines_under
 from vitalake.staging.registry import RegistryStager
+from vitalake.warehouse.queries import warehouse_lake
+from vitalake.warehouse.views import publish_views
 
 _SAME_WITHIN = 1e-9
 
@@ -26,6 +29,13 @@ def rebuild_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_layers(lake)
 
 
+def refresh_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, then store the points of all 14 dashboard charts from its views."""
+    lake = warehouse_lake(spark, data_dir)
+    publish_views(lake)
+    return dashboards.refresh_dashboards(lake)
+
+
 def save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the baseline and the forest, then load them and score newly delivered registry files.
 
@@ -41,10 +51,10 @@ def save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(feature_table(stager.conform(delivered))),
         lambda: jobs.train_excess(lake, known),
     )
-    scored = jobs.score(Lake(spark, lake.root, lake.name), new).withColumnRenamed("prediccion", "loaded")
+    scored = materialize(jobs.score(Lake(spark, lake.root, lake.name), new)).withColumnRenamed("prediccion", "loaded")
     return project(
         predict(fit.model, scored),
         *FEATURE_KEY, "defunciones", "esperado_nacional",
         prediccion="loaded",
-        same_as_fitted=f"abs(loaded - prediccion) <= {_SAME_WITHIN}",
+        same_as_fitted=f"loaded <=> prediccion OR abs(loaded - prediccion) <= {_SAME_WITHIN}",
     )

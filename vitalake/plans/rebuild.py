@@ -1,37 +1,60 @@
 """The whole platform, from raw tables to excess deaths. Each layer reads the stored one before."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 
 from vitalake.functions.sql import or_else
+from vitalake.ingest.incremental import stage_new_loads
 from vitalake.models.features import FEATURE_TABLE, build_feature_table, build_share_tables
 from vitalake.models.jobs import EXCESS_TABLE, train_excess
-from vitalake.operators.relational import aggregate, project, union_sources
-from vitalake.sources.lake import Lake
+from vitalake.operators.relational import aggregate, derive, project, union_sources
+from vitalake.operators.sizing import materialize
+from vitalake.session import together
+from vitalake.sources.lake import Lake, lake_job
+from vitalake.sources.partitioning import gathered
 from vitalake.sources.raw import RawTables
-from vitalake.staging.jobs import stage_all
+from vitalake.staging.jobs import REGISTRY_TABLE, read_staged, stage_all, store_registry
+from vitalake.staging.registry import RegistryStager
+from vitalake.streaming.staging import streamed_registry
 from vitalake.vocabulary import UNKNOWN_ID
 from vitalake.warehouse.dimensions import build_dimensions
 from vitalake.warehouse.facts import build_facts
-from vitalake.warehouse.model import DIMENSIONS, in_lake
 from vitalake.warehouse.runs import logged_run
 from vitalake.warehouse.validation import Validation, validate_warehouse
-from vitalake.warehouse.views import publish_views, registry_view
+from vitalake.warehouse.views import publish_views, stored_registry_view
+
+type RegistrySource = Literal["files", "increments", "stream"]
 
 LAYERS = ("stage", "dimensions", "facts", "validation", "views", "features", "excess")
+_PUBLISHED_KEY = ("anio_ocurrencia", "dep_ocurrencia", "cie10_code")
+
+
+def _stage(lake: Lake, raw: RawTables, registry: RegistrySource) -> None:
+    stage_all(lake, raw, but=() if registry == "files" else ["registry"])
+    if registry == "increments":
+        stage_new_loads(lake, RegistryStager.from_raw(raw))
+    elif registry == "stream":
+        store_registry(lake, gathered(streamed_registry(lake)))
 
 
 def _build_features(lake: Lake) -> None:
-    build_share_tables(lake, build_feature_table(lake, lake["stage.registry"]))
+    build_share_tables(lake, build_feature_table(lake, lake[REGISTRY_TABLE]))
 
 
-def rebuild(lake: Lake, raw: RawTables | None = None, start_at: str = LAYERS[0]) -> Validation | None:
+@lake_job
+def rebuild(
+    lake: Lake, raw: RawTables | None = None, start_at: str = LAYERS[0], registry: RegistrySource = "files"
+) -> Validation | None:
     """Replace every layer from ``start_at`` on, and add the run to the run log.
 
-    ``raw`` defaults to the lake's own raw layer. An error stops the layers after it; failed
-    validation checks stop nothing. Returns the validation, unless the run started after it.
+    ``raw`` defaults to the lake's own raw layer. Deaths come from its ingested ``"files"``, from the
+    store of appended ``"increments"`` or from what the ``"stream"`` has staged. An error stops the
+    layers after it; failed validation checks stop nothing. Returns the validation, unless the run
+    started after it.
     """
     steps = {
-        "stage": lambda lake: stage_all(lake, raw or lake.raw),
+        "stage": lambda lake: _stage(lake, raw or lake.raw, registry),
         "dimensions": build_dimensions,
         "facts": build_facts,
         "validation": validate_warehouse,
@@ -45,15 +68,44 @@ def rebuild(lake: Lake, raw: RawTables | None = None, start_at: str = LAYERS[0])
     return results.get("validation")
 
 
+@lake_job
+def update_warehouse(lake: Lake, raw: RawTables | None = None) -> None:
+    """Carry the appended registry deliveries through the stage into the warehouse.
+
+    Only files with new rows are staged, and of the other sources only those never staged before.
+    New members renumber the dimensions, so every fact is then rebuilt from the stored stage.
+    """
+    raw = raw or lake.raw
+    with logged_run(lake):
+        staged_before = ["registry", *read_staged(lake)]
+        together(
+            lake.spark,
+            lambda: stage_new_loads(lake, RegistryStager.from_raw(raw)),
+            lambda: stage_all(lake, raw, but=staged_before),
+        )
+        build_dimensions(lake)
+        build_facts(lake)
+
+
+def published_counts(lake: Lake) -> DataFrame:
+    """The stored warehouse's ``deaths`` by year, department and cause, as a copy that outlasts updates."""
+    return materialize(aggregate(stored_registry_view(lake), *_PUBLISHED_KEY, deaths="sum(defuncion)"))
+
+
+def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How two states of :func:`published_counts` differ; a key that one lacks counts 0 there."""
+    states = union_sources([before.withColumnRenamed("deaths", "before"), after.withColumnRenamed("deaths", "after")])
+    sums = {f"deaths_{state}": or_else(f"sum({state})", 0) for state in ("before", "after")}
+    return derive(aggregate(states, *_PUBLISHED_KEY, **sums), deaths_added="deaths_after - deaths_before")
+
+
 def reconcile_layers(lake: Lake) -> DataFrame:
     """Each year's deaths in the stage, the warehouse and the features, beside its excess."""
-    dimensions = {name: lake[in_lake(name)] for name in DIMENSIONS}
-    served = registry_view(lake[in_lake("fact_registry")], dimensions)
     year = "anio_ocurrencia"
     layers = union_sources(
         [
-            project(lake["stage.registry"], anio_ocurrencia=or_else(year, UNKNOWN_ID), staged="1L"),
-            project(served, year, warehoused="defuncion"),
+            project(lake[REGISTRY_TABLE], anio_ocurrencia=or_else(year, UNKNOWN_ID), staged="1L"),
+            project(stored_registry_view(lake), year, warehoused="defuncion"),
             project(lake[FEATURE_TABLE], anio_ocurrencia="anio", featured="defunciones"),
             project(lake[EXCESS_TABLE], "exceso", anio_ocurrencia="anio"),
         ]

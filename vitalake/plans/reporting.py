@@ -5,9 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from vitalake.analytics import periods, rankings, rates, trends
+from vitalake.analytics.deaths import summarize
+from vitalake.operators.sizing import materialize
 from vitalake.quality import completeness, coverage, keys, reconciliation
 from vitalake.session import concurrently
-from vitalake.sources.lake import Lake, MissingTableError
+from vitalake.sources.lake import Lake, MissingTableError, lake_job
+from vitalake.sources.raw import RawTables
 from vitalake.staging.jobs import read_staged
 from vitalake.warehouse.views import national_view, population_view, regional_view
 
@@ -16,25 +19,28 @@ _VIEWS = {
     "regional_view": (regional_view, "estimates"),
     "population_view": (population_view, "population"),
 }
-# Each report with the staged sources and views that it takes, in order.
+# Each report with the staged sources and views that it takes, in order. "summary" is the registry
+# reduced to weighted rows, so that all its reports cost one pass over the deaths.
 _INPUTS: dict[Callable[..., DataFrame], tuple[str, ...]] = {
-    periods.period_change: ("registry",),
-    periods.period_change_by_department: ("registry",),
-    periods.period_change_by_age_and_sex: ("registry",),
-    periods.cause_share_shift: ("registry",),
+    periods.period_change: ("summary",),
+    periods.period_change_by_department: ("summary",),
+    periods.period_change_by_age_and_sex: ("summary",),
+    periods.cause_share_shift: ("summary",),
     periods.country_burden_change: ("regional_view",),
-    trends.monthly_series: ("registry",),
-    trends.annual_series: ("registry",),
-    trends.demographic_series: ("registry",),
+    trends.monthly_series: ("summary",),
+    trends.annual_series: ("summary",),
+    trends.demographic_series: ("summary",),
+    trends.cause_series: ("summary",),
     trends.annual_mean_rate: ("national_view",),
     trends.country_trend: ("regional_view",),
-    rankings.top_causes: ("registry",),
-    rankings.top_departments: ("registry",),
-    rankings.top_causes_per_country: ("registry", "crosstab"),
-    rankings.leading_cause_per_department: ("registry",),
-    rankings.cause_department_matrix: ("registry",),
-    rates.rate_per_100k: ("registry", "population_view"),
-    rates.age_adjusted_rate: ("registry", "population_view"),
+    rankings.top_causes: ("summary",),
+    rankings.top_departments: ("summary",),
+    rankings.top_causes_per_country: ("summary", "crosstab"),
+    rankings.leading_cause_per_department: ("summary",),
+    rankings.cause_department_matrix: ("summary",),
+    rates.rate_per_100k: ("summary", "population_view"),
+    rates.age_adjusted_rate: ("summary", "population_view"),
+    rates.rate_by_department: ("summary", "areas"),
     rates.suppress_small_cells: ("registry",),
     completeness.registration_delay: ("registry",),
     coverage.unmapped_causes: ("registry",),
@@ -45,9 +51,17 @@ _INPUTS: dict[Callable[..., DataFrame], tuple[str, ...]] = {
 REPORTS = {report.__name__: report for report in _INPUTS}
 
 
-def publish_reports(lake: Lake, names: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """Replace ``reports.<name>`` for the named reports, or for all whose sources are staged."""
-    inputs = read_staged(lake)
+@lake_job
+def publish_reports(lake: Lake, names: Sequence[str] = (), raw: RawTables | None = None) -> dict[str, DataFrame]:
+    """Replace ``reports.<name>`` for the named reports, or for all whose sources are staged.
+
+    The census areas are taken from ``raw``, by default the lake's own raw layer.
+    """
+    inputs, raw = read_staged(lake), raw or lake.raw
+    if "registry" in inputs:
+        inputs["summary"] = materialize(summarize(inputs["registry"]))
+    if "department_population" in raw:
+        inputs["areas"] = raw["department_population"]
     inputs |= {name: view(inputs[source]) for name, (view, source) in _VIEWS.items() if source in inputs}
     possible = [name for name, report in REPORTS.items() if inputs.keys() >= set(_INPUTS[report])]
     if lacking := [name for name in names if name not in possible]:
