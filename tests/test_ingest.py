@@ -149,7 +149,8 @@ def test_incremental_loads_append_only_unseen_content(spark, lake):
 
 
 def test_a_load_is_compared_with_like_named_files_only(spark, lake):
-    incremental.append_new_rows(lake, samples.deaths(spark, {"source_file": "1/a.csv"}, {"source_file": "1/b.csv"}), 2020)
+    load = samples.deaths(spark, {"source_file": "1/a.csv"}, {"source_file": "1/b.csv"})
+    incremental.append_new_rows(lake, load, 2020)
 
     compared = incremental.stored_namesakes(lake, samples.deaths(spark, {"source_file": "2/a.csv"}))
 
@@ -164,7 +165,8 @@ def test_appended_deaths_reach_the_warehouse_and_only_their_files_are_staged(spa
     incremental.append_new_rows(lake, samples.deaths(spark, {}, {"source_file": "old.csv"}), 2020)
     rebuild(lake, registry="increments")
     before = untouched()
-    incremental.append_new_rows(lake, samples.deaths(spark, {}, {"sexo": "Hombre"}, {"depocu": "2", "caudef": "A000"}), 2021)
+    later = samples.deaths(spark, {}, {"sexo": "Hombre"}, {"depocu": "2", "caudef": "A000"})
+    incremental.append_new_rows(lake, later, 2021)
 
     update_warehouse(Lake(spark, lake.root, lake.name))
 

@@ -74,7 +74,8 @@ def test_an_uncovered_year_has_no_rate_and_a_missing_band_no_adjusted_one(spark)
 
     result = rates.age_adjusted_rate(dead_women(spark, (2009, 2), (2019, 19), (2020, 2)), population)
 
-    wanted = [(2009, 2, None, None, None), (2019, 2, 1, 50.0, 50.0), (2020, 1, 1, 100.0, None), (2021, 2, None, None, None)]
+    uncovered = [(year, 2, None, None, None) for year in (2009, 2021)]
+    wanted = [*uncovered, (2019, 2, 1, 50.0, 50.0), (2020, 1, 1, 100.0, None)]
     assert_same_rows(rows(result.drop("sexo_nombre")), wanted)
 
 
@@ -94,7 +95,8 @@ def test_a_department_rate_takes_each_areas_latest_usable_row(spark):
 
     revised = [area(1, "Izabal", 900), area(1, " Petén", 300, 2021), area(1, "Petén", -1, 2022), area(1, "", 5, 2022)]
     tied = [area(2, "Zacapa", 200), area(2, "Peten", 200), area(2, "Izabal", 100)]
-    areas = raw_frame(spark, "department_population", *revised, *tied, area(3, "Zacapa", 7), area(3, "Zacapa", 7, year=2021))
+    plain = [area(3, "Zacapa", 7), area(3, "Zacapa", 7, year=2021)]
+    areas = raw_frame(spark, "department_population", *revised, *tied, *plain)
     deaths = frame(spark, anio_ocurrencia=[2020, 2020, 2021], dep_ocurrencia=["Petén", "Izabal", None])
 
     wanted = [(2020, "Peten", 1, 500, 200.0, 1), (2020, "Zacapa", 0, 7, 0.0, 2), (2020, "Izabal", 1, None, None, None)]

@@ -130,10 +130,11 @@ def test_an_absent_or_empty_folder_has_no_lines(spark, tmp_path):
 
 
 def test_scanned_lines_keep_their_order_and_their_header_across_splits_and_batches(spark, tmp_path):
-    files = {"a b.csv": ["head", *(f"{number}" if number % 7 else "head" for number in range(2000))], "c.csv": ["", "x"]}
+    files = {"a b.csv": [f"{number}" if number % 7 else "head" for number in range(2000)], "c.csv": ["", "x"]}
     root = write_files(tmp_path, {name: "\n".join(lines) for name, lines in files.items()})
+    small_pieces = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.execution.arrow.maxRecordsPerBatch": "99"}
 
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.execution.arrow.maxRecordsPerBatch": "99"}):
+    with overridden(spark, small_pieces):
         scanned = scan_lines(spark, root)
         lines = sorted(rows(scanned.where("line_no > 1 AND line_text <> ''")))
 

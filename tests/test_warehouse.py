@@ -45,7 +45,8 @@ def test_reports_from_stored_tables_are_as_expected(spark, built_lake, data_dir,
 
 
 @pytest.mark.parametrize(
-    "report", [periods.period_change_by_age_and_sex, trends.monthly_series, trends.annual_series, rankings.top_departments]
+    "report",
+    [periods.period_change_by_age_and_sex, trends.monthly_series, trends.annual_series, rankings.top_departments],
 )
 def test_reports_from_the_registry_view_equal_those_from_the_stage(built_lake, expected, report):
     expected.check(report(served_deaths(stored_registry_view(built_lake))), report.__name__)

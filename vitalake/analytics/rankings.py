@@ -66,9 +66,10 @@ def cause_department_matrix(deaths: DataFrame) -> DataFrame:
     """
     cells = materialize(cause_department_cells(deaths))
     names = aggregate(cells, names="sort_array(collect_set(dep_ocurrencia))").scalar()
-    causes = aggregate(cells, "gbd_nombre", cells="collect_list((dep_ocurrencia, defunciones))", total="sum(defunciones)")
+    own_cells = "collect_list((dep_ocurrencia AS name, defunciones))"
+    causes = aggregate(cells, "gbd_nombre", cells=own_cells, total="sum(defunciones)")
     # Sorting lines the counts up with the names; looking each one up would take quadratic time.
-    zeros = "transform(array_except(departamentos, cells.dep_ocurrencia), name -> (name AS dep_ocurrencia, 0L AS defunciones))"
+    zeros = "transform(array_except(departamentos, cells.name), absent -> (absent AS name, 0L AS defunciones))"
     return project(
         causes.withColumn("departamentos", names),
         "gbd_nombre",

@@ -9,7 +9,7 @@ from vitalake.functions.sql import keep_if, literal, or_else
 from vitalake.functions.text import clean, fold_accents
 from vitalake.operators.privacy import SMALLEST_PUBLIC_COUNT, flag_small_cells
 from vitalake.operators.records import best_record
-from vitalake.operators.relational import aggregate, derive, project, union_sources
+from vitalake.operators.relational import aggregate, derive, union_sources
 from vitalake.vocabulary import PRE_COVID, STUDY_WINDOW, UNKNOWN_AGE, Years
 
 _SEX = sex_name("sexo", REGISTRY_SEXES)
@@ -63,7 +63,7 @@ def age_adjusted_rate(deaths: DataFrame, population: DataFrame, covered: Years =
 
 def counted_areas(areas: DataFrame) -> DataFrame:
     """The one usable row per census area and year: the latest, then the greatest, then the first by name."""
-    named = project(areas, "area_id", "population", "ingestion_ts", anio="data_year", departamento=fold_accents(clean("department")))
+    named = derive(areas, anio="data_year", departamento=fold_accents(clean("department")))
     usable = named.where(f"departamento IS NOT NULL AND {between('population', 0, _MOST_INHABITANTS)}")
     age = "TIMESTAMP_NTZ '1970-01-01' - ingestion_ts"
     return best_record(usable, ["area_id", "anio"], [age, "-population", "departamento"])

@@ -60,7 +60,9 @@ def cause_series(deaths: DataFrame) -> DataFrame:
     counts = count_deaths(studied, _YEAR, gbd_nombre=or_else("gbd_nombre", NOT_APPLICABLE))
     groups = aggregate(counts, "gbd_nombre", by_year=f"map_from_entries(collect_list(({_YEAR}, defunciones)))")
     years = project(groups, "*", year=f"explode(sequence({STUDY_WINDOW.first}, {STUDY_WINDOW.last}))")
-    grid = project(years, fecha_anio=year_start("year"), gbd_nombre="gbd_nombre", defunciones=or_else("by_year[year]", 0))
+    grid = project(
+        years, fecha_anio=year_start("year"), gbd_nombre="gbd_nombre", defunciones=or_else("by_year[year]", 0)
+    )
     ranked = project(
         grid,
         "*",

@@ -30,9 +30,13 @@ def structural_breaks(
     )
     filled = derive(gathered, deaths=f"transform(sequence(1, {months}), month -> coalesce(by_month[month], 0))")
     squares = f"aggregate(deaths, 0D, (total, month) -> total + pow(month - defunciones / {months}, 2))"
-    splits = derive(derive(filled, squares=squares), earlier=f"explode(sequence({shortest_run}, {months - shortest_run}))")
-    summed = derive(splits, before="aggregate(slice(deaths, 1, earlier), 0L, (total, month) -> total + month)")
-    means = derive(summed, media_antes="before / earlier", media_despues=f"(defunciones - before) / ({months} - earlier)")
+    each_split = f"explode(sequence({shortest_run}, {months - shortest_run}))"
+    splits = derive(derive(filled, squares=squares), earlier=each_split)
+    means = derive(
+        derive(splits, before="aggregate(slice(deaths, 1, earlier), 0L, (total, month) -> total + month)"),
+        media_antes="before / earlier",
+        media_despues=f"(defunciones - before) / ({months} - earlier)",
+    )
     explained = f"earlier * ({months} - earlier) / {months} * pow(media_despues - media_antes, 2)"
     scored = derive(means, r2=f"try_divide({explained}, squares)")
     judged = derive(scored, is_best=f"r2 >= max(r2) OVER (PARTITION BY {', '.join(series)}) - {_EQUALLY_GOOD}")

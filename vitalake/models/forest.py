@@ -91,7 +91,8 @@ def predict(forest: DataFrame, rows: DataFrame) -> DataFrame:
     blocks_of_rows, groves_of_trees = (
         side.repartitionById(blocks * groves, "task").groupBy("task") for side in (asking, answering)
     )
-    parts = blocks_of_rows.cogroup(groves_of_trees).applyInArrow(estimate, project(keys, *FEATURE_KEY, part="double(NULL)").schema)
+    schema = project(keys, *FEATURE_KEY, part="double(NULL)").schema
+    parts = blocks_of_rows.cogroup(groves_of_trees).applyInArrow(estimate, schema)
     estimates = aggregate(parts, *FEATURE_KEY, prediccion=f"try_divide(sum(part), {count})")
     return project(rows.join(estimates, list(FEATURE_KEY), "left"), *rows.columns, "prediccion")
 
@@ -105,12 +106,14 @@ def held_out_r2(predictions: DataFrame) -> float | None:
 
 def feature_importance(forest: DataFrame, features: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` factors of a feature table with the largest share of the forest's reduction in squared error."""
-    numbers = f"zip_with(array({literals(NUMERIC_FEATURES)}), numbers, (name, levels) -> array_repeat(name, size(levels)))"
+    as_a_whole = "(name, levels) -> array_repeat(name, size(levels))"
+    numbers = f"zip_with(array({literals(NUMERIC_FEATURES)}), numbers, {as_a_whole})"
     indicators = "(name, levels) -> transform(levels, level -> concat(name, '_', level))"
     categories = f"zip_with(array({literals(CATEGORICAL_FEATURES)}), categories, {indicators})"
     gained = forest.selectExpr(f"inline(arrays_zip(flatten(concat({numbers}, {categories})), gains)) AS (factor, gain)")
     values = features.unpivot([], list(CATEGORICAL_FEATURES), "name", "level")
     factors = union_sources([gained, project(values, factor="concat(name, '_', level)", gain="0D")])
-    totals = aggregate(factors, "factor", gain="sum(gain)").withColumn("whole", aggregate(gained, whole="sum(gain)").scalar())
+    whole = aggregate(gained, whole="sum(gain)").scalar()
+    totals = aggregate(factors, "factor", gain="sum(gain)").withColumn("whole", whole)
     shares = project(totals, "factor", importancia="coalesce(try_divide(gain, whole), 0)")
     return project(top_k(shares, "factor", "importancia", k), "posicion", "factor", "importancia")

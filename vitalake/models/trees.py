@@ -90,7 +90,8 @@ def _grow(
 ) -> dict[str, np.ndarray]:
     """Split nodes, many at a time, for as long as a split saves any error. There is no limit to depth."""
     rows, width = np.flatnonzero(weights), encoding.bounds[-1]
-    level, child, value = np.zeros(2 * len(rows), np.int32), np.arange(2 * len(rows), dtype=np.int32), np.zeros(2 * len(rows))
+    child = np.arange(2 * len(rows), dtype=np.int32)
+    level, value = np.zeros_like(child), np.zeros(len(child))
     gains, size = np.zeros(width), 1
     # Each entry holds some rows, the node of each among some consecutive nodes, and those nodes.
     pending = [(rows, np.zeros(len(rows), int), np.arange(1))]
