@@ -54,9 +54,9 @@ def test_word_order_counts_and_rare_words_score_alike_when_joined(spark):
     grouped, alternating = [*topics[0], *topics[1]], itertools.chain(*zip(*topics, strict=True))
     probes = documents(spark, [(0, " ".join(grouped)), (1, " ".join(alternating)), (2, "A29 unseen a3")])
 
+    models = (fit_language_model(corpus, states=2, iterations=3, symbols=30, frequent_tokens=n) for n in (99, 40))
     carried, joined = (
-        sorted(rows(score_texts(probes, model), "doc_id", "n_known", "base_score", "score"))
-        for model in (fit_language_model(corpus, states=2, iterations=3, symbols=30, frequent_tokens=n) for n in (99, 40))
+        sorted(rows(score_texts(probes, model), "doc_id", "n_known", "base_score", "score")) for model in models
     )
 
     assert_same_rows(joined, carried)
@@ -78,10 +78,8 @@ def test_odd_rows_are_scored_one_by_one(odd_docs):
     tokens = [(doc_id, [*words_of(lowered(text)), None]) for doc_id, text, *_ in ODD_ROWS]
     counts = Counter(token for _, own in tokens for token in own)
     mass = counts.total() + 0.1 * (len(counts) + 1)
-    wanted = [
-        (doc_id, len(own), len(own), math.fsum(math.log10((counts[token] + 0.1) / mass) for token in own), True, "extra")
-        for doc_id, own in tokens
-    ]
+    logs = {token: math.log10((count + 0.1) / mass) for token, count in counts.items()}
+    wanted = [(doc_id, len(own), len(own), math.fsum(map(logs.get, own)), True, "extra") for doc_id, own in tokens]
     assert_same_rows(rows(scored, "doc_id", "n_tokens", "n_known", "base_score", "score < 0", "row"), wanted)
 
 

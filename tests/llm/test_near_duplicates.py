@@ -108,8 +108,8 @@ def test_odd_rows(spark, odd_docs):
 
     found = find_near_duplicates(docs)
 
-    wanted = [(doc_id, len(shingles_of(text)), 6 if doc_id == 7 else doc_id, doc_id != 7) for doc_id, text, *_ in ODD_ROWS]
-    assert_same_rows(rows(found), [*wanted, (9, 39_997, 5, False), (None, 76, None, True)])
+    alone = [(doc_id, len(shingles_of(text)), doc_id, True) for doc_id, text, *_ in ODD_ROWS if doc_id != 7]
+    assert_same_rows(rows(found), [*alone, (7, 76, 6, False), (9, 39_997, 5, False), (None, 76, None, True)])
 
 
 def test_an_empty_table_keeps_its_columns(no_docs):

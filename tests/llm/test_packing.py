@@ -110,7 +110,8 @@ def test_odd_rows_come_back_out_of_the_assembled_sequences(odd_docs, ids_of):
     for _, doc_id, copy, sequence, offset, length in sorted(pieces, key=lambda piece: piece[0]):
         read[doc_id, copy] += sequences[sequence][offset : offset + length]
     assert read == {(doc_id, copy): ids_of(text) for doc_id, text, *_ in ODD_ROWS for copy in range(1 + (doc_id == 6))}
-    assert all(sequences[sequence][used:] == [7] * (500 - used) for sequence, _, used in assembled if used.bit_count() > 1)
+    for sequence, _, used in assembled:
+        assert sequences[sequence][used:] == [7] * (500 - used) * (used.bit_count() > 1)
 
 
 def test_a_sequence_of_a_power_of_two_is_not_padded(spark):

@@ -19,7 +19,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = ["a@b.c", "_d", "@", ".", "1.2", "255", "256", "000", "+49 ", "(", "-", " ", "4111 1111", "11111111", "é😀", "\n"]
+FRAGMENTS = ["a@b.c", "_d", "1.2", "255", "256", "000", "+49 ", "4111 1111", "11111111", "é😀", *"@.(- \n"]
 
 
 def plain_spans(text):
@@ -28,18 +28,21 @@ def plain_spans(text):
         luhn = sum(sum(map(int, str(int(digit) << at % 2))) for at, digit in enumerate(reversed(digits)))
         if kind == "ip":
             return max(map(int, found.split("."))) <= 255
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
     matches = [(kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text or "")]
-    return sorted(((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def examples(seeds):
     """Sentences with a titled name, a local phone number, or something that only looks like either."""
     made = []
     for seed in seeds:
-        name, number = prose(-seed, 2).title(), random.Random(seed).randrange(1000, 10_000)
-        forms = [("Dr. ", name, "name"), ("", f"(555) 555-{number}", "phone"), ("", name, None), ("", str(number), None)]
+        name, number = prose(-seed, 2).title(), str(random.Random(seed).randrange(1000, 10_000))
+        forms = [("Dr. ", name, "name"), ("", f"(555) 555-{number}", "phone"), ("", name, None), ("", number, None)]
         cue, value, kind = forms[seed % 4]
         before = f"{prose(seed, seed % 7, 'abcé')} {cue}"
         spans = [Span(kind, len(before), len(before + value))._asdict()] if kind else []
@@ -77,8 +80,8 @@ def test_the_tagger_is_right_on_held_out_sentences(tagger):
 
     found = tagger.tag(held_out["text"].combine_chunks())
 
-    right = [[span._asdict() for span in got] == wanted for got, wanted in zip(found, held_out["spans"].to_pylist(), strict=True)]
-    assert sum(right) >= 0.97 * len(right)
+    wanted = [[Span(**span) for span in spans] for spans in held_out["spans"].to_pylist()]
+    assert sum(map(list.__eq__, found, wanted)) >= 0.97 * len(wanted)
 
 
 def test_masks_cover_what_rules_and_tagger_find(spark, tagger):
@@ -103,7 +106,7 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, odd_docs, no_docs, tagger):
     assert rows(find_personal_data(no_docs, tagger)) == []
 
 
-@pytest.mark.parametrize("useless", ["SELECT * FROM {labelled} WHERE false", "SELECT text, if(false, spans, NULL) AS spans FROM {labelled}"])
-def test_without_labelled_spans_only_the_rules_find_anything(spark, labelled, useless):
-    found = find_personal_data(documents(spark, [(1, "Dr. Jane Roe a@b.cd")]), train_tagger(spark.sql(useless, labelled=labelled)))
-    assert rows(found, "spans.kind") == [(["email"],)]
+def test_without_labelled_spans_only_the_rules_find_anything(spark, labelled):
+    docs = documents(spark, [(1, "Dr. Jane Roe a@b.cd")])
+    for useless in (labelled.where("false"), labelled.selectExpr("text", "if(false, spans, NULL) AS spans")):
+        assert rows(find_personal_data(docs, train_tagger(useless)), "spans.kind") == [(["email"],)]

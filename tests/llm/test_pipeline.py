@@ -84,7 +84,8 @@ def test_mixing_and_packing_on_odd_rows(spark, folder, odd_docs):
 
 def test_a_page_of_nothing_but_boilerplate_goes(spark, folder):
     docs = documents(spark, enumerate([f"{FOOTER}\n \n", f"a\n{FOOTER}", f"{FOOTER}\nb"]))
-    assert sorted(rows(corpus_pipeline.strip_boilerplate(spark, docs, folder), "doc_id", "text")) == [(1, "a"), (2, "b")]
+    stripped = corpus_pipeline.strip_boilerplate(spark, docs, folder)
+    assert sorted(rows(stripped, "doc_id", "text")) == [(1, "a"), (2, "b")]
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))

@@ -64,8 +64,8 @@ def fit_language_codes(
     language. Each is learnt whole and in two short excerpts, so that short texts are told apart
     too. The sample takes 12 bytes per document and n-gram bucket on the submitting machine.
     """
-    labelled = project(docs, lang="string(lang)", text="string(text)").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
-    labelled = derive(labelled, draw="xxhash64(text) / pow(2, 64) + 0.5")
+    usable = docs.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
+    labelled = project(usable, lang="string(lang)", text="string(text)", draw="xxhash64(text) / pow(2, 64) + 0.5")
     with scratch_scope(docs.sparkSession):
         sizes = materialize(aggregate(labelled, "lang", texts="count(DISTINCT draw)", lowest="min(draw)"))
         quota = max_documents / max(sizes.count(), 1)

@@ -47,7 +47,9 @@ class HiddenMarkovModel:
         return np.vstack([expected.states[layout.first].sum(axis=0), expected.transitions, emissions])
 
 
-def baum_welch(sequences: DataFrame, unigram: np.ndarray, *, states: int, iterations: int, seed: int) -> HiddenMarkovModel:
+def baum_welch(
+    sequences: DataFrame, unigram: np.ndarray, *, states: int, iterations: int, seed: int
+) -> HiddenMarkovModel:
     """Fit a model to all rows of ``symbols``, byte strings of :data:`SYMBOL`.
 
     ``unigram`` is each symbol's overall probability. States start as random distortions of it that
