@@ -29,7 +29,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A document goes only if the cuts leave it no word. Null texts and repeated rows stay.
     """
-    cleaned = remove_boilerplate(carry(docs, doc_id="doc_id", source="source", text="text"), "source")
+    cleaned = remove_boilerplate(carry(docs, source="source", text="text"), "source")
     staying = cleaned.where(r"n_removed_lines = 0 OR text RLIKE '\\S'")
     recounted = {"n_chars": "bigint(length(text))"} if "n_chars" in docs.columns else {}
     return release(staying, text="text", **recounted)

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame
 
 from vitalake.functions.sql import Sql, identifier
-from vitalake.llm.frames import carry, release, row_key
+from vitalake.llm.frames import carry, join_lookup, release
 from vitalake.operators.relational import aggregate, derive, project
-from vitalake.operators.sizing import broadcast_if_small, materialize, settled
+from vitalake.operators.sizing import materialize, settled
 
 _LINES = r"split(text, '\n')"
-_PADDING = r"' \t\r\u000B\u000C'"
+_BARE_LINE = r"btrim(line, ' \t\r\u000B\u000C')"
+_LINE_HASHES = f"transform(lines, line -> if({_BARE_LINE} = '', NULL, xxhash64({_BARE_LINE})))"
 
 
-def remove_boilerplate(pages: DataFrame, host: str = "host", *, max_ratio: float = 0.01, min_pages: int = 3) -> DataFrame:
+def remove_boilerplate(
+    pages: DataFrame, host: str = "host", *, max_ratio: float = 0.01, min_pages: int = 3
+) -> DataFrame:
     """Drop from ``text`` every line that more than ``max_ratio`` of its host's pages contain.
 
     A line must also stand on ``min_pages`` pages, or a small site would lose everything. Lines
@@ -22,35 +25,43 @@ def remove_boilerplate(pages: DataFrame, host: str = "host", *, max_ratio: float
     so is each repeat of a row. A page of nothing but boilerplate becomes empty. A line at exactly
     the ratio stays, and an empty table gives an empty result.
 
-    Lines are counted as hashes, with partial sums. Texts are joined by document and never by
-    host, so a large host spreads like any other.
+    Lines are counted as hashes, with partial sums. However many pages a site has, no more lines can
+    pass the ratio than ``1 / max_ratio`` of its average pages hold. So each site's list is one
+    short row, and texts are shuffled only if there are too many sites to broadcast.
     """
-    site = identifier(host)
-    key = row_key(site, "text")
-    cuts = settled(pages.sparkSession, lambda: _places_to_cut(pages, key, site, max_ratio, min_pages))
-    marked = carry(pages, page=key).join(broadcast_if_small(cuts), "page", "left")
-    split = project(marked, "payload", "cut", "payload.text").selectExpr("*", f"{_LINES} AS lines")
-    staying = "transform(array_except(sequence(0, size(lines) - 1), cut), place -> lines[place])"
+    if max_ratio <= 0:
+        raise ValueError("max_ratio must be above 0")
+    sited = carry(pages, site=f"xxhash64({identifier(host)})", text="string(text)")
+    lists = settled(pages.sparkSession, lambda: _boilerplate_lists(sited, max_ratio, min_pages))
+    joined = join_lookup(sited.drop("text"), lists, "site", rows_per_key="pages", spread="string(payload)")
+    split = derive(derive(joined, text="string(payload.text)"), lines=_LINES)
+    searchable = derive(split, hashes=_LINE_HASHES, steps=_halving_steps("boilerplate"))
+    staying = f"filter(lines, (line, place) -> NOT {_is_in_sorted('boilerplate', 'steps', 'hashes[place]')})"
     return release(
-        split,
-        text=rf"if(cut IS NULL, text, array_join({staying}, '\n'))",
+        derive(searchable, staying=staying),
+        text=r"array_join(staying, '\n')",
         n_lines="bigint(coalesce(array_size(lines), 0))",
-        n_removed_lines="bigint(coalesce(array_size(cut), 0))",
+        n_removed_lines="bigint(coalesce(array_size(lines) - array_size(staying), 0))",
     )
 
 
-def _places_to_cut(pages: DataFrame, key: Sql, site: Sql, max_ratio: float, min_pages: int) -> DataFrame:
-    """For each page with boilerplate, the numbers of those lines."""
-    trimmed = f"btrim(line, {_PADDING})"
-    hashes = f"transform({_LINES}, line -> if({trimmed} = '', NULL, xxhash64({trimmed})))"
-    hashed = materialize(project(pages, page=key, site=f"xxhash64({site})", lines=hashes))
+def _boilerplate_lists(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """For every site, its number of ``pages`` and the sorted hashes of its ``boilerplate``."""
+    on_page = project(derive(pages, lines=_LINES), "site", line=f"explode(array_distinct({_LINE_HASHES}))")
+    counts = aggregate(on_page.where("line IS NOT NULL"), "site", "line", containing="count(*)")
+    sites = materialize(aggregate(pages, "site", pages="count(*)"))
+    repeated = counts.where(f"containing >= {min_pages}")
+    with_totals = join_lookup(repeated, sites, "site", rows_per_key="pages", spread="line")
+    frequent = with_totals.where(f"containing / pages > {max_ratio}").select("site", "pages", "line")
+    with_all_sites = frequent.unionByName(sites, allowMissingColumns=True)
+    return aggregate(with_all_sites, "site", "pages", boilerplate="sort_array(collect_list(line))")
 
-    on_page = project(hashed, "site", line="explode(array_distinct(lines))").where("line IS NOT NULL")
-    repeated = aggregate(on_page, "site", "line", pages="count(*)").where(f"pages >= {min_pages}")
-    totals = materialize(aggregate(hashed, "site", total="count(*)"))
-    frequent = repeated.join(broadcast_if_small(totals), "site").where(f"pages / total > {max_ratio}")
-    boilerplate = materialize(frequent.select("site", "line"))
 
-    placed = hashed.selectExpr("page", "site", "posexplode(lines) AS (place, line)")
-    found = placed.join(broadcast_if_small(boilerplate), ["site", "line"])
-    return aggregate(found, "page", cut="collect_set(place)")
+def _halving_steps(values: Sql) -> Sql:
+    return f"transform(sequence(length(bin(size({values}))) - 1, 0), bit -> shiftleft(1, bit))"
+
+
+def _is_in_sorted(values: Sql, steps: Sql, value: Sql) -> Sql:
+    """A binary search; ``array_contains`` would take quadratic time on a long page of boilerplate."""
+    found = f"aggregate({steps}, 0, (at, step) -> if(get({values}, at + step) <= {value}, at + step, at))"
+    return f"coalesce(get({values}, {found}) = {value}, false)"

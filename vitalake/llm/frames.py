@@ -11,10 +11,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from vitalake.functions.sql import Sql, identifier
 from vitalake.llm.batches import text_portions
 from vitalake.operators.relational import aggregate, derive, project
+from vitalake.operators.sizing import is_small
 
 Measure = Callable[[pa.Array], Mapping[str, pa.Array | np.ndarray | list]]
 
 PORTION_BYTES = 1 << 20
+ROWS_PER_SALT = 256
+_SALTED_KEYS = 1024
+_MOST_SALTS = 4096
 _CELL = 4096
 
 
@@ -55,6 +59,27 @@ def annotate(docs: DataFrame, measure: Measure, schema: pa.Schema, portion_bytes
     return release(carried, **{name: f"measured.{name}" for name in schema.names})
 
 
+def join_salted(rows: DataFrame, summary: DataFrame, key: str, *, rows_per_key: Sql, spread: Sql) -> DataFrame:
+    """Join rows to a stored ``summary`` that has one row per key and knows its ``rows_per_key``.
+
+    The rows of the 1,024 heaviest keys are dealt by ``spread`` over many tasks, each with a copy of
+    the summary's row. Any other key holds less than a thousandth of the rows.
+    """
+    needed = project(summary, key, _salts=f"least(ceil({rows_per_key} / {ROWS_PER_SALT}), {_MOST_SALTS})")
+    heavy = F.broadcast(needed.where("_salts > 1").orderBy(F.desc("_salts"), key).limit(_SALTED_KEYS))
+    salts = "coalesce(_salts, 1)"
+    dealt = project(rows.join(heavy, key, "left"), *rows.columns, _salt=f"pmod(xxhash64({spread}), {salts})")
+    copied = project(summary.join(heavy, key, "left"), *summary.columns, _salt=f"explode(sequence(0, {salts} - 1))")
+    return dealt.join(copied, [key, "_salt"]).drop("_salt")
+
+
+def join_lookup(rows: DataFrame, summary: DataFrame, key: str, *, rows_per_key: Sql, spread: Sql) -> DataFrame:
+    """:func:`join_salted` for keys that are usually few: a summary that measures small is broadcast."""
+    if is_small(summary):
+        return rows.join(F.broadcast(summary), key)
+    return join_salted(rows, summary, key, rows_per_key=rows_per_key, spread=spread)
+
+
 def hash_chunk(hashed: Sql) -> Sql:
     """One of 4,096 equal, ordered ranges of a 64-bit hash, as a chunk for :func:`total_before`."""
     return f"shiftright({hashed}, 52)"
