@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vitalake.functions.sql import Sql, identifier
-from vitalake.llm.frames import carry, hash_chunk, join_intervals, release, total_before
+from vitalake.llm.frames import carry, hash_chunk, join_intervals, join_salted, release, total_before
 from vitalake.llm.trees import BalancedTree
 from vitalake.operators.relational import aggregate, project
-from vitalake.operators.sizing import broadcast_if_small, materialize, settled
+from vitalake.operators.sizing import materialize, settled
 
 Histogram = Sequence[tuple[int, int]]
 
@@ -50,17 +50,18 @@ def assign_shards(
     members = carry(rows, unit=f"struct({identifier(group)})", size=f"greatest(bigint({identifier(size)}), 0)")
 
     def place_groups() -> DataFrame:
-        totals = aggregate(members, "unit", total="greatest(sum(size), 1)")
-        groups = materialize(project(totals, "unit", size=_rounded_up("total")))
+        totals = aggregate(members, "unit", total="greatest(sum(size), 1)", members="count(*)")
+        groups = materialize(project(totals, "unit", "members", size=_rounded_up("total")))
         histogram = [tuple(row) for row in groups.groupBy("size").count().collect()]
         runs = best_fit_decreasing(histogram, capacity) if capacity else fit_into(histogram, shards)
         schema = pa.schema(dict.fromkeys(Run._fields, pa.int64()))
         plan = rows.sparkSession.createDataFrame(pa.Table.from_pylist([run._asdict() for run in runs], schema))
         ranked = total_before(groups, "rank", "1", within="size", chunk=hash_chunk("xxhash64(unit)"), order="unit")
-        return join_intervals(ranked, plan, "rank", ["size"]).select("unit", "shard")
+        return join_intervals(ranked, plan, "rank", ["size"]).select("unit", "members", "shard")
 
     placed = settled(rows.sparkSession, place_groups)
-    return release(members.join(broadcast_if_small(placed), "unit"), shard="int(shard)")
+    sharded = join_salted(members, placed, "unit", rows_per_key="members", spread="string(payload)")
+    return release(sharded, shard="int(shard)")
 
 
 def number_slots(sharded: DataFrame, key: str = "doc_id", *, seed: int = 0) -> DataFrame:
