@@ -17,7 +17,8 @@ def reshared(sizes, volume=1.5, max_epochs=2):
     weights, targets = {source: (3, 1, 2)[at % 3] for at, source in enumerate(order)}, {}
     while weights:
         share = (volume * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
-        full = {source: max_epochs * sizes[source] for source in weights if share * weights[source] > max_epochs * sizes[source]}
+        caps = {source: max_epochs * sizes[source] for source in weights}
+        full = {source: cap for source, cap in caps.items() if share * weights[source] > cap}
         targets |= full or {source: share * weight for source, weight in weights.items()}
         weights = {source: weight for source, weight in weights.items() if source not in targets}
     return targets
@@ -26,14 +27,16 @@ def reshared(sizes, volume=1.5, max_epochs=2):
 def test_the_query_takes_each_target_to_the_word(spark, data_dir, expected):
     result = rows(source_mix(spark, data_dir))
 
-    assert_same_rows([(*row[:2], row[5]) for row in result], expected.select("doc_id, len(words), source", "document_words"))
+    counted = expected.select("doc_id, len(words), source", "document_words")
+    assert_same_rows([(*row[:2], row[5]) for row in result], counted)
     sizes, taken = Counter(), Counter()
     for _, size, _, _, words, source in result:
         sizes[source] += size
         taken[source] += words
         assert 0 <= words <= 2 * size
     targets = reshared(sizes)
-    assert_same_rows({(row[5], row[2], row[3]) for row in result}, [(name, sizes[name], float(targets[name])) for name in sizes])
+    wanted = [(source, size, float(targets[source])) for source, size in sizes.items()]
+    assert_same_rows({(row[5], row[2], row[3]) for row in result}, wanted)
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
 
 
@@ -50,7 +53,8 @@ def test_every_stretch_of_the_schedule_has_nearly_the_weights(spark):
 
 
 def test_blocks_are_full_and_do_not_depend_on_partitioning(spark):
-    docs = documents(spark, [(at, prose(at, at % 50), None, "ab"[at % 4 == 0]) for at in range(120)] + [(120, "x", None, "c")])
+    weighted = [(at, prose(at, at % 50), None, "ab"[at % 4 == 0]) for at in range(120)]
+    docs = documents(spark, [*weighted, (120, "x", None, "c")])
 
     def mix(table):
         sized = mixing.measure_documents(table)
@@ -73,6 +77,7 @@ def test_blocks_are_full_and_do_not_depend_on_partitioning(spark):
     assert mix(docs.repartition(3)) == runs
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_odd_rows_are_mixed_once_each(odd_docs):
     targets, taken = plan_mix(odd_docs)
 

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from vitalake.llm.frames import carry, hash_chunk, join_intervals, release, row_key, total_before
+from vitalake.functions.sql import literal, literals
+from vitalake.llm.frames import carry, hash_chunk, join_intervals, join_lookup, release, total_before
+from vitalake.operators.ordering import assign_surrogate_key
 from vitalake.operators.relational import aggregate, derive, project
-from vitalake.operators.sizing import broadcast_if_small, materialize
+from vitalake.operators.sizing import materialize
 
-_KEY = row_key("source", "text")
+# A join key that is never null, and that only repeats of a row share.
+_KEY = "named_struct('doc_id', doc_id, 'digest', xxhash64(source, text))"
+_STREAM = "xxhash64(source)"
 _SLOTS_PER_CHUNK = 1 << 16
 
 
@@ -21,29 +25,39 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
 def cyclic_weights(sized: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
     """Deal the weights of ``cycle`` in turn to the sources, in code point order with null last."""
-    turn = f"(row_number() OVER (ORDER BY source NULLS LAST) - 1) % {len(cycle)}"
-    return derive(sized.select("source").distinct(), weight=f"array({', '.join(map(str, cycle))})[{turn}]")
+    sources = project(sized, "source", last="source IS NULL").distinct()
+    numbered = assign_surrogate_key(sources, "turn", ["last", "source"])
+    return project(numbered, "source", weight=f"array({literals(cycle)})[(turn - 1) % {len(cycle)}]")
 
 
 def source_targets(sized: DataFrame, weights: DataFrame, *, volume: float = 1.0, max_epochs: float = 1.0) -> DataFrame:
-    """Share ``volume`` times all words among the sources: ``source``, ``source_size``, ``target``.
+    """Share ``volume`` times all words among the sources: ``source``, ``documents``, ``source_size``, ``target``.
 
     A target stops at ``max_epochs`` times its source's size, and the excess is shared again by
     ``weight``. Null is a source like any other. One without a positive weight gets nothing, and
-    weights given twice add up. The windows here run over one row per source.
+    weights given twice add up.
     """
-    sizes = project(sized, "source", "size", weight="0D")
-    stated = project(weights, "source", size="0L", weight="greatest(double(weight), 0D)")
-    sources = aggregate(sizes.unionByName(stated), "source", source_size="sum(size)", weight="sum(weight)")
-    capped = derive(sources, cap=f"if(weight > 0, source_size * double({max_epochs}), 0)")
+    sizes = project(sized, "source", documents="1L", source_size="size", weight="0D")
+    stated = project(weights, "source", documents="0L", source_size="0L", weight="greatest(double(weight), 0D)")
+    sums = {column: f"sum({column})" for column in ("documents", "source_size", "weight")}
+    sources = materialize(aggregate(sizes.unionByName(stated), "source", **sums))
+    cap = f"source_size * double({max_epochs})"
 
-    # Sources fill up in the order of cap per weight. Supposing that just those before a source are
-    # full gives a number of words per weight that is never too high, and is right for one of them.
-    order = "ORDER BY try_divide(cap, weight), source ROWS"
-    left = f"double({volume}) * sum(source_size) OVER () - (sum(cap) OVER ({order} UNBOUNDED PRECEDING) - cap)"
-    open_weight = f"sum(weight) OVER () - (sum(weight) OVER ({order} UNBOUNDED PRECEDING) - weight)"
-    levelled = derive(capped, level=f"try_divide({left}, {open_weight})")
-    return materialize(project(levelled, "source", "source_size", target="least(cap, weight * max(level) OVER ())"))
+    # Each pass gives the full sources their caps and the others the rest, until no more fill up.
+    level = 0.0
+    while True:
+        is_full = f"weight * {literal(level)} >= {cap}"
+        left = f"double({volume}) * sum(source_size) - sum(if({is_full}, {cap}, 0))"
+        raised = aggregate(sources, level=f"try_divide({left}, sum(if({is_full}, 0, weight)))").first().level
+        if raised is None or raised <= level:
+            return derive(sources, target=f"least({cap}, weight * {literal(level)})").drop("weight")
+        level = raised
+
+
+def with_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add to measured documents their source's figures, and its hash as a ``stream`` that is never null."""
+    by_stream = derive(targets, stream=_STREAM).drop("source")
+    return join_lookup(derive(rows, stream=_STREAM), by_stream, "stream", rows_per_key="documents", spread="key")
 
 
 def schedule_mix(sized: DataFrame, targets: DataFrame, *, block_words: int = 2048, seed: int = 0) -> DataFrame:
@@ -56,12 +70,10 @@ def schedule_mix(sized: DataFrame, targets: DataFrame, *, block_words: int = 204
     Documents without words take no part, and an empty table gives an empty mix. The result depends
     on the rows and the ``seed`` alone, not on their order or partitioning.
     """
-    plan = derive(targets, stream="xxhash64(source)", words="bigint(round(target))").where("words > 0")
-    slots = source_slots(project(plan, "stream", blocks=f"(words + {block_words - 1}) DIV {block_words}"))
+    words = "bigint(round(target))"
+    slots = source_slots(project(targets, stream=_STREAM, blocks=f"({words} + {block_words - 1}) DIV {block_words}"))
 
-    planned = derive(sized.where("size > 0"), stream="xxhash64(source)").join(
-        broadcast_if_small(plan.select("stream", "source_size", "words")), "stream"
-    )
+    planned = derive(with_targets(sized, targets), words=words).where("size > 0 AND words > 0")
     epochs = derive(planned, epoch="explode(sequence(0, (words - 1) DIV source_size))")
     laid_out = total_before(
         derive(epochs, draw=f"xxhash64({seed}, epoch, key)"),
@@ -90,8 +102,9 @@ def source_slots(streams: DataFrame) -> DataFrame:
     der Corput point, its number with the bits reversed. Up to a power of two these points hit each
     place once, so all counts are exact. Slots whose points fall past the last stream are unused.
     """
-    line = derive(streams, high="sum(blocks) OVER (ORDER BY stream)")
-    line = materialize(project(line, "stream", "high", low="high - blocks"))
+    shares = derive(streams, line="0")
+    shares = total_before(shares, "low", "blocks", within="line", chunk=hash_chunk("stream"), order="stream")
+    line = materialize(project(shares, "stream", "low", high="low + blocks"))
     bits = max(1, (aggregate(line, total="coalesce(max(high), 1)").first().total - 1).bit_length())
     reversed_bits = f"bigint(conv(reverse(lpad(bin(id), {bits}, '0')), 2, 10))"
     points = project(streams.sparkSession.range(1 << bits), slot="id", point=reversed_bits)

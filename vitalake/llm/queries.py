@@ -17,7 +17,7 @@ from vitalake.llm.personal_data import RULE_KINDS, find_personal_data, train_tag
 from vitalake.llm.quality import COUNTS, fit_quality_model, judge_quality
 from vitalake.llm.sharding import assign_shards, number_slots
 from vitalake.operators.relational import derive, project
-from vitalake.operators.sizing import broadcast_if_small, materialize
+from vitalake.operators.sizing import materialize
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -69,9 +69,7 @@ def plan_mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the mix takes from each document, beside its source's size and target."""
     targets, taken = plan_mix(read_table(spark, folder, "documents"))
-    by_source = broadcast_if_small(derive(targets, source="struct(source)"))
-    joined = derive(taken, source="struct(source)").join(by_source, "source")
-    return joined.select("doc_id", "size", "source_size", "target", "taken", "source.source")
+    return mixing.with_targets(taken, targets).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
