@@ -36,11 +36,6 @@ def release(df: DataFrame, /, **results: Sql) -> DataFrame:
     return project(df, **columns | results)
 
 
-def row_key(*content: Sql) -> Sql:
-    """A join key that is never null and that only repeats of a document's row share."""
-    return f"named_struct('doc_id', doc_id, 'digest', xxhash64({', '.join(content)}))"
-
-
 def annotate(docs: DataFrame, measure: Measure, schema: pa.Schema, portion_bytes: int = PORTION_BYTES) -> DataFrame:
     """Add the columns of ``schema``, which ``measure`` computes from an array of whole texts.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from vitalake.functions.sql import Sql
 from vitalake.llm.batches import as_lists
 from vitalake.llm.components import EDGE_SCHEMA, connected_components, spanning_stars
-from vitalake.llm.frames import annotate, carry, release, row_key
+from vitalake.llm.frames import annotate, carry, join_salted, release
 from vitalake.llm.minhash import SKETCH, ForestSettings, has_likely_partner, shingle_sets, similar_pairs, sketch
 from vitalake.operators.relational import aggregate, derive, project
 from vitalake.operators.sizing import broadcast_if_small, materialize, settled
@@ -25,7 +25,7 @@ from vitalake.operators.sizing import broadcast_if_small, materialize, settled
 # Below its root, a text's path through a tree is this many signature bytes, read as one integer.
 _PATH_DEPTH = 7
 # A larger region is sorted in random parts of about this size, so that no task holds it whole.
-_PART_MEMBERS = 1024
+_PART_MEMBERS = 256
 _TILE = ("root", "low", "high")
 
 
@@ -44,14 +44,14 @@ def find_near_duplicates(docs: DataFrame, settings: ForestSettings = ForestSetti
 def drop_near_duplicates(docs: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """The rows of ``docs`` that :func:`find_near_duplicates` keeps; a repeated row stays once."""
     copies = find_near_duplicates(docs, settings).where("NOT kept").select("doc_id")
-    staying = carry(docs, doc_id="doc_id", key=row_key("text")).join(broadcast_if_small(copies), "doc_id", "anti")
-    return release(staying.dropDuplicates(["doc_id", "key"]))
+    staying = carry(docs, doc_id="doc_id", digest="xxhash64(text)").join(copies, "doc_id", "anti")
+    return release(staying.dropDuplicates(["doc_id", "digest"]))
 
 
 def _label_documents(docs: DataFrame, settings: ForestSettings) -> DataFrame:
     sketches = materialize(annotate(docs, lambda texts: sketch(texts, settings), SKETCH).drop("text"))
     linkable = "size > 0 AND doc_id IS NOT NULL"
-    texts = materialize(aggregate(sketches.where(linkable), *SKETCH.names, doc_id="min(doc_id)"))
+    texts = materialize(aggregate(sketches.where(linkable), *SKETCH.names, doc_id="min(doc_id)", copies="count(*)"))
 
     branches = _shared_branches(texts, settings)
     sets = _full_sets(docs, branches, settings)
@@ -63,19 +63,24 @@ def _label_documents(docs: DataFrame, settings: ForestSettings) -> DataFrame:
         further = _search_tiles(_tiles(hopeful, texts, settings), sets, settings)
         parents = connected_components(parents.unionByName(further), settings.edges_per_task)
 
-    classes = materialize(_with_component(texts.select("fingerprint", "doc_id"), parents).drop("doc_id"))
-    linked = sketches.where(linkable).join(broadcast_if_small(classes), "fingerprint")
-    labelled = linked.unionByName(derive(sketches.where(f"NOT ({linkable})"), component="doc_id"))
+    classes = materialize(_with_component(texts.select("fingerprint", "copies", "doc_id"), parents).drop("doc_id"))
+    linked = join_salted(sketches.where(linkable), classes, "fingerprint", rows_per_key="copies", spread="doc_id")
+    labelled = linked.drop("copies").unionByName(derive(sketches.where(f"NOT ({linkable})"), component="doc_id"))
     return project(labelled, "doc_id", n_shingles="size", component_id="component", kept="doc_id <=> component")
 
 
-def _lookup(df: DataFrame) -> DataFrame:
-    """A join side that is broadcast if it is small, and else lets Spark split the other side's hot keys."""
-    return broadcast_if_small(materialize(df))
+def _with_region(rows: DataFrame, regions: DataFrame) -> DataFrame:
+    """Add the figures of each row's region, which include its number of ``members``."""
+    return join_salted(rows, materialize(regions), "root", rows_per_key="members", spread="doc_id")
+
+
+def _named_in(wide: DataFrame, rows: DataFrame) -> DataFrame:
+    """The wide rows whose id occurs in ``rows``. They stay in place if those ids measure small."""
+    return wide.join(broadcast_if_small(materialize(rows.select("doc_id").distinct())), "doc_id", "semi")
 
 
 def _with_component(rows: DataFrame, parents: DataFrame) -> DataFrame:
-    joined = rows.join(broadcast_if_small(parents.withColumnRenamed("node", "doc_id")), "doc_id", "left")
+    joined = rows.join(parents.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return project(joined, *rows.columns, component="coalesce(parent, doc_id)")
 
 
@@ -84,15 +89,14 @@ def _shared_branches(texts: DataFrame, settings: ForestSettings) -> DataFrame:
     entries = texts.selectExpr("doc_id", "size", "signature", "posexplode(roots) AS (tree, root)")
     regions = aggregate(entries, "root", members="count(*)").where("members > 1")
     below_root = f"substring(concat(signature, signature), (tree + 1) * {settings.root_depth} + 1, {_PATH_DEPTH})"
-    shared = project(entries, "root", "tree", "doc_id", "size", path=below_root).join(_lookup(regions), "root")
+    shared = _with_region(project(entries, "root", "tree", "doc_id", "size", path=below_root), regions)
     return materialize(derive(shared, path="bigint(conv(hex(path), 16, 10))"))
 
 
 def _full_sets(docs: DataFrame, branches: DataFrame, settings: ForestSettings) -> DataFrame:
     """The shingles of just those texts that have company in some tree."""
-    wanted = docs.join(_lookup(branches.select("doc_id").distinct()), "doc_id", "semi").distinct()
     shingled = annotate(
-        wanted,
+        _named_in(docs, branches).distinct(),
         lambda texts: {"shingles": as_lists(*shingle_sets(texts, settings.shingle_words))},
         pa.schema({"shingles": pa.list_(pa.int64())}),
     )
@@ -133,9 +137,9 @@ def _confirm(pairs: DataFrame, sets: DataFrame, settings: ForestSettings) -> Dat
 
 def _undecided(branches: DataFrame, parents: DataFrame, settings: ForestSettings) -> DataFrame:
     """The members of regions that are larger than a leaf and still hold several components."""
-    crowded = _with_component(branches.where(f"members > {settings.leaf_size}").drop("members", "path"), parents)
-    regions = aggregate(crowded, "root", smallest="min(size)", divided="min(component) < max(component)")
-    return materialize(crowded.join(_lookup(regions.where("divided").drop("divided")), "root"))
+    crowded = _with_component(branches.where(f"members > {settings.leaf_size}").drop("path"), parents)
+    regions = aggregate(crowded, "root", "members", smallest="min(size)", divided="min(component) < max(component)")
+    return materialize(_with_region(crowded.drop("members"), regions.where("divided")))
 
 
 def _without_loners(members: DataFrame, sets: DataFrame, settings: ForestSettings) -> DataFrame:
@@ -143,11 +147,10 @@ def _without_loners(members: DataFrame, sets: DataFrame, settings: ForestSetting
 
     This settles, in linear time, the many variants of a template that each differ in their own way.
     """
-    involved = sets.join(_lookup(members.select("doc_id").distinct()), "doc_id", "semi")
-    held = project(involved, "doc_id", shingle="explode(shingles)")
+    held = project(_named_in(sets, members), "doc_id", shingle="explode(shingles)")
     holders = aggregate(held, "shingle", holders="count(*)", doc_id="min(doc_id)")
     own = aggregate(holders.where("holders = 1"), "doc_id", own="count(*)")
-    bounded = derive(members.join(_lookup(own), "doc_id", "left"), common="size - coalesce(own, 0)")
+    bounded = derive(members.join(own, "doc_id", "left"), common="size - coalesce(own, 0)")
     hopeful = bounded.where(f"100 * common >= {settings.percent} * (size + greatest(smallest - common, 0))")
     return materialize(hopeful.select("root", "tree", "doc_id", "size", "component"))
 
@@ -168,14 +171,15 @@ def _tiles(members: DataFrame, texts: DataFrame, settings: ForestSettings) -> Da
     plan = project(
         regions.where("members > main.members"),
         "root",
+        "members",
         main_component="main.component",
         main_blocks=blocks("main.members", "main.shingles"),
         open_blocks=blocks("members - main.members", "shingles - main.shingles"),
     )
-    signed = texts.select("doc_id", "roots", "signature").join(broadcast_if_small(members), "doc_id")
+    signed = texts.select("doc_id", "roots", "signature").join(members, "doc_id")
     in_main, draw = "component = main_component", "xxhash64(doc_id)"
     dealt = derive(
-        signed.join(_lookup(plan), "root"),
+        _with_region(signed, plan),
         block=f"if({in_main}, open_blocks + pmod({draw}, main_blocks), pmod({draw}, open_blocks))",
         other=f"explode(sequence(0, open_blocks - 1 + if({in_main}, 0, main_blocks)))",
     )
@@ -195,4 +199,4 @@ def _search_tiles(tiles: DataFrame, sets: DataFrame, settings: ForestSettings) -
         return spanning_stars(*similar_pairs(tile["shingles"].combine_chunks(), tile["component"].to_numpy(), percent))
 
     screened = tiles.groupBy(*_TILE).applyInArrow(screen, tiles.select(needed).schema)
-    return sets.join(_lookup(screened), "doc_id").groupBy(*_TILE).applyInArrow(link, EDGE_SCHEMA)
+    return sets.join(screened, "doc_id").groupBy(*_TILE).applyInArrow(link, EDGE_SCHEMA)
