@@ -39,7 +39,7 @@ class ForestSettings:
     root_depth: int = 5
     miss: float = 1e-6
     leaf_size: int = 6
-    block_members: int = 256
+    block_members: int = 128
     block_shingles: int = 250_000
     edges_per_task: int = 1_000_000
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from vitalake.functions.sql import Sql
 from vitalake.llm.batches import as_lists
 from vitalake.llm.components import EDGE_SCHEMA, connected_components, spanning_stars
-from vitalake.llm.frames import annotate, carry, join_salted, release
+from vitalake.llm.frames import annotate, carry, join_lookup, join_salted, release
 from vitalake.llm.minhash import SKETCH, ForestSettings, has_likely_partner, shingle_sets, similar_pairs, sketch
 from vitalake.operators.relational import aggregate, derive, project
 from vitalake.operators.sizing import broadcast_if_small, materialize, settled
@@ -71,7 +71,7 @@ def _label_documents(docs: DataFrame, settings: ForestSettings) -> DataFrame:
 
 def _with_region(rows: DataFrame, regions: DataFrame) -> DataFrame:
     """Add the figures of each row's region, which include its number of ``members``."""
-    return join_salted(rows, materialize(regions), "root", rows_per_key="members", spread="doc_id")
+    return join_lookup(rows, materialize(regions), "root", rows_per_key="members", spread="doc_id")
 
 
 def _named_in(wide: DataFrame, rows: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def _tiles(members: DataFrame, texts: DataFrame, settings: ForestSettings) -> Da
         main_blocks=blocks("main.members", "main.shingles"),
         open_blocks=blocks("members - main.members", "shingles - main.shingles"),
     )
-    signed = texts.select("doc_id", "roots", "signature").join(members, "doc_id")
+    signed = texts.select("doc_id", "roots", "signature").join(broadcast_if_small(members), "doc_id")
     in_main, draw = "component = main_component", "xxhash64(doc_id)"
     dealt = derive(
         _with_region(signed, plan),
@@ -199,4 +199,5 @@ def _search_tiles(tiles: DataFrame, sets: DataFrame, settings: ForestSettings) -
         return spanning_stars(*similar_pairs(tile["shingles"].combine_chunks(), tile["component"].to_numpy(), percent))
 
     screened = tiles.groupBy(*_TILE).applyInArrow(screen, tiles.select(needed).schema)
-    return sets.join(screened, "doc_id").groupBy(*_TILE).applyInArrow(link, EDGE_SCHEMA)
+    with_sets = sets.join(broadcast_if_small(materialize(screened)), "doc_id")
+    return with_sets.groupBy(*_TILE).applyInArrow(link, EDGE_SCHEMA)
