@@ -11,6 +11,7 @@ from hypothesis import given
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, lowered, prose, words_of
 from tests.llm.test_batches import TEXTS, quickly
 from tests.support import assert_same_rows, frame, nothing_is_small, rows
+from vitalake.llm import near_duplicates
 from vitalake.llm.components import connected_components
 from vitalake.llm.minhash import ForestSettings, shingle_sets, sketch
 from vitalake.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -91,6 +92,19 @@ def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark):
     assert_same_rows(rows(found), brute_force(texts, 85))
 
 
+def test_variants_that_are_near_their_template_only_need_no_tiles(spark, monkeypatch):
+    chance, template, searched = random.Random(1), prose(4, 150), []
+    texts = [edited(template, chance.sample(range(4, 146, 5), 2 + at % 2), f"own{at}") for at in range(400)]
+    texts.append(template)
+    search = near_duplicates._search_tiles
+    monkeypatch.setattr(near_duplicates, "_search_tiles", lambda *args: searched.extend(rows(args[0])) or search(*args))
+
+    found = find_near_duplicates(documents(spark, enumerate(texts)), ForestSettings(percent=85, block_members=40))
+
+    assert_same_rows(rows(found), brute_force(texts, 85))
+    assert searched == []
+
+
 def test_components_of_chains_and_stars_over_many_tasks(spark):
     nodes = random.Random(0).sample(range(-500, 500), 300)
     links = [*itertools.pairwise(nodes[:60]), *((999, node) for node in nodes[60:200]), (nodes[0], nodes[0])]

@@ -21,9 +21,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
     stored, so lineage stays short and a lost executor costs one step.
     """
     oriented = project(edges, node="greatest(node, parent)", parent="least(node, parent)")
-    edges = materialize(oriented)
+    edges, dealt_by = materialize(oriented), ["node", "parent"]
     while (tasks := math.ceil(edges.count() / edges_per_task)) > 1:
-        stars = materialize(edges.repartition(tasks, "node").mapInArrow(_contract, EDGE_SCHEMA))
+        stars = materialize(edges.repartition(tasks, *dealt_by).mapInArrow(_contract, EDGE_SCHEMA))
+        # A node is now left with one edge per task at most, so from here on its edges can meet.
+        dealt_by = ["node"]
         parents = aggregate(stars, "node", above="min(parent)", forked="min(parent) < max(parent)")
         parents = materialize(parents.withColumnRenamed("node", "parent"))
         lifted = stars.join(parents, "parent", "left")

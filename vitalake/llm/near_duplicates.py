@@ -7,8 +7,10 @@ order. Texts that share a tree's first hashes, its *root*, form a *region*.
 2. Within a region, a text's candidates are its neighbours by longest common prefix, at the depth
    where at most ``leaf_size`` texts remain. That is a few per text and tree, and all pairs only
    in a region no larger than a leaf. They are confirmed on the full sets.
-3. Neighbours join most of a crowded region into one component. What they leave apart is searched
-   in full, in tiles of bounded size that return only the links which join components.
+3. Neighbours join most of a crowded region into one component. Of the texts that they leave apart,
+   those too singular to have a near copy are set aside, and the others try the region's hub.
+4. Whatever is still apart is searched in full, in tiles of bounded size that return only the links
+   which join components. So no step caps a text's partners.
 """
 
 import pyarrow as pa
@@ -55,11 +57,15 @@ def _label_documents(docs: DataFrame, settings: ForestSettings) -> DataFrame:
 
     branches = _shared_branches(texts, settings)
     sets = _full_sets(docs, branches, settings)
-    links = _confirm(_neighbours(branches, settings), sets, settings)
-    parents = connected_components(links, settings.edges_per_task)
+    neighbours = _neighbours(branches, settings).join(project(sets, parent="doc_id", theirs="shingles"), "parent")
+    parents = connected_components(_confirm(_with_own_set(neighbours, sets), settings), settings.edges_per_task)
     undecided = _undecided(branches, parents, settings)
     if not undecided.isEmpty():
         hopeful = _without_loners(undecided, sets, settings)
+        if not (spokes := _spokes(hopeful, settings)).isEmpty():
+            to_hubs = _confirm(_with_both_sets(spokes, sets), settings)
+            parents = connected_components(parents.unionByName(to_hubs), settings.edges_per_task)
+            hopeful = materialize(_with_component(hopeful.drop("component"), parents))
         further = _search_tiles(_tiles(hopeful, texts, settings), sets, settings)
         parents = connected_components(parents.unionByName(further), settings.edges_per_task)
 
@@ -128,11 +134,22 @@ def _neighbours(branches: DataFrame, settings: ForestSettings) -> DataFrame:
     return project(pairs, node="greatest(doc_id, other.doc_id)", parent="least(doc_id, other.doc_id)").distinct()
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, settings: ForestSettings) -> DataFrame:
-    ours, theirs = project(sets, node="doc_id", ours="shingles"), project(sets, parent="doc_id", theirs="shingles")
+def _with_own_set(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    return pairs.join(project(sets, node="doc_id", ours="shingles"), "node")
+
+
+def _with_both_sets(spokes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Unlike a neighbour, a hub may be the partner of a great many texts."""
+    partners = aggregate(spokes, "parent", partners="count(*)")
+    hubs = materialize(partners.join(project(sets, parent="doc_id", theirs="shingles"), "parent"))
+    return join_lookup(_with_own_set(spokes, sets), hubs, "parent", rows_per_key="partners", spread="node")
+
+
+def _confirm(pairs: DataFrame, settings: ForestSettings) -> DataFrame:
+    """The pairs whose full sets, ``ours`` and ``theirs``, reach the similarity."""
     common = "bigint(size(array_intersect(ours, theirs)))"
     similar = f"{100 + settings.percent} * {common} >= {settings.percent} * (bigint(size(ours)) + size(theirs))"
-    return pairs.join(ours, "node").join(theirs, "parent").where(similar).select("node", "parent")
+    return pairs.where(similar).select("node", "parent")
 
 
 def _undecided(branches: DataFrame, parents: DataFrame, settings: ForestSettings) -> DataFrame:
@@ -150,9 +167,20 @@ def _without_loners(members: DataFrame, sets: DataFrame, settings: ForestSetting
     held = project(_named_in(sets, members), "doc_id", shingle="explode(shingles)")
     holders = aggregate(held, "shingle", holders="count(*)", doc_id="min(doc_id)")
     own = aggregate(holders.where("holders = 1"), "doc_id", own="count(*)")
-    bounded = derive(members.join(own, "doc_id", "left"), common="size - coalesce(own, 0)")
+    bounded = derive(members.join(own, "doc_id", "left").fillna({"own": 0}), common="size - own")
     hopeful = bounded.where(f"100 * common >= {settings.percent} * (size + greatest(smallest - common, 0))")
-    return materialize(hopeful.select("root", "tree", "doc_id", "size", "component"))
+    return materialize(hopeful.select("root", "tree", "doc_id", "size", "own", "component"))
+
+
+def _spokes(members: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Pair the outsiders of each region larger than a block with its hub, the text with the least of its own.
+
+    Variants that are near their template but not near each other are then joined in linear time.
+    """
+    regions = aggregate(members, "root", members="count(*)", hub="min(struct(own, doc_id, component))")
+    outsiders = _with_region(members, regions.where(f"members > {settings.block_members}"))
+    pairs = project(outsiders.where("component != hub.component"), node="doc_id", parent="hub.doc_id")
+    return materialize(pairs.distinct())
 
 
 def _tiles(members: DataFrame, texts: DataFrame, settings: ForestSettings) -> DataFrame:
