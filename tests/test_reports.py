@@ -29,6 +29,20 @@ def test_a_period_without_deaths_has_no_relative_change_and_no_shares(spark):
     assert_same_rows(rows(periods.cause_share_shift(deaths)), wanted)
 
 
+def test_sites_and_care_each_share_all_deaths_of_a_period(spark):
+    sites, care = ["Hospital", "Hospital", "Domicilio"], ["Médica", None, None]
+    deaths = frame(spark, anio_ocurrencia=[2019, 2020, 2021], tipo_ocurrencia=sites, asistencia_medica=care)
+
+    shifts = dict(rows(periods.care_setting_shift(deaths), "valor", "shift_points"))
+
+    assert shifts == {"Hospital": -50, "Domicilio": 50, "Médica": -100, "Desconocido": 100}
+
+
+def test_old_and_unknown_ages_lose_no_years(spark):
+    deaths = frame(spark, anio_ocurrencia=[2019, 2019, 2020, 2020, 2025], edad=[60, 90, 0, None, 1], gbd_nombre="aaaaa")
+    assert rows(periods.years_of_life_lost(deaths)) == [("a", 1, 10, 70, 60, 600.0)]
+
+
 def test_unmapped_deaths_count_for_a_department_but_never_lead_it(spark):
     deaths = frame(
         spark,

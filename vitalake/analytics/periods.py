@@ -8,8 +8,9 @@ from vitalake.functions.numbers import between, percent
 from vitalake.functions.sql import Sql, or_else
 from vitalake.functions.text import fold_accents
 from vitalake.operators.relational import aggregate, derive, project
-from vitalake.vocabulary import NOT_APPLICABLE, POST_COVID, PRE_COVID, STUDY_WINDOW
+from vitalake.vocabulary import NOT_APPLICABLE, POST_COVID, PRE_COVID, STUDY_WINDOW, UNKNOWN
 
+PREMATURE_BEFORE = 70
 _PERIODS = {"pre": PRE_COVID, "post": POST_COVID}
 
 
@@ -27,6 +28,14 @@ def _with_change(totals: DataFrame, name: str) -> DataFrame:
     return derive(totals, diferencia=difference, variacion_pct=percent(difference, f"{name}_pre"))
 
 
+def _with_share_shift(totals: DataFrame, window: Sql = "") -> DataFrame:
+    shares = {
+        f"share_{period}_pct": percent(f"defunciones_{period}", f"sum(defunciones_{period}) OVER ({window})")
+        for period in _PERIODS
+    }
+    return derive(derive(totals, **shares), shift_points="share_post_pct - share_pre_pct")
+
+
 def period_totals(deaths: DataFrame, /, **groups: Sql) -> DataFrame:
     """Registered deaths of each period, overall or by the given named expressions."""
     studied = deaths.where(between("anio_ocurrencia", *STUDY_WINDOW))
@@ -55,12 +64,39 @@ def cause_share_shift(deaths: DataFrame) -> DataFrame:
 
     The window runs over one row per cause group, of which the crosswalk allows at most 2,600.
     """
-    totals = period_totals(deaths, gbd_nombre=or_else("gbd_nombre", NOT_APPLICABLE))
-    shares = {
-        f"share_{period}_pct": percent(f"defunciones_{period}", f"sum(defunciones_{period}) OVER ()")
-        for period in _PERIODS
-    }
-    return derive(derive(totals, **shares), shift_points="share_post_pct - share_pre_pct")
+    return _with_share_shift(period_totals(deaths, gbd_nombre=or_else("gbd_nombre", NOT_APPLICABLE)))
+
+
+def care_setting_shift(deaths: DataFrame) -> DataFrame:
+    """Where people died and what care they had received, as shares of either period's deaths.
+
+    A shift from hospitals to homes shows care that did not reach them. ``aspecto`` is ``sitio`` or
+    ``asistencia``; within each, unknown values count too and the shares add up to 100.
+    """
+    settings = project(
+        deaths,
+        "anio_ocurrencia",
+        sitio=or_else("tipo_ocurrencia", UNKNOWN),
+        asistencia=or_else("asistencia_medica", UNKNOWN),
+    )
+    long = settings.unpivot("anio_ocurrencia", ["sitio", "asistencia"], "aspecto", "valor")
+    return _with_share_shift(period_totals(long, aspecto="aspecto", valor="valor"), "PARTITION BY aspecto")
+
+
+def years_of_life_lost(deaths: DataFrame, before_age: int = PREMATURE_BEFORE) -> DataFrame:
+    """Each cause group's years of potential life lost before an age, in either period, and their change.
+
+    Unlike a count, this weighs the causes that kill the young. Deaths of unknown age add no years
+    and are counted in ``sin_edad``.
+    """
+    losses = project(
+        deaths.where(between("anio_ocurrencia", *STUDY_WINDOW)),
+        "anio_ocurrencia",
+        "edad",
+        gbd_nombre=or_else("gbd_nombre", NOT_APPLICABLE),
+    )
+    years = _per_period("anios_perdidos", f"greatest({before_age} - edad, 0)")
+    return _with_change(aggregate(losses, "gbd_nombre", sin_edad="count_if(edad IS NULL)", **years), "anios_perdidos")
 
 
 def country_burden_change(regional: DataFrame) -> DataFrame:

@@ -40,6 +40,16 @@ def cause_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.cause_share_shift(_deaths(spark, data_dir))
 
 
+def care_setting_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sites of death and the care received shifted between the two periods."""
+    return periods.care_setting_shift(_deaths(spark, data_dir))
+
+
+def years_of_life_lost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years of life that each cause group took before age 70, in either period."""
+    return periods.years_of_life_lost(_deaths(spark, data_dir))
+
+
 def country_burden_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region's countries by estimated deaths, share and change."""
     return periods.country_burden_change(_regional(spark, data_dir))

@@ -41,6 +41,8 @@ _INPUTS: dict[Callable[..., DataFrame], tuple[str, ...]] = {
     rates.rate_per_100k: ("summary", "population_view"),
     rates.age_adjusted_rate: ("summary", "population_view"),
     rates.rate_by_department: ("summary", "areas"),
+    periods.care_setting_shift: ("registry",),
+    periods.years_of_life_lost: ("registry",),
     rates.suppress_small_cells: ("registry",),
     completeness.registration_delay: ("registry",),
     coverage.unmapped_causes: ("registry",),
