@@ -95,7 +95,8 @@ def test_departments_are_segmented_nearly_as_well_as_possible(spark, data_dir, e
     assert [row[3] for row in result] == pytest.approx([plain_silhouette(points, labels)] * len(result))
 
 
-def test_transitions_agree_with_their_own_segments(spark, data_dir, expected):
+def test_transitions_agree_with_their_own_segments_and_need_no_silhouette(spark, data_dir, expected, monkeypatch):
+    monkeypatch.delattr("vitalake.models.segments.silhouette")
     moves = rows(queries.segment_transitions(spark, data_dir))
 
     assert_same_rows([move[:1] for move in moves], expected.select("DISTINCT departamento", "share_matrix"))

@@ -196,7 +196,13 @@ def test_segments_are_near_the_best_of_all_partitions(spark, lake):
     assert fit.score == pytest.approx(plain_silhouette(points, labels))
 
     reloaded = PipelineModel.load(jobs.segments_folder(lake)).transform(table)
-    assert segments.silhouette(reloaded, points_per_block=3) == pytest.approx(fit.score)
+    jobs_by_block_size = []
+    for points_per_block in (3, 1):
+        spark.sparkContext.setJobGroup(group := f"silhouette-{points_per_block}", "")
+        assert segments.silhouette(reloaded, points_per_block) == pytest.approx(fit.score)
+        jobs_by_block_size.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs_by_block_size[1] <= jobs_by_block_size[0] + 1
 
 
 @pytest.mark.parametrize(
