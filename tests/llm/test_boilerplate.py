@@ -36,10 +36,10 @@ def test_frequency_is_relative_to_the_host(spark):
     assert_same_rows(rows(result, "doc_id", "text", "n_removed_lines"), wanted)
 
 
-def test_long_pages_with_much_boilerplate(spark):
+def test_long_pages_with_much_boilerplate_can_be_filtered(spark):
     texts = ["\n".join(f"shared {at}\nown {at} {page}" for at in range(30_000)) for page in range(3)]
 
-    result = remove_boilerplate(frame(spark, host=["a"] * 3, text=texts))
+    result = remove_boilerplate(frame(spark, host=["a"] * 3, text=texts)).where("n_removed_lines > 0")
 
     assert rows(result, "n_lines", "n_removed_lines", "contains(text, 'shared')") == [(60_000, 30_000, False)] * 3
 

@@ -40,6 +40,11 @@ def test_points_find_their_interval_across_cells(spark):
     assert_same_rows(rows(join_intervals(points, intervals, "at")), wanted)
 
 
+def test_a_filter_on_cleaned_texts_does_not_search_their_lines_again(spark, data_dir, capsys):
+    texts_without_boilerplate(spark, data_dir).where("n_removed_lines = 0 OR text <> ''").explain("formatted")
+    assert capsys.readouterr().out.count("LOG2(") == 1
+
+
 def test_applying_a_model_or_a_list_shuffles_no_text_and_calls_python_once_at_most(spark, data_dir, capsys):
     for query, python_steps in ((document_quality, 1), (document_languages, 1), (texts_without_boilerplate, 0)):
         query(spark, data_dir).explain("formatted")

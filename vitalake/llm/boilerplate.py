@@ -1,15 +1,17 @@
 """Removal of the lines that a site repeats on many of its pages, with Spark's own functions only."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from vitalake.functions.sql import Sql, identifier
+from vitalake.functions.sql import Sql, identifier, let
 from vitalake.llm.frames import carry, join_lookup, release
 from vitalake.operators.relational import aggregate, derive, project
 from vitalake.operators.sizing import materialize, settled
 
 _LINES = r"split(text, '\n')"
 _BARE_LINE = r"btrim(line, ' \t\r\u000B\u000C')"
-_LINE_HASHES = f"transform(lines, line -> if({_BARE_LINE} = '', NULL, xxhash64({_BARE_LINE})))"
+_LINE_HASH = f"if({_BARE_LINE} = '', NULL, xxhash64({_BARE_LINE}))"
 
 
 def remove_boilerplate(
@@ -35,10 +37,10 @@ def remove_boilerplate(
     lists = settled(pages.sparkSession, lambda: _boilerplate_lists(sited, max_ratio, min_pages))
     joined = join_lookup(sited.drop("text"), lists, "site", rows_per_key="pages", spread="string(payload)")
     split = derive(derive(joined, text="string(payload.text)"), lines=_LINES)
-    searchable = derive(split, hashes=_LINE_HASHES, steps=_halving_steps("boilerplate"))
-    staying = f"filter(lines, (line, place) -> NOT {_is_in_sorted('boilerplate', 'steps', 'hashes[place]')})"
+    staying = f"filter(lines, line -> NOT {let('hash', _LINE_HASH, partial(_is_in_sorted, 'boilerplate'))})"
     return release(
-        derive(searchable, staying=staying),
+        # A generator keeps a later filter from being pushed down into a second search.
+        derive(split, staying=f"explode(array({staying}))"),
         text=r"array_join(staying, '\n')",
         n_lines="bigint(coalesce(array_size(lines), 0))",
         n_removed_lines="bigint(coalesce(array_size(lines) - array_size(staying), 0))",
@@ -47,7 +49,7 @@ def remove_boilerplate(
 
 def _boilerplate_lists(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """For every site, its number of ``pages`` and the sorted hashes of its ``boilerplate``."""
-    on_page = project(derive(pages, lines=_LINES), "site", line=f"explode(array_distinct({_LINE_HASHES}))")
+    on_page = project(pages, "site", line=f"explode(array_distinct(transform({_LINES}, line -> {_LINE_HASH})))")
     counts = aggregate(on_page.where("line IS NOT NULL"), "site", "line", containing="count(*)")
     sites = materialize(aggregate(pages, "site", pages="count(*)"))
     repeated = counts.where(f"containing >= {min_pages}")
@@ -57,11 +59,9 @@ def _boilerplate_lists(pages: DataFrame, max_ratio: float, min_pages: int) -> Da
     return aggregate(with_all_sites, "site", "pages", boilerplate="sort_array(collect_list(line))")
 
 
-def _halving_steps(values: Sql) -> Sql:
-    return f"transform(sequence(length(bin(size({values}))) - 1, 0), bit -> shiftleft(1, bit))"
-
-
-def _is_in_sorted(values: Sql, steps: Sql, value: Sql) -> Sql:
+def _is_in_sorted(values: Sql, value: Sql) -> Sql:
     """A binary search; ``array_contains`` would take quadratic time on a long page of boilerplate."""
-    found = f"aggregate({steps}, 0, (at, step) -> if(get({values}, at + step) <= {value}, at + step, at))"
+    bits = f"sequence(int(log2(size({values}) + 1)), 0)"
+    further = "at + shiftleft(1, bit)"
+    found = f"aggregate({bits}, 0, (at, bit) -> if(get({values}, {further}) <= {value}, {further}, at))"
     return f"coalesce(get({values}, {found}) = {value}, false)"

@@ -36,8 +36,8 @@ def find_near_duplicates(docs: DataFrame, settings: ForestSettings = ForestSetti
 
     The component id is the smallest id reachable over links, and that document is the one kept.
     Words are split at ASCII white space, with A-Z lower-cased. A null or empty text, and a row
-    without an id, is linked with nothing and kept. Rows that share an id are one document and each
-    get its result. An empty table gives an empty result.
+    without an id, is linked with nothing and kept. Repeats of a row each get its result; different
+    texts need different ids. An empty table gives an empty result.
     """
     plain = project(docs, doc_id="bigint(doc_id)", text="string(text)")
     return settled(docs.sparkSession, lambda: _label_documents(plain, settings))
