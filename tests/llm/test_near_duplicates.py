@@ -99,7 +99,7 @@ def test_variants_that_are_near_their_template_only_need_no_tiles(spark, monkeyp
     search = near_duplicates._search_tiles
     monkeypatch.setattr(near_duplicates, "_search_tiles", lambda *args: searched.extend(rows(args[0])) or search(*args))
 
-    found = find_near_duplicates(documents(spark, enumerate(texts)), ForestSettings(percent=85, block_members=40))
+    found = find_near_duplicates(documents(spark, enumerate(texts)), ForestSettings(percent=85, block_members=8))
 
     assert_same_rows(rows(found), brute_force(texts, 85))
     assert searched == []

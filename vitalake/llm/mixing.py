@@ -6,7 +6,7 @@ from vitalake.functions.sql import literal, literals
 from vitalake.llm.frames import carry, hash_chunk, join_intervals, join_lookup, release, total_before
 from vitalake.operators.ordering import assign_surrogate_key
 from vitalake.operators.relational import aggregate, derive, project
-from vitalake.operators.sizing import materialize
+from vitalake.operators.sizing import is_small, materialize
 
 # A join key that is never null, and that only repeats of a row share.
 _KEY = "named_struct('doc_id', doc_id, 'digest', xxhash64(source, text))"
@@ -102,7 +102,7 @@ def source_slots(streams: DataFrame) -> DataFrame:
     der Corput point, its number with the bits reversed. Up to a power of two these points hit each
     place once, so all counts are exact. Slots whose points fall past the last stream are unused.
     """
-    shares = derive(streams, line="0")
+    shares = derive(streams.coalesce(1) if is_small(streams) else streams, line="0")
     shares = total_before(shares, "low", "blocks", within="line", chunk=hash_chunk("stream"), order="stream")
     line = materialize(project(shares, "stream", "low", high="low + blocks"))
     bits = max(1, (aggregate(line, total="coalesce(max(high), 1)").first().total - 1).bit_length())
@@ -123,6 +123,6 @@ def repeat_documents(docs: DataFrame, taken: DataFrame) -> DataFrame:
 
     The one document per source in which the target ends is rounded to the nearer count.
     """
-    counts = materialize(project(taken.where("taken > 0"), "key", copies="int(round(taken / size))"))
+    counts = project(taken.where("taken > 0"), "key", copies="int(round(taken / size))")
     joined = carry(docs, key=_KEY).dropDuplicates(["key"]).join(counts, "key")
     return release(project(joined, "payload", copy="explode(array_repeat(0, copies))"))

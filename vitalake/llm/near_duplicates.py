@@ -8,7 +8,7 @@ order. Texts that share a tree's first hashes, its *root*, form a *region*.
    where at most ``leaf_size`` texts remain. That is a few per text and tree, and all pairs only
    in a region no larger than a leaf. They are confirmed on the full sets.
 3. Neighbours join most of a crowded region into one component. Of the texts that they leave apart,
-   those too singular to have a near copy are set aside, and the others try the region's hub.
+   those too singular to have a near copy are set aside, and in a large region the others try its hub.
 4. Whatever is still apart is searched in full, in tiles of bounded size that return only the links
    which join components. So no step caps a text's partners.
 """
@@ -22,12 +22,14 @@ from vitalake.llm.components import EDGE_SCHEMA, connected_components, spanning_
 from vitalake.llm.frames import annotate, carry, join_lookup, join_salted, release
 from vitalake.llm.minhash import SKETCH, ForestSettings, has_likely_partner, shingle_sets, similar_pairs, sketch
 from vitalake.operators.relational import aggregate, derive, project
-from vitalake.operators.sizing import broadcast_if_small, materialize, settled
+from vitalake.operators.sizing import broadcast_if_small, is_small, materialize, settled
 
 # Below its root, a text's path through a tree is this many signature bytes, read as one integer.
 _PATH_DEPTH = 7
 # A larger region is sorted in random parts of about this size, so that no task holds it whole.
 _PART_MEMBERS = 256
+# A region of up to this many blocks is searched in tiles sooner than its hub is found.
+_BLOCKS_WITHOUT_HUB = 8
 _TILE = ("root", "low", "high")
 
 
@@ -46,7 +48,7 @@ def find_near_duplicates(docs: DataFrame, settings: ForestSettings = ForestSetti
 def drop_near_duplicates(docs: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """The rows of ``docs`` that :func:`find_near_duplicates` keeps; a repeated row stays once."""
     copies = find_near_duplicates(docs, settings).where("NOT kept").select("doc_id")
-    staying = carry(docs, doc_id="doc_id", digest="xxhash64(text)").join(copies, "doc_id", "anti")
+    staying = carry(docs, doc_id="doc_id", digest="xxhash64(text)").join(broadcast_if_small(copies), "doc_id", "anti")
     return release(staying.dropDuplicates(["doc_id", "digest"]))
 
 
@@ -62,8 +64,9 @@ def _label_documents(docs: DataFrame, settings: ForestSettings) -> DataFrame:
     undecided = _undecided(branches, parents, settings)
     if not undecided.isEmpty():
         hopeful = _without_loners(undecided, sets, settings)
-        if not (spokes := _spokes(hopeful, settings)).isEmpty():
-            to_hubs = _confirm(_with_both_sets(spokes, sets), settings)
+        in_large_regions = hopeful.where(f"region_size > {_BLOCKS_WITHOUT_HUB * settings.block_members}")
+        if not in_large_regions.isEmpty():
+            to_hubs = _confirm(_with_both_sets(_spokes(in_large_regions), sets), settings)
             parents = connected_components(parents.unionByName(to_hubs), settings.edges_per_task)
             hopeful = materialize(_with_component(hopeful.drop("component"), parents))
         further = _search_tiles(_tiles(hopeful, texts, settings), sets, settings)
@@ -82,7 +85,8 @@ def _with_region(rows: DataFrame, regions: DataFrame) -> DataFrame:
 
 def _named_in(wide: DataFrame, rows: DataFrame) -> DataFrame:
     """The wide rows whose id occurs in ``rows``. They stay in place if those ids measure small."""
-    return wide.join(broadcast_if_small(materialize(rows.select("doc_id").distinct())), "doc_id", "semi")
+    ids = rows.select("doc_id")
+    return wide.join(broadcast_if_small(ids if is_small(ids) else materialize(ids.distinct())), "doc_id", "semi")
 
 
 def _with_component(rows: DataFrame, parents: DataFrame) -> DataFrame:
@@ -169,16 +173,16 @@ def _without_loners(members: DataFrame, sets: DataFrame, settings: ForestSetting
     own = aggregate(holders.where("holders = 1"), "doc_id", own="count(*)")
     bounded = derive(members.join(own, "doc_id", "left").fillna({"own": 0}), common="size - own")
     hopeful = bounded.where(f"100 * common >= {settings.percent} * (size + greatest(smallest - common, 0))")
-    return materialize(hopeful.select("root", "tree", "doc_id", "size", "own", "component"))
+    return materialize(project(hopeful, "root", "tree", "doc_id", "size", "own", "component", region_size="members"))
 
 
-def _spokes(members: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Pair the outsiders of each region larger than a block with its hub, the text with the least of its own.
+def _spokes(members: DataFrame) -> DataFrame:
+    """Pair the outsiders of each region with its hub, the text with the least of its own.
 
     Variants that are near their template but not near each other are then joined in linear time.
     """
     regions = aggregate(members, "root", members="count(*)", hub="min(struct(own, doc_id, component))")
-    outsiders = _with_region(members, regions.where(f"members > {settings.block_members}"))
+    outsiders = _with_region(members, regions)
     pairs = project(outsiders.where("component != hub.component"), node="doc_id", parent="hub.doc_id")
     return materialize(pairs.distinct())
 
