@@ -7,12 +7,13 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import ODD_ROWS
+from tests.llm.corpus import ODD_ROWS, prose
 from tests.llm.test_batches import quickly
 from tests.support import frame, rows
 from vitalake.llm.packing import assemble_sequences, pack_pieces, tokenize_in_pieces
@@ -22,6 +23,7 @@ from vitalake.llm.trees import TournamentTree
 
 FRAGMENTS = ["Wo", "rd", "É", "ß", "İ", "Σ", "́", "̸", "'s", "'", "12", ".", "<", "中", "😀", "<|endoftext|>"]
 SPACES = [" ", "\n", "\x0b", "\x1c", "\x85", " ", "\x00"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS + SPACES) | st.text(max_size=3), max_size=30).map("".join)
 
 
 def tokenizer_path(name=TOKENIZER_FILE):
@@ -50,13 +52,30 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name):
     encode, tokenizer = text_encoder(definition), Tokenizer.from_str(definition)
 
     @quickly
-    @given(st.lists(st.sampled_from(FRAGMENTS + SPACES) | st.text(max_size=3), max_size=30).map("".join))
-    def check(text):
-        assert encode(text.encode()) == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+    @given(st.lists(TEXTS, max_size=8))
+    def check(texts):
+        own = [pack_ids(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+        assert encode(pa.array(texts, pa.string())).to_pylist() == own
 
     check()
 
 
+def test_the_encoder_may_forget_words_in_the_middle_of_a_text(monkeypatch, ids_of):
+    monkeypatch.setattr("vitalake.llm.tokenizing._REMEMBERED_STEMS", 3)
+    text = f"{prose(0)} {'long' * 20}, {prose(0).upper()}"
+
+    (ids,) = text_encoder(Path(tokenizer_path()).read_text(encoding="utf-8"))(pa.array([text])).to_pylist()
+
+    assert ids == pack_ids(ids_of(text)[:-1])
+
+
+def test_broken_bytes_read_as_the_replacement_character(spark, ids_of):
+    # The corrupted text is made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'6162FF2063') AS text")
+    pieces = tokenize_in_pieces(docs, tokenizer_path(), end_id=2, max_tokens=500)
+    assert rows(pieces, "ids") == [(pack_ids(ids_of("ab\ufffd c")),)]
+
+
 @quickly
 @given(st.lists(st.integers(1, 20), max_size=60))
 def test_the_tournament_finds_the_first_bin_that_fits(sizes):

@@ -22,8 +22,8 @@ def tokenize_in_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, max
 
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, the last as little-endian
     unsigned 32-bit integers. A document that fits a sequence is never cut. A null or empty text is
-    the end id alone, a null id stays null, and a repeated row gives its pieces again. Only the
-    submitting machine needs the tokenizer's file.
+    the end id alone, a null id stays null, and a repeated row gives its pieces again. Bytes that
+    are not UTF-8 read as U+FFFD. Only the submitting machine needs the tokenizer's file.
     """
     definition, end = Path(tokenizer_path).read_text(encoding="utf-8"), pack_ids([end_id])
 
@@ -32,10 +32,10 @@ def tokenize_in_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, max
         for batch in batches:
             encode = encode or text_encoder(definition)
             for part in portions(pc.binary_length(batch["text"]).to_numpy(), PORTION_BYTES):
-                encoded = [encode(text) + end for text in batch["text"][part].to_pylist()]
+                encoded = pc.binary_join_element_wise(encode(batch["text"][part]), end, b"")
                 yield _cut(batch["doc_id"][part], encoded, max_tokens)
 
-    texts = project(docs, doc_id="bigint(doc_id)", text="binary(coalesce(string(text), ''))")
+    texts = project(docs, doc_id="bigint(doc_id)", text="make_valid_utf8(coalesce(string(text), ''))")
     return texts.mapInArrow(tokenize, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
@@ -80,13 +80,14 @@ def assemble_sequences(packed: DataFrame, *, max_tokens: int, pad_id: int) -> Da
     return project(joined, "sequence_id", "n_tokens", offsets="parts.offset", ids=padded)
 
 
-def _cut(doc_ids: pa.Array, encoded: list[bytes], max_tokens: int) -> pa.RecordBatch:
-    tokens = np.array([len(ids) // ID_BYTES for ids in encoded])
+def _cut(doc_ids: pa.Array, encoded: pa.BinaryArray, max_tokens: int) -> pa.RecordBatch:
+    """The pieces share the bytes of ``encoded``; only their bounds are new."""
+    tokens = pc.binary_length(encoded).to_numpy().astype(np.int64) // ID_BYTES
     counts = -(-tokens // max_tokens)
     doc, start = owners(counts), ramp(counts) * max_tokens
     length = np.minimum(tokens[doc] - start, max_tokens)
     bounds = pa.py_buffer(boundaries(length * ID_BYTES).astype(np.int32))
-    ids = pa.Array.from_buffers(pa.binary(), len(doc), [None, bounds, pa.py_buffer(b"".join(encoded))])
+    ids = pa.Array.from_buffers(pa.binary(), len(doc), [None, bounds, encoded.buffers()[2]])
     return pa.record_batch(
         {"doc_id": doc_ids.take(doc), "start": start, "length": length, "doc_tokens": tokens[doc], "ids": ids}
     )

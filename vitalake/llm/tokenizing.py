@@ -5,18 +5,22 @@ import string
 import struct
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-Encoder = Callable[[bytes], bytes]
+from vitalake.llm.batches import boundaries
+
+Encoder = Callable[[pa.Array], pa.Array]
 
 ID_BYTES = 4
-_REMEMBERED_WORDS = 750_000
+_REMEMBERED_STEMS = 500_000
+_REMEMBERED_RESTS = 100_000
+_LONGEST_REMEMBERED = 32
 
-_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
-# Latin-1 letters up to the word's end or an ASCII sign. Nothing after them can combine with them.
-_STEM = re.compile(rf"{_LETTER}++(?![^\x00-\x7f])")
-_LETTERS = "".join(re.findall(_LETTER, "".join(map(chr, range(256)))))
-_TRIAL_TEXT = " ".join([_LETTERS, "It's  done", *(f"Word{sign}word{sign}" for sign in string.printable)]).encode()
+_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", "".join(map(chr, range(256)))))
+_TRIAL_TEXT = " ".join([_LETTERS, "It's  done", *(f"Word{sign}word{sign}" for sign in string.printable)])
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -25,7 +29,7 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 
 
 def text_encoder(definition: str) -> Encoder:
-    """A function from UTF-8 text to the ids that a tokenizer, given as JSON, makes of it.
+    """A function from non-null texts to the ids that a tokenizer, given as JSON, makes of each.
 
     No special tokens are added and nothing is truncated. A lower-casing vocabulary with word ends
     gives a word the same ids wherever it stands, so its words are encoded once and remembered,
@@ -35,39 +39,70 @@ def text_encoder(definition: str) -> Encoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def whole(text: bytes) -> bytes:
-        return pack_ids(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    def whole(texts: pa.Array) -> pa.Array:
+        return pa.array([_ids_of(tokenizer, text) for text in texts.to_pylist()], pa.binary())
 
     if not (getattr(tokenizer.model, "end_of_word_suffix", None) and tokenizer.pre_tokenizer):
         return whole
-    by_word = _WordIds(tokenizer, whole).encode
-    return by_word if by_word(_TRIAL_TEXT) == whole(_TRIAL_TEXT) else whole
+    by_word, trial = _word_encoder(tokenizer), pa.array([_TRIAL_TEXT])
+    return by_word if by_word(trial).equals(whole(trial)) else whole
+
+
+def _ids_of(tokenizer: Tokenizer, text: str) -> bytes:
+    return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Encoder:
+    """Encode each distinct word in two parts, so that ``Word``, ``word`` and ``word,`` share their merges."""
+    merge, spell = tokenizer.model.tokenize, tokenizer.pre_tokenizer.pre_tokenize_str
+    spelling = {ord(letter): spell(letter)[0][0] for letter in _LETTERS}
+
+    def merged(stem: str) -> bytes:
+        return pack_ids([token.id for token in merge(stem if stem.isascii() else stem.translate(spelling))])
+
+    stems = _Remembered(merged, _REMEMBERED_STEMS)
+    rests = _Remembered(lambda rest: _ids_of(tokenizer, rest), _REMEMBERED_RESTS)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.flatten().dictionary_encode()
+        stem, rest = _cut_after_stem(words.dictionary)
+        ids = pc.binary_join_element_wise(stems.encode(pc.utf8_lower(stem)), rests.encode(rest), b"")
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"")
 
+    return encode
 
-class _WordIds(dict):
-    """The ids of recently seen words; a missing word is encoded when it is asked for."""
 
-    def __init__(self, tokenizer: Tokenizer, whole: Encoder) -> None:
+def _cut_after_stem(words: pa.StringArray) -> tuple[pa.Array, pa.Array]:
+    """Each word's stem and its rest. ``words`` must not be a slice, as the stems are read from its bytes.
+
+    A stem is the Latin-1 letters up to the word's end or an ASCII sign, with which they cannot
+    combine. A word that goes on in any other way is all rest.
+    """
+    after_letters = pc.utf8_ltrim(words, _LETTERS)
+    rests = pc.if_else(pc.less(after_letters, "\x80"), after_letters, words)
+    word_bytes, rest_bytes = (pc.binary_length(part).to_numpy() for part in (words, rests))
+    bounds = boundaries(np.column_stack([word_bytes - rest_bytes, rest_bytes])).astype(np.int32)
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(bounds), words.buffers()[2])[::2], rests
+
+
+class _Remembered(dict):
+    """The ids of up to ``capacity`` short texts; a missing one is encoded when it is asked for."""
+
+    def __init__(self, ids_of: Callable[[str], bytes], capacity: int) -> None:
         super().__init__()
-        self._whole, self._merge = whole, tokenizer.model.tokenize
-        spell = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._spelling = {ord(letter): spell(letter)[0][0] for letter in _LETTERS}
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a text, word by word."""
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        stem = _STEM.match(text)
-        if stem is None:
-            ids = self._whole(word)
-        elif (plain := stem[0].lower()) != text:
-            ids = self[plain.encode()] + self[text[stem.end() :].encode()]
-        else:
-            spelled = text if text.isascii() else text.translate(self._spelling)
-            ids = pack_ids([token.id for token in self._merge(spelled)])
-        if len(self) >= _REMEMBERED_WORDS:
+        self._ids_of, self._capacity = ids_of, capacity
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, with one lookup for equal ones."""
+        distinct = texts.dictionary_encode()
+        found = map(self.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False))
+        return pa.array(list(found), pa.binary()).take(distinct.indices)
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self._ids_of(text)
+        if len(self) >= self._capacity:
             self.clear()
-        self[word] = ids
+        if len(text) <= _LONGEST_REMEMBERED:
+            self[text] = ids
         return ids
