@@ -2,8 +2,11 @@
 
 import re
 
+import pyarrow as pa
+import pytest
+
 from tests.support import assert_same_rows, frame, nothing_is_small, rows
-from vitalake.llm.frames import join_intervals, join_salted, total_before
+from vitalake.llm.frames import BATCH_BYTES, BATCH_BYTES_SETTING, annotate, join_intervals, join_salted, total_before
 from vitalake.llm.queries import document_languages, document_quality, texts_without_boilerplate
 from vitalake.operators.sizing import materialize
 from vitalake.session import overridden
@@ -40,6 +43,20 @@ def test_points_find_their_interval_across_cells(spark):
     assert_same_rows(rows(join_intervals(points, intervals, "at")), wanted)
 
 
+@pytest.mark.parametrize("chosen", [None, 1 << 20])
+def test_texts_reach_python_in_small_batches_or_as_the_session_chose(spark, chosen):
+    text_bytes = 100_000
+    docs = spark.range(0, 150, 1, 1).selectExpr(f"lpad(id, {text_bytes}, 'x') AS text")
+
+    with overridden(spark, {BATCH_BYTES_SETTING: str(chosen or 1)}):
+        if chosen is None:
+            spark.conf.unset(BATCH_BYTES_SETTING)
+        counted = annotate(docs, lambda texts: {"n": [len(texts)] * len(texts)}, pa.schema({"n": pa.int64()}), 1 << 30)
+        ((total, at_once),) = rows(counted, "count(*)", "max(n)")
+
+    assert total == 150 and at_once == pytest.approx((chosen or BATCH_BYTES) / text_bytes, abs=1)
+
+
 def test_a_filter_on_cleaned_texts_does_not_search_their_lines_again(spark, data_dir, capsys):
     texts_without_boilerplate(spark, data_dir).where("n_removed_lines = 0 OR text <> ''").explain("formatted")
     assert capsys.readouterr().out.count("LOG2(") == 1

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -15,6 +15,8 @@ from vitalake.operators.sizing import is_small
 
 Measure = Callable[[pa.Array], Mapping[str, pa.Array | np.ndarray | list]]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 PORTION_BYTES = 1 << 20
 ROWS_PER_SALT = 256
 _SALTED_KEYS = 1024
@@ -36,6 +38,16 @@ def release(df: DataFrame, /, **results: Sql) -> DataFrame:
     return project(df, **columns | results)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have rows reach Python about :data:`BATCH_BYTES` at a time, unless the session has chosen a size.
+
+    Spark's own batches of documents run to tens of megabytes, and each task holds several copies
+    of one outside the heap, where nothing can spill.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def annotate(docs: DataFrame, measure: Measure, schema: pa.Schema, portion_bytes: int = PORTION_BYTES) -> DataFrame:
     """Add the columns of ``schema``, which ``measure`` computes from an array of whole texts.
 
@@ -50,6 +62,7 @@ def annotate(docs: DataFrame, measure: Measure, schema: pa.Schema, portion_bytes
         for texts in batches:
             yield from map(measured, text_portions(texts, portion_bytes))
 
+    prefer_small_batches(docs.sparkSession)
     carried = carry(docs, measured=measure_texts(F.col("text").cast("string")))
     return release(carried, **{name: f"measured.{name}" for name in schema.names})
 

@@ -8,6 +8,7 @@ divide its probability by their smoothed counts, so that the model covers the wh
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from vitalake.session import scratch_scope
 SMOOTHING = 0.1
 
 _END = 0
-_COUNTED_AT_ONCE = 32 << 20
+_PORTIONS_COUNTED_AT_ONCE = 32
 _SCORED_AT_ONCE = 4 << 20
 _PARTIAL_SCORE = pa.schema(
     {"n_tokens": pa.int64(), "base": pa.float64(), "score": pa.float64(), "rare": pa.list_(pa.int64())}
@@ -164,12 +165,11 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in text_portions(batch["text"], _COUNTED_AT_ONCE):
-            tokens = np.concatenate([_tokens(part)[0] for part in text_portions(texts, PORTION_BYTES)])
-            tokens.sort()
-            firsts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
-            yield pa.record_batch({"token": tokens[firsts], "count": np.diff(firsts, append=len(tokens))})
+    hashed = (_tokens(texts)[0] for batch in batches for texts in text_portions(batch["text"], PORTION_BYTES))
+    for tokens in map(np.concatenate, batched(hashed, _PORTIONS_COUNTED_AT_ONCE)):
+        tokens.sort()
+        firsts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+        yield pa.record_batch({"token": tokens[firsts], "count": np.diff(firsts, append=len(tokens))})
 
 
 def _frequent(counts: DataFrame, limit: int, symbols: int) -> Vocabulary:

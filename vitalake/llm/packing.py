@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from vitalake.llm.batches import boundaries, owners, portions, ramp
-from vitalake.llm.frames import PORTION_BYTES, carry, release
+from vitalake.llm.frames import PORTION_BYTES, carry, prefer_small_batches, release
 from vitalake.llm.tokenizing import ID_BYTES, pack_ids, text_encoder
 from vitalake.llm.trees import TournamentTree
 from vitalake.operators.relational import aggregate, derive, project
@@ -35,6 +35,7 @@ def tokenize_in_pieces(docs: DataFrame, tokenizer_path: str, *, end_id: int, max
                 encoded = pc.binary_join_element_wise(encode(batch["text"][part]), end, b"")
                 yield _cut(batch["doc_id"][part], encoded, max_tokens)
 
+    prefer_small_batches(docs.sparkSession)
     texts = project(docs, doc_id="bigint(doc_id)", text="make_valid_utf8(coalesce(string(text), ''))")
     return texts.mapInArrow(tokenize, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
