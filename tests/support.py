@@ -1,8 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -59,6 +62,18 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan of a DataFrame, last step first."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
+def shuffles(df: DataFrame) -> list[str]:
+    """How each shuffle in the plan of a DataFrame deals its rows."""
+    return re.findall(r"\bExchange (.*)", plan_of(df))
+
+
 def _hashable(row: tuple) -> tuple:
     return tuple(tuple(cell) if isinstance(cell, list) else cell for cell in row)
 

@@ -15,6 +15,7 @@ from vitalake.llm.frames import carry, hash_chunk, join_intervals, join_salted,
 from vitalake.llm.trees import BalancedTree
 from vitalake.operators.relational import aggregate, project
 from vitalake.operators.sizing import materialize, settled
+from vitalake.session import partitioned_write
 
 Histogram = Sequence[tuple[int, int]]
 
@@ -77,7 +78,8 @@ def number_slots(sharded: DataFrame, key: str = "doc_id", *, seed: int = 0) -> D
 def write_shards(slotted: DataFrame, path: str) -> None:
     """Write a new Parquet folder per shard, whose files in name order hold its rows by slot."""
     ordered = slotted.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    with partitioned_write(slotted.sparkSession, open_files=0):
+        ordered.write.partitionBy("shard").parquet(path)
 
 
 def best_fit_decreasing(histogram: Histogram, capacity: int) -> list[Run]:
