@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalake.functions.sql import literal
-from vitalake.operators.relational import derive
+from vitalake.operators.records import best_record
+from vitalake.operators.relational import derive, project, union_sources
 from vitalake.sources.lake import Lake, lake_job
-from vitalake.sources.partitioning import BUCKET, bucket_of, buckets_in, gathered
-from vitalake.staging.registry import RegistryStager, distinct_deaths, fingerprint
+from vitalake.sources.partitioning import BUCKET, TASK, bucket_of, buckets_in, dealt_by_file
+from vitalake.staging.registry import RegistryStager, fingerprint, pack_codes, unpack_codes
 from vitalake.streaming.inbox import Inbox
 
 TABLE = "stage.registry_stream"
@@ -19,17 +20,26 @@ def earlier_deaths(lake: Lake, deaths: DataFrame, batch: int) -> DataFrame | Non
     return None if stored is None else stored.where(f"batch < {batch}")
 
 
+def fresh_deaths(parsed: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """One of each parsed death that is not among the ``earlier`` ones, with its ``fingerprint``.
+
+    A single shuffle of narrow rows finds the repeats of both kinds and gathers the rest by file.
+    """
+    offered = pack_codes(derive(parsed, fingerprint=fingerprint(parsed.columns), is_offered="true"))
+    stored = None if earlier is None else project(earlier, "source_file", "fingerprint", is_offered="false")
+    dealt = dealt_by_file(union_sources([offered, stored]), ["fingerprint"])
+    first = best_record(dealt, ["fingerprint", "source_file", TASK], ["is_offered"])
+    return unpack_codes(first.where("is_offered").drop("is_offered", TASK))
+
+
 @lake_job
 def store_batch(lake: Lake, stager: RegistryStager, deaths: DataFrame, batch: int) -> None:
     """Stage the deaths that no earlier batch stored, in partitions of this batch's own.
 
     A replayed batch sees the same earlier batches and replaces its partitions with the same rows.
     """
-    distinct = distinct_deaths(stager.parse(deaths))
-    fresh = derive(distinct, fingerprint=fingerprint(distinct.columns))
-    if (earlier := earlier_deaths(lake, deaths, batch)) is not None:
-        fresh = fresh.join(earlier, "fingerprint", "anti")
-    staged = stager.complete(gathered(fresh), "fingerprint")
+    fresh = fresh_deaths(stager.parse(deaths), earlier_deaths(lake, deaths, batch))
+    staged = stager.complete(fresh, "fingerprint")
     placed = derive(staged, **{BUCKET: bucket_of("source_file")}, batch=literal(batch))
     lake.replace_partitions(TABLE, placed, [BUCKET, "batch"])
 
