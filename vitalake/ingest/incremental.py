@@ -14,7 +14,7 @@ from vitalake.functions.sql import literal, one_of
 from vitalake.functions.text import base_name, record_hash
 from vitalake.operators.relational import constant_table, project
 from vitalake.operators.schema import Schema
-from vitalake.operators.sizing import as_lookup, materialize
+from vitalake.operators.sizing import as_lookup, broadcast_if_small, is_small, materialize, measured
 from vitalake.sources.lake import Lake, lake_job
 from vitalake.sources.partitioning import BUCKET, bucket_of, buckets_in
 from vitalake.sources.raw import RAW_SCHEMAS, REGISTRY_COLUMNS
@@ -27,6 +27,7 @@ STORE = "raw.registry_increments"
 _STAGED_LOADS = "audit.staged_loads"
 _LOADS = Schema(load_id="string", stage_version="string")
 _SOURCE_NAME = base_name("source_file")
+_DIGEST = "unhex(record_hash)"
 
 
 def stored_namesakes(lake: Lake, rows: DataFrame) -> DataFrame | None:
@@ -34,6 +35,20 @@ def stored_namesakes(lake: Lake, rows: DataFrame) -> DataFrame | None:
     return lake.partitions(STORE, BUCKET, buckets_in(rows, _SOURCE_NAME))
 
 
+def unstored_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows whose ``record_hash`` no stored row has.
+
+    The hashes are compared on their own. A load is usually nearly all new or nearly all resent, so
+    the exceptions are few enough to broadcast. Whole rows are shuffled only if there are many of both.
+    """
+    offered, known = (project(side, digest=_DIGEST) for side in (rows, stored))
+    same_hash = F.expr(f"{_DIGEST} = digest")
+    resent = known if is_small(known) else measured(offered.join(known, "digest", "semi").distinct())
+    if not is_small(resent) and is_small(new := measured(offered.join(resent, "digest", "anti").distinct())):
+        return rows.join(F.broadcast(new), same_hash, "semi")
+    return rows.join(broadcast_if_small(resent.distinct()), same_hash, "anti")
+
+
 @lake_job
 def append_new_rows(lake: Lake, load: DataFrame, load_year: int) -> int:
     """Append the raw deaths whose content hash is not stored yet; returns how many there were.
@@ -51,7 +66,7 @@ def append_new_rows(lake: Lake, load: DataFrame, load_year: int) -> int:
         **{BUCKET: bucket_of(_SOURCE_NAME)},
     )
     if (stored := stored_namesakes(lake, load)) is not None:
-        rows = rows.join(as_lookup(stored.select("record_hash").distinct()), "record_hash", "anti")
+        rows = unstored_rows(rows, stored)
     appended = Observation()
     lake.append(STORE, rows.observe(appended, F.expr("count(*) AS row_count")), [BUCKET, "load_id"])
     log.info("The load of %d appended %d rows", load_year, appended.get["row_count"])
