@@ -18,9 +18,11 @@ def whole_number(text: Sql, data_type: str = "int") -> Sql:
 
 
 def bounded_int(text: Sql, lowest: int, highest: int) -> Sql:
-    """A whole number within inclusive bounds, else null."""
-    value = f"try_cast({text} AS int)"
-    return keep_if(value, f"{matches(text, WHOLE_NUMBER)} AND {between(value, lowest, highest)}")
+    """A whole number within inclusive bounds, else null.
+
+    Other text never reaches the cast, which would raise and catch an exception for each value.
+    """
+    return bounded(whole_number(text), lowest, highest)
 
 
 def number(text: Sql) -> Sql:

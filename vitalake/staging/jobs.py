@@ -31,7 +31,7 @@ REGISTRY_TABLE = "stage.registry"
 
 def store_registry(lake: Lake, deaths: DataFrame) -> DataFrame:
     """Replace ``stage.registry`` by staged deaths, with a partition for each delivered file."""
-    rows = with_file_key(with_row_id(deaths))
+    rows = with_row_id(with_file_key(deaths))
     return lake.replace(REGISTRY_TABLE, rows, declared=STAGED_REGISTRY, partition_by=[FILE_KEY]).drop(FILE_KEY)
 
 
@@ -41,7 +41,7 @@ def restage_files(lake: Lake, deaths: DataFrame, stager: RegistryStager) -> None
     Repeats are removed only within a file, so this gives the rows that a full rebuild would.
     """
     free_id = aggregate(lake[REGISTRY_TABLE], free_id="coalesce(max(id) + 1, 0)").first().free_id
-    rows = with_file_key(with_row_id(stager.conform(deaths, by_file=True), free_id))
+    rows = with_row_id(with_file_key(stager.conform(deaths, by_file=True)), free_id)
     lake.replace_partitions(REGISTRY_TABLE, rows, [FILE_KEY])
     lake.publish(REGISTRY_TABLE)
 

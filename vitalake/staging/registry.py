@@ -15,7 +15,7 @@ from vitalake.functions.demography import (
     sex_flags,
 )
 from vitalake.functions.numbers import bounded, bounded_int
-from vitalake.functions.sql import Sql, literal
+from vitalake.functions.sql import Sql, let, literal
 from vitalake.operators.relational import derive, project
 from vitalake.operators.schema import Schema
 from vitalake.operators.sizing import is_small, task_count
@@ -131,17 +131,24 @@ def fingerprint(columns: Iterable[str]) -> Sql:
 
 
 def label_deaths(parsed: DataFrame, codebook: Codebook) -> DataFrame:
-    """Give parsed deaths their labels and what follows from them: date, sex flags and age band."""
+    """Give parsed deaths their labels and what follows from them: date, sex flags and age band.
+
+    It is one projection because these rows are too wide for Spark to fuse several, and each would
+    copy every row.
+    """
     others = [column for column in parsed.columns if column not in CODED_COLUMNS]
     labels = {coded.staged_name: codebook.label(column) for column, coded in CODED_COLUMNS.items()}
-    month = month_number(labels["mes_ocurrencia"])
+    month, band = month_number(labels["mes_ocurrencia"]), age_band("edad")
     return project(
-        project(parsed, *others, **labels, mes_ocurrencia_num=month, id_etario=age_band("edad")),
-        "*",
-        fecha_ocurrencia=date_from_parts("anio_ocurrencia", "mes_ocurrencia_num", "dia_ocurrencia"),
-        es_menor_de_1_anio=is_infant("periodo_edad"),
-        categoria_etaria=life_stage("id_etario"),
-        **sex_flags("sexo", REGISTRY_SEXES),
+        parsed,
+        *others,
+        **labels,
+        mes_ocurrencia_num=month,
+        id_etario=band,
+        fecha_ocurrencia=let("mes", month, lambda mes: date_from_parts("anio_ocurrencia", mes, "dia_ocurrencia")),
+        es_menor_de_1_anio=is_infant(labels["periodo_edad"]),
+        categoria_etaria=life_stage(band),
+        **sex_flags(labels["sexo"], REGISTRY_SEXES),
     )
 
 
