@@ -14,6 +14,7 @@ REPORT_TABLE = "audit.revised_files"
 _RAW = "raw.registry_deaths"
 
 
+@lake_job
 def store_by_file(lake: Lake, deaths: DataFrame) -> DataFrame:
     """Replace the raw registry by rows from elsewhere, in the layout that revisions need."""
     return lake.replace(_RAW, with_file_key(gathered(deaths)), partition_by=[FILE_KEY])
