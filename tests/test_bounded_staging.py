@@ -3,7 +3,8 @@
 import pytest
 
 from tests import samples
-from tests.support import assert_same_rows, nothing_is_small, plan_of, rows
+from tests.support import assert_same_rows, nothing_is_small, plan_of, rows, shuffles
+from vitalake.analytics import queries as analytics
 from vitalake.operators.sizing import TASK_ROWS_SETTING
 from vitalake.session import overridden
 from vitalake.staging.registry import distinct_deaths
@@ -23,3 +24,15 @@ def test_no_task_holds_much_more_than_its_share(spark, by_file):
     assert_same_rows([row[:2] for row in found], wanted)
     assert max(map(tasks.count, tasks)) <= 20
     assert "Aggregate" not in plan_of(distinct).partition("Exchange")[2]
+
+
+REPORTS = [
+    analytics.period_change,
+]
+
+
+@pytest.mark.parametrize("report", REPORTS)
+def test_reports_on_a_large_registry_remove_repeats_in_a_counted_number_of_tasks(spark, data_dir, monkeypatch, report):
+    monkeypatch.setattr("vitalake.staging.registry.is_small", lambda _: False)
+    of_deaths = [shuffle for shuffle in shuffles(report(spark, data_dir)) if "codes#" in shuffle]
+    assert len(of_deaths) == 1 and "REPARTITION_BY_NUM" in of_deaths[0]
