@@ -20,6 +20,8 @@ _NOTE = "_edition.json"
 _WRITE_OPTIONS = {
     # The default codec leaves a hex hash, which outweighs the rest of its row, at twice this size.
     "parquet": {"compression": "zstd"},
+    # By default, every text value is looked up in a search tree.
+    "orc": {"orc.dictionary.implementation": "hash"},
 }
 
 
