@@ -29,6 +29,7 @@ def test_no_task_holds_much_more_than_its_share(spark, by_file):
 REPORTS = [
     analytics.period_change,
     analytics.annual_series,
+    analytics.care_setting_shift,
 ]
 
 
