@@ -30,6 +30,7 @@ REPORTS = [
     analytics.period_change,
     analytics.annual_series,
     analytics.care_setting_shift,
+    analytics.demographic_series,
 ]
 
 
