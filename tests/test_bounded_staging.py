@@ -31,6 +31,7 @@ REPORTS = [
     analytics.annual_series,
     analytics.care_setting_shift,
     analytics.demographic_series,
+    analytics.monthly_series,
 ]
 
 
