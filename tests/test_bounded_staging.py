@@ -32,6 +32,7 @@ REPORTS = [
     analytics.care_setting_shift,
     analytics.demographic_series,
     analytics.monthly_series,
+    analytics.period_change_by_age_and_sex,
 ]
 
 
