@@ -33,6 +33,7 @@ REPORTS = [
     analytics.demographic_series,
     analytics.monthly_series,
     analytics.period_change_by_age_and_sex,
+    analytics.period_change_by_department,
 ]
 
 
