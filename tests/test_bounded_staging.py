@@ -34,6 +34,7 @@ REPORTS = [
     analytics.monthly_series,
     analytics.period_change_by_age_and_sex,
     analytics.period_change_by_department,
+    analytics.rate_by_department,
 ]
 
 
