@@ -63,8 +63,8 @@ def mapped(key: Sql, mapping: Mapping[Constant, Constant]) -> Sql:
     return f"map({pairs})[{key}]"
 
 
-def text_mapped(key: Sql, mapping: Mapping[str, str]) -> Sql:
-    """Like :func:`mapped`, for thousands of text entries.
+def text_mapped(key: Sql, mapping: Mapping[str, str], value_type: str = "string") -> Sql:
+    """Like :func:`mapped`, for thousands of text entries. The values are cast once, to ``value_type``.
 
     Spark searches a map entry by entry, so the entries are spread over small maps by the
     checksum of their key. Each map is one string constant, which keeps the plan small.
@@ -81,5 +81,6 @@ def text_mapped(key: Sql, mapping: Mapping[str, str]) -> Sql:
         for bucket in buckets
     ]
     if len(maps) == 1:
-        return f"{maps[0]}[{key}]"
-    return f"array({', '.join(maps)})[int(crc32(coalesce({key}, '')) % {len(maps)})][{key}]"
+        return f"CAST({maps[0]} AS map<string, {value_type}>)[{key}]"
+    typed = f"CAST(array({', '.join(maps)}) AS array<map<string, {value_type}>>)"
+    return f"{typed}[int(crc32(coalesce({key}, '')) % {len(maps)})][{key}]"

@@ -45,14 +45,18 @@ def is_blank(text: Sql) -> Sql:
     return matches(text, f"(?:{_WHITE_SPACE})?")
 
 
+def is_untidy(text: Sql) -> Sql:
+    """Whether the text holds any white space other than single spaces."""
+    return "(" + " OR ".join(f"contains({text}, {literal(space)})" for space in ("  ", *_ODD_SPACES)) + ")"
+
+
 def clean(column: Sql) -> Sql:
     """Squeeze white space; what is then empty becomes null.
 
     Most values only need trimming, and finding that out takes a third of the time of a regular
     expression.
     """
-    is_untidy = " OR ".join(f"contains({column}, {literal(space)})" for space in ("  ", *_ODD_SPACES))
-    return f"nullif(if({is_untidy}, {squeeze(column)}, trim({column})), '')"
+    return f"nullif(if({is_untidy(column)}, {squeeze(column)}, trim({column})), '')"
 
 
 def trimmed(text: Sql) -> Sql:

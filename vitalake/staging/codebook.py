@@ -3,15 +3,16 @@
 Early files hold labels and later ones codes, both with stray white space. Decoding takes two
 steps. ``standardize`` gives all values of one meaning the same short spelling, which is all that
 removing repeats needs and keeps that shuffle narrow. ``label`` turns the spelling into its label.
+Spellings that are never stored can be narrower still; see ``compact``.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
-from vitalake.functions.sql import Sql, let, literal, text_mapped
-from vitalake.functions.text import is_squeezed, null_sentinels, squeeze
+from vitalake.functions.sql import Sql, identifier, keep_if, let, literal, text_mapped
+from vitalake.functions.text import is_squeezed, is_untidy, null_sentinels, squeeze
 from vitalake.operators.relational import derive, project
 from vitalake.operators.sizing import as_lookup, is_small, materialize
 from vitalake.staging.dictionaries import fill_block_dictionary
@@ -44,10 +45,18 @@ CODED_COLUMNS = {
 }
 UNKNOWN_MARKERS = ("Ignorado", "Desconocido", "No Especificado")
 MAX_INLINE_ENTRIES = 20_000
+LINE_BREAK = literal("\n")
+
+# The numbers of an unknown value, of one that its block does not list, and of a block's first label.
+_UNKNOWN, _UNLISTED, _FIRST_LABEL = range(3)
+_BITS_PER_WORD = 63
+_MAX_PRECOMPUTED_LABELS = 32
 
 
 class Codebook(Protocol):
-    """Decodes the columns in ``CODED_COLUMNS``."""
+    """Decodes the columns in ``CODED_COLUMNS``. Their standard spellings lie in ``columns``."""
+
+    columns: tuple[str, ...] = tuple(CODED_COLUMNS)
 
     def standardize(self, deaths: DataFrame) -> DataFrame:
         """Replace each coded value by its standard spelling: one line of text, empty if unknown."""
@@ -55,8 +64,16 @@ class Codebook(Protocol):
     def label(self, column: str) -> Sql:
         """The label of a standardized column. An unlisted value stays; an unknown one is null."""
 
+    def from_label(self, column: str, rule: Callable[[Sql], Sql]) -> Sql:
+        """What a rule gives for the label of a standardized column."""
+        return rule(self.label(column))
+
+    def compact(self) -> "Codebook":
+        """A codebook with the same labels, whose spellings mean nothing to any other and must not be stored."""
+        return self
+
 
-class InlineCodebook:
+class InlineCodebook(Codebook):
     """A small dictionary held as constants in the plan.
 
     Nearly every value is found as delivered, so only the few others pay for cleaning.
@@ -75,6 +92,10 @@ class InlineCodebook:
     def label(self, column: str) -> Sql:
         return f"coalesce({text_mapped(column, self._labels[column])}, nullif({column}, ''))"
 
+    def compact(self) -> Codebook:
+        spellings = {column: self._spellings(labels) for column, labels in self._labels.items()}
+        return NumberedCodebook(self._labels, spellings)
+
     def _standard(self, column: str) -> Sql:
         spellings = self._spellings(self._labels[column])
         as_delivered = text_mapped(f"coalesce({column}, '')", spellings)
@@ -94,7 +115,71 @@ class InlineCodebook:
         return spellings
 
 
-class JoinedCodebook:
+class NumberedCodebook(Codebook):
+    """A small dictionary that spells a value as the number of its label, many numbers to a bigint.
+
+    A label is then read from an array by position, with no text to split, hash or compare. Only a
+    value that is not listed stays text, as a line of ``codes``; ``unlisted`` has a bit for its column.
+    """
+
+    def __init__(self, labels: Mapping[str, Mapping[str, str]], spellings: Mapping[str, Mapping[str, str]]) -> None:
+        self._labels: dict[str, list[str]] = {}
+        self._numbers: dict[str, dict[str, str]] = {}
+        self._unpacked: dict[str, Sql] = {}
+        self._words: dict[str, list[Sql]] = {}
+        word = shift = 0
+        for column in CODED_COLUMNS:
+            codes = sorted(set(spellings[column].values()) - {""})
+            numbers = {"": _UNKNOWN} | {code: number for number, code in enumerate(codes, _FIRST_LABEL)}
+            self._labels[column] = [labels[column][code] for code in codes]
+            self._numbers[column] = {text: str(numbers[code]) for text, code in spellings[column].items()}
+            bits = max(_UNLISTED, *numbers.values()).bit_length()
+            if shift + bits > _BITS_PER_WORD:
+                word, shift = word + 1, 0
+            self._words.setdefault(f"numbers_{word}", []).append(f"shiftleft(bigint({column}_number), {shift})")
+            self._unpacked[column] = f"int(shiftright(numbers_{word}, {shift}) & {2**bits - 1})"
+            shift += bits
+        self.columns = (*self._words, "unlisted", "codes")
+
+    def standardize(self, deaths: DataFrame) -> DataFrame:
+        numbered = derive(deaths, **{f"{column}_number": self._number(column) for column in CODED_COLUMNS})
+        is_unlisted = {column: f"{column}_number = {_UNLISTED}" for column in CODED_COLUMNS}
+        bits = " | ".join(f"shiftleft(int({flag}), {bit})" for bit, flag in enumerate(is_unlisted.values()))
+        lines = ", ".join(keep_if(self._squeezed(column), flag) for column, flag in is_unlisted.items())
+        words = {word: " | ".join(parts) for word, parts in self._words.items()}
+        others = [identifier(column) for column in deaths.columns if column not in CODED_COLUMNS]
+        return project(numbered, *others, **words, unlisted=bits, codes=f"concat_ws({LINE_BREAK}, {lines})")
+
+    def label(self, column: str) -> Sql:
+        line = f"bit_count(unlisted & {2 ** list(CODED_COLUMNS).index(column) - 1}) + 1"
+        unlisted = f"substring_index(substring_index(codes, {LINE_BREAK}, {line}), {LINE_BREAK}, -1)"
+        return self._by_number(column, map(literal, self._labels[column]), unlisted)
+
+    def from_label(self, column: str, rule: Callable[[Sql], Sql]) -> Sql:
+        """For a short block, Spark applies the rule once per label instead of once per death."""
+        general = rule(self.label(column))
+        if len(self._labels[column]) > _MAX_PRECOMPUTED_LABELS:
+            return general
+        listed = self._by_number(column, (rule(literal(label)) for label in self._labels[column]), "NULL")
+        return f"coalesce({listed}, {general})"
+
+    def _by_number(self, column: str, listed: Iterable[Sql], unlisted: Sql) -> Sql:
+        number, values = self._unpacked[column], ", ".join(["NULL"] * _FIRST_LABEL + list(listed))
+        return f"if({number} = {_UNLISTED}, {unlisted}, get(array({values}), {number}))"
+
+    def _number(self, column: str) -> Sql:
+        as_delivered = text_mapped(f"coalesce({column}, '')", self._numbers[column], "int")
+        once_cleaned = let("text", squeeze(column), lambda text: text_mapped(text, self._numbers[column], "int"))
+        needs_cleaning = f"{column} <> trim({column}) OR {is_untidy(column)}"
+        return f"coalesce({as_delivered}, {keep_if(once_cleaned, needs_cleaning)}, {_UNLISTED})"
+
+    @staticmethod
+    def _squeezed(column: str) -> Sql:
+        """The lambda also keeps Spark from fusing all columns into a method too long to compile."""
+        return f"if({is_untidy(column)}, {let('text', column, squeeze)}, trim({column}))"
+
+
+class JoinedCodebook(Codebook):
     """A dictionary of any size, applied by one join per column. Spellings are labels in hex."""
 
     def __init__(self, entries: DataFrame) -> None:

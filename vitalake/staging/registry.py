@@ -21,7 +21,7 @@ from vitalake.operators.schema import Schema
 from vitalake.operators.sizing import is_small, task_count
 from vitalake.sources.partitioning import TASK, dealt_by_file, gathered
 from vitalake.sources.raw import RawTables
-from vitalake.staging.codebook import CODED_COLUMNS, Codebook, load_codebook
+from vitalake.staging.codebook import CODED_COLUMNS, LINE_BREAK, Codebook, load_codebook
 from vitalake.staging.crosswalk import map_causes
 from vitalake.vocabulary import HOME_COUNTRY, PLAUSIBLE_YEARS
 
@@ -71,7 +71,7 @@ STAGED_REGISTRY = Schema(
 
 # Zone, community, birthplace, certifier and a second residence could together identify a person.
 QUASI_IDENTIFIERS = ("areag", "puedif", "pnadif", "dnadif", "mnadif", "cerdef", "mredof")
-_LINE_BREAK = literal("\n")
+_DAYS_IN_EVERY_MONTH = 28
 
 
 def parse_deaths(deaths: DataFrame, codebook: Codebook, *kept: str) -> DataFrame:
@@ -81,7 +81,7 @@ def parse_deaths(deaths: DataFrame, codebook: Codebook, *kept: str) -> DataFrame
     """
     return project(
         codebook.standardize(deaths.drop(*QUASI_IDENTIFIERS)),
-        *CODED_COLUMNS,
+        *codebook.columns,
         *kept,
         "source_file",
         "ingestion_ts",
@@ -97,13 +97,13 @@ def parse_deaths(deaths: DataFrame, codebook: Codebook, *kept: str) -> DataFrame
 def pack_codes(parsed: DataFrame) -> DataFrame:
     """Join the coded columns into one short string, which halves the cost of a shuffle."""
     others = [column for column in parsed.columns if column not in CODED_COLUMNS]
-    return project(parsed, *others, codes=f"concat_ws({_LINE_BREAK}, {', '.join(CODED_COLUMNS)})")
+    return project(parsed, *others, codes=f"concat_ws({LINE_BREAK}, {', '.join(CODED_COLUMNS)})")
 
 
 def unpack_codes(packed: DataFrame) -> DataFrame:
     """Undo :func:`pack_codes`, by a generator so that no later filter is pushed down into a second decoding."""
     others = [column for column in packed.columns if column != "codes"]
-    split = project(packed, *others, codes=f"explode(array(split(codes, {_LINE_BREAK})))")
+    split = project(packed, *others, codes=f"explode(array(split(codes, {LINE_BREAK})))")
     unpacked = {column: f"get(codes, {position})" for position, column in enumerate(CODED_COLUMNS)}
     return project(split, *others, **unpacked)
 
@@ -115,19 +115,22 @@ def distinct_deaths(parsed: DataFrame, *, by_file: bool = False) -> DataFrame:
     memory. A large table is counted instead and dealt to tasks of bounded size, which drop the
     repeats. With ``by_file``, that same shuffle brings each file's rows together.
     """
-    packed = pack_codes(parsed)
+    is_packed = "codes" in parsed.columns
+    packed = parsed if is_packed else pack_codes(parsed)
     if by_file:
         packed = dealt_by_file(packed, packed.columns)
     elif not is_small(files := parsed.select("source_file")):
         packed = packed.repartition(task_count(parsed.sparkSession, files.count()), *packed.columns)
-    return unpack_codes(packed.distinct().drop(TASK))
+    distinct = packed.distinct().drop(TASK)
+    # Either way a generator keeps later filters on labels from being pushed down into a second decoding.
+    return derive(distinct, codes="explode(array(codes))") if is_packed else unpack_codes(distinct)
 
 
 def fingerprint(columns: Iterable[str]) -> Sql:
     """A SHA-256 value that two parsed deaths share only if they are equal in the given columns."""
     # Only the file name can hold a line break, so the joined text is unambiguous.
     values = ", ".join(f"coalesce(string({column}), '')" for column in sorted(columns))
-    return f"unhex(sha2(concat_ws({_LINE_BREAK}, {values}), 256))"
+    return f"unhex(sha2(concat_ws({LINE_BREAK}, {values}), 256))"
 
 
 def label_deaths(parsed: DataFrame, codebook: Codebook) -> DataFrame:
@@ -136,16 +139,18 @@ def label_deaths(parsed: DataFrame, codebook: Codebook) -> DataFrame:
     It is one projection because these rows are too wide for Spark to fuse several, and each would
     copy every row.
     """
-    others = [column for column in parsed.columns if column not in CODED_COLUMNS]
+    others = [column for column in parsed.columns if column not in codebook.columns]
     labels = {coded.staged_name: codebook.label(column) for column, coded in CODED_COLUMNS.items()}
-    month, band = month_number(labels["mes_ocurrencia"]), age_band("edad")
+    month, band = codebook.from_label("mesocu", month_number), age_band("edad")
+    plain_date = f"make_date(anio_ocurrencia, {month}, dia_ocurrencia)"
+    checked_date = let("mes", month, lambda mes: date_from_parts("anio_ocurrencia", mes, "dia_ocurrencia"))
     return project(
         parsed,
         *others,
         **labels,
         mes_ocurrencia_num=month,
         id_etario=band,
-        fecha_ocurrencia=let("mes", month, lambda mes: date_from_parts("anio_ocurrencia", mes, "dia_ocurrencia")),
+        fecha_ocurrencia=f"if(dia_ocurrencia > {_DAYS_IN_EVERY_MONTH}, {checked_date}, {plain_date})",
         es_menor_de_1_anio=is_infant(labels["periodo_edad"]),
         categoria_etaria=life_stage(band),
         **sex_flags(labels["sexo"], REGISTRY_SEXES),
@@ -171,10 +176,7 @@ class RegistryStager:
 
     def complete(self, parsed: DataFrame, *kept: str) -> DataFrame:
         """The second half of :meth:`conform`: all staged columns but ``id``, then ``kept``."""
-        mapped = map_causes(parsed, self._dictionary_lines, self._cause_groups)
-        labelled = label_deaths(mapped, self._codebook)
-        staged = derive(labelled, pais_iso3=literal(HOME_COUNTRY.code), causa_cie10="cie10_code")
-        return project(staged, *STAGED_REGISTRY.without("id").names, *kept)
+        return self._complete(parsed, self._codebook, *kept)
 
     def conform(self, deaths: DataFrame, *, deduplicate: bool = True, by_file: bool = False) -> DataFrame:
         """Raw deaths as staged rows, still without ``id``.
@@ -183,11 +185,18 @@ class RegistryStager:
         repeat. ``deduplicate=False`` keeps them, and needs no shuffle. ``by_file`` gathers the rows
         for a table that is partitioned by file, and does so while they are still narrow.
         """
-        parsed = self.parse(deaths)
         if deduplicate:
-            return self.complete(distinct_deaths(parsed, by_file=by_file))
+            compact = self._codebook.compact()
+            return self._complete(distinct_deaths(parse_deaths(deaths, compact), by_file=by_file), compact)
+        parsed = self.parse(deaths)
         return self.complete(gathered(parsed) if by_file else parsed)
 
+    def _complete(self, parsed: DataFrame, codebook: Codebook, *kept: str) -> DataFrame:
+        mapped = map_causes(parsed, self._dictionary_lines, self._cause_groups)
+        labelled = label_deaths(mapped, codebook)
+        staged = derive(labelled, pais_iso3=literal(HOME_COUNTRY.code), causa_cie10="cie10_code")
+        return project(staged, *STAGED_REGISTRY.without("id").names, *kept)
+
 
 def staged_registry(raw: RawTables, *, deduplicate: bool = True) -> DataFrame:
     """The whole raw registry as staged rows."""
