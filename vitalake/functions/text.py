@@ -30,6 +30,11 @@ def matches(text: Sql, pattern: str) -> Sql:
     return f"({text} RLIKE {literal(anchored)})"
 
 
+def without_ending(text: Sql, ending: str) -> Sql:
+    """Drop one fixed ending from a text that has it."""
+    return f"if(endswith({text}, {literal(ending)}), left({text}, length({text}) - {len(ending)}), {text})"
+
+
 def squeeze(text: Sql) -> Sql:
     """Reduce each run of white space to one space and drop the outer ones."""
     return f"trim({substitute(text, _WHITE_SPACE, ' ')})"

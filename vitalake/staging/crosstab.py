@@ -1,14 +1,15 @@
 """Staging of the wide yearly cross-tabs: one row per file, cause, sex and age band."""
 
+from collections.abc import Iterable
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from vitalake.functions.causes import icd_code
 from vitalake.functions.dates import year_from_file_name
-from vitalake.functions.demography import CROSSTAB_SEXES, life_stage, sex_flags
+from vitalake.functions.demography import CROSSTAB_SEXES, sex_flags
 from vitalake.functions.numbers import bounded, number, truncated
-from vitalake.functions.sql import Sql, keep_if, literal, one_of
+from vitalake.functions.sql import Constant, Sql, keep_if, literal, literals, one_of
 from vitalake.functions.text import in_form, matches, record_hash
 from vitalake.operators.records import best_record
 from vitalake.operators.relational import aggregate, derive, project, union_sources
@@ -96,10 +97,22 @@ def _summed(crosstabs: DataFrame, repeats: Repeats) -> DataFrame:
     return aggregate(cells, *ROW_KEY, anio=year, ingestion_ts="max(ingestion_ts)", **totals)
 
 
-def _stacked(wide: DataFrame) -> DataFrame:
-    bands = ", ".join(f"{band.id}, {literal(band.label)}, {total}" for total, band in _TOTALS.items())
+def _listed(wide: DataFrame) -> DataFrame:
+    """Put the totals in one array, ``totals``, that starts at the band in position ``first_band``."""
     others = [column for column in wide.columns if column not in _TOTALS]
-    return wide.selectExpr(*others, f"stack({len(_TOTALS)}, {bands}) AS (id_etario, grupo_edad, defunciones)")
+    return project(wide, *others, first_band="0", totals=f"array({', '.join(_TOTALS)})")
+
+
+def _of_band(values: Iterable[Constant]) -> Sql:
+    return f"get(array({literals(values)}), first_band + band)"
+
+
+def _stacked(listed: DataFrame) -> DataFrame:
+    # No array is empty. From an inner generator Spark would infer a filter on all twenty totals, whose
+    # variants under their aliases take it minutes to plan.
+    long = listed.selectExpr("*", "posexplode_outer(totals) AS (band, defunciones)").drop("totals")
+    ids, labels = (band.id for band in BAND_COLUMNS), (band.label for band in BAND_COLUMNS)
+    return derive(long, id_etario=_of_band(ids), grupo_edad=_of_band(labels))
 
 
 def unpivot_bands(crosstabs: DataFrame, repeats: Repeats = "sum") -> DataFrame:
@@ -108,7 +121,7 @@ def unpivot_bands(crosstabs: DataFrame, repeats: Repeats = "sum") -> DataFrame:
     Sub-causes repeat their parent's code after its subtotal. ``repeats="sum"`` adds such rows up;
     ``"first"`` keeps only the subtotal.
     """
-    long = _stacked(_summed(crosstabs, repeats))
+    long = _stacked(_listed(_summed(crosstabs, repeats)))
     return project(long, *ROW_KEY, "id_etario", "grupo_edad", "anio", "defunciones", "ingestion_ts")
 
 
@@ -133,21 +146,23 @@ def conform_crosstabs(
     """Raw cross-tabs as staged rows, still without ``id``.
 
     A marker in place of a code counts as no code. Only such rows can turn out equal, so only they
-    are shuffled again to remove repeats.
+    are shuffled again to remove repeats. Rows are unpivoted last, so that what their bands share is
+    worked out once and each staged row is built once.
     """
     has_code = f"{one_of('codigo', _NO_CODE_MARKERS)} IS FALSE"
     coded = map_short_list(_summed(crosstabs.where(has_code), repeats), short_list, cause_groups)
     uncoded = _summed(crosstabs.where(f"NOT ({has_code})"), repeats).drop("codigo")
+    cells = derive(_stacked(_listed(uncoded)).distinct(), first_band="band", totals="array(defunciones)")
+    rows = union_sources([_listed(coded), project(cells, *_listed(uncoded).columns)])
     complete = derive(
-        union_sources([_stacked(coded), _stacked(uncoded).distinct()]),
+        _stacked(derive(rows, **sex_flags("sexo", CROSSTAB_SEXES))),
         pais=literal(CROSSTAB_COUNTRY.name),
         pais_iso3=literal(CROSSTAB_COUNTRY.code),
-        categoria_etaria=life_stage("id_etario"),
+        categoria_etaria=_of_band(band.life_stage for band in BAND_COLUMNS),
         cie10_nombre="causa",
         nivel="if(is_group, 'grupo', 'simple')",
         defunciones=keep_if("defunciones", "defunciones >= 0"),
         record_hash=record_hash(["anio", "causa_codigo", "sexo", "grupo_edad"]),
-        **sex_flags("sexo", CROSSTAB_SEXES),
     )
     return STAGED_CROSSTAB.without("id").select(complete)
 

@@ -6,7 +6,7 @@ cannot miss a member over a difference in spelling or fillers.
 
 from vitalake.functions.causes import broad_cause_code
 from vitalake.functions.sql import Sql, literal, mapped, or_else
-from vitalake.functions.text import recode, substitute
+from vitalake.functions.text import recode, without_ending
 from vitalake.vocabulary import BROAD_CAUSES, HOME_COUNTRY, NO_MONTH, NOT_APPLICABLE, UNKNOWN
 
 type Member = dict[str, Sql]
@@ -15,7 +15,7 @@ _NO_TEXT = "string(NULL)"
 _GROUP_CODE = "nullif(gbd_code, 'null')"
 _BROAD_CAUSE = broad_cause_code("icd10_group")
 # Forms that the registry used in some years only.
-_GENDERED_ENDING = r"\(a\)\z"
+_GENDERED_ENDING = "(a)"
 _SCHOOLING_VARIANTS = {"Básico": "Básica", "Ninguno": "Ninguna"}
 
 
@@ -72,7 +72,7 @@ TIMES = {
 }
 REGISTRY_PROFILES = {
     "registry": {
-        "estado_civil": or_else(f"trim({substitute('estado_civil', _GENDERED_ENDING)})", UNKNOWN),
+        "estado_civil": or_else(f"trim({without_ending('estado_civil', _GENDERED_ENDING)})", UNKNOWN),
         "escolaridad": or_else(recode("escolaridad", _SCHOOLING_VARIANTS), UNKNOWN),
         "asistencia_medica": or_else("asistencia_medica", UNKNOWN),
         "tipo_ocurrencia": or_else("tipo_ocurrencia", UNKNOWN),
