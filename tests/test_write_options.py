@@ -16,3 +16,11 @@ def test_orc_text_is_encoded_through_a_hash_table_and_reads_back_plainly(spark,
 
     assert save.call_args.kwargs["orc.dictionary.implementation"] == "hash"
     assert_same_rows(rows(spark.read.orc(location)), rows(table))
+
+
+def test_a_repeated_hash_is_stored_once_per_parquet_file(spark, tmp_path):
+    hashes = spark.range(0, 400_000, 1, 1).selectExpr("sha2(string(pmod(hash(id), 40000)), 256) AS record_hash")
+
+    replace_table(hashes, str(tmp_path / "table"))
+
+    assert sum(file.stat().st_size for file in (tmp_path / "table").glob("*.parquet")) < 40_000 * 64

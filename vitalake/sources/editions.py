@@ -18,8 +18,12 @@ from vitalake.sources.filesystem import exists, move, read_text, remove, write_t
 
 _NOTE = "_edition.json"
 _WRITE_OPTIONS = {
-    # The default codec leaves a hex hash, which outweighs the rest of its row, at twice this size.
-    "parquet": {"compression": "zstd"},
+    "parquet": {
+        # The default codec leaves a hex hash, which outweighs the rest of its row, at twice this size.
+        "compression": "zstd",
+        # The default holds 15,000 hashes; beyond it every repeat of one is written and compressed again.
+        "parquet.dictionary.page.size": str(8 * 1024 * 1024),
+    },
     # By default, every text value is looked up in a search tree.
     "orc": {"orc.dictionary.implementation": "hash"},
 }
