@@ -64,5 +64,6 @@ def export_time(text: Sql) -> Sql:
         hour = f"{hour} % 12 + if(upper({parts}[6]) = 'PM', 12, 0)"
         return f"try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, {second})"
 
-    parts = f"split({text}, {literal('[/ :]')})"
+    # Splitting at one plain character compiles no pattern; a class of them would, for every row.
+    parts = f"split(replace(replace({text}, '/', ' '), ':', ' '), ' ')"
     return keep_if(let("parts", parts, assemble), matches(text, _EXPORT_TIME))

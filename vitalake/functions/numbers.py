@@ -2,7 +2,7 @@
 
 import sys
 
-from vitalake.functions.sql import Sql, keep_if, literal
+from vitalake.functions.sql import Sql, keep_if, literal, one_of
 from vitalake.functions.text import matches
 
 # Spark's own casts also accept tabs, "NaN", "Infinity", hexadecimal and suffixes such as "1d".
@@ -10,6 +10,7 @@ WHOLE_NUMBER = " *+[+-]?[0-9]++ *"
 NUMBER = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *"
 
 _RELATIVE_NOISE, _MOST_NOISE = 1e-12, 1e-9
+_MAX_LISTED_NUMBERS = 256
 
 
 def whole_number(text: Sql, data_type: str = "int") -> Sql:
@@ -21,8 +22,12 @@ def bounded_int(text: Sql, lowest: int, highest: int) -> Sql:
     """A whole number within inclusive bounds, else null.
 
     Other text never reaches the cast, which would raise and catch an exception for each value.
+    The plain spellings of a short range are looked up in a set, so only the others pay for a pattern.
     """
-    return bounded(whole_number(text), lowest, highest)
+    parsed = bounded(whole_number(text), lowest, highest)
+    if not 0 <= highest - lowest < _MAX_LISTED_NUMBERS:
+        return parsed
+    return f"if({one_of(text, map(str, range(lowest, highest + 1)))}, int({text}), {parsed})"
 
 
 def number(text: Sql) -> Sql:
