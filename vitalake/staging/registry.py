@@ -18,7 +18,7 @@ from vitalake.functions.numbers import bounded, bounded_int
 from vitalake.functions.sql import Sql, let, literal
 from vitalake.operators.relational import derive, project
 from vitalake.operators.schema import Schema
-from vitalake.operators.sizing import is_small, task_count
+from vitalake.operators.sizing import is_small, materialize, task_count
 from vitalake.sources.partitioning import TASK, dealt_by_file, gathered
 from vitalake.sources.raw import RawTables
 from vitalake.staging.codebook import CODED_COLUMNS, LINE_BREAK, Codebook, load_codebook
@@ -201,3 +201,19 @@ class RegistryStager:
 def staged_registry(raw: RawTables, *, deduplicate: bool = True) -> DataFrame:
     """The whole raw registry as staged rows."""
     return RegistryStager.from_raw(raw).conform(raw["registry_deaths"], deduplicate=deduplicate)
+
+
+def registry_until(raw: RawTables, staged: DataFrame, last_year: int) -> DataFrame:
+    """What staging only the file years up to ``last_year`` gives, taken from the whole ``staged`` registry.
+
+    Deaths of different years are never repeats of each other, so they need no second decoding. The
+    exception is an implausible year: staged, it is null whether early or late, so those deaths are
+    staged again.
+    """
+    earliest, latest = PLAUSIBLE_YEARS
+    wanted = f"anio <= {literal(last_year)}"
+    implausible = raw["registry_deaths"].where(wanted).where(f"anio < {earliest} OR anio > {latest}")
+    dated = project(staged.where(wanted), *STAGED_REGISTRY.without("id").names)
+    if implausible.isEmpty():
+        return dated
+    return dated.unionByName(materialize(RegistryStager.from_raw(raw).conform(implausible)))

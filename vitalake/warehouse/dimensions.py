@@ -15,7 +15,7 @@ from vitalake.operators.relational import aggregate, constant_table, derive, dis
 from vitalake.operators.sizing import materialize
 from vitalake.session import concurrently, utc_now
 from vitalake.sources.lake import Lake, lake_job
-from vitalake.staging.jobs import read_staged
+from vitalake.staging.jobs import Staged, read_staged
 from vitalake.vocabulary import (
     AGE_BANDS,
     NO_CODE,
@@ -178,9 +178,13 @@ def fixed_dimensions(spark: SparkSession, load_time: datetime) -> dict[str, Data
 
 
 @lake_job
-def build_dimensions(lake: Lake, load_time: datetime | None = None) -> DataFrame:
-    """Replace all eight dimensions from the stage layer; returns their row counts and id ranges."""
-    found = {source: _staged_members(source, staged) for source, staged in read_staged(lake).items()}
+def build_dimensions(lake: Lake, load_time: datetime | None = None, *, staged: Staged | None = None) -> DataFrame:
+    """Replace all eight dimensions from the stage layer; returns their row counts and id ranges.
+
+    ``staged`` takes the place of the lake's own stage layer, so that several warehouses can share one.
+    """
+    staged = read_staged(lake) if staged is None else staged
+    found = {source: _staged_members(source, rows) for source, rows in staged.items()}
     fixed = fixed_dimensions(lake.spark, load_time or utc_now())
 
     def build(name: str) -> DataFrame:

@@ -20,7 +20,7 @@ from vitalake.operators.sizing import as_lookup
 from vitalake.session import concurrently
 from vitalake.sources.lake import Lake, MissingTableError, lake_job
 from vitalake.staging.annual import IS_COUNT, IS_RATE
-from vitalake.staging.jobs import read_staged
+from vitalake.staging.jobs import Staged, read_staged
 from vitalake.vocabulary import ALL_AGES, UNKNOWN_ID, Publisher
 from vitalake.warehouse.dimensions import OBSERVED, key_lookup
 from vitalake.warehouse.model import (
@@ -122,14 +122,17 @@ def load_fact(fact: str, staged: DataFrame, dimensions: Mapping[str, DataFrame])
 
 
 @lake_job
-def build_facts(lake: Lake) -> DataFrame:
+def build_facts(lake: Lake, *, staged: Staged | None = None) -> DataFrame:
     """Replace the fact of every staged source; returns control figures of the written tables.
 
+    ``staged`` takes the place of the lake's own stage layer; give the one that the dimensions were built from.
+
     Raises:
         MissingTableError: Before anything is written, if a dimension or all sources are absent.
     """
     dimensions = {name: lake[in_lake(name)] for name in DIMENSIONS}
-    staged, based_on = read_staged(lake), version_of(lake, DIMENSIONS)
+    staged = read_staged(lake) if staged is None else staged
+    based_on = version_of(lake, DIMENSIONS)
     if not staged:
         raise MissingTableError(f"Nothing is staged in {lake.root}")
 
